@@ -16,6 +16,11 @@ def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
+def has_sql_definition(name: str) -> bool:
+    """Whether ``name`` is defined in SQL; estimates and learned models are not."""
+    return name in _files()
+
+
 def sql_definition(name: str) -> str:
     """The self-contained SQL statement called ``name``."""
     text = _files()[name].read_text(encoding="utf-8")

@@ -6,13 +6,15 @@ line must be exactly one object, and a field of the wrong JSON type reads as nul
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.parsing import evaluate_once
 
 # The path of the line's object within the ``document`` column.
-ROOT = "$[0]"
+_ROOT = "$[0]"
 
 
 def with_document(lines: DataFrame, text: str) -> DataFrame:
@@ -31,27 +33,22 @@ def with_document(lines: DataFrame, text: str) -> DataFrame:
     return parsed.select(*lines.columns, evaluate_once(document=F.when(whole, document)))
 
 
-def _typed_at(document: Column, path: str, sql_type: str) -> Column:
-    kind = F.schema_of_variant(F.try_variant_get(document, path, "variant"))
-    return F.when(kind == sql_type, F.try_variant_get(document, path, sql_type))
-
+def text_at(document: Column, path: str, shape: str = "string") -> Column:
+    """The JSON string at ``path``, or the structs and arrays of strings that ``shape`` describes.
 
-def string_at(document: Column, path: str) -> Column:
-    """The JSON string at ``path``, else null."""
-    return _typed_at(document, path, "STRING")
+    Whatever has another JSON type is null: any value casts to a string, but only strings to bytes.
+    """
+    as_bytes = re.sub(r"\bstring\b", "binary", shape)
+    return F.try_variant_get(document, f"{_ROOT}.{path}", as_bytes).cast(shape)
 
 
 def integer_at(document: Column, path: str) -> Column:
     """The 64-bit JSON integer at ``path``, else null."""
-    return _typed_at(document, path, "BIGINT")
-
-
-def array_at(document: Column, path: str) -> Column:
-    """The elements of the JSON array at ``path``, else null."""
-    return F.try_variant_get(document, path, "array<variant>")
+    value = F.try_variant_get(document, f"{_ROOT}.{path}", "variant")
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
 
 
 def object_at(document: Column, path: str, /, **fields: Column) -> Column:
     """A struct of ``fields`` if there is a JSON object at ``path``, else null."""
-    is_object = F.try_variant_get(document, path, "struct<>").isNotNull()
+    is_object = F.try_variant_get(document, f"{_ROOT}.{path}", "struct<>").isNotNull()
     return F.when(is_object, F.struct(*(field.alias(name) for name, field in fields.items())))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -20,6 +21,9 @@ HOT_KEY_ROWS = ("spark.tallyworks.hotKeyRows", "100000")
 # Any key beyond the heaviest thousand holds under 0.1% of the rows and is joined as usual.
 _SALTED_KEYS = 1000
 
+# Pieces are hashed to partitions, which only evens out if there are many more of them.
+_PIECES_PER_PARTITION = 16
+
 
 def keep_members(rows: DataFrame, members: DataFrame, column: str) -> DataFrame:
     """The rows whose ``column`` is in the set, compared exactly; null is never a member.
@@ -92,36 +96,40 @@ def repeated_join(rows: DataFrame, on: Sequence[str]) -> Iterator[Callable[[Data
 
 @dataclass(frozen=True)
 class _Salting:
-    """Spreads the rows of hot keys over all partitions, and copies their partners to each."""
+    """Cuts each hot key into pieces, in proportion to its rows, and copies its partner to each."""
 
     keys: Sequence[str]
-    hot_hashes: Sequence[int]
+    pieces_by_hash: Mapping[int, int]
     partitions: int
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> _Salting:
         conf = rows.sparkSession.conf
-        sizes = rows.groupBy(F.xxhash64(*keys).alias("hash")).count()
-        hot = sizes.where(F.col("count") >= int(conf.get(*HOT_KEY_ROWS)))
-        heaviest = hot.orderBy(F.desc("count")).take(_SALTED_KEYS)
         partitions = int(conf.get("spark.sql.shuffle.partitions"))
-        return cls(keys, [row.hash for row in heaviest], partitions)
+        sizes = rows.groupBy(F.xxhash64(*keys)).count()
+        hot = sizes.where(F.col("count") >= int(conf.get(*HOT_KEY_ROWS)))
+        heaviest = dict(hot.orderBy(F.desc("count")).take(_SALTED_KEYS))
+        piece = sum(heaviest.values()) / (partitions * _PIECES_PER_PARTITION)
+        return cls(keys, {key: math.ceil(n / piece) for key, n in heaviest.items()}, partitions)
 
     @property
     def on(self) -> list[str]:
-        return [*self.keys, "_salt"] if self.hot_hashes else list(self.keys)
+        return [*self.keys, "_salt"] if self.pieces_by_hash else list(self.keys)
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """The salt does not depend on row order, so a retried task sends rows the same way."""
-        if not self.hot_hashes:
+        if not self.pieces_by_hash:
             return rows
         scatter = F.xxhash64(F.spark_partition_id(), *rows.columns)
-        return rows.withColumn("_salt", F.pmod(scatter, self._salts()).cast("int"))
+        return rows.withColumn("_salt", F.pmod(scatter, self._pieces()).cast("int"))
 
     def copy(self, table: DataFrame) -> DataFrame:
-        if not self.hot_hashes:
+        if not self.pieces_by_hash:
             return table
-        return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts() - 1)))
+        return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._pieces() - 1)))
 
-    def _salts(self) -> Column:
-        return F.when(F.xxhash64(*self.keys).isin(self.hot_hashes), self.partitions).otherwise(1)
+    def _pieces(self) -> Column:
+        key = f"xxhash64({', '.join(f'`{name}`' for name in self.keys)})"
+        hashes = ", ".join(f"{value}L" for value in self.pieces_by_hash)
+        pieces = ", ".join(f"{value}L, {n}" for value, n in self.pieces_by_hash.items())
+        return F.expr(f"if({key} IN ({hashes}), map({pieces})[{key}], 1)")

@@ -126,9 +126,8 @@ def look_back(
 
 
 def _slot(time: str, length: timedelta) -> Column:
-    """The number of the calendar slot of ``length`` that a time without a zone falls into."""
-    microseconds = length // timedelta(microseconds=1)
-    if microseconds < 1:
+    """The number of the calendar slot of ``length`` that a time falls into, in any session zone."""
+    if length <= timedelta(0):
         raise ValueError(f"the length of time must be positive, not {length}")
-    since_year_one = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '0001-01-01', `{time}`)"
-    return F.expr(f"{since_year_one} div {microseconds}")
+    elapsed = F.col(time) - F.expr("TIMESTAMP_NTZ '0001-01-01'")
+    return F.call_function("div", elapsed, F.lit(length))

@@ -2,10 +2,13 @@ WITH RECURSIVE edges AS MATERIALIZED ({{contributions}}),
 reached(login, hops, nearest_employee) USING KEY (login) AS (
     SELECT DISTINCT login, 0, login FROM edges SEMI JOIN employee_logins USING (login)
     UNION ALL
-    SELECT b.login, min(hops) + 1, min(nearest_employee)
-    FROM reached JOIN edges AS a USING (login) JOIN edges AS b ON a.repo_id = b.repo_id
-    WHERE b.login NOT IN (SELECT login FROM recurring.reached)
-    GROUP BY b.login
+    SELECT login, min(hops) + 1, min(employee)
+    FROM (SELECT repo_id, min(hops) AS hops, min(nearest_employee) AS employee
+          FROM reached JOIN edges USING (login)
+          GROUP BY repo_id)
+    JOIN edges USING (repo_id)
+    WHERE login NOT IN (SELECT login FROM recurring.reached)
+    GROUP BY login
 )
 SELECT login, hops, nearest_employee
 FROM (SELECT DISTINCT login FROM edges) LEFT JOIN reached USING (login)

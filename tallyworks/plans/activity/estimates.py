@@ -45,13 +45,17 @@ def heavy_pushers(events: DataFrame, share: float = 0.005, error: float = 0.001)
     """
     if not 0 < error < share <= 1:
         raise ValueError(f"expected 0 < error < share <= 1, got {error} and {share}")
-    counters, most = math.ceil(7 / error), math.ceil(1 / (share - error))
-    counters = max(counters, most)
-    return (
+    most = math.ceil(1 / (share - error))
+    counters = max(math.ceil(7 / error), most)
+    sketches = (
         where_known(flat_pushes(events), "login")
         .select("login", (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(login, {counters}) AS sketch"), F.expr("count(*) n"))
+    )
+    # Grouping by a constant gives no row when there is no sketch, which Spark cannot combine.
+    return (
+        sketches.groupBy(F.lit(True))
         .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("n").alias("n"))
         .selectExpr("n", f"inline(approx_top_k_estimate(sketch, {most}))")
         .where(F.col("count") >= F.col("n") * (share - error / 2))

@@ -8,16 +8,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.json_fields import (
-    ROOT,
-    array_at,
-    integer_at,
-    object_at,
-    string_at,
-    with_document,
-)
+from tallyworks.functions.json_fields import integer_at, object_at, text_at, with_document
 from tallyworks.functions.parsing import DAY, to_utc_time
 from tallyworks.sources.feeds import expand_ranges
+from tallyworks.sources.tables import PAYLOAD
 
 # An hourly file is named yyyy-MM-dd-H.json.gz, with the hour unpadded.
 HOURLY_FILE = rf"\A({DAY})-(1?[0-9]|2[0-3])\.json\.gz\z"
@@ -33,35 +27,22 @@ def parse_events(lines: DataFrame) -> DataFrame:
     """
     document = F.col("document")
 
-    def text(path: str) -> Column:
-        return string_at(document, f"{ROOT}.{path}")
+    def party(path: str, name: str) -> Column:
+        named = {name: text_at(document, f"{path}.{name}")}
+        return object_at(document, path, id=integer_at(document, f"{path}.id"), **named)
 
-    def number(path: str) -> Column:
-        return integer_at(document, f"{ROOT}.{path}")
-
-    def record(path: str, **fields: Column) -> Column:
-        return object_at(document, f"{ROOT}.{path}", **fields)
-
-    commits = F.transform(array_at(document, f"{ROOT}.payload.commits"), _commit)
     columns = {
-        "event_id": F.regexp_extract(text("id"), EVENT_ID, 0).try_cast("bigint"),
-        "event_type": text("type"),
-        "actor": record("actor", id=number("actor.id"), login=text("actor.login")),
-        "repo": record("repo", id=number("repo.id"), name=text("repo.name")),
-        "payload": record(
-            "payload", ref=text("payload.ref"), action=text("payload.action"), commits=commits
-        ),
-        "created_at": to_utc_time(text("created_at")),
+        "event_id": F.regexp_extract(text_at(document, "id"), EVENT_ID, 0).try_cast("bigint"),
+        "event_type": text_at(document, "type"),
+        "actor": party("actor", "login"),
+        "repo": party("repo", "name"),
+        "payload": text_at(document, "payload", PAYLOAD),
+        "created_at": to_utc_time(text_at(document, "created_at")),
         "reason": F.when(F.col("line_text") == "", "blank").when(document.isNull(), "bad_json"),
     }
     return with_document(lines, "line_text").withColumns(columns).drop("document")
 
 
-def _commit(commit: Column) -> Column:
-    fields = {name: string_at(commit, f"$.{name}") for name in ("sha", "author", "message")}
-    return object_at(commit, "$", **fields)
-
-
 def read_json_events(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Event files with all their fields, for exploring; inferring a schema takes an extra pass."""
     return spark.read.json(expand_ranges(path), schema=schema)

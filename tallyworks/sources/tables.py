@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 LINE_SCHEMA = "line_id bigint, file_name string, line_text string"
+PAYLOAD = """
+    struct<ref string, action string,
+           commits array<struct<sha string, author string, message string>>>"""
 
 SCHEMAS = {
     "purchase_lines": LINE_SCHEMA,
@@ -17,13 +20,9 @@ SCHEMAS = {
         txn_date date, txn_time string, customer_id bigint, item_id bigint, items_num int,
         total_price decimal(18,2), file_day date""",
     "products": "product_id bigint, product_name string, total_value decimal(18,2), items_num int",
-    "repo_events": """
-        event_id bigint, event_type string,
-        actor struct<id bigint, login string>,
-        repo struct<id bigint, name string>,
-        payload struct<ref string, action string,
-                       commits array<struct<sha string, author string, message string>>>,
-        created_at timestamp_ntz""",
+    "repo_events": f"""
+        event_id bigint, event_type string, actor struct<id bigint, login string>,
+        repo struct<id bigint, name string>, payload {PAYLOAD}, created_at timestamp_ntz""",
     "employee_logins": "login string",
     "word_list": "pos bigint, word string",
     "number_list": "pos bigint, num int",
