@@ -2,16 +2,33 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 MONEY = "decimal(18,2)"
 
+_BELOW_A_MILLION = "decimal(8,2)"
+
+
+def money_sum(amount: Column | str) -> Column:
+    """The exact sum of amounts in whole cents, null if there are none.
+
+    Spark adds decimals of up to eight digits as plain integers and wider ones as objects, which
+    takes over twice as long. So the millions of the rare larger amount are added up apart.
+    """
+    amount = F.col(amount) if isinstance(amount, str) else amount
+    small, million = amount.try_cast(_BELOW_A_MILLION), F.lit(Decimal(10**6))
+    rest = F.sum(F.coalesce(small, (amount % million).cast(_BELOW_A_MILLION)))
+    millions = F.sum(F.when(small.isNull(), F.call_function("div", amount, million)))
+    return F.coalesce(millions * million + rest, rest)
+
 
-def total(amount: Column | str) -> Column:
-    """The sum of the non-null amounts, 0 if there are none."""
-    return F.coalesce(F.sum(amount), F.lit(0))
+def money_total(amount: Column | str) -> Column:
+    """``money_sum``, but 0 if there are no amounts."""
+    return F.zeroifnull(money_sum(amount))
 
 
 def money_as_double(report: DataFrame) -> DataFrame:

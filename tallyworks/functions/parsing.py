@@ -21,13 +21,14 @@ UTC_TIME = DAY + r"T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]Z"
 AMOUNT_LIMIT = 10**15
 
 
-def _is(text: Column, form: str) -> Column:
+def has_form(text: Column, form: str) -> Column:
+    """Whether the whole text matches the pattern ``form``."""
     return text.rlike(rf"\A{form}\z")
 
 
 def to_integer(text: Column) -> Column:
     """An optional sign and ASCII digits, within signed 32 bits."""
-    return F.when(_is(text, INTEGER), text.try_cast("int"))
+    return F.when(has_form(text, INTEGER), text.try_cast("int"))
 
 
 def to_amount(text: Column) -> Column:
@@ -40,8 +41,8 @@ def to_amount(text: Column) -> Column:
     size = F.abs(text.try_cast("double"))
     below_limit = F.abs(text.try_cast("decimal(38,22)")) < AMOUNT_LIMIT
     return (
-        F.when(_is(text, PLAIN_AMOUNT), cents)
-        .when(~_is(text, AMOUNT) | (size > AMOUNT_LIMIT), None)
+        F.when(has_form(text, PLAIN_AMOUNT), cents)
+        .when(~has_form(text, AMOUNT) | (size > AMOUNT_LIMIT), None)
         .when(size < 0.001, F.lit(0).cast(MONEY))
         .when(below_limit, cents)
     )
@@ -49,12 +50,12 @@ def to_amount(text: Column) -> Column:
 
 def to_day(text: Column) -> Column:
     """A real day written ``yyyy-MM-dd``."""
-    return F.when(_is(text, DAY), text.try_cast("date"))
+    return F.when(has_form(text, DAY), text.try_cast("date"))
 
 
 def to_utc_time(text: Column) -> Column:
     """A real time written ``yyyy-MM-ddTHH:mm:ssZ``, whatever the session's time zone."""
-    return F.when(_is(text, UTC_TIME), F.substring(text, 1, 19).try_cast("timestamp_ntz"))
+    return F.when(has_form(text, UTC_TIME), F.substring(text, 1, 19).try_cast("timestamp_ntz"))
 
 
 def evaluate_once(**columns: Column) -> Column:

@@ -7,15 +7,15 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from tallyworks.sources.filesystem import Location
-from tallyworks.workspace import cached, materialize, scratch_folder
+from tallyworks.workspace import cached, materialize_with
 
-# Session settings, with their defaults: the largest Parquet table that is broadcast, and the
-# number of rows from which a key counts as hot.
-BROADCAST_BYTES = ("spark.tallyworks.broadcastBytes", str(16 * 2**20))
+# Session settings, with their defaults: the most bytes in memory of a table that is broadcast,
+# and the number of rows from which a key counts as hot.
+BROADCAST_BYTES = ("spark.tallyworks.broadcastBytes", str(64 * 2**20))
 HOT_KEY_ROWS = ("spark.tallyworks.hotKeyRows", "100000")
 
 # Any key beyond the heaviest thousand holds under 0.1% of the rows and is joined as usual.
@@ -24,6 +24,8 @@ _SALTED_KEYS = 1000
 # Pieces are hashed to partitions, which only evens out if there are many more of them.
 _PIECES_PER_PARTITION = 16
 
+Join = Callable[[DataFrame], DataFrame]
+
 
 def keep_members(rows: DataFrame, members: DataFrame, column: str) -> DataFrame:
     """The rows whose ``column`` is in the set, compared exactly; null is never a member.
@@ -49,13 +51,16 @@ def null_safe_join(
 
 
 class Lookup:
-    """A table with one row per key, computed once and measured, for joining to skewed rows."""
+    """A ``table`` with one row per key, computed once and measured, for joining to skewed rows.
+
+    It has ``count`` rows, and is ``small`` if they fit within the broadcast limit.
+    """
 
     def __init__(self, table: DataFrame):
-        spark = table.sparkSession
-        folder = scratch_folder(spark, "lookup")
-        self.table = materialize(table, folder)
-        self._small = Location(spark, folder).size() <= int(spark.conf.get(*BROADCAST_BYTES))
+        size = F.zeroifnull(F.sum(_bytes_in_memory(table.schema)))
+        self.table, measured = materialize_with(table, count=F.count("*"), size=size)
+        self.count: int = measured["count"]
+        self.small: bool = measured["size"] <= _broadcast_limit(table.sparkSession)
 
     def join(
         self, rows: DataFrame, on: Sequence[str], how: str = "inner", **renamed: str
@@ -65,8 +70,8 @@ class Lookup:
         A small table is broadcast. A large one is shuffled, with the hot keys of ``rows`` salted.
         ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.
         """
-        table = self.table.withColumnsRenamed(renamed)
-        if self._small:
+        table = self.table.toDF(*(renamed.get(name, name) for name in self.table.columns))
+        if self.small:
             return rows.join(F.broadcast(table), list(on), how)
         salting = _Salting.measure(rows, on)
         return salting.spread(rows).join(salting.copy(table), salting.on, how).drop("_salt")
@@ -80,20 +85,41 @@ def lookup_join(
 
 
 @contextmanager
-def repeated_join(rows: DataFrame, on: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def repeated_join(rows: DataFrame, on: Sequence[str]) -> Iterator[Join]:
     """For loops: yield a function that inner-joins ``rows`` to a table with one row per key.
 
-    ``rows`` is salted, partitioned and cached once, so that each call moves only the other side.
+    ``rows`` is salted, partitioned, sorted and cached once, so each call moves only the table.
     """
     salting = _Salting.measure(rows, on)
-    with cached(salting.spread(rows).repartition(salting.partitions, *salting.on)) as placed:
+    partitioned = salting.spread(rows).repartition(salting.partitions, *salting.on)
+    with cached(partitioned.sortWithinPartitions(*salting.on)) as placed:
 
         def join(table: DataFrame) -> DataFrame:
-            return placed.join(salting.copy(table).hint("shuffle_hash"), salting.on).drop("_salt")
+            return placed.join(salting.copy(table).hint("merge"), salting.on).drop("_salt")
 
         yield join
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    """A session that has switched Spark's own broadcasts off gets none from here either."""
+    switched_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return -1 if switched_off else int(spark.conf.get(*BROADCAST_BYTES))
+
+
+def _bytes_in_memory(schema: StructType) -> Column:
+    """A row's room in a hash table: its entry, a slot per column, and the values of varying size.
+
+    A nested value takes at most a slot of 8 bytes for each byte of its text.
+    """
+    size = F.lit(32 + 16 * len(schema)).cast("bigint")
+    for field in schema:
+        nested = isinstance(field.dataType, (ArrayType, MapType, StructType))
+        if nested or isinstance(field.dataType, (StringType, BinaryType)):
+            length = F.octet_length(F.col(field.name).cast("string")).cast("bigint")
+            size += F.zeroifnull(length) * (8 if nested else 1)
+    return size
+
+
 @dataclass(frozen=True)
 class _Salting:
     """Cuts each hot key into pieces, in proportion to its rows, and copies its partner to each."""
@@ -129,6 +155,7 @@ class _Salting:
         return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._pieces() - 1)))
 
     def _pieces(self) -> Column:
+        """A literal list is a hash set but a literal map is searched, so the list is asked first."""
         key = f"xxhash64({', '.join(f'`{name}`' for name in self.keys)})"
         hashes = ", ".join(f"{value}L" for value in self.pieces_by_hash)
         pieces = ", ".join(f"{value}L, {n}" for value, n in self.pieces_by_hash.items())

@@ -1,73 +1,109 @@
-"""Parsers of the shop's ``#``-separated purchase and catalog lines.
+"""The shop's ``#``-separated purchase and catalog lines.
 
-There is no quoting. Trailing empty fields are dropped and surplus fields ignored. Each parser
-keeps every line and adds the typed fields and a ``reason``, which is null for a well-formed line.
+There is no quoting. Trailing empty fields are dropped and surplus fields ignored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.parsing import evaluate_once, to_amount, to_day, to_integer
+from tallyworks.functions.money import MONEY
+from tallyworks.functions.parsing import (
+    DAY,
+    INTEGER,
+    PLAIN_AMOUNT,
+    evaluate_once,
+    has_form,
+    to_amount,
+    to_day,
+    to_integer,
+)
 
 SEPARATOR = "#"
 
 
 class Field(NamedTuple):
-    """One position of a line. With a ``reason``, an unreadable value makes the line malformed."""
+    """A kind of field: its type, its ``usual`` spelling, and the reader of any other spelling.
+
+    With a ``reason``, an unreadable value makes the line malformed; without, it reads as null.
+    """
 
-    name: str
+    type: str
+    usual: str
     read: Callable[[Column], Column]
     reason: str | None = None
 
 
-def _verbatim(text: Column) -> Column:
-    return text
-
-
-def _to_id(text: Column) -> Column:
-    return to_integer(text).cast("bigint")
-
-
-# The fields of the two feeds, in line order.
-PURCHASE_FIELDS = (
-    Field("txn_date", to_day),
-    Field("txn_time", _verbatim),
-    Field("customer_id", _to_id, "bad_integer"),
-    Field("item_id", _to_id, "bad_integer"),
-    Field("items_num", to_integer, "bad_integer"),
-    Field("total_price", to_amount, "bad_amount"),
+TEXT = Field("string", f"[^{SEPARATOR}]*", lambda text: text)
+ID = Field("bigint", "[0-9]{1,9}", to_integer, "bad_integer")
+QUANTITY = Field("int", "-?[0-9]{1,9}", to_integer, "bad_integer")
+PRICE = Field(MONEY, PLAIN_AMOUNT, to_amount, "bad_amount")
+OPTIONAL_DAY = Field("date", DAY, to_day)
+OPTIONAL_AMOUNT = Field(MONEY, PLAIN_AMOUNT, to_amount)
+OPTIONAL_COUNT = Field("int", INTEGER, to_integer)
+
+
+@dataclass(frozen=True)
+class LineFormat:
+    """The ``fields`` of a feed by name, in line order.
+
+    One pattern recognises the lines whose fields all have their usual spelling. Those, nearly
+    all lines, need no further check and are simply cast.
+    """
+
+    fields: Mapping[str, Field]
+
+    def parse(self, lines: DataFrame) -> DataFrame:
+        """Keep every line, and add its typed fields and a ``reason``.
+
+        The reason is null for a well-formed line, else 'blank', 'short' or that of the first
+        unreadable field.
+        """
+        text, parts, size = F.col("line_text"), F.col("_parts"), len(self.fields)
+        split = F.split(F.rtrim(text, F.lit(SEPARATOR)), SEPARATOR, size + 1)
+        values, unreadable = {}, []
+        for at, (name, field) in enumerate(self.fields.items()):
+            part = F.get(parts, at)
+            checked = field.read(part).cast(field.type)
+            values[name] = F.when(F.col("_usual"), part.try_cast(field.type)).otherwise(checked)
+            if field.reason:
+                unreadable.append(F.when(F.isnull(name), field.reason))
+        shape = F.when(text == "", "blank").when(F.size(parts) < size, "short")
+        return (
+            lines.withColumns({"_parts": split, "_usual": self._is_usual()})
+            .select(*lines.columns, evaluate_once(**values, reason=shape))
+            .withColumn("reason", F.coalesce("reason", *unreadable))
+        )
+
+    def parse_unusual(self, lines: DataFrame) -> DataFrame:
+        """``parse`` only the lines that may be malformed, for callers who want no others."""
+        return self.parse(lines.where(~self._is_usual()))
+
+    def _is_usual(self) -> Column:
+        spelling = SEPARATOR.join(field.usual for field in self.fields.values())
+        return has_form(F.col("line_text"), spelling)
+
+
+PURCHASE_LINES = LineFormat(
+    {
+        "txn_date": OPTIONAL_DAY,
+        "txn_time": TEXT,
+        "customer_id": ID,
+        "item_id": ID,
+        "items_num": QUANTITY,
+        "total_price": PRICE,
+    }
 )
-PRODUCT_FIELDS = (
-    Field("product_id", _to_id, "bad_integer"),
-    Field("product_name", _verbatim),
-    Field("total_value", to_amount),
-    Field("items_num", to_integer),
+PRODUCT_LINES = LineFormat(
+    {
+        "product_id": ID,
+        "product_name": TEXT,
+        "total_value": OPTIONAL_AMOUNT,
+        "items_num": OPTIONAL_COUNT,
+    }
 )
-
-
-def parse_purchases(lines: DataFrame) -> DataFrame:
-    """Parse ``date#time#customer id#item id#quantity#price`` lines."""
-    return parse_delimited(lines, PURCHASE_FIELDS)
-
-
-def parse_products(lines: DataFrame) -> DataFrame:
-    """Parse ``product id#name#total value#count`` lines."""
-    return parse_delimited(lines, PRODUCT_FIELDS)
-
-
-def parse_delimited(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Parse ``line_text``. The reason is 'blank', 'short' or that of the first unreadable field."""
-    text, parts = F.col("line_text"), F.col("_parts")
-    split = lines.withColumn(
-        "_parts", F.split(F.rtrim(text, F.lit(SEPARATOR)), SEPARATOR, len(fields) + 1)
-    )
-    values = {field.name: field.read(F.get(parts, at)) for at, field in enumerate(fields)}
-    shape = F.when(text == "", "blank").when(F.size(parts) < len(fields), "short")
-    unreadable = [F.when(F.isnull(field.name), field.reason) for field in fields if field.reason]
-    typed = split.select(*lines.columns, evaluate_once(**values, reason=shape))
-    return typed.withColumn("reason", F.coalesce("reason", *unreadable))

@@ -9,8 +9,9 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallyworks.sources.filesystem import Location
 
@@ -43,17 +44,24 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table, in a scratch folder unless one is given.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in a scratch folder.
 
-    Unlike a checkpoint, the table can be read column by column and its true size is known.
+    Unlike a checkpoint, the table can be read column by column and Spark knows its size.
     """
     spark = rows.sparkSession
-    path = f"{folder or scratch_folder(spark, 'table')}/rows"
+    path = f"{scratch_folder(spark, 'table')}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_with(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize`` the rows, and take the aggregate ``figures`` of them in the same pass."""
+    observation = Observation()
+    named = (figure.alias(name) for name, figure in figures.items())
+    return materialize(rows.observe(observation, *named)), observation.get
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block; lost partitions are recomputed from lineage."""
