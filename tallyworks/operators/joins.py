@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from tallyworks.workspace import cached, materialize_with
+from tallyworks.workspace import cached, materialize
 
 # Session settings, with their defaults: the most bytes in memory of a table that is broadcast,
 # and the number of rows from which a key counts as hot.
@@ -53,14 +53,13 @@ def null_safe_join(
 class Lookup:
     """A ``table`` with one row per key, computed once and measured, for joining to skewed rows.
 
-    It has ``count`` rows, and is ``small`` if they fit within the broadcast limit.
+    It is ``small`` if it fits within the broadcast limit.
     """
 
     def __init__(self, table: DataFrame):
         size = F.zeroifnull(F.sum(_bytes_in_memory(table.schema)))
-        self.table, measured = materialize_with(table, count=F.count("*"), size=size)
-        self.count: int = measured["count"]
-        self.small: bool = measured["size"] <= _broadcast_limit(table.sparkSession)
+        self.table = materialize(table)
+        self.small: bool = self.table.agg(size).first()[0] <= _broadcast_limit(table.sparkSession)
 
     def join(
         self, rows: DataFrame, on: Sequence[str], how: str = "inner", **renamed: str

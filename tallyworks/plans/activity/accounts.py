@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.money import total
 from tallyworks.functions.text import ascii_lower
 from tallyworks.operators.keyed import count_by_key
 from tallyworks.operators.rows import where_known
@@ -31,7 +30,7 @@ def audit_employee_list(entries: DataFrame, events: DataFrame) -> DataFrame:
     matched = (
         active.join(listed.select(folded, "login"), "folded")
         .groupBy("login")
-        .agg(*(total(F.when(exact, F.col(name))).alias(name) for name in counts))
+        .agg(*(F.sum(F.when(exact, F.col(name)).otherwise(0)).alias(name) for name in counts))
     )
     status = (
         F.when(F.col("pushes") > 0, "pushing")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.functions.money import total
 from tallyworks.functions.text import ascii_lower
 from tallyworks.operators.joins import flag_members, keep_members
 from tallyworks.operators.keyed import count_by_key
@@ -92,7 +91,7 @@ def employee_share_per_repo(events: DataFrame, employees: DataFrame) -> DataFram
         .agg(
             F.sum("count").alias("pushes"),
             F.count("login").alias("pushers"),
-            total(F.when(F.col("is_employee"), F.col("count"))).alias("employee_pushes"),
+            F.sum(F.col("is_employee").cast("int") * F.col("count")).alias("employee_pushes"),
             F.count_if("is_employee").alias("employee_pushers"),
         )
         .withColumn("employee_share", F.col("employee_pushes") / F.col("pushes"))

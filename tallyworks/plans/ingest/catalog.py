@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import Lookup
 from tallyworks.plans.retail.products import CATALOG_COLUMNS
-from tallyworks.sources.delimited import parse_products
+from tallyworks.sources.delimited import PRODUCT_LINES
 from tallyworks.sources.feeds import malformed, open_feed, require_well_formed, well_formed
 from tallyworks.sources.store import QUARANTINE, Store, Table, replace
 
@@ -26,7 +26,7 @@ def upsert_catalog(
     The new catalog takes the old one's place in a single step. Its ``outcome`` column and the
     quarantine describe the latest delivery.
     """
-    parsed = parse_products(open_feed(spark, feed_path).lines_in_order())
+    parsed = PRODUCT_LINES.parse(open_feed(spark, feed_path).lines_in_order())
     if strict:
         require_well_formed(parsed)
     delivery, store = well_formed(parsed), Store(spark, output)

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.money import total
 from tallyworks.plans.ingest.loading import load_new_files
-from tallyworks.sources.delimited import parse_purchases
+from tallyworks.sources.delimited import PURCHASE_LINES
 from tallyworks.sources.store import Change, Store, Table, append, replace
 
 # Lines come days or weeks late, so a file touches a few weekly folders or dozens of daily ones.
@@ -40,13 +39,13 @@ def update_daily_sales(
 
     if initial is not None and not store.has(DAILY_SALES):
         store.commit(add(initial))
-    load_new_files(store, feed_path, parse_purchases, add, strict)
+    load_new_files(store, feed_path, PURCHASE_LINES.parse, add, strict)
     return store.read(DAILY_SALES)
 
 
 def _add_up(sales: DataFrame) -> DataFrame:
     return sales.groupBy("txn_date", "item_id").agg(
-        total("line_count").alias("line_count"),
-        total("units").alias("units"),
-        total("revenue").cast("decimal(38,2)").alias("revenue"),
+        F.sum("line_count").alias("line_count"),
+        F.zeroifnull(F.sum("units")).alias("units"),
+        F.zeroifnull(F.sum("revenue")).cast("decimal(38,2)").alias("revenue"),
     )

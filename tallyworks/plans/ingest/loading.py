@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.sources.archive import parse_events
-from tallyworks.sources.delimited import parse_products, parse_purchases
+from tallyworks.sources.delimited import PRODUCT_LINES, PURCHASE_LINES
 from tallyworks.sources.feeds import (
     malformed,
     open_feed,
@@ -66,14 +66,14 @@ def ingest_purchases(
     spark: SparkSession, feed_path: str, output: str, strict: bool = False
 ) -> DataFrame:
     """Load new purchase files into the table ``purchases``, by day, and return that table."""
-    return _ingest(Store(spark, output), feed_path, parse_purchases, PURCHASES, strict)
+    return _ingest(Store(spark, output), feed_path, PURCHASE_LINES.parse, PURCHASES, strict)
 
 
 def ingest_products(
     spark: SparkSession, feed_path: str, output: str, strict: bool = False
 ) -> DataFrame:
     """Load new catalog files into the table ``products`` and return that table."""
-    return _ingest(Store(spark, output), feed_path, parse_products, PRODUCTS, strict)
+    return _ingest(Store(spark, output), feed_path, PRODUCT_LINES.parse, PRODUCTS, strict)
 
 
 def ingest_events(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyworks.functions.money import money_as_double
 from tallyworks.plans.ingest import archive_checks, catalog, daily_sales, history, loading
 from tallyworks.sources.archive import parse_events
-from tallyworks.sources.delimited import parse_products, parse_purchases
+from tallyworks.sources.delimited import PRODUCT_LINES, PURCHASE_LINES
 from tallyworks.sources.feeds import malformed_by_feed
 from tallyworks.sources.tables import read_table, table_path
 from tallyworks.workspace import scratch_folder
@@ -70,8 +70,8 @@ def daily_sales_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every malformed line of the three feeds with its reason, so that it can be repaired."""
     return malformed_by_feed(
-        purchase_lines=parse_purchases(read_table(spark, data_dir, "purchase_lines")),
-        product_lines=parse_products(read_table(spark, data_dir, "product_lines")),
+        purchase_lines=PURCHASE_LINES.parse_unusual(read_table(spark, data_dir, "purchase_lines")),
+        product_lines=PRODUCT_LINES.parse_unusual(read_table(spark, data_dir, "product_lines")),
         archive_lines=parse_events(read_table(spark, data_dir, "archive_lines")),
     )
 

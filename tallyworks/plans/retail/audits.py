@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.money import MONEY, total
+from tallyworks.functions.money import MONEY, money_total
 from tallyworks.operators.joins import lookup_join
 from tallyworks.operators.ordering import exact_quantiles
 
@@ -18,7 +18,7 @@ def unknown_items(purchases: DataFrame, catalog: DataFrame) -> DataFrame:
     """The sales of items that the catalog lacks, which product reports drop; null is one too."""
     items = purchases.groupBy("item_id").agg(
         F.count("*").alias("line_count"),
-        total("total_price").alias("revenue"),
+        money_total("total_price").alias("revenue"),
         F.min("txn_date").alias("first_day"),
         F.max("txn_date").alias("last_day"),
     )

@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.functions.money import total
+from tallyworks.functions.money import money_sum, money_total
 from tallyworks.operators.ordering import exact_quantiles, top_per_group, with_place
 from tallyworks.operators.rows import where_known
 from tallyworks.plans.retail.promotions import STANDARD, Promotions
@@ -41,8 +41,8 @@ def statistics(purchases: DataFrame) -> DataFrame:
         F.count_distinct("item_id").alias("distinct_items"),
         F.min(price).alias("min_price"),
         F.max(price).alias("max_price"),
-        F.sum(price).alias("price_sum"),
-        F.try_divide(F.sum(price).cast("double"), F.count(price)).alias("mean_price"),
+        money_sum(price).alias("price_sum"),
+        F.try_divide(money_sum(price).cast("double"), F.count(price)).alias("mean_price"),
         F.min("txn_date").alias("first_day"),
         F.max("txn_date").alias("last_day"),
     )
@@ -53,7 +53,7 @@ def top_spenders_per_item(purchases: DataFrame, size: int = 3) -> DataFrame:
     spends = (
         where_known(purchases, "item_id", "customer_id")
         .groupBy("item_id", "customer_id")
-        .agg(total("total_price").alias("spend"), F.count("*").alias("line_count"))
+        .agg(money_total("total_price").alias("spend"), F.count("*").alias("line_count"))
     )
     leaders = top_per_group(spends, ["item_id"], [F.desc("spend"), "customer_id"], size)
     return leaders.select("item_id", "place", "customer_id", "spend", "line_count")
@@ -67,7 +67,7 @@ def recency_frequency_spend(purchases: DataFrame) -> DataFrame:
         .agg(
             F.max("txn_date").alias("last_day"),
             F.count("*").alias("line_count"),
-            total("total_price").alias("spend"),
+            money_total("total_price").alias("spend"),
         )
     )
     latest = customers.agg(F.max("last_day")).first()[0]

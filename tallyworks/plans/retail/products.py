@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.functions.money import total
+from tallyworks.functions.money import money_total
 from tallyworks.operators.joins import lookup_join
 from tallyworks.operators.ordering import top, with_place, with_running_totals
 from tallyworks.operators.rows import where_known
@@ -18,7 +18,7 @@ CATALOG_COLUMNS = ("product_id", "product_name", "total_value", "items_num")
 def item_revenue(purchases: DataFrame, key: str = "item_id") -> DataFrame:
     """The ``revenue`` of every item that has a purchase line, with its id called ``key``."""
     items = where_known(purchases, "item_id").groupBy(F.col("item_id").alias(key))
-    return items.agg(total("total_price").alias("revenue"))
+    return items.agg(money_total("total_price").alias("revenue"))
 
 
 def name_order() -> list[Column]:

@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.money import total
+from tallyworks.functions.money import money_sum, money_total
 from tallyworks.operators.rows import add_companions, replicate
 
 
@@ -56,10 +56,16 @@ class Promotions:
         price = F.col("total_price")
         return F.when(self.discounted, price * (1 - self.rate)).otherwise(price)
 
+    @property
+    def discount_given(self) -> Column:
+        """The aggregate of what the discount takes off a group's lines, unrounded."""
+        return money_total(F.when(self.discounted, F.col("total_price"))) * self.rate
+
     def customer_figures(self) -> list[Column]:
         """The aggregates ``line_count`` (with gifts) and ``spend`` (after discounts)."""
         lines = F.sum(F.when(self.earns_gift, 2).otherwise(1))
-        return [lines.alias("line_count"), total(self.net_price).alias("spend")]
+        spend = money_total("total_price") - self.discount_given
+        return [lines.alias("line_count"), spend.alias("spend")]
 
 
 STANDARD = Promotions()
@@ -83,14 +89,14 @@ def apply_promotions(purchases: DataFrame, promotions: Promotions = STANDARD) ->
 
 def daily_cost(purchases: DataFrame, promotions: Promotions = STANDARD) -> DataFrame:
     """Per day, what the promotions gave away, to how many customers, and the revenue left."""
-    discount = total(F.when(promotions.discounted, F.col("total_price"))) * promotions.rate
+    discount = promotions.discount_given
     rewarded_customer = F.when(promotions.rewarded, F.col("customer_id"))
     return purchases.groupBy("txn_date").agg(
         F.count_if(promotions.discounted).alias("discounted_lines"),
         discount.alias("discount_amount"),
         F.count_if(promotions.earns_gift).alias("bonus_lines"),
         F.count_distinct(rewarded_customer).alias("rewarded_customers"),
-        (total("total_price") - discount).alias("net_revenue"),
+        (money_total("total_price") - discount).alias("net_revenue"),
     )
 
 
@@ -109,7 +115,7 @@ def missed_by_split_lines(purchases: DataFrame, promotions: Promotions = STANDAR
         .agg(
             F.count("*").alias("line_count"),
             F.sum("items_num").alias("units"),
-            total("total_price").alias("price_sum"),
+            money_total("total_price").alias("price_sum"),
             F.max("items_num").alias("largest"),
         )
         .where(
@@ -131,7 +137,7 @@ def threshold_sweep(
     level = F.least(F.greatest("items_num", F.lit(0)), F.lit(highest))
     lines = purchases.where(F.isnotnull("item_id")).withColumn("level", level)
     line_tallies = lines.groupBy("item_id", "level").agg(
-        F.count("*").alias("lines"), F.sum("total_price").alias("price")
+        F.count("*").alias("lines"), money_sum("total_price").alias("price")
     )
     customer_tallies = (
         lines.where(F.isnotnull("customer_id"))
@@ -142,7 +148,7 @@ def threshold_sweep(
     )
 
     def reached(tally: str) -> Column:
-        return total(F.when(F.col("level") >= F.col("min_items"), F.col(tally)))
+        return F.zeroifnull(F.sum(F.when(F.col("level") >= F.col("min_items"), F.col(tally))))
 
     tallies = line_tallies.unionByName(customer_tallies, allowMissingColumns=True)
     return (

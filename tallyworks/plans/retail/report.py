@@ -7,12 +7,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.money import total
+from tallyworks.functions.money import money_total
 from tallyworks.operators.joins import Lookup
 from tallyworks.operators.ordering import top
 from tallyworks.plans.retail import customers, products
 from tallyworks.plans.retail.promotions import STANDARD, Promotions
-from tallyworks.sources.delimited import parse_products, parse_purchases
+from tallyworks.sources.delimited import PRODUCT_LINES, PURCHASE_LINES
 from tallyworks.sources.feeds import malformed_by_feed, open_feed, require_well_formed, well_formed
 from tallyworks.sources.store import QUARANTINE, Store, Table, replace
 from tallyworks.workspace import materialize
@@ -35,8 +35,8 @@ def run_retail_report(
 
     With ``strict``, a malformed line raises ``MalformedLineError`` and nothing is stored.
     """
-    catalog = parse_products(open_feed(spark, catalog_path).lines())
-    purchases = parse_purchases(open_feed(spark, purchases_path).lines())
+    catalog = PRODUCT_LINES.parse(open_feed(spark, catalog_path).lines())
+    purchases = PURCHASE_LINES.parse(open_feed(spark, purchases_path).lines())
     if strict:
         require_well_formed(catalog)
         require_well_formed(purchases)
@@ -64,10 +64,10 @@ def build_report(
         purchases.groupingSets([[key] for key in keys], *keys).agg(
             (F.grouping("customer_id") == 0).alias("of_customer"),
             *promotions.customer_figures(),
-            total("total_price").alias("revenue"),
+            money_total("total_price").alias("revenue"),
         )
     )
-    all_lines = sums.where("of_customer").agg(total("line_count").alias("line_count"))
+    all_lines = sums.where("of_customer").agg(F.zeroifnull(F.sum("line_count")).alias("line_count"))
     buyers = sums.where(F.isnotnull("customer_id"))
     sold = Lookup(sums.where(F.isnotnull("item_id")).selectExpr("item_id AS product_id", "revenue"))
     first_sold = top(sold.join(catalog, ["product_id"]), products.name_order(), listed)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.money import total
+from tallyworks.functions.money import money_total
 from tallyworks.operators.rows import where_known
 from tallyworks.plans.retail.promotions import STANDARD, Promotions, apply_promotions
-from tallyworks.sources.delimited import parse_purchases
+from tallyworks.sources.delimited import PURCHASE_LINES
 from tallyworks.sources.feeds import malformed, well_formed, with_line_ids, without_sound_text
 from tallyworks.sources.store import QUARANTINE, Change, Store, Table, append
 from tallyworks.streaming.runner import keep_current, run_stream
@@ -29,7 +29,7 @@ def promote_purchases(
         return [append(TRANSACTIONS, effective), append(QUARANTINE, malformed(batch))]
 
     store = Store(lines.sparkSession, output)
-    run_stream(without_sound_text(parse_purchases(lines)), store, changes_for, every)
+    run_stream(without_sound_text(PURCHASE_LINES.parse(lines)), store, changes_for, every)
     return store.read(TRANSACTIONS)
 
 
@@ -57,7 +57,7 @@ def keep_daily_revenue(
     totals = (
         where_known(purchases, "txn_date", "item_id")
         .groupBy("txn_date", F.col("item_id").alias("product_id"))
-        .agg(F.count("*").alias("line_count"), total("total_price").alias("revenue"))
+        .agg(F.count("*").alias("line_count"), money_total("total_price").alias("revenue"))
     )
     store = Store(purchases.sparkSession, output)
 

@@ -10,7 +10,7 @@ from tallyworks.plans.ingest import loading
 from tallyworks.plans.ingest.catalog import CATALOG, upsert_catalog
 from tallyworks.plans.ingest.daily_sales import DAILY_SALES, update_daily_sales
 from tallyworks.plans.ingest.history import merge_events
-from tallyworks.sources.delimited import parse_products
+from tallyworks.sources.delimited import PRODUCT_LINES
 from tallyworks.sources.feeds import MalformedLineError
 from tallyworks.sources.store import QUARANTINE, Store, append
 from tests.support import assert_rows, stopping_at_commit, table, write_lines
@@ -63,7 +63,7 @@ def test_a_backlog_resumes_after_its_last_commit(feed, store):
 
     def load():
         loading.load_new_files(
-            store, feed, parse_products, lambda rows: append(loading.PRODUCTS, rows), False, 2
+            store, feed, PRODUCT_LINES.parse, lambda rows: append(loading.PRODUCTS, rows), False, 2
         )
 
     with stopping_at_commit(2):

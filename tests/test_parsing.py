@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.parsing import to_amount, to_day, to_integer, to_utc_time
 from tallyworks.plans.ingest.archive_checks import infer_fields
 from tallyworks.sources.archive import file_hour, parse_events
-from tallyworks.sources.delimited import parse_products, parse_purchases
+from tallyworks.sources.delimited import PRODUCT_LINES, PURCHASE_LINES
 from tallyworks.sources.feeds import well_formed
 from tests.support import assert_rows, lines, plan_of, table, tuples
 
@@ -68,7 +68,7 @@ def test_field_readers(spark, cluster_like, read):
     (to_amount, "2024-01-01#t#1#1#1#{}", "total_price"),
 ])
 def test_fields_read_the_same_within_an_otherwise_plain_line(spark, read, line, column):
-    parsed = parse_purchases(lines(spark, [line.format(text) for text in READINGS[read]]))
+    parsed = PURCHASE_LINES.parse(lines(spark, [line.format(text) for text in READINGS[read]]))
     assert [row[column] for row in parsed.collect()] == list(READINGS[read].values())
 
 
@@ -84,13 +84,13 @@ def test_purchase_line_reasons(spark):
         "d#t##2#3#x": "bad_integer",
         "d#t#1#2#3##surplus": "bad_amount",
     }
-    parsed = parse_purchases(lines(spark, list(reasons)))
+    parsed = PURCHASE_LINES.parse(lines(spark, list(reasons)))
     assert dict(tuples(parsed.select("line_text", "reason"))) == reasons
 
 
 def test_product_lines_need_only_an_id_and_four_fields(spark):
     texts = ['1# "a",  b #1.5#2#z', "2##1.5#2", "3#a#b#1.5#2", "4#x##", "5#x#1.5", "6.0#x#1#1"]
-    products = well_formed(parse_products(lines(spark, texts))).drop("line_id", "file_name")
+    products = well_formed(PRODUCT_LINES.parse(lines(spark, texts))).drop("line_id", "file_name")
     assert tuples(products) == [
         (1, ' "a",  b ', Decimal("1.5"), 2),
         (2, "", Decimal("1.5"), 2),
