@@ -21,6 +21,7 @@ from tallyworks.registry import QUERIES
 from tallyworks.session import get_session
 from tallyworks.sources.archive import hourly_files, read_employees
 from tallyworks.sources.feeds import open_feed
+from tallyworks.sources.store import Store
 from tallyworks.sources.tables import SCHEMAS, read_table, stream_parquet
 from tallyworks.streaming import activity, retail
 
@@ -57,7 +58,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         if args.save:
             result.write.parquet(args.save)
         else:
-            result.show(args.rows, truncate=60)
+            result.show(args.rows, truncate=args.width)
     except (AnalysisException, FileNotFoundError, ValueError) as error:
         print(f"tallyworks: {error}", file=sys.stderr)
         return 1
@@ -69,6 +70,7 @@ def build_parser() -> ArgumentParser:
     common = ArgumentParser(add_help=False)
     common.add_argument("--master", help="Spark master, if spark-submit does not give one")
     common.add_argument("--rows", type=int, default=40, help="rows of the result to show")
+    common.add_argument("--width", type=int, default=200, help="characters per cell, 0 for all")
     common.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder")
     parser = ArgumentParser(prog="tallyworks", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -85,6 +87,7 @@ def build_parser() -> ArgumentParser:
     _add_reports(add)
     _add_loads(add)
     _add_streams(add)
+    _add_upkeep(add)
     return parser
 
 
@@ -148,6 +151,13 @@ def _add_streams(add: AddCommand) -> None:
         add_stream(name, job, _event_stream, "events")
 
 
+def _add_upkeep(add: AddCommand) -> None:
+    add("table", _table, _table, "output", "name")
+    command = add("compact", _compact, _compact, "output", "name")
+    command.add_argument("--partitions", nargs="+", help="only these, such as 2024-04-22")
+    add("unused", _unused, _unused, "output")
+
+
 def _add_strict(command: ArgumentParser) -> None:
     command.add_argument("--strict", action="store_true", help="stop on a malformed line")
 
@@ -195,7 +205,7 @@ def _push_report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Preview ten pushes of the event archive, and rank its pushers overall and among employees."""
     archive = hourly_files(args.archive, *args.hours) if args.hours else args.archive
     preview, boards = run_push_report(spark, archive, args.employees)
-    preview.show(truncate=60)
+    preview.show(truncate=args.width)
     return boards.orderBy("board", "place")
 
 
@@ -249,3 +259,23 @@ def _employees(spark: SparkSession, args: Namespace) -> DataFrame:
 def _event_stream(spark: SparkSession, args: Namespace) -> DataFrame:
     events = stream_parquet(spark, args.events, SCHEMAS["repo_events"])
     return EVENT_STREAMS[args.command](events, args.output, every=args.every)
+
+
+def _table(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Read a table of a job's output folder, such as its quarantine."""
+    store = Store(spark, args.output)
+    return store.read(store.table(args.name))
+
+
+def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge the small files of a table in a job's output folder."""
+    store = Store(spark, args.output)
+    table = store.table(args.name)
+    store.compact(table, args.partitions)
+    return store.read(table, args.partitions)
+
+
+def _unused(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the folders of a job's output that no table needs any more."""
+    folders = Store(spark, args.output).unused_folders()
+    return spark.createDataFrame([(folder,) for folder in folders], "folder string")

@@ -16,8 +16,9 @@ _BELOW_A_MILLION = "decimal(8,2)"
 def money_sum(amount: Column | str) -> Column:
     """The exact sum of amounts in whole cents, null if there are none.
 
-    Spark adds decimals of up to eight digits as plain integers and wider ones as objects, which
-    takes over twice as long. So the millions of the rare larger amount are added up apart.
+    Spark adds decimals of up to eight digits as plain integers and wider ones as objects, which is
+    much slower. So the millions of the rare larger amount are added up apart. The remainders may
+    add up to 10^16, beyond which Spark reports an overflow.
     """
     amount = F.col(amount) if isinstance(amount, str) else amount
     small, million = amount.try_cast(_BELOW_A_MILLION), F.lit(Decimal(10**6))
@@ -31,6 +32,11 @@ def money_total(amount: Column | str) -> Column:
     return F.zeroifnull(money_sum(amount))
 
 
+def from_cents(cents: str) -> Column:
+    """The amount that a column of whole cents stands for."""
+    return (F.col(cents) * Decimal("0.01")).cast(MONEY)
+
+
 def money_as_double(report: DataFrame) -> DataFrame:
     """Turn every decimal column of a finished report into a double."""
     return report.withColumns(

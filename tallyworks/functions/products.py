@@ -13,6 +13,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyworks.functions.literals import number_array
+
 # Two primes, each with a number whose powers run through all of its non-zero remainders.
 _GENERATORS = {257: 3, 263: 5}
 _MODULUS = math.prod(_GENERATORS)
@@ -56,12 +58,8 @@ def _remainder(value: Column, times: Column) -> Column:
         powers = [pow(generator, exponent, prime) for exponent in range(prime - 1)]
         logarithms = [0] + [powers.index(rest) for rest in range(1, prime)]
         rest = F.pmod(value, prime)
-        exponent = F.sum(_array(logarithms)[rest] * times) % (prime - 1)
-        modulo_prime = F.when(F.min(rest) == 0, 0).otherwise(_array(powers)[exponent])
+        exponent = F.sum(number_array(logarithms)[rest] * times) % (prime - 1)
+        modulo_prime = F.when(F.min(rest) == 0, 0).otherwise(number_array(powers)[exponent])
         other = _MODULUS // prime
         joined += modulo_prime * (other * pow(other, -1, prime))
     return joined % _MODULUS
-
-
-def _array(numbers: list[int]) -> Column:
-    return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<bigint>")

@@ -10,4 +10,6 @@ from pyspark.sql import functions as F
 
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z only; logins and mail addresses do not fold other letters."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    # For ASCII text, which has one byte per character, lower() does the same much faster.
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(translated)

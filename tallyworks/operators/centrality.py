@@ -2,57 +2,72 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.cooccurrence import Baskets, neighbour_counts
-from tallyworks.operators.joins import repeated_join
-from tallyworks.workspace import materialize
+from tallyworks.operators.joins import Join, fits_broadcast, repeated_join
+from tallyworks.session import shuffle_partitions
+from tallyworks.workspace import checkpoint, materialize
 
-_ITERATIONS_PER_SAVE = 5
+_ITERATIONS_PER_SAVE = 4
 
 
 def page_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """For each ``item`` that shares a basket: its ``neighbours`` and a ``score``, adding up to 1.
 
-    The links are partitioned once and stay in place; an iteration shuffles only partial sums.
+    The links are laid out once and never move again. If the scores are few enough to broadcast,
+    the links lie with their targets, so that each task finishes its own sums. Otherwise they lie
+    with their sources, hubs salted, and an iteration shuffles the scores and partial sums.
     """
-    pairs = baskets.narrow_pairs().groupBy("item_a", "item_b").agg(F.count("*").alias("weight"))
-    links = materialize(pairs).selectExpr(
-        "inline(array(struct(item_a, item_b), struct(item_b AS item_a, item_a AS item_b)))",
-        "weight",
-    )
-    weights = baskets.narrow.select(F.explode("items").alias("item"), F.size("items").alias("size"))
-    if baskets.wide is not None:
-        weights = weights.unionByName(baskets.wide.select("item", "size"))
-    weights = weights.where(F.col("size") > 1).groupBy("item")
-    weights = materialize(weights.agg(F.sum(F.col("size") - 1).alias("weight")))
-
-    start = 1 / max(weights.count(), 1)
+    spark = baskets.narrow.sparkSession
+    weights = checkpoint(_total_weights(baskets))
+    items = weights.count()
+    broadcast = fits_broadcast(spark, rows=max(items, baskets.wide_count), columns=2)
+    links = _links(baskets)
+    if broadcast:
+        links = links.repartition(shuffle_partitions(spark), "item_b")
+    links = materialize(links)
+
+    start = 1 / max(items, 1)
     scores = weights.withColumn("score", F.lit(start))
     next_score = (1 - damping) * start + damping * F.sum("inflow")
-    with _inflows(links, baskets.wide) as inflows:
+    # With hubs an iteration reads the scores three times, so its plan must not be built on.
+    per_save = 1 if baskets.wide_count else _ITERATIONS_PER_SAVE
+    with _inflows(links, baskets.wide, broadcast) as inflows:
         for left in reversed(range(iterations)):
-            shares = scores.select("item", (F.col("score") / F.col("weight")).alias("share"))
+            shares = scores.selectExpr("item", "score / weight AS share")
             scores = inflows(shares).groupBy("item")
-            scores = scores.agg(next_score.alias("score"), F.sum("weight").alias("weight"))
-            if left % _ITERATIONS_PER_SAVE == 0 or baskets.wide is not None:
-                scores = materialize(scores)
+            # Links go both ways, so the weight that flows in is the item's total weight again.
+            scores = scores.agg(F.sum("weight").alias("weight"), next_score.alias("score"))
+            if left % per_save == 0:
+                scores = checkpoint(scores)
     return neighbour_counts(baskets, links).join(scores.drop("weight"), "item")
 
 
+def _total_weights(baskets: Baskets) -> DataFrame:
+    """Each item's ``weight``: every basket adds one for each other item in it."""
+    shared = baskets.members().where(F.col("size") > 1)
+    return shared.groupBy("item").agg(F.sum(F.col("size") - 1).alias("weight"))
+
+
+def _links(baskets: Baskets) -> DataFrame:
+    """The ``weight`` of every pair in the narrow baskets, in both directions."""
+    pairs = baskets.narrow_pairs().groupBy("item_a", "item_b").agg(F.count("*").alias("weight"))
+    both_ways = "stack(2, item_a, item_b, item_b, item_a) AS (item_a, item_b)"
+    return pairs.selectExpr(both_ways, "weight")
+
+
 @contextmanager
-def _inflows(
-    links: DataFrame, wide: DataFrame | None
-) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def _inflows(links: DataFrame, wide: DataFrame | None, broadcast: bool) -> Iterator[Join]:
     """Yield a function from each item's ``share`` per unit of weight to the rows it flows along.
 
     A wide basket is a hub: its members pay their shares in, and each gets the sum less its own.
     """
-    with repeated_join(links.withColumnRenamed("item_a", "item"), ["item"]) as links_of:
+    with repeated_join(links.withColumnRenamed("item_a", "item"), ["item"], broadcast) as links_of:
 
         def along_links(shares: DataFrame) -> DataFrame:
             return links_of(shares).selectExpr(
@@ -63,7 +78,10 @@ def _inflows(
             yield along_links
             return
 
-        with repeated_join(wide, ["item"]) as hubs_of, repeated_join(wide, ["basket"]) as items_of:
+        with (
+            repeated_join(wide, ["item"], broadcast) as hubs_of,
+            repeated_join(wide, ["basket"], broadcast) as items_of,
+        ):
 
             def along_links_and_hubs(shares: DataFrame) -> DataFrame:
                 paid = hubs_of(shares)

@@ -29,6 +29,21 @@ def aggregate_by_key(
     *,
     start: Callable[[], State],
     extend: Callable[[State, Any], State],
+    **rules: Any,
+) -> DataFrame:
+    """``combine_by_key`` for states that ``start`` empty, which must be neutral for merging."""
+    return combine_by_key(
+        pairs, key, value, create=lambda first: extend(start(), first), extend=extend, **rules
+    )
+
+
+def combine_by_key(
+    pairs: DataFrame,
+    key: str,
+    value: str,
+    *,
+    create: Callable[[Any], State],
+    extend: Callable[[State, Any], State],
     merge: Callable[[State, State], State],
     result_type: str,
     finish: Callable[[State], Any] = lambda state: state,
@@ -36,11 +51,10 @@ def aggregate_by_key(
 ) -> DataFrame:
     """One row per key with a ``result`` of the Spark type ``result_type``.
 
-    Each input task ``start``s a state per key and ``extend``s it with every value, nulls
-    included, passing its states on whenever it holds ``keys_in_memory`` of them. Only states are
-    shuffled; they are ``merge``d two at a time, so a key's values are never held together.
-    A state is any picklable object. The rules must not depend on the order of the values, and
-    ``start()`` must be neutral for ``merge``.
+    Each input task ``create``s a state from a key's first value and ``extend``s it with the
+    others, nulls included, passing its states on whenever it holds ``keys_in_memory`` of them.
+    Only states are shuffled; they are ``merge``d two at a time, so a key's values are never held
+    together. A state is any picklable object. The rules must not depend on the values' order.
     """
     key_type = pairs.schema[key].dataType
     states_schema = StructType().add(key, key_type).add("state", BinaryType())
@@ -59,7 +73,7 @@ def aggregate_by_key(
     def extend_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         states = {}
         for owner, element in tuples(batches):
-            states[owner] = extend(states[owner] if owner in states else start(), element)
+            states[owner] = extend(states[owner], element) if owner in states else create(element)
             if len(states) >= keys_in_memory:
                 yield packed(states)
                 states = {}

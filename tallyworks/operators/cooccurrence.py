@@ -14,8 +14,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.joins import Lookup
+from tallyworks.operators.joins import Lookup, lookup_join
 from tallyworks.operators.ordering import top_per_group, with_place
+from tallyworks.operators.rows import where_known
 from tallyworks.workspace import materialize
 
 NARROW_WIDTH = 128
@@ -25,25 +26,27 @@ NARROW_WIDTH = 128
 class Baskets:
     """``narrow`` has the sorted ``items`` of each narrow basket.
 
-    ``wide``, None if there are no wide baskets, has their distinct (``basket``, ``size``, ``item``)
-    rows, with baskets numbered from the widest down.
+    ``wide`` has the distinct (``basket``, ``size``, ``item``) rows of the ``wide_count`` others,
+    which are numbered from the widest down. It is None if there are none.
     """
 
     narrow: DataFrame
     wide: DataFrame | None
+    wide_count: int
     width: int
 
     def count(self) -> int:
         """The number of baskets."""
-        wide = 0 if self.wide is None else self.wide.agg(F.max("basket")).first()[0]
-        return self.narrow.count() + wide
+        return self.narrow.count() + self.wide_count
+
+    def members(self) -> DataFrame:
+        """A row for each ``item`` of each basket, with the basket's ``size``."""
+        rows = self.narrow.select(F.size("items").alias("size"), F.explode("items").alias("item"))
+        return rows if self.wide is None else rows.unionByName(self.wide.drop("basket"))
 
     def item_counts(self) -> DataFrame:
         """For each ``item``, the number of ``baskets`` that hold it."""
-        items = self.narrow.select(F.explode("items").alias("item"))
-        if self.wide is not None:
-            items = items.unionByName(self.wide.select("item"))
-        return items.groupBy("item").agg(F.count("*").alias("baskets"))
+        return self.members().groupBy("item").agg(F.count("*").alias("baskets"))
 
     def narrow_pairs(self) -> DataFrame:
         """A row ``item_a`` < ``item_b`` for every pair in a narrow basket."""
@@ -55,18 +58,19 @@ def group_baskets(
     lines: DataFrame, key: Sequence[str], item: str, width: int = NARROW_WIDTH
 ) -> Baskets:
     """The sets of distinct integer items that share a ``key``; lines with a null are left out."""
-    members = lines.select(*key, F.col(item).alias("item")).dropna()
-    wide = None
+    members = where_known(lines, *key, item).select(*key, F.col(item).alias("item"))
+    wide, wide_count = None, 0
+    # Counting lines is cheap. Only the baskets with many have their distinct items counted.
     long_baskets = Lookup(members.groupBy(*key).count().where(F.col("count") > width).select(*key))
-    if not long_baskets.table.isEmpty():
+    if long_baskets.count:
         distinct = materialize(long_baskets.join(members, key, "left_semi").distinct())
         sizes = distinct.groupBy(*key).agg(F.count("*").alias("size")).where(F.col("size") > width)
-        numbered = Lookup(with_place(sizes, [F.desc("size"), *key], "basket"))
-        if not numbered.table.isEmpty():
+        numbered = Lookup(with_place(sizes, [F.desc("size"), *key], "basket"), stored=True)
+        if wide_count := numbered.count:
             wide = materialize(numbered.join(distinct, key).select("basket", "size", "item"))
             members = numbered.join(members, key, "left_anti")
     narrow = members.groupBy(*key).agg(F.sort_array(F.collect_set("item")).alias("items"))
-    return Baskets(materialize(narrow.select("items")), wide, width)
+    return Baskets(materialize(narrow.select("items")), wide, wide_count, width)
 
 
 def pair_counts(baskets: Baskets, at_least: int) -> DataFrame:
@@ -95,13 +99,13 @@ def pair_counts(baskets: Baskets, at_least: int) -> DataFrame:
         hits = asked.join(
             members.withColumnRenamed("item", partner), ["basket", partner], "left_semi"
         )
-        return hits.select(*pair, F.lit(1).alias("together"))
+        return hits.select(*pair)
 
+    more = also_in_baskets_of("item_a", "item_b", baskets.wide)
+    more = more.unionByName(also_in_baskets_of("item_b", "item_a", kept)).groupBy(*pair).count()
     return (
-        found.unionByName(also_in_baskets_of("item_a", "item_b", baskets.wide))
-        .unionByName(also_in_baskets_of("item_b", "item_a", kept))
-        .groupBy(*pair)
-        .agg(F.sum("together").alias("together"))
+        lookup_join(found, more, pair, "left")
+        .select(*pair, (F.col("together") + F.zeroifnull("count")).alias("together"))
         .where(F.col("together") >= at_least)
     )
 
@@ -112,18 +116,20 @@ def neighbour_counts(baskets: Baskets, narrow_links: DataFrame) -> DataFrame:
     ``narrow_links`` holds the distinct pairs of the narrow baskets in both directions. An item's
     widest basket counts by its size, and only the partners outside of it are listed.
     """
-    by_item = F.col("item_a").alias("item")
+    links = narrow_links.selectExpr("item_b AS item", "item_a AS partner")
     if baskets.wide is None:
-        return narrow_links.groupBy(by_item).agg(F.count("*").alias("neighbours"))
+        return links.groupBy("item").agg(F.count("*").alias("neighbours"))
 
-    widest = Lookup(top_per_group(baskets.wide, ["item"], ["basket"], 1))
+    widest = Lookup(top_per_group(baskets.wide, ["item"], ["basket"], 1).drop("place"))
     others = baskets.wide.join(widest.table, ["basket", "item"], "left_anti")
-    links = _partners(others, baskets.wide, baskets.width)
-    links = materialize(links.unionByName(narrow_links.select("item_a", "item_b")).distinct())
-    outside = widest.join(links, ["item_a"], "left", item="item_a")
-    outside = Lookup(baskets.wide).join(outside, ["basket", "item_b"], "left_anti", item="item_b")
+    elsewhere = _partners(others, baskets.wide, baskets.width).toDF("item", "partner")
+    elsewhere = materialize(elsewhere.union(widest.join(links, ["item"], "left_semi")).distinct())
+    outside = Lookup(baskets.wide.drop("size"), stored=True).join(
+        widest.join(elsewhere, ["item"]), ["basket", "partner"], "left_anti", item="partner"
+    )
+    listed = outside.select("item").union(widest.join(links, ["item"], "left_anti").select("item"))
     return (
-        outside.select(by_item, F.lit(1).alias("neighbours"))
+        listed.withColumn("neighbours", F.lit(1))
         .unionByName(widest.table.select("item", (F.col("size") - 1).alias("neighbours")))
         .groupBy("item")
         .agg(F.sum("neighbours").alias("neighbours"))

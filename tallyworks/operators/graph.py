@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import repeated_join
-from tallyworks.workspace import materialize
+from tallyworks.workspace import checkpoint, materialize
 
 
 def connected_components(edges: DataFrame, batches_per_block: int = 100) -> DataFrame:
@@ -91,20 +91,22 @@ def nearest_origins(memberships: DataFrame, origins: DataFrame) -> DataFrame:
     Every member that can be reached gets its fewest ``hops`` and the lowest ``origin`` at that
     distance. A hop passes through the group itself, so its members are never paired.
     """
-    frontier = materialize(origins.selectExpr("member", "0 AS hops", "member AS origin"))
+    frontier = checkpoint(origins.selectExpr("member", "0 AS hops", "member AS origin"))
     levels = [frontier]
-    lowest = F.min("origin").alias("origin")
+    nearest = F.min("hops").alias("hops"), F.min("origin").alias("origin")
+    new = F.every(F.isnotnull("hops")).alias("new")
     with (
         repeated_join(memberships, ["member"]) as groups_of,
         repeated_join(memberships, ["group"]) as members_of,
     ):
         while not frontier.isEmpty():
-            hops = len(levels)
-            groups = groups_of(frontier).groupBy("group").agg(lowest)
-            reached = members_of(groups).select("member", F.lit(hops).alias("hops"), "origin")
+            groups = groups_of(frontier).groupBy("group").agg(*nearest)
+            reached = members_of(groups).selectExpr("member", "hops + 1 AS hops", "origin")
             # A neighbour of the frontier is either new or on one of the last two levels.
-            seen = reduce(DataFrame.unionByName, levels[-2:], reached)
-            nearest = seen.groupBy("member").agg(F.min("hops").alias("hops"), lowest)
-            frontier = materialize(nearest.where(F.col("hops") == hops))
+            # Those levels take part without their hops, which marks their members as seen.
+            for level in levels[-2:]:
+                reached = reached.unionByName(level.select("member"), allowMissingColumns=True)
+            members = reached.groupBy("member").agg(*nearest, new)
+            frontier = checkpoint(members.where("new").drop("new"))
             levels.append(frontier)
     return reduce(DataFrame.unionByName, levels)

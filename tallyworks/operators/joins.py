@@ -2,30 +2,23 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from tallyworks.operators.skew import SALT, Salting
+from tallyworks.session import broadcast_bytes, shuffle_partitions
 from tallyworks.workspace import cached, materialize
 
-# Session settings, with their defaults: the most bytes in memory of a table that is broadcast,
-# and the number of rows from which a key counts as hot.
-BROADCAST_BYTES = ("spark.tallyworks.broadcastBytes", str(64 * 2**20))
-HOT_KEY_ROWS = ("spark.tallyworks.hotKeyRows", "100000")
-
-# Any key beyond the heaviest thousand holds under 0.1% of the rows and is joined as usual.
-_SALTED_KEYS = 1000
-
-# Pieces are hashed to partitions, which only evens out if there are many more of them.
-_PIECES_PER_PARTITION = 16
-
 Join = Callable[[DataFrame], DataFrame]
 
+# A row's room in a broadcast hash table, apart from values of varying size.
+_BYTES_PER_ROW = 32
+_BYTES_PER_COLUMN = 16
+
 
 def keep_members(rows: DataFrame, members: DataFrame, column: str) -> DataFrame:
     """The rows whose ``column`` is in the set, compared exactly; null is never a member.
@@ -50,30 +43,40 @@ def null_safe_join(
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def fits_broadcast(spark: SparkSession, rows: int, columns: int, more_bytes: int = 0) -> bool:
+    """Whether a table of this shape, with ``more_bytes`` of text and lists, may be broadcast."""
+    size = rows * (_BYTES_PER_ROW + columns * _BYTES_PER_COLUMN) + more_bytes
+    return size <= broadcast_bytes(spark)
+
+
 class Lookup:
     """A ``table`` with one row per key, computed once and measured, for joining to skewed rows.
 
-    It is ``small`` if it fits within the broadcast limit.
+    It has ``count`` rows, and is ``small`` if they may be broadcast. A table that is ``stored``
+    already is cheap to read again, and is used as it is.
     """
 
-    def __init__(self, table: DataFrame):
-        size = F.zeroifnull(F.sum(_bytes_in_memory(table.schema)))
-        self.table = materialize(table)
-        self.small: bool = self.table.agg(size).first()[0] <= _broadcast_limit(table.sparkSession)
+    def __init__(self, table: DataFrame, stored: bool = False):
+        self.table = table if stored else materialize(table)
+        measures = self.table.selectExpr("count(*)", f"sum({_varying_bytes(table.schema)})")
+        self.count, more_bytes = measures.first()
+        self.small = fits_broadcast(
+            table.sparkSession, self.count, len(table.columns), more_bytes or 0
+        )
 
     def join(
         self, rows: DataFrame, on: Sequence[str], how: str = "inner", **renamed: str
     ) -> DataFrame:
         """``rows`` joined to the table, with any of its columns ``renamed`` first.
 
-        A small table is broadcast. A large one is shuffled, with the hot keys of ``rows`` salted.
-        ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.
+        A small table is broadcast. A large one is shuffled, with the hot keys of ``rows`` salted,
+        which takes a pass over ``rows``. ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.
         """
         table = self.table.toDF(*(renamed.get(name, name) for name in self.table.columns))
         if self.small:
             return rows.join(F.broadcast(table), list(on), how)
-        salting = _Salting.measure(rows, on)
-        return salting.spread(rows).join(salting.copy(table), salting.on, how).drop("_salt")
+        salting = Salting.measure(rows, on)
+        return salting.spread(rows).join(salting.copy(table), salting.on, how).drop(SALT)
 
 
 def lookup_join(
@@ -84,78 +87,29 @@ def lookup_join(
 
 
 @contextmanager
-def repeated_join(rows: DataFrame, on: Sequence[str]) -> Iterator[Join]:
+def repeated_join(rows: DataFrame, on: Sequence[str], broadcast: bool = False) -> Iterator[Join]:
     """For loops: yield a function that inner-joins ``rows`` to a table with one row per key.
 
-    ``rows`` is salted, partitioned, sorted and cached once, so each call moves only the table.
+    Each call moves only the table. A caller who has checked that all its tables fit lets them be
+    ``broadcast``. Otherwise ``rows`` is salted, partitioned, sorted and cached once.
     """
-    salting = _Salting.measure(rows, on)
-    partitioned = salting.spread(rows).repartition(salting.partitions, *salting.on)
-    with cached(partitioned.sortWithinPartitions(*salting.on)) as placed:
+    if broadcast:
+        yield lambda table: rows.join(F.broadcast(table), list(on))
+        return
 
-        def join(table: DataFrame) -> DataFrame:
-            return placed.join(salting.copy(table).hint("merge"), salting.on).drop("_salt")
+    salting = Salting.measure(rows, on)
+    placed = salting.spread(rows).repartition(shuffle_partitions(rows.sparkSession), *salting.on)
+    with cached(placed.sortWithinPartitions(*salting.on)) as ready:
+        yield lambda table: ready.join(salting.copy(table).hint("merge"), salting.on).drop(SALT)
 
-        yield join
 
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    """A session that has switched Spark's own broadcasts off gets none from here either."""
-    switched_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return -1 if switched_off else int(spark.conf.get(*BROADCAST_BYTES))
-
-
-def _bytes_in_memory(schema: StructType) -> Column:
-    """A row's room in a hash table: its entry, a slot per column, and the values of varying size.
-
-    A nested value takes at most a slot of 8 bytes for each byte of its text.
-    """
-    size = F.lit(32 + 16 * len(schema)).cast("bigint")
+def _varying_bytes(schema: StructType) -> str:
+    """SQL for a row's values of varying size. Nested ones take at most 8 bytes per byte of text."""
+    sizes = ["0L"]
     for field in schema:
-        nested = isinstance(field.dataType, (ArrayType, MapType, StructType))
-        if nested or isinstance(field.dataType, (StringType, BinaryType)):
-            length = F.octet_length(F.col(field.name).cast("string")).cast("bigint")
-            size += F.zeroifnull(length) * (8 if nested else 1)
-    return size
-
-
-@dataclass(frozen=True)
-class _Salting:
-    """Cuts each hot key into pieces, in proportion to its rows, and copies its partner to each."""
-
-    keys: Sequence[str]
-    pieces_by_hash: Mapping[int, int]
-    partitions: int
-
-    @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str]) -> _Salting:
-        conf = rows.sparkSession.conf
-        partitions = int(conf.get("spark.sql.shuffle.partitions"))
-        sizes = rows.groupBy(F.xxhash64(*keys)).count()
-        hot = sizes.where(F.col("count") >= int(conf.get(*HOT_KEY_ROWS)))
-        heaviest = dict(hot.orderBy(F.desc("count")).take(_SALTED_KEYS))
-        piece = sum(heaviest.values()) / (partitions * _PIECES_PER_PARTITION)
-        return cls(keys, {key: math.ceil(n / piece) for key, n in heaviest.items()}, partitions)
-
-    @property
-    def on(self) -> list[str]:
-        return [*self.keys, "_salt"] if self.pieces_by_hash else list(self.keys)
-
-    def spread(self, rows: DataFrame) -> DataFrame:
-        """The salt does not depend on row order, so a retried task sends rows the same way."""
-        if not self.pieces_by_hash:
-            return rows
-        scatter = F.xxhash64(F.spark_partition_id(), *rows.columns)
-        return rows.withColumn("_salt", F.pmod(scatter, self._pieces()).cast("int"))
-
-    def copy(self, table: DataFrame) -> DataFrame:
-        if not self.pieces_by_hash:
-            return table
-        return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._pieces() - 1)))
-
-    def _pieces(self) -> Column:
-        """A literal list is a hash set but a literal map is searched, so the list is asked first."""
-        key = f"xxhash64({', '.join(f'`{name}`' for name in self.keys)})"
-        hashes = ", ".join(f"{value}L" for value in self.pieces_by_hash)
-        pieces = ", ".join(f"{value}L, {n}" for value, n in self.pieces_by_hash.items())
-        return F.expr(f"if({key} IN ({hashes}), map({pieces})[{key}], 1)")
+        length = f"zeroifnull(octet_length(string(`{field.name}`)))"
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            sizes.append(length)
+        elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            sizes.append(f"8L * {length}")
+    return " + ".join(sizes)

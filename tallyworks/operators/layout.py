@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.keyed import count_by_key
 from tallyworks.operators.ordering import Order, with_place
-from tallyworks.workspace import materialize
 
 
 def key_partition(key: str, partitions: int) -> Column:
@@ -49,13 +49,11 @@ def hot_keys(
     rows: DataFrame, key: str, partitions: int, min_share: Fraction = Fraction(1, 100)
 ) -> DataFrame:
     """The keys with at least ``min_share`` of all rows, and their share of their partition."""
-    size = F.col("row_count")
-    sizes = count_by_key(rows, key, "row_count")
-    sizes = materialize(sizes.withColumn("partition_id", key_partition(key, partitions)))
-    loads = sizes.groupBy("partition_id").agg(F.sum(size).alias("load"))
-    all_rows = sizes.agg(F.sum(size)).scalar()
-    hot = sizes.where(size * min_share.denominator >= all_rows * min_share.numerator)
-    return hot.join(loads, "partition_id").select(
+    size, all_rows = F.col("row_count"), rows.count()
+    partition = key_partition(key, partitions).alias("partition_id")
+    hot = count_by_key(rows, key, "row_count").where(size >= math.ceil(min_share * all_rows))
+    placed = hot.select("*", partition).join(count_by_key(rows, partition, "load"), "partition_id")
+    return placed.select(
         key,
         size,
         (size / all_rows).alias("table_share"),

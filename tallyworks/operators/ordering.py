@@ -13,8 +13,8 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
+from tallyworks.functions.literals import number_array
 from tallyworks.operators.joins import null_safe_join
 from tallyworks.workspace import checkpoint
 
@@ -23,25 +23,30 @@ Order = Sequence[Column | str]
 SLICE = "_slice"
 
 # monotonically_increasing_id() counts a partition's rows in its lowest 33 bits.
-_ROW_IN_PARTITION = 2**33 - 1
+_ROW_BITS = 2**33 - 1
 
 
-def sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
-    """Sort ``rows`` and label each with its slice; a hot group spans as many as it needs.
+def row_in_partition() -> Column:
+    """A row's number within its partition, from 1. Unlike a window, this takes no shuffle."""
+    return F.monotonically_increasing_id().bitwiseAND(_ROW_BITS) + 1
+
+
+def sorted_slices(rows: DataFrame, order: Order, **labels: Column) -> DataFrame:
+    """Sort ``rows`` and add their slice and any other ``labels``; a hot group spans many slices.
 
     Spark picks the bounds from a sample, so the result is checkpointed: every reader, and every
     retried task, must see the same slices.
     """
-    return checkpoint(rows.orderBy(*order).withColumn(SLICE, F.spark_partition_id()))
+    return checkpoint(rows.orderBy(*order).withColumns({SLICE: F.spark_partition_id(), **labels}))
 
 
 def with_place(rows: DataFrame, order: Order, name: str = "place") -> DataFrame:
     """Sort ``rows`` and number them from 1 without gaps, in one shuffle."""
-    in_slice = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) + 1
-    labels = {SLICE: F.spark_partition_id(), name: in_slice}
-    slices = checkpoint(rows.orderBy(*order).withColumns(labels))
-    _, starts = _slice_starts(slices, {name: F.lit(1)})
-    return slices.withColumn(name, starts[name][F.col(SLICE)] + F.col(name)).drop(SLICE)
+    slices = sorted_slices(rows, order, **{name: row_in_partition()})
+    if _slice_count(slices) > 1:
+        starts = _slice_starts(slices, {name: F.lit(1)})[name]
+        slices = slices.withColumn(name, starts[F.col(SLICE)] + F.col(name))
+    return slices.drop(SLICE)
 
 
 def with_running_totals(
@@ -52,17 +57,22 @@ def with_running_totals(
     ``<name>_total`` is its sum over all rows. With ``within``, both start anew in every group.
     """
     slices = sorted_slices(rows, [*within, *order])
-    if within:
-        carried = _carry_within_groups(slices, amounts, within)
-    else:
-        carried = _carry_across_table(slices, amounts)
-    so_far = Window.partitionBy(SLICE, *within).orderBy(*order)
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = {
-        name: F.col(f"_before_{name}") + F.sum(amount).over(so_far)
-        for name, amount in amounts.items()
-    }
-    return carried.withColumns(running).drop(SLICE, *(f"_before_{name}" for name in amounts))
+    count = _slice_count(slices)
+    part = Window.partitionBy(SLICE, *within).orderBy(*order)
+    so_far = part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
+    sums |= {f"{name}_total": F.sum(amount).over(whole) for name, amount in amounts.items()}
+
+    # Placing slice i in partition i keeps the tasks even and the result in order.
+    placed = slices.repartitionById(count, SLICE)
+    if count > 1:
+        if within:
+            placed = _carry_within_groups(placed, slices, amounts, within)
+        else:
+            placed = _carry_across_table(placed, slices, amounts)
+        sums = {name: own + F.zeroifnull(f"_carried_{name}") for name, own in sums.items()}
+    return placed.select(*rows.columns, *(total.alias(name) for name, total in sums.items()))
 
 
 def top_per_group(
@@ -77,6 +87,11 @@ def top_per_group(
     return rows.withColumn(name, place).where(F.col(name) <= size)
 
 
+def first_per_group(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
+    """The first row of every group."""
+    return top_per_group(rows, group, order, 1, "_first").drop("_first")
+
+
 def top(rows: DataFrame, order: Order, size: int, name: str = "place") -> DataFrame:
     """The first ``size`` rows of the table, numbered from 1, without sorting the rest."""
     best = rows.orderBy(*order).limit(size).coalesce(1)
@@ -102,43 +117,51 @@ def exact_quantiles(
     )
 
 
-def _slice_starts(
-    slices: DataFrame, amounts: Mapping[str, Column]
-) -> tuple[int, dict[str, Column]]:
-    """The slice count, and per amount an array of its sums before each slice and after the last.
+def _slice_count(slices: DataFrame) -> int:
+    """The partitions of the checkpoint. Spark sorts a small input in one, with nothing to carry."""
+    return max(slices.rdd.getNumPartitions(), 1)
+
 
-    This collects one row per shuffle partition.
+def _slice_starts(slices: DataFrame, amounts: Mapping[str, Column]) -> dict[str, Column]:
+    """Per amount, an array of its sums before each slice and after the last.
+
+    This collects one row per slice.
     """
     sums = slices.groupBy(SLICE).agg(*(F.sum(a).alias(name) for name, a in amounts.items()))
     by_slice = {row[SLICE]: row for row in sums.collect()}
-    count = max(by_slice, default=0) + 1
     starts = {}
     for name in amounts:
-        steps = (by_slice[at][name] if at in by_slice else 0 for at in range(count))
+        steps = (by_slice[at][name] if at in by_slice else 0 for at in range(_slice_count(slices)))
         with decimal.localcontext(prec=decimal.MAX_PREC):
-            listed = ",".join(map(str, accumulate(steps, initial=0)))
-        starts[name] = F.split(F.lit(listed), ",").cast(ArrayType(sums.schema[name].dataType))
-    return count, starts
+            starts[name] = number_array(accumulate(steps, initial=0), sums.schema[name].dataType)
+    return starts
 
 
-def _carry_across_table(slices: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
-    """Placing slice i in partition i keeps the tasks even and the result in order."""
-    count, starts = _slice_starts(slices, amounts)
+def _carry_across_table(
+    placed: DataFrame, slices: DataFrame, amounts: Mapping[str, Column]
+) -> DataFrame:
+    """Add what the earlier slices, and what all other slices, contribute to each amount."""
     carried = {}
-    for name, sums in starts.items():
-        carried |= {f"_before_{name}": sums[F.col(SLICE)], f"{name}_total": sums[count]}
-    return slices.repartitionById(count, SLICE).withColumns(carried)
+    for name, starts in _slice_starts(slices, amounts).items():
+        before, after = starts[F.col(SLICE)], F.element_at(starts, -1) - starts[F.col(SLICE) + 1]
+        carried |= {f"_carried_{name}": before, f"_carried_{name}_total": before + after}
+    return placed.withColumns(carried)
 
 
 def _carry_within_groups(
-    slices: DataFrame, amounts: Mapping[str, Column], within: Sequence[str]
+    placed: DataFrame, slices: DataFrame, amounts: Mapping[str, Column], within: Sequence[str]
 ) -> DataFrame:
-    """The windows here see at most one row per slice of a group."""
+    """The same for every group that crosses a border between slices; null for the others.
+
+    The windows see one row per slice of a group. A slice has only two borders, so the broadcast
+    table has at most two rows per slice.
+    """
     group = Window.partitionBy(*within)
     earlier = group.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = []
+    carried = [F.count("*").over(group).alias("_slices")]
     for name, amount in amounts.items():
-        before = F.coalesce(F.sum(F.sum(amount)).over(earlier), F.lit(0))
-        whole = F.sum(F.sum(amount)).over(group)
-        carried += [before.alias(f"_before_{name}"), whole.alias(f"{name}_total")]
-    return null_safe_join(slices, slices.groupBy(SLICE, *within).agg(*carried), [SLICE, *within])
+        own = F.sum(amount)
+        carried.append(F.sum(own).over(earlier).alias(f"_carried_{name}"))
+        carried.append((F.sum(own).over(group) - own).alias(f"_carried_{name}_total"))
+    crossing = slices.groupBy(SLICE, *within).agg(*carried).where("_slices > 1")
+    return null_safe_join(placed, F.broadcast(crossing), [SLICE, *within], "left")

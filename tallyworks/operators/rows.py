@@ -1,4 +1,4 @@
-"""Row filters and generators. All work in one pass, without a shuffle."""
+"""Row filters and generators."""
 
 from __future__ import annotations
 
@@ -7,6 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.session import shuffle_partitions
+
+_BLOCK = 100_000
+
 
 def where_known(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows without a null in ``columns``. Unlike ``dropna``, this reaches the file scan."""
@@ -20,6 +24,20 @@ def replicate(rows: DataFrame, copies: int, name: str = "copy_no") -> DataFrame:
     return rows.withColumn(name, F.explode(F.sequence(F.lit(1), F.lit(copies))))
 
 
+def repeat(rows: DataFrame, times: str, name: str = "copy_no", spread: bool = False) -> DataFrame:
+    """Repeat every row as many ``times`` (1 or more) as it says, numbering its copies from 1.
+
+    Copies are made a block at a time, so a row may stand for billions. With ``spread``, the blocks
+    are first dealt out over the cluster; without, the copies stay in their row's partition.
+    """
+    first = F.col("_first")
+    blocks = rows.withColumn("_first", F.explode(F.sequence(F.lit(1), times, F.lit(_BLOCK))))
+    if spread:
+        blocks = blocks.repartition(shuffle_partitions(rows.sparkSession), *blocks.columns)
+    copies = F.sequence(first, F.least(first + _BLOCK - 1, times))
+    return blocks.withColumn(name, F.explode(copies)).drop("_first")
+
+
 def add_companions(rows: DataFrame, condition: Column, values: Mapping[str, object]) -> DataFrame:
     """Follow every row that meets ``condition`` with a copy that holds the given ``values``."""
     roles = F.when(condition, F.lit([False, True])).otherwise(F.lit([False]))

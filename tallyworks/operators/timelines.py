@@ -11,7 +11,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.operators.ordering import SLICE, sorted_slices
+from tallyworks.operators.ordering import SLICE, row_in_partition
+from tallyworks.workspace import materialize
 
 
 def value_runs(
@@ -23,30 +24,19 @@ def value_runs(
     ``valid_to``, and the sum of ``amount``. Runs are found inside each slice of the sorted events
     and then stitched across the slices' borders.
     """
-    in_slice = Window.partitionBy(SLICE, key).orderBy(time, tie_break)
-    changed = ~F.lag(value).over(in_slice).eqNullSafe(F.col(value))
-    pieces = (
-        (slices := sorted_slices(events, [key, time, tie_break]))
-        .withColumn("_changed", changed.cast("int"))
-        .withColumn("_piece", F.sum("_changed").over(in_slice))
-        .groupBy(SLICE, key, "_piece", value)
-        .agg(F.min(time).alias("valid_from"), F.sum(amount).alias(amount))
-    )
-    borders = (
-        slices.withColumns({"_changed": changed, "_row": F.row_number().over(in_slice)})
-        .groupBy(SLICE, key)
-        .agg(
-            F.min_by(value, "_row").alias("opening"),
-            F.max_by(value, "_row").alias("closing"),
-            F.count_if("_changed").alias("pieces"),
-        )
+    pieces = materialize(_runs_within_slices(events, key, time, tie_break, value, amount))
+    borders = pieces.groupBy(SLICE, key).agg(
+        F.min_by(value, "_row").alias("opening"),
+        F.max_by(value, "_row").alias("closing"),
+        F.count("*").alias("pieces"),
     )
     across = Window.partitionBy(key).orderBy(SLICE)
     continued = F.lag("closing").over(across).eqNullSafe(F.col("opening")).cast("int")
     offsets = borders.withColumn("new_runs", F.col("pieces") - continued).select(
         SLICE, key, (F.sum("new_runs").over(across) - F.col("pieces")).alias("_offset")
     )
-    numbered = pieces.join(offsets, [SLICE, key])
+    piece_no = F.row_number().over(Window.partitionBy(SLICE, key).orderBy("_row"))
+    numbered = pieces.join(offsets, [SLICE, key]).withColumn("_piece", piece_no)
 
     # Every piece also reports to the run before its own, which ends where this one starts.
     own = F.col("_back") == 0
@@ -64,6 +54,29 @@ def value_runs(
     )
 
 
+def _runs_within_slices(
+    events: DataFrame, key: str, time: str, tie_break: str, value: str, amount: str
+) -> DataFrame:
+    """The runs of each slice of the sorted events, with the ``_row`` at which they start.
+
+    A slice is numbered twice, by time and by value and time. Along a run both numbers rise in
+    step, so their difference names the run, and the events are shuffled only for the sort.
+    """
+    return (
+        events.orderBy(key, time, tie_break)
+        .withColumns({SLICE: F.spark_partition_id(), "_row": row_in_partition()})
+        .sortWithinPartitions(key, value, "_row")
+        .withColumn("_run", F.col("_row") - row_in_partition())
+        .groupBy(SLICE, key, value, "_run")
+        .agg(
+            F.min("_row").alias("_row"),
+            F.min(time).alias("valid_from"),
+            F.sum(amount).alias(amount),
+        )
+        .drop("_run")
+    )
+
+
 def merge_sessions(spans: DataFrame, key: str, amount: str, gap: timedelta) -> DataFrame:
     """Join each key's spans (``session_start``, ``session_end``) that lie at most ``gap`` apart.
 

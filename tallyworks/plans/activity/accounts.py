@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.text import ascii_lower
 from tallyworks.operators.keyed import count_by_key
+from tallyworks.operators.ordering import with_place
 from tallyworks.operators.rows import where_known
 from tallyworks.operators.timelines import value_runs
 from tallyworks.plans.activity.pushes import is_push
@@ -41,6 +42,22 @@ def audit_employee_list(entries: DataFrame, events: DataFrame) -> DataFrame:
     return listed.join(matched, "login", "left").withColumn("status", status).fillna(0, counts)
 
 
+def account_ranking(events: DataFrame) -> DataFrame:
+    """The accounts ranked by distinct pushes, each under the login of its latest push with one.
+
+    Unlike the ranking of logins, this is not misled by renames or repeated deliveries.
+    """
+    pushes = where_known(events, "actor.id").where(is_push())
+    pushes = pushes.selectExpr("actor.id AS actor_id", "created_at", "event_id", "actor.login")
+    recency = F.when(F.isnotnull("login"), F.struct("created_at", "event_id"))
+    accounts = (
+        pushes.distinct()
+        .groupBy("actor_id")
+        .agg(F.max_by("login", recency).alias("login"), F.count("*").alias("pushes"))
+    )
+    return with_place(accounts, [F.desc("pushes"), "actor_id"])
+
+
 def login_history(events: DataFrame) -> DataFrame:
     """Each account's successive logins, with their periods and pushes. Each event counts once."""
     sightings = where_known(events, "actor.id", "actor.login", "created_at").select(

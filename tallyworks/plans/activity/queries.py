@@ -68,6 +68,11 @@ def actor_login_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.login_history(_events(spark, data_dir))
 
 
+def account_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pushers ranked by account, so that neither a rename nor a repeated delivery skews a count."""
+    return accounts.account_ranking(_events(spark, data_dir))
+
+
 def contributor_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of people who are connected through the repositories they push to."""
     return network.connected_groups(_events(spark, data_dir))

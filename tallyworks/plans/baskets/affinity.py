@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.centrality import page_rank
@@ -18,6 +18,8 @@ from tallyworks.operators.cooccurrence import (
 )
 from tallyworks.operators.joins import Lookup
 
+MIN_SUPPORT = Fraction(5, 10_000)
+
 
 def shopping_baskets(purchases: DataFrame, width: int = NARROW_WIDTH) -> Baskets:
     """The baskets of the purchases, whatever the quantities and prices; reusable across jobs."""
@@ -37,22 +39,56 @@ def pairs_with_lift(baskets: Baskets, at_least: int = 3) -> DataFrame:
 
 
 def bundles(
-    baskets: Baskets,
-    at_least: int = 5,
-    min_support: Fraction = Fraction(5, 10_000),
-    max_size: int = 4,
+    baskets: Baskets, at_least: int = 5, min_support: Fraction = MIN_SUPPORT, max_size: int = 4
 ) -> DataFrame:
     """The sets of 2 to ``max_size`` items in ``at_least`` baskets and in ``min_support`` of all."""
     all_baskets = baskets.count()
     needed = max(at_least, math.ceil(min_support * all_baskets))
     return frequent_sets(baskets, needed, max_size).select(
-        F.array_join(F.col("items").cast("array<string>"), ",").alias("item_ids"),
+        _listed("items").alias("item_ids"),
         F.size("items").alias("set_size"),
         "baskets",
         (F.col("baskets") / all_baskets).alias("support"),
     )
 
 
+def rules(
+    baskets: Baskets,
+    min_confidence: Fraction = Fraction(1, 5),
+    at_least: int = 5,
+    min_support: Fraction = MIN_SUPPORT,
+    max_size: int = 4,
+) -> DataFrame:
+    """The rules "who buys the ``given_ids`` also buys ``item_id``" within the ``bundles``.
+
+    The ``confidence`` is the share of the baskets with the given items for which that holds. The
+    ``lift`` compares it with the item's share of all baskets.
+    """
+    all_baskets = baskets.count()
+    sets = frequent_sets(baskets, max(at_least, math.ceil(min_support * all_baskets)), max_size)
+    items = baskets.item_counts()
+    given = sets.union(items.select(F.array("item"), "baskets")).toDF("given", "given_baskets")
+    held, possible = F.col("baskets"), F.col("given_baskets")
+    return (
+        sets.withColumn("item_id", F.explode("items"))
+        .withColumn("given", F.array_remove("items", F.col("item_id")))
+        .join(given, "given")
+        .where(held * min_confidence.denominator >= possible * min_confidence.numerator)
+        .join(items.toDF("item_id", "item_baskets"), "item_id")
+        .select(
+            _listed("given").alias("given_ids"),
+            "item_id",
+            held,
+            (held / possible).alias("confidence"),
+            (held / possible * all_baskets / F.col("item_baskets")).alias("lift"),
+        )
+    )
+
+
 def central_items(baskets: Baskets) -> DataFrame:
     """Each item's neighbours and PageRank (20 iterations) in the bought-together network."""
     return page_rank(baskets).withColumnRenamed("item", "item_id")
+
+
+def _listed(items: str) -> Column:
+    return F.array_join(F.col(items).cast("array<string>"), ",")

@@ -23,6 +23,11 @@ def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return affinity.bundles(_baskets(spark, data_dir))
 
 
+def bundle_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What buyers of some items also take in a fifth of their baskets, to design the next gift."""
+    return affinity.rules(_baskets(spark, data_dir))
+
+
 def product_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each item is in the bought-together network, to pick anchors for promotions."""
     return affinity.central_items(_baskets(spark, data_dir))

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.json_fields import with_document
+from tallyworks.operators.rows import repeat
 from tallyworks.plans.activity.pushes import is_push
 from tallyworks.sources.archive import file_hour, parse_events
-from tallyworks.workspace import materialize
+from tallyworks.workspace import checkpoint
 
 
 def hour_coverage(lines: DataFrame) -> DataFrame:
@@ -24,7 +25,7 @@ def hour_coverage(lines: DataFrame) -> DataFrame:
     """
     hour = F.col("file_hour")
     hourly = lines.withColumn("file_hour", file_hour(F.col("file_name")))
-    counts = materialize(
+    counts = checkpoint(
         parse_events(hourly)
         .groupBy(hour)
         .agg(
@@ -34,8 +35,12 @@ def hour_coverage(lines: DataFrame) -> DataFrame:
             F.count_if(F.col("created_at") < hour).alias("late_events"),
         )
     )
-    every_hour = F.sequence(F.min(hour), F.max(hour), F.expr("INTERVAL 1 HOUR"))
-    calendar = counts.select(F.explode(every_hour).alias("file_hour"))
+    calendar = (
+        counts.agg(F.min(hour).alias("first"), F.max(hour).alias("last"))
+        .selectExpr("first", "(last - first) div INTERVAL 1 HOUR + 1 AS hours")
+        .transform(repeat, "hours", "nth")
+        .selectExpr("first + (nth - 1) * INTERVAL 1 HOUR AS file_hour")
+    )
     return calendar.join(counts, "file_hour", "left").fillna(0)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.functions.money import money_total
 from tallyworks.plans.ingest.loading import load_new_files
 from tallyworks.sources.delimited import PURCHASE_LINES
 from tallyworks.sources.store import Change, Store, Table, append, replace
@@ -12,6 +13,8 @@ from tallyworks.sources.store import Change, Store, Table, append, replace
 # Lines come days or weeks late, so a file touches a few weekly folders or dozens of daily ones.
 DAILY_SALES = Table("daily_sales", partition="week", derived_from="trunc(txn_date, 'week')")
 
+_KEY = ("txn_date", "item_id")
+
 
 def update_daily_sales(
     spark: SparkSession,
@@ -29,7 +32,7 @@ def update_daily_sales(
 
     def add(purchases: DataFrame) -> Change:
         lines = purchases.selectExpr(
-            "txn_date", "item_id", "1L AS line_count", "items_num AS units", "total_price AS revenue"
+            *_KEY, "1L AS line_count", "items_num AS units", "total_price AS revenue"
         )
         if not store.has(DAILY_SALES):
             return append(DAILY_SALES, _add_up(lines))
@@ -44,8 +47,8 @@ def update_daily_sales(
 
 
 def _add_up(sales: DataFrame) -> DataFrame:
-    return sales.groupBy("txn_date", "item_id").agg(
+    return sales.groupBy(*_KEY).agg(
         F.sum("line_count").alias("line_count"),
         F.zeroifnull(F.sum("units")).alias("units"),
-        F.zeroifnull(F.sum("revenue")).cast("decimal(38,2)").alias("revenue"),
+        money_total("revenue").cast("decimal(28,2)").alias("revenue"),
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.operators.ordering import top_per_group
+from tallyworks.operators.ordering import first_per_group
 from tallyworks.plans.ingest.loading import load_new_files
 from tallyworks.sources.archive import parse_events
 from tallyworks.sources.store import Change, Store, Table, append
@@ -30,11 +30,11 @@ def merge_events(
     """
     store = Store(spark, output)
     if initial is not None and not store.has(HISTORY):
-        distinct = top_per_group(initial, ["event_id"], ["event_id"], 1)
+        distinct = first_per_group(initial, ["event_id"], ["event_id"])
         store.commit(append(HISTORY, _from_origin(distinct, "history")))
 
     def insert_unseen(events: DataFrame) -> Change:
-        firsts = top_per_group(events, ["event_id"], ["line_id"], 1)
+        firsts = first_per_group(events, ["event_id"], ["line_id"])
         if store.has(HISTORY):
             # Ids mostly rise with time, so this range lets Parquet skip most of the history.
             lowest, highest = events.agg(F.min("event_id"), F.max("event_id")).first()

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -42,13 +43,7 @@ def load_new_files(
     ``MalformedLineError`` before its group of files is committed.
     """
     feed = open_feed(store.spark, feed_path)
-    while True:
-        pending, started = feed.file_names(), store.has(LOADED_FILES)
-        if started:
-            pending = pending.join(store.read(LOADED_FILES), "file_name", "left_anti")
-        names = [row.file_name for row in pending.orderBy("file_name").take(files_per_commit)]
-        if started and not names:
-            return
+    for names in _new_files(store, feed.files(), files_per_commit):
         loaded = store.spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
         with cached(without_sound_text(parse(feed.lines(names)))) as parsed:
             if strict:
@@ -58,8 +53,20 @@ def load_new_files(
                 append(QUARANTINE, malformed(parsed)),
                 append(LOADED_FILES, loaded.coalesce(1)),
             )
-        if len(names) < files_per_commit:
-            return
+
+
+def _new_files(store: Store, files: DataFrame, at_a_time: int) -> Iterator[list[str]]:
+    """The names of the files that are not loaded yet, in their turn and a few at a time.
+
+    A new store gets a group even if there are no files, so that its tables come to exist.
+    """
+    started = store.has(LOADED_FILES)
+    if started:
+        files = files.join(store.read(LOADED_FILES), "file_name", "left_anti")
+    names = (file.file_name for file in files.orderBy("turn").toLocalIterator())
+    while (group := list(islice(names, at_a_time))) or not started:
+        started = True
+        yield group
 
 
 def ingest_purchases(

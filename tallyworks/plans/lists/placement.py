@@ -14,6 +14,7 @@ from tallyworks.operators.layout import (
     with_empty_partitions,
     with_partition_id,
 )
+from tallyworks.operators.rows import repeat
 
 
 class KeyLayout(NamedTuple):
@@ -36,27 +37,27 @@ def lay_out_by_key(pairs: DataFrame, partitions: int = 4) -> KeyLayout:
 
     The report has a row per partition for the stages 'hashed' (a record is a pair) and 'gathered'
     (a record is a key). It asks Spark where the records lie; it does not work that out anew.
+    Equal pairs are counted on the whole cluster first and travel as one row, so a hot key does not
+    flood its partition. They are written out again only for a caller who reads them.
     """
-    value = F.col("pair_value")
-    hashed = place_by_key(pairs, "pair_key", partitions)
-    hashed_keys = (
-        with_partition_id(hashed)
-        .groupBy("partition_id", "pair_key")
-        .agg(F.count("*").alias("records"), F.count(value).alias("size"), F.sum(value).alias("sum"))
+    key, times = "pair_key", F.col("times")
+    counted = count_values(pairs, key, F.col("pair_value"))
+    values = (
+        F.sum(F.when(F.isnotnull("value"), times)).alias("size"),
+        F.sum(F.col("value") * times).alias("sum"),
     )
 
-    runs = count_values(pairs, "pair_key", value).groupBy("pair_key")
-    runs = runs.agg(
-        collect_runs(keep_nulls=False).alias("runs"),
-        F.sum(F.when(F.isnotnull("value"), F.col("times"))).alias("size"),
-        F.sum(F.col("value") * F.col("times")).alias("sum"),
-    )
-    gathered = place_by_key(runs, "pair_key", partitions)
+    hashed = place_by_key(counted, key, partitions)
+    hashed_keys = with_partition_id(hashed).groupBy("partition_id", key)
+    hashed_keys = hashed_keys.agg(F.sum(times).alias("records"), *values)
+
+    runs = counted.groupBy(key).agg(collect_runs(keep_nulls=False).alias("runs"), *values)
+    gathered = place_by_key(runs, key, partitions)
     gathered_keys = with_partition_id(gathered.drop("runs")).withColumn("records", F.lit(1))
 
     return KeyLayout(
-        pairs=hashed,
-        lists=gathered.select("pair_key", expand_runs(F.col("runs")).alias("value_list")),
+        pairs=repeat(hashed, "times").select(key, F.col("value").alias("pair_value")),
+        lists=gathered.select(key, expand_runs(F.col("runs")).alias("value_list")),
         report=_stage_report("hashed", hashed_keys, partitions).unionByName(
             _stage_report("gathered", gathered_keys, partitions)
         ),

@@ -15,13 +15,18 @@ def profile_values(pairs: DataFrame, largest: int = 3) -> DataFrame:
     No built-in aggregate keeps just the few largest distinct values; these rules do.
     """
 
+    def extend(profile: Profile, value: int | None) -> Profile:
+        if value is None:
+            return profile
+        values, evens, best = profile
+        if (len(best) < largest or value > best[-1]) and value not in best:
+            best = sorted([*best, value], reverse=True)[:largest]
+        return values + 1, evens + (value % 2 == 0), best
+
     def merge(left: Profile, right: Profile) -> Profile:
         best = sorted({*left[2], *right[2]}, reverse=True)[:largest]
         return left[0] + right[0], left[1] + right[1], best
 
-    def extend(profile: Profile, value: int | None) -> Profile:
-        return profile if value is None else merge(profile, (1, 1 - value % 2, [value]))
-
     profiles = aggregate_by_key(
         pairs,
         "pair_key",

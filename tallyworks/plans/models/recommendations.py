@@ -5,72 +5,105 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.joins import lookup_join
+from tallyworks.operators.joins import Lookup
 from tallyworks.operators.keyed import count_by_key
-from tallyworks.operators.ordering import top, top_per_group, with_running_totals
+from tallyworks.operators.ordering import top_per_group, with_place
+from tallyworks.operators.rows import repeat
 from tallyworks.plans.models.timeline import with_age
-from tallyworks.workspace import materialize
+from tallyworks.workspace import checkpoint, materialize
 
-# The circle that every customer belongs to. The others are numbered from 1 by their anchor.
-EVERYONE = 0
+# The circle of the customers without an anchor. The others are numbered from 1 by their anchor.
+NO_ANCHOR = 0
 
 
 def recommend(
-    purchases: DataFrame, offers: int = 10, anchors: int = 48, held_out_days: int = 14
+    purchases: DataFrame,
+    offers: int = 10,
+    anchors: int = 48,
+    shortlist: int = 500,
+    held_out_days: int = 14,
 ) -> DataFrame:
     """For each customer of the history, ``offers`` items that they have not bought, best first.
 
     The ``anchors`` most widely bought items each gather a *circle* of the customers who favour
-    them. An item's ``score`` is the share of the circle that bought it. Customers without an
-    anchor, or whose circle has too little that is new to them, get the list of all customers.
-    Customers are never paired with all items: who owns n items needs only the first
-    n + ``offers`` of a list, so the work is linear in the history.
+    them. An item's ``score`` is the share of the circle that bought it, and a customer's offers
+    come from their circle's ``shortlist`` best items. Whoever has no anchor, or owns too much to
+    be sure of enough from there, gets the best sellers that are new to them, however far down
+    those lie. Customers are never paired with all items, so the work is linear in the history.
     """
     history = with_age(purchases, held_out_days, "customer_id", "item_id").where("age >= 0")
     owned = materialize(history.groupBy("customer_id", "item_id").agg(F.count("*").alias("lines")))
-    members = materialize(_join_circles(owned, anchors))
-    lists = materialize(_rank_items(owned, members))
-
-    lengths = count_by_key(lists, "circle", "length")
-    depth = F.col("items") + offers
-    readers = members.join(F.broadcast(lengths), "circle").select(
-        "customer_id",
-        F.when(F.col("length") >= depth, F.col("circle")).otherwise(EVERYONE).alias("circle"),
-        F.explode(F.sequence(F.lit(1), depth)).alias("position"),
+    buyers = count_by_key(owned, "item_id", "buyers")
+    best_sellers = with_place(buyers, [F.desc("buyers"), "item_id"], "position")
+    customers = Lookup(_join_circles(owned, best_sellers.where(F.col("position") <= anchors)))
+    best_sellers = best_sellers.select(
+        "position", "item_id", (F.col("buyers") / customers.count).alias("score")
+    )
+
+    owned = customers.join(owned, ["customer_id"])
+    lists = checkpoint(_shortlists(owned, customers.table, best_sellers, shortlist))
+    lengths = lists.select("circle", F.size("listed").alias("length"))
+    owned = owned.join(F.broadcast(lengths), "circle")
+    enough = F.col("items") + offers <= F.col("length")
+    return _from_shortlists(owned.where(enough), lists, offers).unionByName(
+        _from_best_sellers(materialize(owned.where(~enough)), best_sellers, offers)
     )
-    candidates = lookup_join(readers, lists, ["circle", "position"])
-    fresh = candidates.join(owned, ["customer_id", "item_id"], "left_anti")
-    chosen = top_per_group(fresh, ["customer_id"], ["position"], offers)
-    return chosen.select("customer_id", "place", "item_id", "score")
 
 
-def _join_circles(owned: DataFrame, anchors: int) -> DataFrame:
-    """Each customer's ``circle`` and number of ``items``. Items that all buy pull less."""
-    buyers = count_by_key(owned, "item_id", "buyers")
-    anchor_items = top(buyers, [F.desc("buyers"), "item_id"], anchors, "circle")
-    pull = F.struct((F.col("lines") / F.sqrt("buyers")).alias("pull"), "circle")
+def _join_circles(owned: DataFrame, anchor_items: DataFrame) -> DataFrame:
+    """Each customer's ``circle`` and number of ``items``.
+
+    An anchor that many buy pulls less, and its position breaks ties.
+    """
+    pull = F.col("lines") / F.sqrt(F.col("buyers") + F.col("position") / 1000)
     return (
         owned.join(F.broadcast(anchor_items), "item_id", "left")
         .groupBy("customer_id")
         .agg(
-            F.coalesce(F.max(pull)["circle"], F.lit(EVERYONE)).alias("circle"),
+            F.coalesce(F.max_by("position", pull), F.lit(NO_ANCHOR)).alias("circle"),
             F.count("*").alias("items"),
         )
     )
 
 
-def _rank_items(owned: DataFrame, members: DataFrame) -> DataFrame:
-    """Each circle's items with their ``position`` and ``score``."""
-    circles = F.explode(F.array_distinct(F.array("circle", F.lit(EVERYONE)))).alias("circle")
-    sizes = count_by_key(members.select(circles), "circle", "size")
-    buyers = (
-        lookup_join(owned, members.select("customer_id", "circle"), ["customer_id"])
-        .select(circles, "item_id")
-        .groupBy("circle", "item_id")
-        .count()
+def _shortlists(
+    owned: DataFrame, customers: DataFrame, best_sellers: DataFrame, length: int
+) -> DataFrame:
+    """A row per circle: its best ``length`` items ``listed`` in order, and their ``scores``."""
+    buyers = owned.where(F.col("circle") != NO_ANCHOR).groupBy("circle", "item_id").count()
+    favourites = (
+        top_per_group(buyers, ["circle"], [F.desc("count"), "item_id"], length, "position")
+        .join(F.broadcast(count_by_key(customers, "circle", "size")), "circle")
+        .selectExpr("circle", "position", "item_id", "count / size AS score")
     )
-    ranked = with_running_totals(
-        buyers, [F.desc("count"), "item_id"], {"position": F.lit(1)}, within=["circle"]
+    general = best_sellers.where(F.col("position") <= length).withColumn("circle", F.lit(NO_ANCHOR))
+    ranking = F.sort_array(F.collect_list(F.struct("position", "item_id", "score")))
+    circles = favourites.unionByName(general).groupBy("circle")
+    return circles.agg(ranking["item_id"].alias("listed"), ranking["score"].alias("scores"))
+
+
+def _from_shortlists(owned: DataFrame, lists: DataFrame, offers: int) -> DataFrame:
+    """Offers for customers who own fewer items than their shortlist has; that bounds each row."""
+    baskets = owned.groupBy("customer_id", "circle").agg(F.collect_list("item_id").alias("owned"))
+    candidates = F.slice("listed", 1, F.size("owned") + offers)
+    fresh = F.slice(F.array_except(candidates, "owned"), 1, offers)
+    return (
+        baskets.join(F.broadcast(lists), "circle")
+        .select("*", F.posexplode(fresh).alias("at", "item_id"))
+        .selectExpr(
+            "customer_id",
+            "at + 1 AS place",
+            "item_id",
+            "scores[array_position(listed, item_id) - 1] AS score",
+        )
     )
-    score = (F.col("count") / F.col("size")).alias("score")
-    return ranked.join(F.broadcast(sizes), "circle").select("circle", "position", "item_id", score)
+
+
+def _from_best_sellers(owned: DataFrame, best_sellers: DataFrame, offers: int) -> DataFrame:
+    """Offers for customers of any size: who owns n items needs the first n + ``offers`` sellers."""
+    depths = owned.groupBy("customer_id").agg((F.count("*") + offers).alias("depth"))
+    positions = repeat(depths, "depth", "position", spread=True)
+    candidates = Lookup(best_sellers, stored=True).join(positions, ["position"])
+    fresh = candidates.join(owned, ["customer_id", "item_id"], "left_anti")
+    chosen = top_per_group(fresh, ["customer_id"], ["position"], offers)
+    return chosen.select("customer_id", "place", "item_id", "score")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,8 +40,8 @@ def forecast_returns(
     if 0 < returned < count:
         learner = LogisticRegression(regParam=0.001, tol=1e-4)
         model = learner.fit(examples.select(array_to_vector("then").alias("features"), "label"))
-        customers = model.transform(customers.withColumn("features", array_to_vector("now")))
-        probability = vector_to_array("probability")[1]
+        terms = (F.col("now")[at] * float(weight) for at, weight in enumerate(model.coefficients))
+        probability = 1 / (1 + F.exp(-sum(terms, start=F.lit(model.intercept))))
     else:
         # With one outcome or none there is nothing to learn but the smoothed base rate.
         probability = F.lit((returned + 1) / (count + 2))
@@ -51,7 +51,7 @@ def forecast_returns(
 
 
 def _features(as_of: int) -> Column:
-    """Logarithms of recency, tenure and visit counts at the age ``as_of``; null before any visit."""
+    """Logarithms of recency, tenure and visit counts at the age ``as_of``; null if no visits."""
     ago = F.when(F.col("age") >= as_of, F.col("age") - as_of)
     recency, tenure, visits = F.min(ago), F.max(ago), F.count(ago)
     overdue = recency * visits / (tenure + 1)

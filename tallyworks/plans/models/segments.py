@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.plans.retail.customers import recency_frequency_spend
-from tallyworks.workspace import cached
+from tallyworks.workspace import checkpoint
 
 MEASURES = ("recency_days", "line_count", "spend")
 
+# The side of a grid cell in standard deviations, and the fewest cells that show enough detail.
+_CELL_SIDE = 0.1
+_FEWEST_CELLS = 1000
+
 
 def segment_customers(purchases: DataFrame, segments: int = 5, starts: int = 4) -> DataFrame:
     """Each customer's three measures and a ``segment``, numbered from the most recent buyers up.
@@ -28,20 +33,37 @@ def segment_customers(purchases: DataFrame, segments: int = 5, starts: int = 4)
     if moments[0][0] is None:
         return customers.withColumn("segment", F.lit(0))
     point = [(x - mean) / (spread or 1) for x, (mean, spread) in zip(logs, moments)]
-    points = customers.withColumn("features", array_to_vector(F.array(*point)))
 
-    model = _best_model(points.select("features"), segments, starts)
+    model = _best_model(_weighted_points(customers, point), segments, starts)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
-    segment = numbers[F.col("prediction")].alias("segment")
-    return model.transform(points).select(*customers.columns, segment)
+    nearest = model.transform(customers.withColumn("features", array_to_vector(F.array(*point))))
+    return nearest.select(*customers.columns, numbers[F.col("prediction")].alias("segment"))
+
+
+def _weighted_points(customers: DataFrame, point: Sequence[Column]) -> DataFrame:
+    """All customers, as the mean and the count of those in each cell of a fine grid.
+
+    The cells hardly grow in number with the customers, so the many passes of k-means stay cheap.
+    Where a few cells hold everyone, each different point is a cell of its own.
+    """
+    mean = array_to_vector(F.array(*map(F.avg, point))).alias("features")
+    weight = F.count("*").cast("double").alias("weight")
+    cell = [F.floor(x / _CELL_SIDE) for x in point]
+    cells = checkpoint(customers.groupBy(*cell).agg(mean, weight))
+    if cells.count() < _FEWEST_CELLS:
+        cells = checkpoint(customers.groupBy(*point).agg(mean, weight))
+    return cells.select("features", "weight")
 
 
 def _best_model(points: DataFrame, segments: int, starts: int) -> KMeansModel:
+    # The block solver fails if there are fewer different points than segments.
+    settings = {"weightCol": "weight", "solver": "row", "maxIter": 50, "tol": 0.005}
+
     @inheritable_thread_target(points.sparkSession)
     def attempt(seed: int) -> tuple[int, float, KMeansModel]:
-        model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.005).fit(points)
+        model = KMeans(k=segments, seed=seed, **settings).fit(points)
         return model.summary.clusterSizes.count(0), model.summary.trainingCost, model
 
-    with cached(points), ThreadPoolExecutor(starts) as pool:
+    with ThreadPoolExecutor(starts) as pool:
         return min(pool.map(attempt, range(starts)), key=lambda result: result[:2])[2]

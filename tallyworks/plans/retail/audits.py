@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.money import MONEY, money_total
+from tallyworks.functions.money import from_cents, money_total
 from tallyworks.operators.joins import lookup_join
-from tallyworks.operators.ordering import exact_quantiles
+from tallyworks.operators.ordering import exact_quantiles, with_running_totals
+from tallyworks.operators.rows import where_known
 
 LINE_COLUMNS = ("txn_date", "txn_time", "customer_id", "item_id", "items_num", "total_price")
 
@@ -40,15 +41,35 @@ def repeated_lines(purchases: DataFrame) -> DataFrame:
     )
 
 
+def lateness(purchases: DataFrame) -> DataFrame:
+    """The dated lines by the days that their file came after them, and the share in by then."""
+    delays = (
+        where_known(purchases, "txn_date")
+        .groupBy(F.datediff("file_day", "txn_date").alias("days_late"))
+        .agg(F.count("*").alias("line_count"), money_total("total_price").alias("revenue"))
+    )
+    summed = with_running_totals(delays, ["days_late"], {"arrived": F.col("line_count")})
+    return summed.selectExpr(*delays.columns, "arrived / arrived_total AS share_arrived")
+
+
 def price_outliers(purchases: DataFrame, factor: int = 10) -> DataFrame:
-    """The sales whose unit price is over ``factor`` times off their item's exact lower median."""
-    unit, median = F.col("unit_price"), F.col("median_price")
+    """The sales whose unit price is over ``factor`` times off their item's exact lower median.
+
+    Unit prices are whole cents, rounded half up. Integers divide far faster than decimals.
+    """
+    columns = ["txn_date", "customer_id", "item_id", "items_num"]
     sales = purchases.where("item_id IS NOT NULL AND items_num > 0 AND total_price >= 0")
-    sales = sales.withColumn("unit_price", (F.col("total_price") / F.col("items_num")).cast(MONEY))
+    sales = sales.selectExpr(
+        *columns, "(bigint(total_price * 100) + items_num div 2) div items_num AS unit_price"
+    )
     medians = exact_quantiles(sales, ["item_id"], "unit_price", {"median_price": Fraction(1, 2)})
-    columns = ["txn_date", "customer_id", "item_id", "items_num", "unit_price"]
+
+    def far_above(price: str, other: str) -> Column:
+        return F.col(price) > F.try_multiply(other, F.lit(factor))
+
+    prices = [from_cents(name).alias(name) for name in ("unit_price", "median_price")]
     return (
-        lookup_join(sales.select(*columns), medians, ["item_id"])
-        .where((unit > median * factor) | (unit * factor < median))
-        .select(*columns, median)
+        lookup_join(sales, medians, ["item_id"])
+        .where(far_above("unit_price", "median_price") | far_above("median_price", "unit_price"))
+        .select(*columns, *prices)
     )

@@ -13,7 +13,7 @@ from tallyworks.operators.rows import where_known
 from tallyworks.plans.retail.promotions import STANDARD, Promotions
 from tallyworks.sources.store import Store, Table, replace
 
-DAILY_REPORT = Table("daily_report", partition="txn_date")
+DAILY_REPORT = Table("daily_report", partition="txn_date", sparse=True)
 
 
 def backfill_daily_report(

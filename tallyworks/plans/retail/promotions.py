@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import timedelta
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.money import money_sum, money_total
-from tallyworks.operators.rows import add_companions, replicate
+from tallyworks.functions.money import money_total
+from tallyworks.operators.rows import add_companions, replicate, where_known
+from tallyworks.operators.timelines import look_back
 
 
 @dataclass(frozen=True)
@@ -109,8 +111,8 @@ def missed_by_split_lines(purchases: DataFrame, promotions: Promotions = STANDAR
         return (F.col("item_id") == item) & only_in_sum
 
     return (
-        purchases.where(F.col("item_id").isin(promotions.discount_item, promotions.bonus_item))
-        .dropna(subset=[*key, "items_num"])
+        where_known(purchases, *key, "items_num")
+        .where(F.col("item_id").isin(promotions.discount_item, promotions.bonus_item))
         .groupBy(*key)
         .agg(
             F.count("*").alias("line_count"),
@@ -126,37 +128,70 @@ def missed_by_split_lines(purchases: DataFrame, promotions: Promotions = STANDAR
     )
 
 
+def returns_after_reward(
+    purchases: DataFrame, promotions: Promotions = STANDARD, days: int = 14
+) -> DataFrame:
+    """The units that customers returned at most ``days`` after the same item earned them a reward.
+
+    A row per customer, item and day of return has the ``rewarded_lines`` of that period, the day
+    itself included, and the ``last_reward_day``.
+    """
+    key = ["customer_id", "item_id"]
+    lines = (
+        where_known(purchases, "customer_id", "txn_date")
+        .where(F.col("item_id").isin(promotions.discount_item, promotions.bonus_item))
+        .withColumn("day", F.col("txn_date").cast("timestamp_ntz"))
+    )
+    returns = lines.where("items_num < 0").groupBy(*key, "day")
+    returns = returns.agg(F.sum("items_num").alias("units"))
+    matched = look_back(returns, lines.where(promotions.rewarded), key, "day", timedelta(days))
+    return matched.where("matches > 0").selectExpr(
+        *key,
+        "date(day) AS return_day",
+        "-units AS returned_units",
+        "matches AS rewarded_lines",
+        "date(last_match) AS last_reward_day",
+    )
+
+
 def threshold_sweep(
     purchases: DataFrame, promotions: Promotions = STANDARD, highest: int = 10
 ) -> DataFrame:
     """For each item and minimum quantity up to ``highest``, the reach and cost of the discount.
 
     Lines are tallied once at their own quantity and customers once at their largest. Only those
-    small tallies are then counted towards every lower minimum.
+    few tallies per item are then counted towards every lower minimum.
     """
     level = F.least(F.greatest("items_num", F.lit(0)), F.lit(highest))
-    lines = purchases.where(F.isnotnull("item_id")).withColumn("level", level)
-    line_tallies = lines.groupBy("item_id", "level").agg(
-        F.count("*").alias("lines"), money_sum("total_price").alias("price")
-    )
-    customer_tallies = (
-        lines.where(F.isnotnull("customer_id"))
+    lines = where_known(purchases, "item_id").withColumn("level", level)
+    buyers = (
+        where_known(lines, "customer_id")
         .groupBy("item_id", "customer_id")
-        .agg(F.max("level").alias("level"))
+        .agg(F.max("level").alias("level"), F.lit(True).alias("is_buyer"))
+    )
+    tally = F.struct(
+        "level",
+        F.count("is_line").alias("lines"),
+        F.count("is_buyer").alias("buyers"),
+        money_total("total_price").alias("price"),
+    )
+    items = (
+        lines.withColumn("is_line", F.lit(True))
+        .unionByName(buyers, allowMissingColumns=True)
         .groupBy("item_id", "level")
-        .agg(F.count("*").alias("buyers"))
+        .agg(tally.alias("tally"))
+        .groupBy("item_id")
+        .agg(F.collect_list("tally").alias("tallies"))
     )
 
-    def reached(tally: str) -> Column:
-        return F.zeroifnull(F.sum(F.when(F.col("level") >= F.col("min_items"), F.col(tally))))
+    def reached(figure: str, kind: str) -> Column:
+        counted = F.filter("tallies", lambda one: one["level"] >= F.col("min_items"))[figure]
+        return F.aggregate(counted, F.lit(0).cast(kind), lambda a, b: (a + b).cast(kind))
 
-    tallies = line_tallies.unionByName(customer_tallies, allowMissingColumns=True)
-    return (
-        replicate(tallies, highest, "min_items")
-        .groupBy("item_id", "min_items")
-        .agg(
-            reached("lines").alias("qualifying_lines"),
-            reached("buyers").alias("customers"),
-            (reached("price") * promotions.rate).alias("discount_cost"),
-        )
+    return replicate(items, highest, "min_items").select(
+        "item_id",
+        "min_items",
+        reached("lines", "bigint").alias("qualifying_lines"),
+        reached("buyers", "bigint").alias("customers"),
+        (reached("price", "decimal(28,2)") * promotions.rate).alias("discount_cost"),
     )

@@ -71,6 +71,11 @@ def promo_missed_by_split_lines(spark: SparkSession, data_dir: str) -> DataFrame
     return money_as_double(promotions.missed_by_split_lines(_purchases(spark, data_dir)))
 
 
+def promo_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns of an item within two weeks after it earned a promotion, which may point to abuse."""
+    return promotions.returns_after_reward(_purchases(spark, data_dir))
+
+
 def promo_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a discount on each item would have reached and cost, for minimums of 1 to 10 units."""
     return money_as_double(promotions.threshold_sweep(_purchases(spark, data_dir)))
@@ -148,6 +153,11 @@ def repeated_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return money_as_double(audits.repeated_lines(_purchases(spark, data_dir)))
 
 
+def purchase_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late purchase lines arrive, which tells how many days a backfill has to redo."""
+    return money_as_double(audits.lateness(_purchases(spark, data_dir)))
+
+
 def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines priced over ten times above or below their item's median unit price."""
     return money_as_double(audits.price_outliers(_purchases(spark, data_dir)))

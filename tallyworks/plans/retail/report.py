@@ -35,15 +35,19 @@ def run_retail_report(
 
     With ``strict``, a malformed line raises ``MalformedLineError`` and nothing is stored.
     """
-    catalog = PRODUCT_LINES.parse(open_feed(spark, catalog_path).lines())
-    purchases = PURCHASE_LINES.parse(open_feed(spark, purchases_path).lines())
+    catalog_lines = open_feed(spark, catalog_path).lines()
+    purchase_lines = open_feed(spark, purchases_path).lines()
+    rejected = malformed_by_feed(
+        product_lines=PRODUCT_LINES.parse_unusual(catalog_lines),
+        purchase_lines=PURCHASE_LINES.parse_unusual(purchase_lines),
+    )
     if strict:
-        require_well_formed(catalog)
-        require_well_formed(purchases)
+        require_well_formed(rejected)
+    catalog = well_formed(PRODUCT_LINES.parse(catalog_lines))
+    purchases = well_formed(PURCHASE_LINES.parse(purchase_lines))
     store = Store(spark, output)
     store.commit(
-        replace(REPORT, build_report(well_formed(purchases), well_formed(catalog), promotions)),
-        replace(QUARANTINE, malformed_by_feed(purchase_lines=purchases, product_lines=catalog)),
+        replace(REPORT, build_report(purchases, catalog, promotions)), replace(QUARANTINE, rejected)
     )
     return store.read(REPORT)
 
@@ -69,7 +73,8 @@ def build_report(
     )
     all_lines = sums.where("of_customer").agg(F.zeroifnull(F.sum("line_count")).alias("line_count"))
     buyers = sums.where(F.isnotnull("customer_id"))
-    sold = Lookup(sums.where(F.isnotnull("item_id")).selectExpr("item_id AS product_id", "revenue"))
+    items = sums.where(F.isnotnull("item_id")).selectExpr("item_id AS product_id", "revenue")
+    sold = Lookup(items, stored=True)
     first_sold = top(sold.join(catalog, ["product_id"]), products.name_order(), listed)
     product = {"subject_id": "product_id", "product_name": "product_name"}
 

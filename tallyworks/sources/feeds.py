@@ -1,7 +1,7 @@
 """Raw feeds as rows of ``line_id``, ``file_name`` and ``line_text``.
 
 A feed is a set of text files, plain or compressed, or a Parquet table in which such files have
-been landed line by line. A file's name identifies it: senders never reuse a name.
+been landed line by line. A file appears whole, and its name identifies it: senders never reuse one.
 """
 
 from __future__ import annotations
@@ -31,10 +31,10 @@ class TextFeed:
     spark: SparkSession
     path: str
 
-    def file_names(self) -> DataFrame:
-        """One row per file, from the listing alone."""
+    def files(self) -> DataFrame:
+        """Each ``file_name``, from the listing alone. Files take their ``turn`` in name order."""
         listing = self.spark.read.format("binaryFile").load(self.path)
-        return listing.select("_metadata.file_name").distinct()
+        return listing.selectExpr("_metadata.file_name", "_metadata.file_name AS turn").distinct()
 
     def lines(self, file_names: Sequence[str] | None = None) -> DataFrame:
         """The lines of all files or of the named ones; other files are not opened."""
@@ -60,9 +60,9 @@ class LandedFeed:
     spark: SparkSession
     path: str
 
-    def file_names(self) -> DataFrame:
-        """One row per landed file."""
-        return self.lines().select("file_name").distinct()
+    def files(self) -> DataFrame:
+        """Each landed ``file_name``. Files take their ``turn`` in the order of their lines."""
+        return self.lines().groupBy("file_name").agg(F.min("line_id").alias("turn"))
 
     def lines(self, file_names: Sequence[str] | None = None) -> DataFrame:
         """The lines of all landed files or of the named ones."""

@@ -19,20 +19,20 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self._spark, f"{self.path}/{name}")
 
+    def exists(self) -> bool:
+        """Whether there is a file or folder here."""
+        return self._files.exists(self._path)
+
     def names(self) -> list[str]:
         """The names in this folder, without bookkeeping files; none if it does not exist."""
-        if not self._files.exists(self._path):
+        if not self.exists():
             return []
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def size(self) -> int:
-        """The bytes stored at or under this location."""
-        return self._files.getContentSummary(self._path).getLength()
-
     def make_temporary_folder(self) -> None:
         """Create this folder, which must be new, and have it removed at the application's exit."""
-        if self._files.exists(self._path):
+        if self.exists():
             raise FileExistsError(self.path)
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
@@ -54,5 +54,5 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(self._path) or not self._files.rename(draft._path, self._path):
+        if self.exists() or not self._files.rename(draft._path, self._path):
             raise FileExistsError(self.path)

@@ -9,18 +9,23 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyworks.operators.joins import null_safe_join
+from tallyworks.operators.ordering import first_per_group
+from tallyworks.session import shuffle_partitions
 from tallyworks.sources.filesystem import Location
 
-Partitions = Collection[date | int | None]
+Partitions = Collection[date | int | str | None]
+
+# A key may be stored this many times in a partition before an upsert rewrites the partition.
+VERSIONS_PER_KEY = 16
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -30,11 +35,15 @@ class Table:
     """A table's name and the date or integer column that its folders go by.
 
     ``derived_from`` is a SQL expression for a partition column that the rows do not bring.
+    A table with a ``key`` shows only the latest row of each key; the key must fix the partition.
+    A ``sparse`` table has few rows per partition, so writing it costs files rather than bytes.
     """
 
     name: str
     partition: str | None = None
     derived_from: str | None = None
+    key: Sequence[str] = ()
+    sparse: bool = False
 
     def with_partition(self, rows: DataFrame) -> DataFrame:
         """``rows`` with this table's partition column."""
@@ -42,21 +51,11 @@ class Table:
             return rows
         return rows.withColumn(self.partition, F.expr(self.derived_from))
 
-    def partitions_of(self, rows: DataFrame) -> Partitions | None:
-        """The partitions that ``rows`` belong to; None for a table without partitions."""
-        if self.partition is None:
-            return None
+    def partitions_of(self, rows: DataFrame) -> Partitions:
+        """The partitions that ``rows`` belong to."""
         values = self.with_partition(rows).select(self.partition).distinct()
         return [row[0] for row in values.collect()]
 
-    def select(self, folders: Sequence[str], partitions: Partitions | None) -> list[str]:
-        """Those of ``folders`` that hold the given partitions, or all of them."""
-        if partitions is None:
-            return list(folders)
-        values = (_NULL_PARTITION if value is None else value for value in partitions)
-        wanted = {f"{self.partition}={value}" for value in values}
-        return [folder for folder in folders if folder.rpartition("/")[2] in wanted]
-
 
 # Where every job that reads a raw feed keeps the lines that it could not use.
 QUARANTINE = Table("quarantine")
@@ -87,12 +86,21 @@ class Store:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._root = Location(spark, path)
-        self._manifests = self._root / "_manifests"
         self.path = self._root.path
+        published = (self._root / "_manifests").names()
+        self._version = int(published[-1].removesuffix(".json")) if published else 0
+
+    def names(self) -> list[str]:
+        """The names of the tables that have been committed, if only without rows."""
+        return list(self._manifest()["tables"])
 
     def has(self, table: Table) -> bool:
-        """Whether the table has been committed, if only without rows."""
-        return table.name in self._manifest()["tables"]
+        """Whether the table has been committed."""
+        return table.name in self.names()
+
+    def table(self, name: str) -> Table:
+        """The committed table of this name."""
+        return Table(**self._entry(name)["table"])
 
     def last_batch(self) -> int:
         """The id of the last streaming batch committed here, -1 if there was none."""
@@ -100,64 +108,121 @@ class Store:
 
     def days(self, table: Table) -> list[date]:
         """The non-null partitions of a table that goes by a date, from the manifest alone."""
-        folders = self._manifest()["tables"][table.name]["folders"]
-        values = {folder.rpartition("=")[2] for folder in folders} - {_NULL_PARTITION}
+        values = set(map(_partition_of, self._entry(table.name)["folders"])) - {_NULL_PARTITION}
         return sorted(map(date.fromisoformat, values))
 
     def read(self, table: Table, partitions: Partitions | None = None) -> DataFrame:
         """The table, or some of its partitions, as of now; later commits do not change it."""
-        entry = self._manifest()["tables"].get(table.name)
-        if entry is None:
-            raise FileNotFoundError(f"{self.path} holds no table {table.name!r}")
+        entry = self._entry(table.name)
         schema = StructType.fromJson(entry["schema"])
-        base = f"{self.path}/{table.name}"
-        paths = [f"{base}/{folder}" for folder in table.select(entry["folders"], partitions)]
-        if not paths:
+        folders = _of_partitions(entry["folders"], partitions)
+        if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
+        base = f"{self.path}/{table.name}"
         reader = self.spark.read.schema(schema).option("basePath", base)
-        return reader.parquet(*paths).select(*schema.names)
+        rows = reader.parquet(*(f"{base}/{folder}" for folder in folders))
+        if table.key and len(set(map(_partition_of, folders))) < len(folders):
+            rows = _latest(table, rows, "commit")
+        return rows.select(*schema.names)
 
-    def upsert(self, table: Table, rows: DataFrame, key: Sequence[str]) -> Change:
-        """The change that puts ``rows`` in the place of stored rows with the same ``key``.
+    def upsert(self, table: Table, rows: DataFrame) -> Change:
+        """The change that puts ``rows``, one per key, in the place of their keys' stored rows.
 
-        Only the partitions that ``rows`` fall into are rewritten, so the key must fix a row's
-        partition. ``rows`` is read several times and should be cached.
+        They are just appended, so the cost is that of the change and not of the table. Only a
+        partition that has gathered ``VERSIONS_PER_KEY`` commits is rewritten, as a single one.
         """
-        if not self.has(table):
+        folders = self._entry(table.name)["folders"] if self.has(table) else []
+        commits = Counter(map(_partition_of, folders))
+        crowded = [partition for partition, count in commits.items() if count >= VERSIONS_PER_KEY]
+        if not crowded:
             return append(table, rows)
-        touched = table.partitions_of(rows)
-        kept = null_safe_join(self.read(table, touched), rows.select(*key), key, "left_anti")
-        return replace(table, kept.unionByName(table.with_partition(rows)), touched)
+        stored = self.read(table, crowded).withColumn("_new", F.lit(False))
+        both = stored.unionByName(table.with_partition(rows).withColumn("_new", F.lit(True)))
+        return replace(table, _latest(table, both, "_new"), crowded)
 
     def commit(self, *changes: Change, batch: int | None = None) -> None:
         """Write the changes, then publish them all at once."""
         manifest = self._manifest()
-        manifest["version"] += 1
+        version = self._version + 1
         if batch is not None:
             manifest["batch"] = batch
         for change in changes:
-            before = manifest["tables"].get(change.table.name, {}).get("folders", [])
-            kept = set(before) - set(change.table.select(before, change.supersedes))
-            rows = change.table.with_partition(change.rows)
-            manifest["tables"][change.table.name] = {
+            table, rows = change.table, change.table.with_partition(change.rows)
+            before = manifest["tables"].get(table.name, {}).get("folders", [])
+            kept = set(before) - set(_of_partitions(before, change.supersedes))
+            manifest["tables"][table.name] = {
+                "table": asdict(table),
                 "schema": rows.schema.jsonValue(),
-                "folders": sorted(kept) + self._write(change.table, rows, manifest["version"]),
+                "folders": sorted(kept) + self._write(table, rows, version),
             }
-        (self._manifests / f"{manifest['version']:010d}.json").publish_text(json.dumps(manifest))
+        self._manifest_file(version).publish_text(json.dumps(manifest))
+
+    def compact(self, table: Table, partitions: Partitions | None = None) -> None:
+        """Rewrite a table, or some partitions, that many small commits have left in many files."""
+        rows = self.read(table, partitions)
+        self.commit(replace(table, rows if table.partition else rows.hint("rebalance"), partitions))
+
+    def unused_folders(self) -> list[str]:
+        """The folders that later commits superseded or that a stopped job left behind.
+
+        The library never deletes them. Their owner may, while no job is running or reading.
+        """
+        unused = []
+        for table in map(self.table, self.names()):
+            base = self._root / table.name
+            found = base.names()
+            if table.partition:
+                found = [f"{commit}/{part}" for commit in found for part in (base / commit).names()]
+            left_over = set(found) - set(self._entry(table.name)["folders"])
+            unused += [f"{base.path}/{folder}" for folder in sorted(left_over)]
+        return unused
 
     def _write(self, table: Table, rows: DataFrame, version: int) -> list[str]:
         """Write rows to a new folder. Rebalancing splits a hot partition and merges small ones."""
-        folder = f"commit={version:06d}-{uuid.uuid4().hex[:12]}"
+        folder = f"commit={version:010d}-{uuid.uuid4().hex[:12]}"
         target = self._root / f"{table.name}/{folder}"
         if table.partition is None:
             rows.write.parquet(target.path)
             return [folder]
-        balanced = rows.hint("rebalance", table.partition)
-        balanced.write.partitionBy(table.partition).parquet(target.path)
+        if table.sparse:
+            rows = rows.repartition(shuffle_partitions(self.spark), table.partition)
+        else:
+            rows = rows.hint("rebalance", table.partition)
+        rows.write.partitionBy(table.partition).parquet(target.path)
         return [f"{folder}/{name}" for name in target.names()]
 
+    def _entry(self, name: str) -> dict:
+        entry = self._manifest()["tables"].get(name)
+        if entry is None:
+            raise FileNotFoundError(f"{self.path} holds no table {name!r}")
+        return entry
+
     def _manifest(self) -> dict:
-        names = self._manifests.names()
-        if not names:
-            return {"version": 0, "batch": -1, "tables": {}}
-        return json.loads((self._manifests / names[-1]).read_text())
+        """The latest manifest. Counting on from the last one seen saves listing them all."""
+        while self._manifest_file(self._version + 1).exists():
+            self._version += 1
+        if self._version == 0:
+            return {"batch": -1, "tables": {}}
+        return json.loads(self._manifest_file(self._version).read_text())
+
+    def _manifest_file(self, version: int) -> Location:
+        return self._root / f"_manifests/{version:010d}.json"
+
+
+def _partition_of(folder: str) -> str:
+    """The value in ``commit=<id>/<column>=<value>``; empty for a table without partitions."""
+    return folder.partition("/")[2].partition("=")[2]
+
+
+def _of_partitions(folders: Sequence[str], partitions: Partitions | None) -> list[str]:
+    """Those of ``folders`` that hold the given partitions, or all of them."""
+    if partitions is None:
+        return list(folders)
+    wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
+    return [folder for folder in folders if _partition_of(folder) in wanted]
+
+
+def _latest(table: Table, rows: DataFrame, version: str) -> DataFrame:
+    """Each key's last row. Grouping by the partition too lets filters on it reach the scan."""
+    group = [*table.key, table.partition] if table.partition else table.key
+    return first_per_group(rows, group, [F.desc(version)]).drop(version)

@@ -16,8 +16,10 @@ from tallyworks.plans.activity.report import parse_pushes
 from tallyworks.sources.store import Change, Store, Table, append, replace
 from tallyworks.streaming.runner import keep_current, run_stream
 
-EMPLOYEE_PUSHES = Table("employee_pushes")
-HOURLY_COUNTS = Table("hourly_counts", "month", "trunc(date(hour_start), 'month')")
+EMPLOYEE_PUSHES = Table("employee_pushes", key=["login"])
+HOURLY_COUNTS = Table(
+    "hourly_counts", "month", "trunc(date(hour_start), 'month')", key=["hour_start", "event_type"]
+)
 SESSIONS = Table("sessions", "end_day", "date(session_end)")
 SEEN_EVENTS = Table("seen_events", "event_day", "date(created_at)")
 PULL_REQUESTS = Table("pull_requests", "opened_day", "date(opened_at)")
@@ -32,7 +34,7 @@ def keep_employee_pushes(
         .groupBy("login")
         .agg(F.count("*").alias("pushes"), F.max("created_at").alias("last_push_at"))
     )
-    return keep_current(counts, output, EMPLOYEE_PUSHES, ["login"], every)
+    return keep_current(counts, output, EMPLOYEE_PUSHES, every)
 
 
 def keep_hourly_counts(events: DataFrame, output: str, every: str | None = None) -> DataFrame:
@@ -45,7 +47,7 @@ def keep_hourly_counts(events: DataFrame, output: str, every: str | None = None)
         .groupBy(hour_start, "event_type")
         .agg(F.count("*").alias("event_count"))
     )
-    return keep_current(counts, output, HOURLY_COUNTS, ["hour_start", "event_type"], every)
+    return keep_current(counts, output, HOURLY_COUNTS, every)
 
 
 def keep_push_sessions(
@@ -53,8 +55,8 @@ def keep_push_sessions(
 ) -> DataFrame:
     """Keep each login's sessions: pushes that follow each other within ``gap``.
 
-    The table is the state. New pushes are merged with the stored sessions that end late enough to
-    reach them, so a late push extends or joins sessions, and open ones are visible at once.
+    The table is the state. New pushes are merged with the stored days of sessions that they
+    can reach, so a late push extends or joins sessions, and open ones are visible at once.
     Spark's session windows would hold results back until a watermark and drop later pushes.
     """
     store = Store(events.sparkSession, output)
@@ -62,8 +64,7 @@ def keep_push_sessions(
     def changes_for(pushes: DataFrame) -> list[Change]:
         if not store.has(SESSIONS):
             return [append(SESSIONS, merge_sessions(pushes, "login", "pushes", gap))]
-        reach = pushes.agg((F.min("session_start") - F.lit(gap)).cast("date")).first()[0]
-        days = [day for day in store.days(SESSIONS) if reach and day >= reach]
+        days = _days_within_reach(store, pushes, gap)
         spans = store.read(SESSIONS, days).select(*pushes.columns).unionByName(pushes)
         return [replace(SESSIONS, merge_sessions(spans, "login", "pushes", gap), days)]
 
@@ -74,6 +75,23 @@ def keep_push_sessions(
     return store.read(SESSIONS)
 
 
+def _days_within_reach(store: Store, pushes: DataFrame, gap: timedelta) -> list[date]:
+    """The stored days with a session that one of the ``pushes`` may extend.
+
+    Both sides are compared day by day, so a very late push costs its own days, not all since.
+    """
+    time = F.col("session_start")
+    reaches = pushes.select((time - F.lit(gap)).cast("date"), (time + F.lit(gap)).cast("date"))
+    reaches = reaches.distinct().collect()
+    later = [day for day in store.days(SESSIONS) if any(day >= first for first, _ in reaches)]
+    spans = store.read(SESSIONS, later).groupBy("end_day").agg(F.min(time).cast("date")).collect()
+    return [
+        end_day
+        for end_day, start_day in spans
+        if any(first <= end_day and start_day <= last for first, last in reaches)
+    ]
+
+
 def keep_pull_request_pushes(
     events: DataFrame, output: str, span: timedelta = timedelta(hours=1), every: str | None = None
 ) -> DataFrame:

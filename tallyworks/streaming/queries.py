@@ -32,7 +32,7 @@ def stream_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's lines, spend and latest day, kept current as purchases arrive."""
     purchases = stream_table(spark, data_dir, "purchases")
     totals = retail.keep_customer_totals(purchases, scratch_folder(spark, "customer-totals"))
-    return money_as_double(totals.drop("bucket"))
+    return money_as_double(totals)
 
 
 def stream_daily_product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

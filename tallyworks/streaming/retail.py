@@ -14,8 +14,10 @@ from tallyworks.sources.store import QUARANTINE, Change, Store, Table, append
 from tallyworks.streaming.runner import keep_current, run_stream
 
 TRANSACTIONS = Table("effective_transactions", partition="txn_date")
-CUSTOMER_TOTALS = Table("customer_totals", "bucket", "int(pmod(xxhash64(customer_id), 16))")
-DAILY_REVENUE = Table("daily_revenue", "week", "trunc(txn_date, 'week')")
+CUSTOMER_TOTALS = Table("customer_totals", key=["customer_id"])
+DAILY_REVENUE = Table(
+    "daily_revenue", "week", "trunc(txn_date, 'week')", key=["txn_date", "product_id"]
+)
 
 
 def promote_purchases(
@@ -42,7 +44,7 @@ def keep_customer_totals(
         .groupBy("customer_id")
         .agg(*promotions.customer_figures(), F.max("txn_date").alias("last_day"))
     )
-    return keep_current(totals, output, CUSTOMER_TOTALS, ["customer_id"], every)
+    return keep_current(totals, output, CUSTOMER_TOTALS, every)
 
 
 def keep_daily_revenue(
@@ -52,7 +54,6 @@ def keep_daily_revenue(
 
     The catalog is joined to the changed totals, not to the purchases, which a best seller skews.
     """
-    key = ["txn_date", "product_id"]
     names = catalog.groupBy("product_id").agg(F.min("product_name").alias("product_name"))
     totals = (
         where_known(purchases, "txn_date", "item_id")
@@ -63,8 +64,8 @@ def keep_daily_revenue(
 
     def changes_for(changed: DataFrame) -> list[Change]:
         named = changed.join(names, "product_id")
-        named = named.select(*key, "product_name", "line_count", "revenue")
-        return [store.upsert(DAILY_REVENUE, named, key)]
+        named = named.select(*DAILY_REVENUE.key, "product_name", "line_count", "revenue")
+        return [store.upsert(DAILY_REVENUE, named)]
 
     run_stream(totals, store, changes_for, every)
     return store.read(DAILY_REVENUE)

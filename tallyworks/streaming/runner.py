@@ -6,50 +6,72 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from tallyworks.session import defaults
 from tallyworks.sources.store import Change, Store, Table
 from tallyworks.workspace import cached
 
+# State grows with the keys seen. It is kept off the heap, and a batch saves only its changes.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def run_stream(
     stream: DataFrame,
     store: Store,
     changes_for: Callable[[DataFrame], Sequence[Change]],
     every: str | None = None,
+    single_pass: bool = False,
 ) -> None:
     """Commit ``changes_for`` each batch of new or updated rows, resuming where the last run ended.
 
     The call returns when all present input is processed or, given an interval such as
     ``every='5 minutes'``, keeps polling. Spark's checkpoint lies inside the store, and each commit
     records its batch id, so a batch that is replayed after a stop is not applied again.
+
+    A batch is cached unless its changes read all of it in a ``single_pass``. It is always read to
+    the end, even when replayed, because only then do stateful operators save their state.
     """
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            # Stateful operators save their state only when the whole batch is read.
-            batch.count()
-            if batch_id > store.last_batch():
+        if batch_id <= store.last_batch():
+            _read_through(batch)
+        elif single_pass:
+            store.commit(*changes_for(batch), batch=batch_id)
+        else:
+            with cached(batch):
+                _read_through(batch.select())
                 store.commit(*changes_for(batch), batch=batch_id)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = (
+    writer = (
         stream.writeStream.outputMode("update")
         .foreachBatch(commit)
         .option("checkpointLocation", f"{store.path}/_stream")
         .trigger(**trigger)
-        .start()
     )
+    with defaults(store.spark, STATE_SETTINGS):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    if store.last_batch() < 0:
+    if not store.names():
         store.commit(*changes_for(store.spark.createDataFrame([], stream.schema).limit(0)))
 
 
 def keep_current(
-    totals: DataFrame, output: str, table: Table, key: Sequence[str], every: str | None = None
+    totals: DataFrame, output: str, table: Table, every: str | None = None
 ) -> DataFrame:
-    """Upsert the changed rows of a streaming aggregate into ``table``, and return the table."""
+    """Upsert the changed rows of a streaming aggregate into a keyed table, and return the table."""
     store = Store(totals.sparkSession, output)
-    run_stream(totals, store, lambda changed: [store.upsert(table, changed, key)], every)
+    run_stream(totals, store, lambda rows: [store.upsert(table, rows)], every, single_pass=True)
     return store.read(table)
+
+
+def _read_through(rows: DataFrame) -> None:
+    rows.write.format("noop").mode("append").save()

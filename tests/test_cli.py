@@ -59,3 +59,17 @@ def test_a_range_of_hours_saved_to_parquet(spark, tmp_path):
 def test_a_failure_is_a_message_and_an_exit_status(spark, tmp_path, capsys):
     assert main(["push-report", str(tmp_path), str(tmp_path / "missing.txt")]) == 1
     assert "missing.txt does not exist" in capsys.readouterr().err
+
+
+def test_upkeep_of_an_output_folder(spark, tmp_path, capsys):
+    # Made-up lines, one of them malformed.
+    feed, output = write_lines(tmp_path / "catalog.txt", ["1#kettle#2#3", "oops"]), tmp_path / "out"
+    steps = {
+        f"load-products {feed} {output}": "kettle",
+        f"table {output} quarantine": "oops",
+        f"compact {output} products": "kettle",
+        f"unused {output}": f"{output}/products/commit=0000000001",
+    }
+    for command, shown in steps.items():
+        assert main(shlex.split(command)) == 0
+        assert shown in capsys.readouterr().out

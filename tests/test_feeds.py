@@ -24,7 +24,7 @@ def test_files_that_are_not_asked_for_are_not_opened(spark, tmp_path):
     # Made up for the test: a file that cannot be decompressed.
     (tmp_path / "broken.gz").write_bytes(b"not gzip")
     feed = open_feed(spark, tmp_path)
-    names = sorted(row.file_name for row in feed.file_names().collect())
+    names = sorted(row.file_name for row in feed.files().collect())
     assert len(names) == 2
     assert [row.line_text for row in feed.lines(names[:1]).collect()] == ["x"]
 

@@ -14,7 +14,8 @@ pytestmark = pytest.mark.usefixtures("cluster_like")
 def test_long_chains_and_hubs_contract_in_few_passes(spark):
     chain = [(n, n + 1) for n in range(999)]
     hub = [(2000, n) for n in range(2001, 2400)]
-    edges = spark.createDataFrame([*chain, *hub, *hub, (-1, -1), (-2, -3)], "source int, target int")
+    rows = [*chain, *hub, *hub, (-1, -1), (-2, -3)]
+    edges = spark.createDataFrame(rows, "source int, target int")
     with mock.patch.object(graph, "materialize", wraps=graph.materialize) as saved:
         labels = graph.connected_components(edges, batches_per_block=1).collect()
     components = defaultdict(list)

@@ -2,8 +2,14 @@
 
 import pytest
 
-from tallyworks.operators.joins import flag_members, keep_members, lookup_join, repeated_join
-from tests.support import assert_rows, partition_sizes, plan_of
+from tallyworks.operators.joins import (
+    Lookup,
+    flag_members,
+    keep_members,
+    lookup_join,
+    repeated_join,
+)
+from tests.support import assert_rows, partition_sizes, plan_of, settings
 
 
 @pytest.fixture
@@ -35,6 +41,18 @@ def test_a_large_lookup_is_salted_and_gives_the_same_rows(cluster_like, skewed,
     assert_rows(joined, skewed.join(names, "key", how).collect())
 
 
+def test_salted_keys_may_differ_in_type(cluster_like, skewed, names):
+    narrow = names.selectExpr("int(key) AS key", "name")
+    assert_rows(lookup_join(skewed, narrow, ["key"]), skewed.join(narrow, "key").collect())
+
+
+def test_a_lookup_is_measured_by_its_size_in_memory_and_not_on_disk(spark, names):
+    with settings(spark, {"spark.tallyworks.broadcastBytes": "100000"}):
+        assert Lookup(names).small
+        for bulky in ("repeat('x', 1000)", "array_repeat(0L, 100)"):
+            assert not Lookup(names.selectExpr("key", f"{bulky} AS name")).small
+
+
 @pytest.mark.parametrize("columns", [["id", "key"], ["key"]], ids=["distinct", "copies"])
 def test_salting_spreads_a_hot_key(cluster_like, skewed, names, columns):
     assert max(partition_sizes(skewed.join(names, "key"))) >= 2400

@@ -8,13 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.functions.products import exact_product
-from tallyworks.operators.combining import aggregate_by_key
+from tallyworks.operators.combining import aggregate_by_key, combine_by_key
 from tallyworks.operators.gathering import gather, gather_in_chunks
 from tallyworks.operators.keyed import fold_by_key, multiply_by_key, reduce_by_key
-from tallyworks.operators.rows import replicate
+from tallyworks.operators.rows import repeat, replicate
 from tallyworks.operators.zipping import UnequalLengthError
 from tallyworks.plans.lists.words import summarize_words
-from tests.support import assert_rows, tuples
+from tests.support import assert_rows, partition_sizes, tuples
 
 VALUES = {"x": [4, 1, 4, None, 9], "y": [-3, 5], None: [2], "void": [None]}
 
@@ -87,7 +87,8 @@ def test_gathered_lists_are_sorted_and_whole(pairs):
 def test_chunks_join_up_to_the_whole_list(spark, cluster_like, size):
     values = [*range(20), *[20] * 50, *range(21, 40), None, None]
     pairs = spark.createDataFrame([(None, value) for value in values], "key int, value int")
-    expected = [(None, at // size + 1, values[at : at + size]) for at in range(0, len(values), size)]
+    starts = range(0, len(values), size)
+    expected = [(None, at // size + 1, values[at : at + size]) for at in starts]
     assert_rows(gather_in_chunks(pairs, "key", F.col("value"), "list", size), expected)
 
 
@@ -108,6 +109,29 @@ def test_custom_rules_with_a_state_of_any_type(pairs, keys_in_memory):
     assert dict(tuples(histograms)) == expected
 
 
+def test_custom_rules_that_start_from_the_first_value(pairs):
+    multiples = combine_by_key(
+        pairs.dropna(subset=["value"]),
+        "key",
+        "value",
+        create=abs,
+        extend=math.lcm,
+        merge=math.lcm,
+        result_type="bigint",
+    )
+    assert_rows(multiples, [("x", 36), ("y", 15), (None, 2)])
+
+
+@pytest.mark.parametrize("spread", [False, True])
+def test_a_row_is_repeated_across_blocks(spark, spread):
+    sizes = [1, 100_000, 100_001, 2_000_000]
+    rows = spark.createDataFrame([(n,) for n in sizes], "times bigint").coalesce(1)
+    copies = repeat(rows, "times", spread=spread)
+    summary = copies.groupBy("times").agg(F.count("*"), F.max("copy_no"), F.sum("copy_no"))
+    assert_rows(summary, [(n, n, n, n * (n + 1) // 2) for n in sizes])
+    assert (len(partition_sizes(copies)) > 1) == spread
+
+
 def test_copies_are_adjacent(spark):
     assert tuples(replicate(spark.range(2), 2)) == [(0, 1), (0, 2), (1, 1), (1, 2)]
     with pytest.raises(ValueError, match="at least 1"):

@@ -78,7 +78,8 @@ def test_catalog_upsert(spark, feed, store):
     stored = [(1, "same", None, 1), (2, "twice", one, 1), (2, "twice", one, 1), (3, "old", one, 1)]
     stored += [(4, "kept", one, 1)] * 2
     write_lines(feed / "a.txt", ["1#same#n/a#1", "2#twice#1#1", "3#overruled#1#1"])
-    write_lines(feed / "b.txt", ["3#also overruled, in a larger file#1#1", "3#new#1#1", "5##1#1", "?"])
+    corrections = ["3#also overruled, in a larger file#1#1", "3#new#1#1", "5##1#1", "?"]
+    write_lines(feed / "b.txt", corrections)
     merged = upsert_catalog(spark, feed, store.path, table(spark, "products", stored)).collect()
     assert sorted((row.product_id, row.product_name, row.outcome) for row in merged) == [
         (1, "same", "unchanged"),
@@ -109,7 +110,8 @@ def test_event_merge_holds_each_event_once(spark, feed, store, published):
         return json.dumps({"id": event_id, "actor": {"login": login}, "payload": {"commits": [{}]}})
 
     initial = table(spark, "repo_events", [(1, None, (None, "stored"), None, None, None)] * 2)
-    write_lines(feed / "1.gz", [event("1", "x"), event("2", "first"), event("02", "x"), event(3, "x")])
+    delivered = [event("1", "x"), event("2", "first"), event("02", "x"), event(3, "x")]
+    write_lines(feed / "1.gz", delivered)
     with stopping_at_commit(2, published):
         merge_events(spark, feed, store.path, initial)
     merge_events(spark, feed, store.path, initial)

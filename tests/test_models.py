@@ -7,6 +7,7 @@ from decimal import Decimal
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tallyworks.plans.models.demand import forecast_demand
@@ -41,10 +42,10 @@ def items_by_customer(rows: pd.DataFrame) -> dict[int, set]:
     return rows.groupby("customer_id").item_id.agg(set).to_dict()
 
 
-def checked_offers(purchases) -> dict[int, set]:
+def checked_offers(purchases, **options) -> dict[int, set]:
     owned = items_by_customer(split(purchases, 14, "customer_id", "item_id")[0])
     catalog = set().union(*owned.values())
-    offers = recommend(purchases).toPandas().sort_values("place")
+    offers = recommend(purchases, **options).toPandas().sort_values("place")
     for _, own in offers.groupby("customer_id"):
         assert list(own.place) == list(range(1, len(set(own.item_id)) + 1))
         assert own.score.is_monotonic_decreasing and np.isfinite(own.score).all()
@@ -72,6 +73,10 @@ def test_recommendations_when_few_items_are_left(awkward):
     assert checked_offers(awkward)
 
 
+def test_customers_who_own_most_of_a_shortlist_still_get_all_their_offers(sample):
+    assert checked_offers(sample, shortlist=20)
+
+
 def checked_returns(purchases) -> pd.DataFrame:
     history, held_out = split(purchases, 14, "customer_id")
     forecast = forecast_returns(purchases).toPandas().set_index("customer_id").sort_index()
@@ -96,11 +101,19 @@ def test_return_forecast_on_awkward_rows(awkward):
     assert len(checked_returns(awkward))
 
 
+@pytest.mark.parametrize("model", [forecast_returns, segment_customers])
+def test_models_work_in_a_session_that_has_observed_metrics(spark, awkward_dir, model):
+    """Such a session cannot be serialised, so a model that holds it cannot be sent to tasks."""
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    assert model(read_table(spark, awkward_dir, "purchases")).collect()
+
+
 def checked_demand(purchases) -> pd.DataFrame:
     history, held_out = split(purchases, 7, "item_id", "items_num")
     forecast = forecast_demand(purchases).toPandas().set_index("item_id").sort_index()
     assert list(forecast.index) == sorted(set(history.item_id))
-    for column, rows in {"actual_units": held_out, "previous_units": history.query("age < 14")}.items():
+    weeks = {"actual_units": held_out, "previous_units": history.query("age < 14")}
+    for column, rows in weeks.items():
         units = rows.astype({"items_num": "int64"}).groupby("item_id").items_num.sum()
         assert list(forecast[column]) == list(units.reindex(forecast.index, fill_value=0))
     assert np.isfinite(forecast.forecast_units).all() and (forecast.forecast_units >= 0).all()
@@ -164,7 +177,8 @@ def test_segments_are_nearly_as_tight_as_the_best_of_ten_starts(sample):
 @pytest.mark.parametrize("distinct", [1, 3, 5, 6])
 def test_every_segment_is_used_if_enough_points_differ(spark, distinct):
     prices = ["-5", "1000000", "1000000.01", "1000000.02", "1000000.03", "7"][:distinct]
-    rows = [(DAY, "t", n, 1, 1, Decimal(price), DAY) for n, price in enumerate(prices + ["0"] * 300)]
+    prices += ["0"] * 300
+    rows = [(DAY, "t", n, 1, 1, Decimal(price), DAY) for n, price in enumerate(prices)]
     segments = segment_customers(table(spark, "purchases", rows)).collect()
     assert {row.segment for row in segments} == set(range(min(distinct, 5)))
     assert len({row.segment for row in segments if row.spend <= 0}) == 1

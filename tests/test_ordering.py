@@ -24,7 +24,8 @@ from tests.support import assert_rows, plan_of, table, tuples
 pytestmark = pytest.mark.usefixtures("cluster_like")
 
 random = Random(1)
-ROWS = [(random.choice(["hot"] * 6 + ["a", "b", None]), n, random.randint(-5, 9)) for n in range(300)]
+KEYS = ["hot"] * 6 + ["a", "b", None]
+ROWS = [(random.choice(KEYS), n, random.randint(-5, 9)) for n in range(300)]
 random.shuffle(ROWS)
 GROUPS = {key: sorted(r[1:] for r in ROWS if r[0] == key) for key in ("hot", "a", "b", None)}
 

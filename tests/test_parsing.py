@@ -62,11 +62,14 @@ def test_field_readers(spark, cluster_like, read):
     assert dict(tuples(texts.select("line_text", read(F.col("line_text"))))) == READINGS[read]
 
 
-@pytest.mark.parametrize(("read", "line", "column"), [
-    (to_day, "{}#t#1#1#1#1.00", "txn_date"),
-    (to_integer, "2024-01-01#t#1#1#{}#1.00", "items_num"),
-    (to_amount, "2024-01-01#t#1#1#1#{}", "total_price"),
-])
+@pytest.mark.parametrize(
+    ("read", "line", "column"),
+    [
+        (to_day, "{}#t#1#1#1#1.00", "txn_date"),
+        (to_integer, "2024-01-01#t#1#1#{}#1.00", "items_num"),
+        (to_amount, "2024-01-01#t#1#1#1#{}", "total_price"),
+    ],
+)
 def test_fields_read_the_same_within_an_otherwise_plain_line(spark, read, line, column):
     parsed = PURCHASE_LINES.parse(lines(spark, [line.format(text) for text in READINGS[read]]))
     assert [row[column] for row in parsed.collect()] == list(READINGS[read].values())

@@ -34,15 +34,46 @@ def test_replacing_partitions_leaves_the_others(store, rows):
     assert store.days(DAYS) == [MONDAY, TUESDAY]
 
 
-@pytest.mark.parametrize("target", [DAYS, PLAIN, Table("weeks", "week", "trunc(day, 'week')")])
+KEYED = [
+    Table("days", partition="day", key=["day", "key"]),
+    Table("plain", key=["day", "key"]),
+    Table("weeks", "week", "trunc(day, 'week')", key=["day", "key"]),
+]
+
+
+@pytest.mark.parametrize("target", KEYED, ids=lambda table: table.name)
 def test_upsert_treats_null_as_a_key(store, rows, target):
     first = rows((MONDAY, None, 1), (MONDAY, "a", 1), (None, "a", 1))
     second = rows((MONDAY, None, 2), (None, "a", 2), (TUESDAY, "a", 2))
     for batch in (first, second):
-        store.commit(store.upsert(target, batch, ["day", "key"]))
+        store.commit(store.upsert(target, batch))
     assert_rows(store.read(target).drop("week"), [*second.collect(), (MONDAY, "a", 1)])
 
 
+@pytest.mark.parametrize("target", KEYED, ids=lambda table: table.name)
+def test_upserts_append_until_a_partition_is_crowded(store, rows, target, monkeypatch):
+    monkeypatch.setattr("tallyworks.sources.store.VERSIONS_PER_KEY", 3)
+    rewrites = []
+    for n in range(5):
+        change = store.upsert(target, rows((None, "always", n), (MONDAY, f"once {n}", n)))
+        store.commit(change)
+        rewrites.append(bool(change.supersedes))
+    assert rewrites == [False, False, False, True, False]
+    expected = [(None, "always", 4), *((MONDAY, f"once {n}", n) for n in range(5))]
+    assert_rows(store.read(store.table(target.name)).drop("week"), expected)
+
+
+@pytest.mark.parametrize("target", [DAYS, PLAIN], ids=lambda table: table.name)
+def test_compaction_keeps_the_rows_and_frees_the_old_folders(store, rows, target):
+    for n in range(3):
+        store.commit(append(target, rows((MONDAY, "a", n))))
+    assert store.unused_folders() == []
+    store.compact(target)
+    assert_rows(store.read(target), [(MONDAY, "a", n) for n in range(3)])
+    (file,), unused = store.read(target).inputFiles(), store.unused_folders()
+    assert len(unused) == 3 and not any(folder in file for folder in unused)
+
+
 def test_a_stop_before_publication_changes_no_table(store, rows):
     old, new = rows((MONDAY, "old", 1)), rows((MONDAY, "new", 2))
     store.commit(append(DAYS, old), append(PLAIN, old))

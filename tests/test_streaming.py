@@ -1,5 +1,8 @@
 """Streams give the batch answer however their input is cut up and wherever they are stopped."""
 
+from datetime import date, datetime
+from pathlib import Path
+
 import pytest
 
 from tallyworks.functions.money import money_as_double
@@ -33,7 +36,7 @@ JOBS = {
     "stream_push_sessions": (activity.keep_push_sessions, "repo_events"),
     "stream_pushes_before_pull_request": (activity.keep_pull_request_pushes, "repo_events"),
 }
-PARTITION_COLUMNS = ("bucket", "week", "month", "end_day", "opened_day")
+PARTITION_COLUMNS = ("week", "month", "end_day", "opened_day")
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -67,3 +70,25 @@ def test_promotions_on_arriving_text_files(spark, tmp_path):
     expected = [(name, item) for name in ("1.txt", "2.txt.gz") for item in (81, 70)]
     assert_rows(effective.select("file_name", "item_id"), expected)
     assert Store(spark, tmp_path / "out").read(QUARANTINE).count() == 2
+
+
+def test_a_late_push_joins_sessions_across_midnight_and_leaves_later_days_alone(spark, tmp_path):
+    def deliver(number, *times):
+        pushes = [(number, "PushEvent", (1, "ann"), None, None, time) for time in times]
+        write_part(tmp_path, "repo_events", number, pushes)
+        return activity.keep_push_sessions(stream_table(spark, tmp_path, "repo_events"), store.path)
+
+    store = Store(spark, tmp_path / "out")
+    before, after = datetime(2024, 1, 1, 23, 20), datetime(2024, 1, 2, 0, 20)
+    later = datetime(2024, 1, 9, 12)
+    deliver(0, before, after, later)
+    later_files = store.read(activity.SESSIONS, [date(2024, 1, 9)]).inputFiles()
+    sessions = deliver(1, datetime(2024, 1, 1, 23, 50))
+    assert_rows(sessions.drop("end_day"), [("ann", before, after, 3), ("ann", later, later, 1)])
+    assert store.read(activity.SESSIONS, [date(2024, 1, 9)]).inputFiles() == later_files != []
+
+
+def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, awkward_dir, tmp_path):
+    retail.keep_customer_totals(stream_table(spark, awkward_dir, "purchases"), tmp_path)
+    assert "RocksDBStateStoreProvider" in Path(tmp_path, "_stream/offsets/0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None

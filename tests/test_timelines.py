@@ -47,7 +47,8 @@ def test_sessions_are_the_same_whether_merged_at_once_or_in_steps(spark):
         sessions[-1].append(time)
 
     schema = "key int, session_start timestamp_ntz, session_end timestamp_ntz, n bigint"
-    early, late = (spark.createDataFrame([(1, t, t, 1) for t in times[n::2]], schema) for n in (0, 1))
+    rows = [(1, time, time, 1) for time in times]
+    early, late = (spark.createDataFrame(rows[n::2], schema) for n in (0, 1))
     for spans in (early.union(late), merge_sessions(early, "key", "n", HOUR / 2).union(late)):
         merged = merge_sessions(spans, "key", "n", HOUR / 2)
         assert_rows(merged, [(1, run[0], run[-1], len(run)) for run in sessions])
