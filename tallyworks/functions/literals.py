@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -10,6 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType
 
 
+def day_literal(day: date | None) -> Column:
+    """A constant day. ``lit`` fails on years before 1000, which feeds use for unknown dates."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
+def is_one_of_days(day: Column, days: Iterable[date]) -> Column:
+    """Whether ``day`` is among the constant ``days``."""
+    return day.isin([day_literal(one) for one in days])
+
+
 def number_array(numbers: Iterable[int | Decimal], kind: DataType | None = None) -> Column:
     """A constant array, of bigints by default. ``lit`` would call the JVM for every element."""
     return F.split(F.lit(",".join(map(str, numbers))), ",").cast(ArrayType(kind or LongType()))

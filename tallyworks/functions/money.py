@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 MONEY = "decimal(18,2)"
+MONEY_SUM = "decimal(28,2)"
 
 _BELOW_A_MILLION = "decimal(8,2)"
 
@@ -24,7 +25,7 @@ def money_sum(amount: Column | str) -> Column:
     small, million = amount.try_cast(_BELOW_A_MILLION), F.lit(Decimal(10**6))
     rest = F.sum(F.coalesce(small, (amount % million).cast(_BELOW_A_MILLION)))
     millions = F.sum(F.when(small.isNull(), F.call_function("div", amount, million)))
-    return F.coalesce(millions * million + rest, rest)
+    return F.coalesce(millions * million + rest, rest).cast(MONEY_SUM)
 
 
 def money_total(amount: Column | str) -> Column:

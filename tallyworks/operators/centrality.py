@@ -30,6 +30,7 @@ def page_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.85) ->
     links = _links(baskets)
     if broadcast:
         links = links.repartition(shuffle_partitions(spark), "item_b")
+        links = links.sortWithinPartitions("item_a")
     links = materialize(links)
 
     start = 1 / max(items, 1)

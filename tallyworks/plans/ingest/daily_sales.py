@@ -50,5 +50,5 @@ def _add_up(sales: DataFrame) -> DataFrame:
     return sales.groupBy(*_KEY).agg(
         F.sum("line_count").alias("line_count"),
         F.zeroifnull(F.sum("units")).alias("units"),
-        money_total("revenue").cast("decimal(28,2)").alias("revenue"),
+        money_total("revenue").alias("revenue"),
     )

@@ -21,7 +21,7 @@ _CELL_SIDE = 0.1
 _FEWEST_CELLS = 1000
 
 
-def segment_customers(purchases: DataFrame, segments: int = 5, starts: int = 4) -> DataFrame:
+def segment_customers(purchases: DataFrame, segments: int = 5, starts: int = 6) -> DataFrame:
     """Each customer's three measures and a ``segment``, numbered from the most recent buyers up.
 
     K-means runs on the standardised logarithms of the measures. A single start can end in a poor

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.functions.literals import day_literal
 from tallyworks.operators.rows import where_known
 
 
@@ -15,4 +16,4 @@ def with_age(purchases: DataFrame, held_out_days: int, *required: str) -> DataFr
     """
     usable = where_known(purchases, "txn_date", *required)
     latest = usable.agg(F.max("txn_date")).first()[0]
-    return usable.withColumn("age", F.datediff(F.lit(latest), "txn_date") - held_out_days)
+    return usable.withColumn("age", F.datediff(day_literal(latest), "txn_date") - held_out_days)

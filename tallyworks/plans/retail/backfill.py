@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.functions.literals import is_one_of_days
 from tallyworks.operators.keyed import count_by_key
 from tallyworks.operators.rows import where_known
 from tallyworks.plans.retail.promotions import STANDARD, Promotions
@@ -25,7 +26,7 @@ def backfill_daily_report(
 ) -> DataFrame:
     """Store the figures of all days, or replace only those of ``days``; return the whole table."""
     if days is not None:
-        purchases = purchases.where(F.col("txn_date").isin(list(days)))
+        purchases = purchases.where(is_one_of_days(F.col("txn_date"), days))
     store = Store(purchases.sparkSession, output)
     store.commit(replace(DAILY_REPORT, daily_figures(purchases, catalog, promotions), days))
     return store.read(DAILY_REPORT)

@@ -7,6 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyworks.functions.literals import day_literal
 from tallyworks.functions.money import money_sum, money_total
 from tallyworks.operators.ordering import exact_quantiles, top_per_group, with_place
 from tallyworks.operators.rows import where_known
@@ -71,7 +72,7 @@ def recency_frequency_spend(purchases: DataFrame) -> DataFrame:
         )
     )
     latest = customers.agg(F.max("last_day")).first()[0]
-    recency = F.datediff(F.lit(latest), "last_day").alias("recency_days")
+    recency = F.datediff(day_literal(latest), "last_day").alias("recency_days")
     return customers.select("customer_id", recency, "line_count", "spend")
 
 

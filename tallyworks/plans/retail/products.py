@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyworks.functions.literals import day_literal
 from tallyworks.functions.money import money_total
 from tallyworks.operators.joins import lookup_join
 from tallyworks.operators.ordering import top, with_place, with_running_totals
@@ -52,8 +53,9 @@ def revenue_shares(purchases: DataFrame) -> DataFrame:
 def not_sold(purchases: DataFrame, catalog: DataFrame, day: date | None = None) -> DataFrame:
     """The catalog rows without a purchase line on ``day``, by default the latest day with one."""
     day = day or purchases.agg(F.max("txn_date")).first()[0]
-    sold = purchases.where(F.col("txn_date") == F.lit(day)).selectExpr("item_id AS product_id")
-    return lookup_join(catalog, sold.distinct(), ["product_id"], "left_anti")
+    sold = purchases.where(F.col("txn_date") == day_literal(day))
+    sold = sold.selectExpr("item_id AS product_id").distinct()
+    return lookup_join(catalog, sold, ["product_id"], "left_anti")
 
 
 def unsold_streaks(purchases: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -64,7 +66,7 @@ def unsold_streaks(purchases: DataFrame, catalog: DataFrame) -> DataFrame:
     A product's window holds at most one row per calendar day.
     """
     first, last = purchases.agg(F.min("txn_date"), F.max("txn_date")).first()
-    start, length = F.lit(first).cast("date"), (last - first).days + 1 if first else 0
+    start, length = day_literal(first), (last - first).days + 1 if first else 0
     sales = where_known(purchases, "item_id", "txn_date").select(
         F.col("item_id").alias("product_id"), F.datediff("txn_date", start).alias("day")
     )

@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.money import money_total
+from tallyworks.functions.money import MONEY_SUM, money_total
 from tallyworks.operators.rows import add_companions, replicate, where_known
 from tallyworks.operators.timelines import look_back
 
@@ -193,5 +193,5 @@ def threshold_sweep(
         "min_items",
         reached("lines", "bigint").alias("qualifying_lines"),
         reached("buyers", "bigint").alias("customers"),
-        (reached("price", "decimal(28,2)") * promotions.rate).alias("discount_cost"),
+        (reached("price", MONEY_SUM) * promotions.rate).alias("discount_cost"),
     )

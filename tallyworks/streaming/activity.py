@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.functions.literals import is_one_of_days
 from tallyworks.operators.joins import keep_members
 from tallyworks.operators.rows import where_known
 from tallyworks.operators.timelines import look_back, merge_sessions
@@ -17,9 +19,7 @@ from tallyworks.sources.store import Change, Store, Table, append, replace
 from tallyworks.streaming.runner import keep_current, run_stream
 
 EMPLOYEE_PUSHES = Table("employee_pushes", key=["login"])
-HOURLY_COUNTS = Table(
-    "hourly_counts", "month", "trunc(date(hour_start), 'month')", key=["hour_start", "event_type"]
-)
+HOURLY_COUNTS = Table("hourly_counts", "month", "trunc(date(hour_start), 'month')")
 SESSIONS = Table("sessions", "end_day", "date(session_end)")
 SEEN_EVENTS = Table("seen_events", "event_day", "date(created_at)")
 PULL_REQUESTS = Table("pull_requests", "opened_day", "date(opened_at)")
@@ -38,16 +38,25 @@ def keep_employee_pushes(
 
 
 def keep_hourly_counts(events: DataFrame, output: str, every: str | None = None) -> DataFrame:
-    """Keep the events per hour and type. All ids are remembered, so no repeat ever counts twice."""
-    hour_start = F.window("created_at", "1 hour")["start"].alias("hour_start")
-    counts = (
-        where_known(events, "created_at")
-        .select("event_id", "event_type", "created_at")
-        .dropDuplicates(["event_id"])
-        .groupBy(hour_start, "event_type")
-        .agg(F.count("*").alias("event_count"))
-    )
-    return keep_current(counts, output, HOURLY_COUNTS, every)
+    """Keep the distinct events per hour and type.
+
+    The ids seen so far are stored by day, so a repeat never counts twice, however late it comes.
+    """
+    store = Store(events.sparkSession, output)
+    key = ["hour_start", "event_type"]
+
+    def changes_for(new: DataFrame) -> list[Change]:
+        hour_start = F.window("created_at", "1 hour")["start"].alias("hour_start")
+        counts, months = new.select(hour_start, "event_type", F.lit(1).alias("event_count")), []
+        if store.has(HOURLY_COUNTS):
+            months = HOURLY_COUNTS.partitions_of(counts)
+            counts = counts.unionByName(store.read(HOURLY_COUNTS, months).select(*counts.columns))
+        totals = counts.groupBy(*key).agg(F.sum("event_count").alias("event_count"))
+        return [append(SEEN_EVENTS, new), replace(HOURLY_COUNTS, totals, months)]
+
+    dated = where_known(events, "created_at").select("event_id", "event_type", "created_at")
+    run_stream(dated, store, changes_for, every, prepare=partial(_unseen, store))
+    return store.read(HOURLY_COUNTS)
 
 
 def keep_push_sessions(
@@ -80,16 +89,11 @@ def _days_within_reach(store: Store, pushes: DataFrame, gap: timedelta) -> list[
 
     Both sides are compared day by day, so a very late push costs its own days, not all since.
     """
-    time = F.col("session_start")
-    reaches = pushes.select((time - F.lit(gap)).cast("date"), (time + F.lit(gap)).cast("date"))
-    reaches = reaches.distinct().collect()
-    later = [day for day in store.days(SESSIONS) if any(day >= first for first, _ in reaches)]
-    spans = store.read(SESSIONS, later).groupBy("end_day").agg(F.min(time).cast("date")).collect()
-    return [
-        end_day
-        for end_day, start_day in spans
-        if any(first <= end_day and start_day <= last for first, last in reaches)
-    ]
+    reach = gap.days + 1
+    near = _shifted(SESSIONS.partitions_of(pushes), range(-reach, reach + 1))
+    stored = store.read(SESSIONS, [day for day in store.days(SESSIONS) if near and day >= near[0]])
+    spans = stored.groupBy("end_day").agg(F.to_date(F.min("session_start"))).collect()
+    return [end for end, start in spans if any(start <= day <= end for day in near)]
 
 
 def keep_pull_request_pushes(
@@ -103,15 +107,12 @@ def keep_pull_request_pushes(
     store = Store(events.sparkSession, output)
     reach = range(span.days + 2)
 
-    def changes_for(batch: DataFrame) -> list[Change]:
-        known = new = batch.distinct()
-        affected = _shifted(SEEN_EVENTS.partitions_of(batch), reach)
+    def changes_for(new: DataFrame) -> list[Change]:
+        known, affected = new, _shifted(SEEN_EVENTS.partitions_of(new), reach)
         if store.has(SEEN_EVENTS):
             needed = _shifted(affected, [-days for days in reach])
-            seen = store.read(SEEN_EVENTS, needed).select(*batch.columns)
-            new = new.join(seen, "event_id", "left_anti")
-            known = seen.unionByName(new)
-        due = known.where(F.col("opens") & F.col("created_at").cast("date").isin(affected))
+            known = new.unionByName(store.read(SEEN_EVENTS, needed).select(*new.columns))
+        due = known.where(F.col("opens") & is_one_of_days(F.to_date("created_at"), affected))
         counted = look_back(due, known.where("NOT opens"), ["login", "repo_id"], "created_at", span)
         counted = counted.drop("opens").withColumnsRenamed(
             {"created_at": "opened_at", "matches": "pushes", "last_match": "last_push_at"}
@@ -122,10 +123,23 @@ def keep_pull_request_pushes(
     relevant = events.where(is_push() | opens).select(
         "event_id", "actor.login", F.expr("repo.id AS repo_id"), "created_at", opens.alias("opens")
     )
-    run_stream(where_known(relevant, "login", "repo_id", "created_at"), store, changes_for, every)
+    relevant = where_known(relevant, "login", "repo_id", "created_at")
+    run_stream(relevant, store, changes_for, every, prepare=partial(_unseen, store))
     return store.read(PULL_REQUESTS)
 
 
+def _unseen(store: Store, batch: DataFrame) -> DataFrame:
+    """The batch's events that are not in ``SEEN_EVENTS`` yet, each once.
+
+    Repeats are exact copies, so only the batch's own days are looked up. A streaming
+    ``dropDuplicates`` would hold every id as state, and send all copies of one to a single task.
+    """
+    if not store.has(SEEN_EVENTS):
+        return batch.distinct()
+    seen = store.read(SEEN_EVENTS, SEEN_EVENTS.partitions_of(batch))
+    return batch.distinct().join(seen.select("event_id"), "event_id", "left_anti")
+
+
 def _shifted(days: Iterable[date], shifts: Iterable[int]) -> list[date]:
     """Every day moved by every shift, as far as the calendar goes."""
     ordinals = {day.toordinal() + shift for shift in shifts for day in days}

@@ -25,13 +25,15 @@ def promote_purchases(
 ) -> DataFrame:
     """Append the effective transactions of arriving ``#`` lines, and quarantine malformed ones."""
 
-    def changes_for(batch: DataFrame) -> list[Change]:
-        batch = with_line_ids(batch)
-        effective = apply_promotions(well_formed(batch), promotions)
-        return [append(TRANSACTIONS, effective), append(QUARANTINE, malformed(batch))]
+    def parse(batch: DataFrame) -> DataFrame:
+        return without_sound_text(PURCHASE_LINES.parse(with_line_ids(batch)))
+
+    def changes_for(parsed: DataFrame) -> list[Change]:
+        effective = apply_promotions(well_formed(parsed), promotions)
+        return [append(TRANSACTIONS, effective), append(QUARANTINE, malformed(parsed))]
 
     store = Store(lines.sparkSession, output)
-    run_stream(without_sound_text(PURCHASE_LINES.parse(lines)), store, changes_for, every)
+    run_stream(lines, store, changes_for, every, prepare=parse)
     return store.read(TRANSACTIONS)
 
 
@@ -67,5 +69,6 @@ def keep_daily_revenue(
         named = named.select(*DAILY_REVENUE.key, "product_name", "line_count", "revenue")
         return [store.upsert(DAILY_REVENUE, named)]
 
-    run_stream(totals, store, changes_for, every)
+    # A join with an empty catalog would not read the batch at all.
+    run_stream(totals, store, changes_for, every, prepare=lambda changed: changed)
     return store.read(DAILY_REVENUE)

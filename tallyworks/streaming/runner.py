@@ -25,7 +25,7 @@ def run_stream(
     store: Store,
     changes_for: Callable[[DataFrame], Sequence[Change]],
     every: str | None = None,
-    single_pass: bool = False,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Commit ``changes_for`` each batch of new or updated rows, resuming where the last run ended.
 
@@ -33,19 +33,20 @@ def run_stream(
     ``every='5 minutes'``, keeps polling. Spark's checkpoint lies inside the store, and each commit
     records its batch id, so a batch that is replayed after a stop is not applied again.
 
-    A batch is cached unless its changes read all of it in a ``single_pass``. It is always read to
-    the end, even when replayed, because only then do stateful operators save their state.
+    With ``prepare``, a batch first goes through that step and is cached, for changes that read it
+    more than once. Stateful operators save their state only when a batch is read to the end, so
+    changes that may read only a part of it need that too.
     """
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= store.last_batch():
             _read_through(batch)
-        elif single_pass:
+        elif prepare is None:
             store.commit(*changes_for(batch), batch=batch_id)
         else:
-            with cached(batch):
-                _read_through(batch.select())
-                store.commit(*changes_for(batch), batch=batch_id)
+            with cached(prepare(batch)) as prepared:
+                _read_through(prepared.select())
+                store.commit(*changes_for(prepared), batch=batch_id)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = (
@@ -69,7 +70,7 @@ def keep_current(
 ) -> DataFrame:
     """Upsert the changed rows of a streaming aggregate into a keyed table, and return the table."""
     store = Store(totals.sparkSession, output)
-    run_stream(totals, store, lambda rows: [store.upsert(table, rows)], every, single_pass=True)
+    run_stream(totals, store, lambda rows: [store.upsert(table, rows)], every)
     return store.read(table)
 
 

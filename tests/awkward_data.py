@@ -44,6 +44,25 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     }
 
 
+def extreme_tables() -> dict[str, list[tuple]]:
+    """The awkward tables, plus rows at both ends of the calendar and of the numbers' ranges."""
+    tables = awkward_tables()
+    largest = Decimal("9999999999999999.99")
+    ends = [(datetime.min, -(2**63), -largest), (datetime.max, 2**63 - 1, largest)]
+    for at, (time, number, price) in enumerate(ends * 2):
+        day, row_id = time.date(), 10**6 + 2 * at
+        for item in (25, number):
+            tables["purchases"].append((day, "t", number, item, 2, price, day))
+        tables["products"].append((number, "far", price, INT_MIN))
+        tables["purchase_lines"].append((row_id, "d.txt", f"{day}#t#1#25#2#999999999999999.99"))
+        nested = [{"id": number, "login": "far"}, {"id": number}, {"action": "opened"}]
+        tables["repo_events"].append((row_id, "PushEvent", *nested, time))
+        tables["repo_events"].append((row_id + 1, "PullRequestEvent", *nested, time))
+        event = {"id": "9" * 18, "created_at": f"{time.isoformat(timespec='seconds')}Z"}
+        tables["archive_lines"].append((row_id, "far.json.gz", json.dumps(event)))
+    return tables
+
+
 def write_tables(folder: Path, tables: dict[str, list[tuple]], files: int = 3) -> str:
     for name, rows in tables.items():
         for number in range(files):

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tallyworks.session import get_session
-from tests.awkward_data import awkward_tables, write_tables
+from tests.awkward_data import awkward_tables, extreme_tables, write_tables
 from tests.support import CLUSTER_LIKE, settings
 
 
@@ -40,6 +40,11 @@ def awkward_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def extreme_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("extreme"), extreme_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(awkward_tables(), []))

@@ -1,18 +1,34 @@
 """Every exact query against its plain-SQL definition."""
 
+import re
+
 import pytest
 
 from tallyworks.definitions import has_sql_definition
 from tallyworks.registry import QUERIES
-from tests.support import assert_matches_definition
+from tests.support import assert_matches_definition, plan_of
 
 EXACT = [name for name in QUERIES if has_sql_definition(name)]
 OPEN_ENDED = [name for name in QUERIES if name not in EXACT]
 
+# The queries that compute with days or amounts, or store their rows by day.
+CALCULATING = """
+    retail_report daily_retail_backfill customer_leaderboard customer_stats customer_rfm_scores
+    customer_cohort_retention promo_returns promo_threshold_sweep products_not_sold
+    unit_price_outliers daily_top_pushers purchase_ingest archive_event_merge
+    daily_sales_incremental stream_daily_product_revenue stream_hourly_event_counts
+    stream_push_sessions stream_pushes_before_pull_request
+""".split()
+
+# A cross join, row-at-a-time Python, or a window that has no partitions.
+UNSCALABLE = r"Cartesian|NestedLoop|BatchEvalPython|windowspecdefinition\((specified|\S+ (A|DE)SC)"
+
 
 @pytest.mark.parametrize("name", EXACT)
 def test_on_sample_data(spark, sample_dir, name):
-    assert_matches_definition(QUERIES[name](spark, sample_dir), name, sample_dir)
+    result = QUERIES[name](spark, sample_dir)
+    assert_matches_definition(result, name, sample_dir)
+    assert not re.search(UNSCALABLE, plan_of(result))
 
 
 @pytest.mark.parametrize("name", EXACT)
@@ -20,6 +36,11 @@ def test_on_awkward_data_without_broadcasts(spark, cluster_like, awkward_dir, na
     assert_matches_definition(QUERIES[name](spark, awkward_dir), name, awkward_dir)
 
 
+@pytest.mark.parametrize("name", CALCULATING)
+def test_at_the_ends_of_the_calendar_and_of_amounts(spark, extreme_dir, name):
+    assert_matches_definition(QUERIES[name](spark, extreme_dir), name, extreme_dir)
+
+
 @pytest.mark.parametrize("name", EXACT)
 def test_on_empty_tables(spark, empty_dir, name):
     assert_matches_definition(QUERIES[name](spark, empty_dir), name, empty_dir)

@@ -8,7 +8,7 @@ import pytest
 
 from tallyworks.plans.activity.report import run_push_report
 from tallyworks.plans.retail.backfill import backfill_daily_report
-from tallyworks.plans.retail.products import not_sold
+from tallyworks.plans.retail.products import not_sold, unsold_streaks
 from tallyworks.plans.retail.promotions import Promotions, apply_promotions
 from tallyworks.plans.retail.report import in_reading_order, run_retail_report
 from tallyworks.sources.feeds import MalformedLineError
@@ -88,6 +88,12 @@ def test_unsold_products_of_a_chosen_day(spark):
         assert sorted(row.product_id for row in not_sold(sales, catalog, day).collect()) == unsold
 
 
+def test_unsold_streaks_from_the_first_day_of_the_calendar(spark):
+    sales = purchases(spark, (date.min, 1, 1, "1"), (MONDAY, 1, 1, "1"), (WEDNESDAY, 2, 1, "1"))
+    streaks = unsold_streaks(sales, table(spark, "products", [(1, None, None, None)]))
+    assert_rows(streaks, [(1, 2, (MONDAY - date.min).days - 1, date(1, 1, 2), 2)])
+
+
 def test_backfill_of_chosen_days_replaces_only_those(spark, tmp_path):
     catalog = table(spark, "products", [])
     first = purchases(spark, *((day, 1, 1, "1") for day in (MONDAY, TUESDAY, WEDNESDAY)))
