@@ -53,6 +53,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             print(f"{name:36}{_summary(query)}")
         return 0
     spark = get_session(args.master)
+    spark.sparkContext.setLogLevel(args.log_level)
     try:
         result = args.job(spark, args)
         if args.save:
@@ -69,6 +70,7 @@ def build_parser() -> ArgumentParser:
     """The parser of all commands; each takes its help text from the function that it runs."""
     common = ArgumentParser(add_help=False)
     common.add_argument("--master", help="Spark master, if spark-submit does not give one")
+    common.add_argument("--log-level", default="ERROR", help="Spark's log level, such as INFO")
     common.add_argument("--rows", type=int, default=40, help="rows of the result to show")
     common.add_argument("--width", type=int, default=200, help="characters per cell, 0 for all")
     common.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder")

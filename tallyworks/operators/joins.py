@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 
 from tallyworks.operators.skew import SALT, Salting
 from tallyworks.session import broadcast_bytes, shuffle_partitions
-from tallyworks.workspace import cached, materialize
+from tallyworks.workspace import cached, checkpoint
 
 Join = Callable[[DataFrame], DataFrame]
 
@@ -57,7 +57,7 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, stored: bool = False):
-        self.table = table if stored else materialize(table)
+        self.table = table if stored else checkpoint(table)
         measures = self.table.selectExpr("count(*)", f"sum({_varying_bytes(table.schema)})")
         self.count, more_bytes = measures.first()
         self.small = fits_broadcast(

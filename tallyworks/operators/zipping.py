@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyworks.operators.ordering import with_place
 
@@ -16,21 +15,14 @@ def zip_lists(left: DataFrame, right: DataFrame, position: str = "pos") -> DataF
     """Pair the i-th row of ``left`` with the i-th row of ``right``, as ``place`` i from 1.
 
     The unique ``position`` only orders each list; it may have gaps and differ between the lists.
-    Lengths are compared before any sorting. Both lists are then numbered in a single sort, one
-    after the other, and joined on their numbers, which no element can skew.
+    Lengths are compared before any sorting. The lists are then numbered and joined on their
+    numbers, which no element can skew.
     """
-    left_columns, right_columns = (side.drop(position).columns for side in (left, right))
-    if shared := set(left_columns) & set(right_columns):
+    if shared := set(left.columns) & set(right.columns) - {position}:
         raise ValueError(f"both lists have the columns {sorted(shared)}")
-    both = left.withColumn("_right", F.lit(False)).unionByName(
-        right.withColumn("_right", F.lit(True)), allowMissingColumns=True
-    )
-    length, right_length = both.agg(F.count_if(~F.col("_right")), F.count_if("_right")).first()
-    if length != right_length:
-        raise UnequalLengthError(f"cannot pair lists of {length} and {right_length} elements")
-
-    place = F.col("place")
-    numbered = with_place(both, ["_right", position])
-    firsts = numbered.where(~F.col("_right")).select(place, *left_columns)
-    seconds = numbered.where("_right").select((place - length).alias("place"), *right_columns)
+    left_length, right_length = left.count(), right.count()
+    if left_length != right_length:
+        raise UnequalLengthError(f"cannot pair lists of {left_length} and {right_length} elements")
+
+    firsts, seconds = (with_place(side, [position]).drop(position) for side in (left, right))
     return firsts.join(seconds.hint("merge"), "place")

@@ -26,13 +26,14 @@ def upsert_catalog(
     The new catalog takes the old one's place in a single step. Its ``outcome`` column and the
     quarantine describe the latest delivery.
     """
-    parsed = PRODUCT_LINES.parse(open_feed(spark, feed_path).lines_in_order())
+    lines = open_feed(spark, feed_path).lines_in_order()
+    rejected = malformed(PRODUCT_LINES.parse_unusual(lines))
     if strict:
-        require_well_formed(parsed)
-    delivery, store = well_formed(parsed), Store(spark, output)
+        require_well_formed(rejected)
+    delivery, store = well_formed(PRODUCT_LINES.parse(lines)), Store(spark, output)
     stored = store.read(CATALOG) if store.has(CATALOG) else initial
     merged = merge_catalog(delivery.limit(0) if stored is None else stored, delivery)
-    store.commit(replace(CATALOG, merged), replace(QUARANTINE, malformed(parsed)))
+    store.commit(replace(CATALOG, merged), replace(QUARANTINE, rejected))
     return store.read(CATALOG)
 
 

@@ -57,6 +57,11 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.tallyworks.hotKeyRows", "100000"))
 
 
+def large_file_bytes(spark: SparkSession) -> int:
+    """The size from which a compressed feed file is too much work for the task that reads it."""
+    return int(spark.conf.get("spark.tallyworks.largeFileBytes", str(256 * 2**20)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions into which the session shuffles."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

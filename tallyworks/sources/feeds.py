@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators.ordering import with_place
+from tallyworks.session import large_file_bytes, shuffle_partitions
 from tallyworks.sources.tables import LINE_SCHEMA, file_stream, stream_parquet
 
 _TEXT_COLUMNS = ("_metadata.file_name AS file_name", "value AS line_text")
+_UNSPLITTABLE = r"\.(deflate|gz|lz4|snappy|zst)\z"
 
 
 class MalformedLineError(ValueError):
@@ -33,13 +35,22 @@ class TextFeed:
 
     def files(self) -> DataFrame:
         """Each ``file_name``, from the listing alone. Files take their ``turn`` in name order."""
-        listing = self.spark.read.format("binaryFile").load(self.path)
-        return listing.selectExpr("_metadata.file_name", "_metadata.file_name AS turn").distinct()
+        names = self._listing().select("_metadata.file_name").distinct()
+        return names.withColumn("turn", F.col("file_name"))
 
     def lines(self, file_names: Sequence[str] | None = None) -> DataFrame:
-        """The lines of all files or of the named ones; other files are not opened."""
+        """The lines of all files or of the named ones; other files are not opened.
+
+        One task has to unpack a whole compressed file. If there is a very large one, the lines are
+        dealt out over the cluster before the far costlier parsing.
+        """
         text = self.spark.read.text(self.path).selectExpr(*_TEXT_COLUMNS)
-        return with_line_ids(_of_files(text, file_names))
+        lines = with_line_ids(_of_files(text, file_names))
+        large = self._listing().where(F.col("length") > large_file_bytes(self.spark))
+        large = _of_files(large.select("_metadata.file_name"), file_names)
+        if large.where(F.col("file_name").rlike(_UNSPLITTABLE)).count():
+            return lines.repartition(shuffle_partitions(self.spark), "line_id")
+        return lines
 
     def lines_in_order(self) -> DataFrame:
         """All lines, with ids that also rise from file to file in name order. Costs a sort."""
@@ -52,6 +63,9 @@ class TextFeed:
         """The lines of present and future files. ``with_line_ids`` numbers each batch."""
         return file_stream(self.spark, files_per_batch).text(self.path).selectExpr(*_TEXT_COLUMNS)
 
+    def _listing(self) -> DataFrame:
+        return self.spark.read.format("binaryFile").load(self.path)
+
 
 @dataclass(frozen=True)
 class LandedFeed:

@@ -6,7 +6,7 @@ import pytest
 
 from tallyworks.sources.archive import hourly_files, read_employees, read_json_events
 from tallyworks.sources.feeds import expand_ranges, open_feed
-from tests.support import assert_rows, settings, tuples, write_lines
+from tests.support import assert_rows, partition_sizes, settings, tuples, write_lines
 
 
 def test_text_feed_keeps_every_line_of_plain_and_compressed_files(spark, tmp_path):
@@ -38,6 +38,16 @@ def test_ordered_lines_rise_through_splits_and_files(spark, tmp_path):
         assert tuples(read.select("line_id", "line_text")) == list(enumerate(texts, start=1))
 
 
+def test_the_lines_of_a_very_large_compressed_file_are_dealt_out(spark, tmp_path):
+    write_lines(tmp_path / "a.gz", ["the same line"] * 1000)
+    feed = open_feed(spark, tmp_path)
+    whole = feed.lines()
+    with settings(spark, {"spark.tallyworks.largeFileBytes": "10"}):
+        dealt = feed.lines()
+    assert partition_sizes(whole) == [1000] and max(partition_sizes(dealt)) < 400
+    assert_rows(dealt, whole.collect())
+
+
 def test_shell_ranges():
     assert expand_ranges("{08..10}-{0..2}-{a,b}") == "{08,09,10}-{0,1,2}-{a,b}"
     assert expand_ranges("{0..10}").endswith(",9,10}")
