@@ -10,7 +10,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.functions.json_fields import with_document
 from tallyworks.operators.rows import repeat
 from tallyworks.plans.activity.pushes import is_push
 from tallyworks.sources.archive import file_hour, parse_events
@@ -53,8 +52,15 @@ def infer_fields(lines: DataFrame) -> DataFrame:
     """
     kinds = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean"}
 
-    def fields_of(line: str) -> set[tuple[str, type]]:
-        found, pending = set(), list(json.loads(line, parse_int=float).items())
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    def fields_of(line: str, decoder: json.JSONDecoder) -> set[tuple[str, type]]:
+        try:
+            document = decoder.decode(line)
+        except (RecursionError, ValueError):
+            return set()
+        found, pending = set(), list(document.items()) if isinstance(document, dict) else []
         for path, value in pending:
             kind = type(value)
             found.add((path, kind))
@@ -65,8 +71,11 @@ def infer_fields(lines: DataFrame) -> DataFrame:
         return found
 
     def count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decoder = json.JSONDecoder(parse_int=float, parse_constant=refuse)
         for batch in batches:
-            counts = Counter(field for line in batch[0].to_pylist() for field in fields_of(line))
+            counts = Counter()
+            for line in batch[0].to_pylist():
+                counts.update(fields_of(line, decoder))
             if counts:
                 yield pa.record_batch(
                     {
@@ -78,9 +87,7 @@ def infer_fields(lines: DataFrame) -> DataFrame:
 
     kinds_of_path = F.count_if(F.col("json_kind") != "null").over(Window.partitionBy("field_path"))
     return (
-        with_document(lines, "line_text")
-        .where(F.isnotnull("document"))
-        .select("line_text")
+        lines.select("line_text")
         .mapInArrow(count_fields, "field_path string, json_kind string, lines bigint")
         .groupBy("field_path", "json_kind")
         .agg(F.sum("lines").alias("line_count"))

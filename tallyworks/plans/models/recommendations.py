@@ -30,6 +30,7 @@ def recommend(
     come from their circle's ``shortlist`` best items. Whoever has no anchor, or owns too much to
     be sure of enough from there, gets the best sellers that are new to them, however far down
     those lie. Customers are never paired with all items, so the work is linear in the history.
+    What is broadcast here holds at most ``anchors`` + 1 shortlists.
     """
     history = with_age(purchases, held_out_days, "customer_id", "item_id").where("age >= 0")
     owned = materialize(history.groupBy("customer_id", "item_id").agg(F.count("*").alias("lines")))

@@ -13,6 +13,7 @@ from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,7 +53,7 @@ class Table:
         return rows.withColumn(self.partition, F.expr(self.derived_from))
 
     def partitions_of(self, rows: DataFrame) -> Partitions:
-        """The partitions that ``rows`` belong to."""
+        """The partitions that ``rows`` belong to; this collects one value per folder."""
         values = self.with_partition(rows).select(self.partition).distinct()
         return [row[0] for row in values.collect()]
 
@@ -114,16 +115,23 @@ class Store:
     def read(self, table: Table, partitions: Partitions | None = None) -> DataFrame:
         """The table, or some of its partitions, as of now; later commits do not change it."""
         entry = self._entry(table.name)
-        schema = StructType.fromJson(entry["schema"])
+        schema, base = StructType.fromJson(entry["schema"]), f"{self.path}/{table.name}"
+        reader = self.spark.read.schema(schema).option("basePath", base)
         folders = _of_partitions(entry["folders"], partitions)
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        base = f"{self.path}/{table.name}"
-        reader = self.spark.read.schema(schema).option("basePath", base)
-        rows = reader.parquet(*(f"{base}/{folder}" for folder in folders))
-        if table.key and len(set(map(_partition_of, folders))) < len(folders):
-            rows = _latest(table, rows, "commit")
-        return rows.select(*schema.names)
+
+        # Only where several commits share a partition can a key have several versions.
+        commits = Counter(map(_partition_of, folders))
+        single, several, parts = [], [], []
+        for folder in folders:
+            versioned = table.key and commits[_partition_of(folder)] > 1
+            (several if versioned else single).append(f"{base}/{folder}")
+        if single:
+            parts.append(reader.parquet(*single))
+        if several:
+            parts.append(_latest(table, reader.parquet(*several), "commit"))
+        return reduce(DataFrame.union, (part.select(*schema.names) for part in parts))
 
     def upsert(self, table: Table, rows: DataFrame) -> Change:
         """The change that puts ``rows``, one per key, in the place of their keys' stored rows.

@@ -88,6 +88,7 @@ def _days_within_reach(store: Store, pushes: DataFrame, gap: timedelta) -> list[
     """The stored days with a session that one of the ``pushes`` may extend.
 
     Both sides are compared day by day, so a very late push costs its own days, not all since.
+    This collects one row per day.
     """
     reach = gap.days + 1
     near = _shifted(SESSIONS.partitions_of(pushes), range(-reach, reach + 1))

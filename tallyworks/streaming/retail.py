@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.money import money_total
+from tallyworks.functions.money import MONEY_SUM, money_total
 from tallyworks.operators.rows import where_known
 from tallyworks.plans.retail.promotions import STANDARD, Promotions, apply_promotions
 from tallyworks.sources.delimited import PURCHASE_LINES
@@ -54,21 +54,30 @@ def keep_daily_revenue(
 ) -> DataFrame:
     """Keep the lines and revenue per day and catalog product, under the id's first name.
 
-    The catalog is joined to the changed totals, not to the purchases, which a best seller skews.
+    The table is the state: a batch's totals are added to the stored ones of its own weeks, so old
+    days cost nothing until a late line comes for them. The catalog is joined to the totals, not to
+    the purchases, which a best seller skews.
     """
+    store, key = Store(purchases.sparkSession, output), list(DAILY_REVENUE.key)
     names = catalog.groupBy("product_id").agg(F.min("product_name").alias("product_name"))
-    totals = (
-        where_known(purchases, "txn_date", "item_id")
-        .groupBy("txn_date", F.col("item_id").alias("product_id"))
-        .agg(F.count("*").alias("line_count"), money_total("total_price").alias("revenue"))
-    )
-    store = Store(purchases.sparkSession, output)
 
-    def changes_for(changed: DataFrame) -> list[Change]:
-        named = changed.join(names, "product_id")
-        named = named.select(*DAILY_REVENUE.key, "product_name", "line_count", "revenue")
+    def changes_for(batch: DataFrame) -> list[Change]:
+        totals = batch.groupBy(*key).agg(
+            F.count("*").alias("line_count"), money_total("total_price").alias("revenue")
+        )
+        if store.has(DAILY_REVENUE):
+            stored = store.read(DAILY_REVENUE, DAILY_REVENUE.partitions_of(batch))
+            both = totals.alias("new").join(stored.alias("old"), key, "left")
+            totals = both.selectExpr(
+                *key,
+                "new.line_count + zeroifnull(old.line_count) AS line_count",
+                f"cast(new.revenue + zeroifnull(old.revenue) AS {MONEY_SUM}) AS revenue",
+            )
+        named = totals.join(names, "product_id")
+        named = named.select(*key, "product_name", "line_count", "revenue")
         return [store.upsert(DAILY_REVENUE, named)]
 
-    # A join with an empty catalog would not read the batch at all.
-    run_stream(totals, store, changes_for, every, prepare=lambda changed: changed)
+    sales = where_known(purchases, "txn_date", "item_id")
+    sales = sales.selectExpr("txn_date", "item_id AS product_id", "total_price")
+    run_stream(sales, store, changes_for, every)
     return store.read(DAILY_REVENUE)

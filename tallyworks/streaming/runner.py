@@ -34,18 +34,17 @@ def run_stream(
     records its batch id, so a batch that is replayed after a stop is not applied again.
 
     With ``prepare``, a batch first goes through that step and is cached, for changes that read it
-    more than once. Stateful operators save their state only when a batch is read to the end, so
-    changes that may read only a part of it need that too.
+    more than once.
     """
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= store.last_batch():
-            _read_through(batch)
+            # Stateful operators save their state only when the batch is read to the end.
+            batch.write.format("noop").mode("append").save()
         elif prepare is None:
             store.commit(*changes_for(batch), batch=batch_id)
         else:
             with cached(prepare(batch)) as prepared:
-                _read_through(prepared.select())
                 store.commit(*changes_for(prepared), batch=batch_id)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -72,7 +71,3 @@ def keep_current(
     store = Store(totals.sparkSession, output)
     run_stream(totals, store, lambda rows: [store.upsert(table, rows)], every)
     return store.read(table)
-
-
-def _read_through(rows: DataFrame) -> None:
-    rows.write.format("noop").mode("append").save()

@@ -148,6 +148,7 @@ def test_filters_do_not_parse_a_line_again(spark):
 
 def test_inferred_fields(spark):
     texts = ['{"a":1,"a":[[1,null],{"b":true},2,2]}', '{"a":null,"\\u0041":{"":"x"}}', '{"z":1}}']
+    texts += ['{"z":NaN}', '[{"z":1}]', "", '{"z":' + "[" * 100_000]
     assert_rows(
         infer_fields(lines(spark, [*texts, texts[1]])),
         [
