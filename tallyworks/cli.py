@@ -11,6 +11,7 @@ from datetime import date, datetime
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.operators.layout import with_partition_id
 from tallyworks.plans.activity.report import run_push_report
 from tallyworks.plans.ingest import catalog, daily_sales, history, loading
 from tallyworks.plans.lists import placement, words
@@ -122,10 +123,13 @@ def _add_reports(add: AddCommand) -> None:
     command.add_argument("words", help="a .parquet table of (pos, word), or words such as a,b,a")
     command.add_argument("numbers", help="a .parquet table of (pos, num), or numbers such as 1,2,3")
 
-    command = add("key-layout", placement.lay_out_by_key, _key_layout, "pairs")
-    command.add_argument("--partitions", type=int, default=4)
-    command = add("even-layout", placement.lay_out_evenly, _even_layout, "numbers")
-    command.add_argument("--partitions", type=int, default=12)
+    for name, about, job, table, partitions in [
+        ("key-layout", placement.lay_out_by_key, _key_layout, "pairs", 4),
+        ("even-layout", placement.lay_out_evenly, _even_layout, "numbers", 12),
+    ]:
+        command = add(name, about, job, table)
+        command.add_argument("--partitions", type=int, default=partitions)
+        command.add_argument("--contents", action="store_true", help="give the placed rows instead")
 
 
 def _add_loads(add: AddCommand) -> None:
@@ -221,11 +225,13 @@ def _word_summary(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _key_layout(spark: SparkSession, args: Namespace) -> DataFrame:
-    return placement.lay_out_by_key(spark.read.parquet(args.pairs), args.partitions).report
+    layout = placement.lay_out_by_key(spark.read.parquet(args.pairs), args.partitions)
+    return with_partition_id(layout.pairs) if args.contents else layout.report
 
 
 def _even_layout(spark: SparkSession, args: Namespace) -> DataFrame:
-    return placement.lay_out_evenly(spark.read.parquet(args.numbers), args.partitions).report
+    layout = placement.lay_out_evenly(spark.read.parquet(args.numbers), args.partitions)
+    return with_partition_id(layout.numbers) if args.contents else layout.report
 
 
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:

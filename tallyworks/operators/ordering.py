@@ -94,8 +94,8 @@ def first_per_group(rows: DataFrame, group: Sequence[str], order: Order) -> Data
 
 def top(rows: DataFrame, order: Order, size: int, name: str = "place") -> DataFrame:
     """The first ``size`` rows of the table, numbered from 1, without sorting the rest."""
-    best = rows.orderBy(*order).limit(size).coalesce(1)
-    return best.withColumn(name, F.monotonically_increasing_id() + 1)
+    best = rows.orderBy(*order).limit(size).coalesce(1).sortWithinPartitions(*order)
+    return best.withColumn(name, row_in_partition())
 
 
 def exact_quantiles(

@@ -6,27 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators import gathering, keyed, layout, rows, zipping
-from tallyworks.plans.lists import placement, profiles, words
+from tallyworks.plans.lists import numbers, placement, profiles, words
 from tallyworks.sources.tables import read_table
 
 
 def square_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every number with its square, in 64 bits so that it never wraps."""
-    num = F.col("num").cast("bigint")
-    return read_table(spark, data_dir, "number_list").withColumn("square", num * num)
+    return numbers.with_squares(read_table(spark, data_dir, "number_list"))
 
 
 def sum_of_squares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count of the numbers and the exact sum of their squares, which may exceed 64 bits."""
-    return square_map(spark, data_dir).agg(
-        F.count("num").alias("value_count"),
-        F.sum(F.col("square").cast("decimal(38,0)")).alias("square_sum"),
-    )
+    return numbers.square_sum(read_table(spark, data_dir, "number_list"))
 
 
 def even_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The even numbers of the list, zero and negative ones included."""
-    return read_table(spark, data_dir, "number_list").where(F.col("num") % 2 == 0)
+    return numbers.evens(read_table(spark, data_dir, "number_list"))
 
 
 def replicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:

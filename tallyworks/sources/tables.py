@@ -56,8 +56,11 @@ def stream_parquet(
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader that works off a backlog in batches of bounded size (1,000 files by default)."""
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch or 1000)
+    """A reader that works off a backlog in batches of bounded size (1,000 files by default).
+
+    Left alone, Spark would pass over a new file that is dated a week before the newest one.
+    """
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch or 1000, maxFileAge="36500d")
 
 
 def ordered_list(spark: SparkSession, values: DataFrame | Sequence, table: str) -> DataFrame:

@@ -20,6 +20,7 @@ COMMANDS = {
     "word-summary p,q,p 2,3,4": "[4, 8]",
     "word-summary $/word_list.parquet $/number_list.parquet": "doubled_values",
     "key-layout $/int_pairs.parquet --partitions 3": "gathered",
+    "key-layout $/int_pairs.parquet --contents": "pair_value|partition_id",
     "even-layout $/number_list.parquet --partitions 3": "67",
     "load-purchases $/purchase_lines.parquet OUT": "total_price",
     "merge-catalog $/product_lines.parquet OUT --initial $/products.parquet": "kept",

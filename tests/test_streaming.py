@@ -1,5 +1,6 @@
 """Streams give the batch answer however their input is cut up and wherever they are stopped."""
 
+import os
 from datetime import date, datetime
 from pathlib import Path
 
@@ -88,6 +89,16 @@ def test_a_late_push_joins_sessions_across_midnight_and_leaves_later_days_alone(
     assert store.read(activity.SESSIONS, [date(2024, 1, 9)]).inputFiles() == later_files != []
 
 
+def test_a_file_that_arrives_with_an_old_date_is_not_passed_over(spark, tmp_path):
+    for name, modified in [("new.txt", datetime(2024, 6, 1)), ("old.txt", datetime(2020, 1, 1))]:
+        # A made-up line.
+        path = write_lines(tmp_path / "feed" / name, ["2020-01-01#t#1#2#3#4"])
+        os.utime(path, (modified.timestamp(),) * 2)
+        stream = open_feed(spark, tmp_path / "feed").stream()
+        effective = retail.promote_purchases(stream, tmp_path / "out")
+    assert_rows(effective.select("file_name"), [("new.txt",), ("old.txt",)])
+
+
 def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, awkward_dir, tmp_path):
     retail.keep_customer_totals(stream_table(spark, awkward_dir, "purchases"), tmp_path)
     assert "RocksDBStateStoreProvider" in Path(tmp_path, "_stream/offsets/0").read_text()
