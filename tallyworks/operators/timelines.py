@@ -30,6 +30,8 @@ def value_runs(
         F.max_by(value, "_row").alias("closing"),
         F.count("*").alias("pieces"),
     )
+
+    # This window sees one row per slice of a key. A piece that continues a run gets no new number.
     across = Window.partitionBy(key).orderBy(SLICE)
     continued = F.lag("closing").over(across).eqNullSafe(F.col("opening")).cast("int")
     offsets = borders.withColumn("new_runs", F.col("pieces") - continued).select(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -50,18 +50,27 @@ def infer_fields(lines: DataFrame) -> DataFrame:
     besides null, which Spark's own inference would hide by widening them to a string. No built-in
     function walks JSON to any depth, so tasks do it in Python and pass on counts per batch.
     """
+    kinds_of_path = F.count_if(F.col("json_kind") != "null").over(Window.partitionBy("field_path"))
+    return (
+        lines.select("line_text")
+        .mapInArrow(_field_counter(), "field_path string, json_kind string, lines bigint")
+        .groupBy("field_path", "json_kind")
+        .agg(F.sum("lines").alias("line_count"))
+        .withColumn("conflicting", kinds_of_path > 1)
+    )
+
+
+def _field_counter() -> Callable:
+    """A task that counts the fields in batches of lines. As a closure, it needs no installing."""
     kinds = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean"}
 
     def refuse(constant: str) -> None:
         raise ValueError(f"{constant} is not JSON")
 
-    def fields_of(line: str, decoder: json.JSONDecoder) -> set[tuple[str, type]]:
-        try:
-            document = decoder.decode(line)
-        except (RecursionError, ValueError):
-            return set()
-        found, pending = set(), list(document.items()) if isinstance(document, dict) else []
-        for path, value in pending:
+    def fields_of(document: dict) -> set[tuple[str, type]]:
+        found, pending = set(), list(document.items())
+        while pending:
+            path, value = pending.pop()
             kind = type(value)
             found.add((path, kind))
             if kind is dict:
@@ -74,22 +83,18 @@ def infer_fields(lines: DataFrame) -> DataFrame:
         decoder = json.JSONDecoder(parse_int=float, parse_constant=refuse)
         for batch in batches:
             counts = Counter()
-            for line in batch[0].to_pylist():
-                counts.update(fields_of(line, decoder))
+            for line in batch["line_text"].to_pylist():
+                try:
+                    document = decoder.decode(line)
+                except (RecursionError, ValueError):
+                    continue
+                if isinstance(document, dict):
+                    counts.update(fields_of(document))
             if counts:
-                yield pa.record_batch(
-                    {
-                        "field_path": [p.encode(errors="replace").decode() for p, _ in counts],
-                        "json_kind": [kinds.get(kind, "null") for _, kind in counts],
-                        "lines": list(counts.values()),
-                    }
-                )
+                # A key may hold half of a surrogate pair, which UTF-8 cannot express.
+                paths = [path.encode(errors="replace").decode() for path, _ in counts]
+                names = [kinds.get(kind, "null") for _, kind in counts]
+                lines = list(counts.values())
+                yield pa.record_batch({"field_path": paths, "json_kind": names, "lines": lines})
 
-    kinds_of_path = F.count_if(F.col("json_kind") != "null").over(Window.partitionBy("field_path"))
-    return (
-        lines.select("line_text")
-        .mapInArrow(count_fields, "field_path string, json_kind string, lines bigint")
-        .groupBy("field_path", "json_kind")
-        .agg(F.sum("lines").alias("line_count"))
-        .withColumn("conflicting", kinds_of_path > 1)
-    )
+    return count_fields
