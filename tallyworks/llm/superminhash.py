@@ -10,11 +10,10 @@ import pyarrow as pa
 from tallyworks.llm.words import (
     GOLDEN,
     Words,
-    is_first,
+    distinct_in_runs,
     mix,
     run_owners,
-    run_starts,
-    run_sums,
+    split_runs,
     window_hashes,
 )
 
@@ -33,17 +32,12 @@ class ShingleSets:
     def of(cls, texts: pa.Array, width: int) -> ShingleSets:
         """Shingles of ``width`` words with A-Z lower-cased; a shorter text is one shingle."""
         words = Words.of(texts, lower=True)
-        hashes, counts = window_hashes(words.hashes()[words.codes], words.counts, width)
-        starts = run_starts(counts)
-        for own in np.split(hashes, starts[1:]):
-            own.sort()
-        distinct = is_first(hashes)
-        distinct[starts[counts > 0]] = True
-        return cls(hashes[distinct], run_sums(distinct, counts))
+        shingles = window_hashes(words.hashes()[words.codes], words.counts, width)
+        return cls(*distinct_in_runs(*shingles))
 
     def each(self) -> list[np.ndarray]:
         """The sets one by one."""
-        return np.split(self.hashes, run_starts(self.sizes)[1:])
+        return split_runs(self.hashes, self.sizes)
 
 
 def draws(elements: np.ndarray, rank: int, slots: int) -> tuple[np.ndarray, np.ndarray]:

@@ -123,6 +123,21 @@ def run_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return sums
 
 
+def split_runs(values: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
+    """The runs one by one, as views."""
+    return [values[start:end] for start, end in pairwise([0, *np.cumsum(lengths).tolist()])]
+
+
+def distinct_in_runs(values: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of each run in ascending order, and their number per run."""
+    values = values.copy()
+    for run in split_runs(values, lengths):
+        run.sort()
+    distinct = is_first(values)
+    distinct[run_starts(lengths)[lengths > 0]] = True
+    return values[distinct], run_sums(distinct, lengths)
+
+
 def binary_runs(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """Each run of ``values`` as one binary cell, without copying."""
     ends = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64) * values.itemsize])
