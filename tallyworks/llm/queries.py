@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.llm.classifier import fit_quality_model, score_documents
 from tallyworks.llm.corpus import or_empty, read_corpus_table, tokenizer_file
+from tallyworks.llm.cross_entropy import cross_entropy_difference
+from tallyworks.llm.extraction import extract_main_text
 from tallyworks.llm.mixing import Mixture, cyclic_weights, plan_mixture
 from tallyworks.llm.near_duplicates import Resemblance, group_near_duplicates
 from tallyworks.llm.packing import Tokenization, pack_documents
 from tallyworks.llm.quality_rules import apply_quality_rules, fit_quality_rules
 from tallyworks.llm.sharding import Ring, assign_shards
+from tallyworks.llm.vector_search import quantize, top_matches
 from tallyworks.llm.wordpiece import count_tokens, read_vocabulary
+from tallyworks.operators.joins import lookup_join
 
 MIXTURE = Mixture(cyclic_weights([1, 2, 3]), max_epochs=3)
 MIN_QUALITY_SCORE = 0.3
@@ -39,6 +44,28 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_near_duplicates(docs, Resemblance(similarity=0.85))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being good, learned without the held-out labels."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    scores = score_documents(docs, fit_quality_model(docs, training_labels(spark, data_dir)))
+    predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int").alias("predicted")
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches among all embeddings for each one whose id is divisible by 50."""
+    vectors = quantize(read_corpus_table(spark, data_dir, "embeddings"), scale=256)
+    return top_matches(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def cross_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unlike the documents labelled as good every document reads, in bits per token."""
+    good = training_labels(spark, data_dir).where("label = 1").distinct()
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    labelled = lookup_join(docs, good, ["doc_id"], "left")
+    return cross_entropy_difference(labelled, F.col("label") == 1)
+
+
 def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of greedy word pieces under a public vocabulary of 32,000."""
     vocabulary = read_vocabulary(tokenizer_file("piece_bpe_32k.model"))
@@ -78,3 +105,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents")
     pieces = pack_documents(docs, training_tokenization())
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's article, without what its site puts around it."""
+    return extract_main_text(read_corpus_table(spark, data_dir, "pages"))
