@@ -24,6 +24,12 @@ from tallyworks.workspace import checkpoint
 _CHUNK_BYTES = 2 * 2**20
 _CLASSES = 2
 
+# The probability that training aims to leave to the wrong class, since some labels are wrong.
+_LABEL_DOUBT = 0.01
+
+# Every text moves the output layer, so that takes much smaller steps than a text's own features.
+_OUTPUT_STEP = 0.02
+
 
 @dataclass(frozen=True)
 class Training:
@@ -38,7 +44,7 @@ class Training:
     examples_per_task: int = 2_000
     epochs: int = 3
     min_steps: int = 1_500
-    learning_rate: float = 0.5
+    learning_rate: float = 2.0
     seed: int = 0
 
 
@@ -75,11 +81,11 @@ class QualityModel:
         own = vectors.take(rows, axis=0)
         mean = shares @ own
         logits = output @ mean + bias
-        error = np.exp(logits - np.logaddexp.reduce(logits))
-        error[label] -= 1
+        error = np.exp(logits - np.logaddexp.reduce(logits)) - _LABEL_DOUBT
+        error[label] -= 1 - _CLASSES * _LABEL_DOUBT
         if len(rows):
             vectors[rows] = own - np.outer(shares / (shares @ shares), rate * error @ output)
-        damped = rate / (1 + mean @ mean)
+        damped = _OUTPUT_STEP * rate / (1 + mean @ mean)
         output -= damped * np.outer(error, mean)
         bias -= damped * error
 

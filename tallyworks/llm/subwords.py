@@ -26,12 +26,13 @@ class Subwords:
 
     They are its words, its pairs of words, and the ``character_widths`` of each word between ``<``
     and ``>``. A bag cannot show that a text repeats itself, so every window of ``repeat_width``
-    words that has occurred in it before also counts towards one extra, shared row.
+    words that has occurred in it before also counts ``repeat_weight`` times for one shared row.
     """
 
     buckets: int = 2**17
     character_widths: tuple[int, ...] = (3, 4)
     repeat_width: int = 3
+    repeat_weight: int = 4
 
     @property
     def rows(self) -> int:
@@ -59,7 +60,8 @@ class Bags:
         pairs, self.pair_counts = window_hashes(sequence, words.counts, 2)
         self.pairs = bucket(pairs)
         windows, window_counts = window_hashes(sequence, words.counts, subwords.repeat_width)
-        self.repeats = window_counts - distinct_in_runs(windows, window_counts)[1]
+        _, distinct_counts = distinct_in_runs(windows, window_counts)
+        self.repeats = (window_counts - distinct_counts) * subwords.repeat_weight
         self.repeat_row = subwords.buckets
 
     def means(self, values: np.ndarray) -> np.ndarray:
