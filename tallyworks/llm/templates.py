@@ -80,7 +80,7 @@ def prose_blocks(page: Page) -> dict[Block, Element]:
 
     def slot(own: Element) -> Element:
         is_paragraph = own.parent is not None and own.end - own.first == 1
-        return holder[own.parent if is_paragraph and own.tag != "article" else own]
+        return holder[own.parent if is_paragraph and own.tag not in ("article", "main") else own]
 
     return {
         block: slot(block.parent)
@@ -97,14 +97,24 @@ def main_text(page: Page, template: Template) -> str:
     fixed = template.matched_tokens(page)
     values = {block: slot for block, slot in prose_blocks(page).items() if block.token not in fixed}
     held = Counter()
-    for block, slot in values.items():
-        held[slot] += len(block.text)
+    for block in _declared_content(page, values) or values:
+        held[values[block]] += len(block.text)
     if not held:
         return ""
     heaviest = max(held, key=lambda s: (template.slot_weights.get(s.token, held[s]), held[s]))
     return "\n".join(block.text for block in _article(page, heaviest, values) if block in values)
 
 
+def _declared_content(page: Page, values: Mapping[Block, Element]) -> list[Block]:
+    """The prose of the page's only ``article``, or else of its only ``main``, if it has one."""
+    before = [0, *accumulate(block in values for block in page.blocks)]
+    for tag in ("article", "main"):
+        found = [e for e in page.elements if e.tag == tag and before[e.end] > before[e.first]]
+        if len(found) == 1:
+            return [b for b in page.blocks[found[0].first : found[0].end] if b in values]
+    return []
+
+
 def _furniture(page: Page) -> list[Element]:
     """The elements marked as furniture, but for wrappers such as ``<div class="with-sidebar">``.
 
