@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import gzip
 import math
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
 from unittest import mock
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame as ClassicFrame
 
 from tallyworks.definitions import sql_definition
 from tallyworks.sources.filesystem import Location
@@ -126,6 +127,29 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def recorded_plans():
+    """Collect the physical plan of every frame that the block checkpoints, writes or reads out."""
+    plans = []
+
+    def recording(action):
+        def record(owner, *args, **options):
+            plans.append(plan_of(owner._df if isinstance(owner, DataFrameWriter) else owner))
+            return action(owner, *args, **options)
+
+        return record
+
+    actions = {
+        ClassicFrame: ("checkpoint", "collect", "count", "isEmpty", "toArrow", "toLocalIterator"),
+        DataFrameWriter: ("parquet", "save"),
+    }
+    with ExitStack() as patches:
+        for kind, names in actions.items():
+            for name in names:
+                patches.enter_context(mock.patch.object(kind, name, recording(getattr(kind, name))))
+        yield plans
+
+
 def partition_sizes(frame: DataFrame) -> list[int]:
     counts = frame.selectExpr("spark_partition_id() AS id").groupBy("id").count()
     return [size for _, size in sorted(counts.collect())]
