@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators.ordering import first_per_group
-from tallyworks.plans.ingest.loading import load_new_files
+from tallyworks.plans.ingest.loading import FILES_PER_COMMIT, load_new_files
 from tallyworks.sources.archive import parse_events
 from tallyworks.sources.store import Change, Store, Table, append
 
@@ -21,12 +21,13 @@ def merge_events(
     output: str,
     initial: DataFrame | None = None,
     strict: bool = False,
+    files_per_commit: int = FILES_PER_COMMIT,
 ) -> DataFrame:
     """Add the unseen events of new files to the table ``history``, and return that table.
 
     The table starts with the distinct events of ``initial``, with ``origin`` 'history'. An added
-    event has the values of its first line and ``origin`` 'archive'. Stored events never change.
-    Events without an id are quarantined with the reason 'no_id'.
+    event has the values of its first line in all new files, taken hour by hour, and ``origin``
+    'archive'. Stored events never change. Events without an id are quarantined as 'no_id'.
     """
     store = Store(spark, output)
     if initial is not None and not store.has(HISTORY):
@@ -42,11 +43,11 @@ def merge_events(
             firsts = firsts.join(known.select("event_id"), "event_id", "left_anti")
         return append(HISTORY, _from_origin(firsts, "archive"))
 
-    load_new_files(store, feed_path, _parse_identified_events, insert_unseen, strict)
+    load_new_files(store, feed_path, _parse_with_ids, insert_unseen, strict, files_per_commit)
     return store.read(HISTORY)
 
 
-def _parse_identified_events(lines: DataFrame) -> DataFrame:
+def _parse_with_ids(lines: DataFrame) -> DataFrame:
     reason = F.coalesce("reason", F.when(F.isnull("event_id"), "no_id"))
     return parse_events(lines).withColumn("reason", reason)
 

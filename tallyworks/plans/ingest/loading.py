@@ -3,27 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyworks.sources.archive import parse_events
 from tallyworks.sources.delimited import PRODUCT_LINES, PURCHASE_LINES
 from tallyworks.sources.feeds import (
+    TextFeed,
     malformed,
     open_feed,
     require_well_formed,
     well_formed,
     without_sound_text,
 )
-from tallyworks.sources.store import QUARANTINE, Change, Store, Table, append
+from tallyworks.sources.store import QUARANTINE, Change, Store, Table, append, replace
 from tallyworks.workspace import cached
 
 PURCHASES = Table("purchases", partition="txn_date")
 PRODUCTS = Table("products")
 EVENTS = Table("events", partition="event_day", derived_from="date(created_at)")
 LOADED_FILES = Table("loaded_files")
+NEXT_LINE_ID = Table("next_line_id")
 
 FILES_PER_COMMIT = 1000
 
@@ -38,34 +40,53 @@ def load_new_files(
 ) -> None:
     """Apply ``change_for`` to the well-formed rows of the files that ``store`` has not seen.
 
-    The change, the quarantined lines and the files' names are one commit, so after a stop a file
-    is either wholly in or still to come. With ``strict``, a malformed line raises
-    ``MalformedLineError`` before its group of files is committed.
+    The change, the quarantined lines, the files' paths and the next free line id are one commit,
+    so after a stop a file is either wholly in or still to come. Line ids rise from commit to commit
+    of a run, so ``files_per_commit`` has no effect on the result. With ``strict``, a malformed line
+    raises ``MalformedLineError`` before its group of files is committed.
     """
     feed = open_feed(store.spark, feed_path)
-    for names in _new_files(store, feed.files(), files_per_commit):
-        loaded = store.spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
-        with cached(without_sound_text(parse(feed.lines(names)))) as parsed:
+    for paths in _new_files(store, feed.files(), files_per_commit):
+        loaded = store.spark.createDataFrame(pa.table({"file_path": pa.array(paths, pa.string())}))
+        first_id = next_line_id(store)
+        with cached(without_sound_text(parse(feed.lines_in_order(paths, first_id)))) as parsed:
             if strict:
                 require_well_formed(parsed)
             store.commit(
                 change_for(well_formed(parsed)),
                 append(QUARANTINE, malformed(parsed)),
                 append(LOADED_FILES, loaded.coalesce(1)),
+                *([use_line_ids(parsed, first_id)] if isinstance(feed, TextFeed) else []),
             )
 
 
+def next_line_id(store: Store) -> int:
+    """The first id that no line from a text file has in ``store``."""
+    return store.read(NEXT_LINE_ID).first()[0] if store.has(NEXT_LINE_ID) else 1
+
+
+def use_line_ids(lines: DataFrame, first_id: int) -> Change:
+    """The change that records that ``lines`` were numbered from ``first_id``."""
+    return replace(NEXT_LINE_ID, lines.agg((F.count("*") + first_id).alias("line_id")))
+
+
 def _new_files(store: Store, files: DataFrame, at_a_time: int) -> Iterator[list[str]]:
-    """The names of the files that are not loaded yet, in their turn and a few at a time.
+    """The paths of the files that are not loaded yet, in their turn and a few at a time.
 
-    A new store gets a group even if there are no files, so that its tables come to exist.
+    Files whose line ids interleave stay in one group. A new store gets a group even if there are
+    no files, so that its tables come to exist.
     """
     started = store.has(LOADED_FILES)
     if started:
-        files = files.join(store.read(LOADED_FILES), "file_name", "left_anti")
-    names = (file.file_name for file in files.orderBy("turn").toLocalIterator())
-    while (group := list(islice(names, at_a_time))) or not started:
-        started = True
+        files = files.join(store.read(LOADED_FILES), "file_path", "left_anti")
+    group, reach = [], None
+    for file in files.orderBy("turn").toLocalIterator():
+        if len(group) >= at_a_time and file.turn > reach:
+            yield group
+            group = []
+        reach = max(reach, file.last_turn) if group else file.last_turn
+        group.append(file.file_path)
+    if group or not started:
         yield group
 
 

@@ -1,7 +1,8 @@
 """Raw feeds as rows of ``line_id``, ``file_name`` and ``line_text``.
 
 A feed is a set of text files, plain or compressed, or a Parquet table in which such files have
-been landed line by line. A file appears whole, and its name identifies it: senders never reuse one.
+been landed line by line. A file appears whole and does not change afterwards. It is known by its
+``file_path``, which for a landed file is the name that it was landed under.
 """
 
 from __future__ import annotations
@@ -11,14 +12,17 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.operators.ordering import with_place
+from tallyworks.operators.joins import lookup_join
+from tallyworks.operators.ordering import with_running_totals
 from tallyworks.session import large_file_bytes, shuffle_partitions
 from tallyworks.sources.tables import LINE_SCHEMA, file_stream, stream_parquet
+from tallyworks.workspace import materialize
 
-_TEXT_COLUMNS = ("_metadata.file_name AS file_name", "value AS line_text")
+_TEXT_COLUMNS = ("_metadata.file_name", "value AS line_text")
+_SPLIT_COLUMNS = ("_metadata.file_path", "_metadata.file_block_start")
 _UNSPLITTABLE = r"\.(deflate|gz|lz4|snappy|zst)\z"
 
 
@@ -34,35 +38,36 @@ class TextFeed:
     path: str
 
     def files(self) -> DataFrame:
-        """Each ``file_name``, from the listing alone. Files take their ``turn`` in name order."""
-        names = self._listing().select("_metadata.file_name").distinct()
-        return names.withColumn("turn", F.col("file_name"))
+        """Each ``file_path``, from the listing alone, with its ``turn`` (see ``file_order``)."""
+        paths = self._listing().select("_metadata.file_path", "_metadata.file_name").distinct()
+        return paths.select("file_path", file_order().alias("turn"), file_order().alias("last_turn"))
 
-    def lines(self, file_names: Sequence[str] | None = None) -> DataFrame:
-        """The lines of all files or of the named ones; other files are not opened.
+    def lines(self) -> DataFrame:
+        """The lines of all files, with ids that are unique in this read but in no order."""
+        text = self.spark.read.text(self.path)
+        lines = text.selectExpr("monotonically_increasing_id() + 1 AS line_id", *_TEXT_COLUMNS)
+        return self._spread(lines, None)
+
+    def lines_in_order(self, paths: Sequence[str] | None = None, first_id: int = 1) -> DataFrame:
+        """The lines of all files or of some, as ``number_lines`` gives them; no other is opened."""
+        text = self.spark.read.text(self.path).selectExpr(*_TEXT_COLUMNS, *_SPLIT_COLUMNS)
+        return self._spread(number_lines(_of_files(text, "file_path", paths), first_id), paths)
+
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """The lines of present and future files. ``number_lines`` numbers each batch."""
+        text = file_stream(self.spark, files_per_batch).text(self.path)
+        return text.selectExpr(*_TEXT_COLUMNS, *_SPLIT_COLUMNS)
 
-        One task has to unpack a whole compressed file. If there is a very large one, the lines are
-        dealt out over the cluster before the far costlier parsing.
+    def _spread(self, lines: DataFrame, paths: Sequence[str] | None) -> DataFrame:
+        """One task has to unpack a whole compressed file. If there is a very large one, the lines
+        are dealt out over the cluster before the far costlier parsing.
         """
-        text = self.spark.read.text(self.path).selectExpr(*_TEXT_COLUMNS)
-        lines = with_line_ids(_of_files(text, file_names))
         large = self._listing().where(F.col("length") > large_file_bytes(self.spark))
-        large = _of_files(large.select("_metadata.file_name"), file_names)
-        if large.where(F.col("file_name").rlike(_UNSPLITTABLE)).count():
+        large = _of_files(large.select("_metadata.file_path"), "file_path", paths)
+        if large.where(F.col("file_path").rlike(_UNSPLITTABLE)).count():
             return lines.repartition(shuffle_partitions(self.spark), "line_id")
         return lines
 
-    def lines_in_order(self) -> DataFrame:
-        """All lines, with ids that also rise from file to file in name order. Costs a sort."""
-        text = self.spark.read.text(self.path)
-        lines = with_line_ids(text.selectExpr(*_TEXT_COLUMNS, "_metadata.file_block_start"))
-        numbered = with_place(lines, ["file_name", "file_block_start", "line_id"])
-        return numbered.select(F.col("place").alias("line_id"), "file_name", "line_text")
-
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The lines of present and future files. ``with_line_ids`` numbers each batch."""
-        return file_stream(self.spark, files_per_batch).text(self.path).selectExpr(*_TEXT_COLUMNS)
-
     def _listing(self) -> DataFrame:
         return self.spark.read.format("binaryFile").load(self.path)
 
@@ -75,16 +80,17 @@ class LandedFeed:
     path: str
 
     def files(self) -> DataFrame:
-        """Each landed ``file_name``. Files take their ``turn`` in the order of their lines."""
-        return self.lines().groupBy("file_name").agg(F.min("line_id").alias("turn"))
+        """Each ``file_path``, with its lowest line id as ``turn`` and highest as ``last_turn``."""
+        files = self.lines().groupBy(F.col("file_name").alias("file_path"))
+        return files.agg(F.min("line_id").alias("turn"), F.max("line_id").alias("last_turn"))
 
-    def lines(self, file_names: Sequence[str] | None = None) -> DataFrame:
-        """The lines of all landed files or of the named ones."""
-        return _of_files(self.spark.read.schema(LINE_SCHEMA).parquet(self.path), file_names)
+    def lines(self) -> DataFrame:
+        """The lines of all landed files."""
+        return self.spark.read.schema(LINE_SCHEMA).parquet(self.path)
 
-    def lines_in_order(self) -> DataFrame:
-        """All lines; their stored ids already give the order."""
-        return self.lines()
+    def lines_in_order(self, paths: Sequence[str] | None = None, first_id: int = 1) -> DataFrame:
+        """The lines of all files or of some. They keep their stored ids, which give the order."""
+        return _of_files(self.lines(), "file_name", paths)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The lines landed so far and from now on."""
@@ -113,11 +119,29 @@ def expand_ranges(pattern: str) -> str:
     return re.sub(r"\{(\d+)\.\.(\d+)\}", spelled, pattern)
 
 
-def with_line_ids(lines: DataFrame) -> DataFrame:
-    """Give lines that come straight from text files a ``line_id`` that is unique in this read."""
-    if "line_id" in lines.columns:
-        return lines
-    return lines.select((F.monotonically_increasing_id() + 1).alias("line_id"), "*")
+def file_order() -> Column:
+    """By ``file_name`` and then ``file_path``, with numbers by value: hour 2 is before hour 10."""
+
+    def padded(name: str) -> Column:
+        widened = F.regexp_replace(name, "[0-9]+", "0" * 20 + "$0")
+        return F.regexp_replace(widened, "0*([0-9]{20,})", "$1")
+
+    return F.array(padded("file_name"), padded("file_path"), "file_path")
+
+
+def number_lines(text: DataFrame, first_id: int = 1) -> DataFrame:
+    """Give lines that come straight from files gapless ids that rise through the ``file_order``.
+
+    Spark reads the largest splits first. So the lines are stored once as they come, and a running
+    total over one row per split says where each split's ids begin. The lines are never sorted.
+    """
+    stored = materialize(text.withColumn("read_as", F.monotonically_increasing_id()))
+    split = ["file_name", "file_path", "file_block_start"]
+    sizes = stored.groupBy(*split).agg(F.max("read_as").alias("last"), F.count("*").alias("lines"))
+    ends = with_running_totals(sizes, [file_order(), "file_block_start"], {"end": F.col("lines")})
+    shifts = ends.select(*split, (F.col("end") + (first_id - 1) - F.col("last")).alias("shift"))
+    numbered = lookup_join(stored, shifts, split)
+    return numbered.selectExpr("read_as + shift AS line_id", "file_name", "line_text")
 
 
 def well_formed(parsed: DataFrame) -> DataFrame:
@@ -149,5 +173,5 @@ def require_well_formed(parsed: DataFrame) -> None:
         raise MalformedLineError(f"{line.file_name}: {line.reason} line {line.line_text!r}")
 
 
-def _of_files(lines: DataFrame, file_names: Sequence[str] | None) -> DataFrame:
-    return lines if file_names is None else lines.where(F.col("file_name").isin(list(file_names)))
+def _of_files(rows: DataFrame, column: str, paths: Sequence[str] | None) -> DataFrame:
+    return rows if paths is None else rows.where(F.col(column).isin(list(paths)))

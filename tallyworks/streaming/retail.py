@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.money import MONEY_SUM, money_total
 from tallyworks.operators.rows import where_known
+from tallyworks.plans.ingest.loading import next_line_id, use_line_ids
 from tallyworks.plans.retail.promotions import STANDARD, Promotions, apply_promotions
 from tallyworks.sources.delimited import PURCHASE_LINES
-from tallyworks.sources.feeds import malformed, well_formed, with_line_ids, without_sound_text
+from tallyworks.sources.feeds import malformed, number_lines, well_formed, without_sound_text
 from tallyworks.sources.store import QUARANTINE, Change, Store, Table, append
 from tallyworks.streaming.runner import keep_current, run_stream
 
@@ -23,16 +24,21 @@ DAILY_REVENUE = Table(
 def promote_purchases(
     lines: DataFrame, output: str, promotions: Promotions = STANDARD, every: str | None = None
 ) -> DataFrame:
-    """Append the effective transactions of arriving ``#`` lines, and quarantine malformed ones."""
+    """Append the effective transactions of arriving ``#`` lines, and quarantine malformed ones.
+
+    Lines from text files are numbered on from batch to batch; landed ones bring their ids.
+    """
+    store, from_text = Store(lines.sparkSession, output), "line_id" not in lines.columns
 
     def parse(batch: DataFrame) -> DataFrame:
-        return without_sound_text(PURCHASE_LINES.parse(with_line_ids(batch)))
+        numbered = number_lines(batch, next_line_id(store)) if from_text else batch
+        return without_sound_text(PURCHASE_LINES.parse(numbered))
 
     def changes_for(parsed: DataFrame) -> list[Change]:
         effective = apply_promotions(well_formed(parsed), promotions)
-        return [append(TRANSACTIONS, effective), append(QUARANTINE, malformed(parsed))]
+        changes = [append(TRANSACTIONS, effective), append(QUARANTINE, malformed(parsed))]
+        return [*changes, use_line_ids(parsed, next_line_id(store))] if from_text else changes
 
-    store = Store(lines.sparkSession, output)
     run_stream(lines, store, changes_for, every, prepare=parse)
     return store.read(TRANSACTIONS)
 

@@ -61,7 +61,8 @@ def run_stream(
     finally:
         query.stop()
     if not store.names():
-        store.commit(*changes_for(store.spark.createDataFrame([], stream.schema).limit(0)))
+        nothing = store.spark.createDataFrame([], stream.schema).limit(0)
+        store.commit(*changes_for(prepare(nothing) if prepare else nothing))
 
 
 def keep_current(

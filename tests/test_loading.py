@@ -13,6 +13,8 @@ from tallyworks.plans.ingest.history import merge_events
 from tallyworks.sources.delimited import PRODUCT_LINES
 from tallyworks.sources.feeds import MalformedLineError
 from tallyworks.sources.store import QUARANTINE, Store, append
+from tallyworks.sources.tables import table_path
+from tests.awkward_data import write_part
 from tests.support import assert_rows, stopping_at_commit, table, write_lines
 
 GOOD_LINES = {
@@ -140,3 +142,38 @@ def test_late_lines_correct_only_their_own_week(spark, feed, store, published):
     )
     assert store.read(DAILY_SALES, [january]).inputFiles() == january_files != []
     assert store.read(QUARANTINE).count() == 1
+
+
+def test_files_of_one_name_in_two_folders_both_load_and_no_line_id_repeats(spark, feed, store):
+    good = GOOD_LINES[loading.ingest_purchases]
+    for folder in ("monday", "tuesday"):
+        write_lines(feed / folder / "sales.txt.gz", [good, "bad", good])
+        loaded = loading.ingest_purchases(spark, feed / folder, store.path)
+    assert_rows(loaded.select("line_id"), zip([1, 3, 4, 6]))
+    assert_rows(store.read(QUARANTINE).select("line_id"), zip([2, 5]))
+    assert loading.ingest_purchases(spark, f"{feed}/*", store.path).count() == 4
+
+
+def by(login: str, event_id: int) -> str:
+    return json.dumps({"id": str(event_id), "actor": {"login": login}})
+
+
+@pytest.mark.parametrize("files_per_commit", [1, 1000])
+def test_the_earlier_hour_wins_whatever_the_sizes_of_the_files(spark, feed, store, files_per_commit):
+    write_lines(feed / "2024-04-22-2.json.gz", [by("early", 1)])
+    write_lines(feed / "2024-04-22-10.json.gz", [by("late", n) for n in range(300)])
+    history = merge_events(spark, feed, store.path, files_per_commit=files_per_commit)
+    assert_rows(history.where("event_id = 1").select("actor.login"), [("early",)])
+
+
+@pytest.mark.parametrize("files_per_commit", [1, 2, 1000])
+def test_the_lowest_line_wins_when_files_interleave(spark, tmp_path, store, files_per_commit):
+    landed = zip("abcabcd", [1, 2, 3, 3, 1, 2, 3])
+    rows = [(n, file, by(f"line {n}", event)) for n, (file, event) in enumerate(landed)]
+    write_part(tmp_path, "archive_lines", 0, rows)
+    feed = table_path(tmp_path, "archive_lines")
+    with stopping_at_commit(1, published=True):
+        merge_events(spark, feed, store.path, files_per_commit=files_per_commit)
+    history = merge_events(spark, feed, store.path, files_per_commit=files_per_commit)
+    expected = [(1, "line 0"), (2, "line 1"), (3, "line 2")]
+    assert_rows(history.select("event_id", "actor.login"), expected)
