@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
@@ -28,6 +28,12 @@ Partitions = Collection[date | int | str | None]
 # A key may be stored this many times in a partition before an upsert rewrites the partition.
 VERSIONS_PER_KEY = 16
 
+# This many appended folders of a partition are merged into one, and so are this many merged ones.
+FOLDERS_PER_MERGE = 16
+
+# A commit's folder name ends with this mark once for each time that its rows were merged.
+_MERGED = "m"
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -37,6 +43,7 @@ class Table:
 
     ``derived_from`` is a SQL expression for a partition column that the rows do not bring.
     A table with a ``key`` shows only the latest row of each key; the key must fix the partition.
+    A row of it for which the SQL condition ``deleted`` holds only hides its key's earlier rows.
     A ``sparse`` table has few rows per partition, so writing it costs files rather than bytes.
     """
 
@@ -45,6 +52,7 @@ class Table:
     derived_from: str | None = None
     key: Sequence[str] = ()
     sparse: bool = False
+    deleted: str | None = None
 
     def with_partition(self, rows: DataFrame) -> DataFrame:
         """``rows`` with this table's partition column."""
@@ -114,10 +122,13 @@ class Store:
 
     def read(self, table: Table, partitions: Partitions | None = None) -> DataFrame:
         """The table, or some of its partitions, as of now; later commits do not change it."""
-        entry = self._entry(table.name)
-        schema, base = StructType.fromJson(entry["schema"]), f"{self.path}/{table.name}"
+        folders = _of_partitions(self._entry(table.name)["folders"], partitions)
+        return self._read_folders(table, folders)
+
+    def _read_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(self._entry(table.name)["schema"])
+        base = f"{self.path}/{table.name}"
         reader = self.spark.read.schema(schema).option("basePath", base)
-        folders = _of_partitions(entry["folders"], partitions)
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
 
@@ -131,7 +142,8 @@ class Store:
             parts.append(reader.parquet(*single))
         if several:
             parts.append(_latest(table, reader.parquet(*several), "commit"))
-        return reduce(DataFrame.union, (part.select(*schema.names) for part in parts))
+        rows = reduce(DataFrame.union, (part.select(*schema.names) for part in parts))
+        return rows.where(f"NOT ({table.deleted})") if table.deleted else rows
 
     def upsert(self, table: Table, rows: DataFrame) -> Change:
         """The change that puts ``rows``, one per key, in the place of their keys' stored rows.
@@ -158,6 +170,8 @@ class Store:
             table, rows = change.table, change.table.with_partition(change.rows)
             before = manifest["tables"].get(table.name, {}).get("folders", [])
             kept = set(before) - set(_of_partitions(before, change.supersedes))
+            if not table.key:
+                kept = self._merge_folders(table, kept, version)
             manifest["tables"][table.name] = {
                 "table": asdict(table),
                 "schema": rows.schema.jsonValue(),
@@ -185,9 +199,27 @@ class Store:
             unused += [f"{base.path}/{folder}" for folder in sorted(left_over)]
         return unused
 
-    def _write(self, table: Table, rows: DataFrame, version: int) -> list[str]:
+    def _merge_folders(self, table: Table, folders: Collection[str], version: int) -> set[str]:
+        """Merge like folders where they have piled up, and return the folders that then count.
+
+        A partition's folders, and the times that a row is rewritten, grow only with the logarithm
+        of the number of commits.
+        """
+        piles, due, left = defaultdict(list), defaultdict(list), set(folders)
+        for folder in folders:
+            piles[_merges_of(folder), _partition_of(folder)].append(folder)
+        for (merges, _), pile in piles.items():
+            if len(pile) >= FOLDERS_PER_MERGE:
+                due[merges] += pile
+        for merges, pile in due.items():
+            rows = self._read_folders(table, pile)
+            rows = rows if table.partition else rows.hint("rebalance")
+            left = left.difference(pile).union(self._write(table, rows, version, merges + 1))
+        return left
+
+    def _write(self, table: Table, rows: DataFrame, version: int, merges: int = 0) -> list[str]:
         """Write rows to a new folder. Rebalancing splits a hot partition and merges small ones."""
-        folder = f"commit={version:010d}-{uuid.uuid4().hex[:12]}"
+        folder = f"commit={version:010d}-{uuid.uuid4().hex[:12]}{_MERGED * merges}"
         target = self._root / f"{table.name}/{folder}"
         if table.partition is None:
             rows.write.parquet(target.path)
@@ -222,6 +254,10 @@ def _partition_of(folder: str) -> str:
     return folder.partition("/")[2].partition("=")[2]
 
 
+def _merges_of(folder: str) -> int:
+    return folder.partition("/")[0].removeprefix("commit=").count(_MERGED)
+
+
 def _of_partitions(folders: Sequence[str], partitions: Partitions | None) -> list[str]:
     """Those of ``folders`` that hold the given partitions, or all of them."""
     if partitions is None:

@@ -119,3 +119,19 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize("target", [DAYS, PLAIN], ids=lambda table: table.name)
+def test_small_appends_are_merged_so_that_the_manifest_stays_short(store, rows, target, monkeypatch):
+    monkeypatch.setattr("tallyworks.sources.store.FOLDERS_PER_MERGE", 2)
+    for n in range(8):
+        store.commit(append(target, rows((MONDAY, "a", n))))
+    assert_rows(store.read(target), [(MONDAY, "a", n) for n in range(8)])
+    assert len({path.rpartition("/")[0] for path in store.read(target).inputFiles()}) == 4
+
+
+def test_a_deleted_key_stays_hidden_until_it_is_written_again(store, rows):
+    target = Table("plain", key=["key"], deleted="n = 0")
+    for batch in ([("a", 1), ("b", 1)], [("a", 0), ("b", 0)], [("b", 2)]):
+        store.commit(store.upsert(target, rows(*((MONDAY, *row) for row in batch))))
+    assert_rows(store.read(store.table("plain")), [(MONDAY, "b", 2)])
