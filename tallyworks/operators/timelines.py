@@ -91,7 +91,7 @@ def merge_sessions(spans: DataFrame, key: str, amount: str, gap: timedelta) -> D
         F.max("session_end").alias("session_end"),
         F.sum(amount).alias(amount),
     )
-    slots = spans.groupBy(key, _slot("session_start", gap)).agg(*merged)
+    slots = spans.groupBy(key, calendar_slot("session_start", gap)).agg(*merged)
     timeline = Window.partitionBy(key).orderBy("session_start")
     reach = F.max("session_end").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -133,14 +133,14 @@ def look_back(
         F.max(F.when(step == expiry, F.col(time))).over(whole),
     )
     return (
-        timeline.withColumn("_slot", _slot("_at", span))
+        timeline.withColumn("_slot", calendar_slot("_at", span))
         .withColumns({"matches": matches, "last_match": F.when(matches > 0, latest)})
         .where(step == probe)
         .select(*probes.columns, "matches", "last_match")
     )
 
 
-def _slot(time: str, length: timedelta) -> Column:
+def calendar_slot(time: str, length: timedelta) -> Column:
     """The number of the calendar slot of ``length`` that a time falls into, in any session zone."""
     if length <= timedelta(0):
         raise ValueError(f"the length of time must be positive, not {length}")

@@ -4,25 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date, timedelta
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.literals import is_one_of_days
-from tallyworks.operators.joins import keep_members
+from tallyworks.operators.joins import keep_members, lookup_join
 from tallyworks.operators.rows import where_known
-from tallyworks.operators.timelines import look_back, merge_sessions
+from tallyworks.operators.timelines import calendar_slot, look_back, merge_sessions
 from tallyworks.plans.activity.pushes import flat_pushes, is_push
 from tallyworks.plans.activity.report import parse_pushes
 from tallyworks.sources.store import Change, Store, Table, append, replace
 from tallyworks.streaming.runner import keep_current, run_stream
+from tallyworks.workspace import checkpoint
 
 EMPLOYEE_PUSHES = Table("employee_pushes", key=["login"])
 HOURLY_COUNTS = Table("hourly_counts", "month", "trunc(date(hour_start), 'month')")
-SESSIONS = Table("sessions", "end_day", "date(session_end)")
+SESSIONS = Table(
+    "sessions", "end_day", "date(session_end)", key=["login", "session_end"], deleted="pushes = 0"
+)
+SESSION_DAYS = Table("session_days")
 SEEN_EVENTS = Table("seen_events", "event_day", "date(created_at)")
-PULL_REQUESTS = Table("pull_requests", "opened_day", "date(opened_at)")
+PULL_REQUESTS = Table("pull_requests", "opened_day", "date(opened_at)", key=["event_id"])
 
 
 def keep_employee_pushes(
@@ -64,18 +67,24 @@ def keep_push_sessions(
 ) -> DataFrame:
     """Keep each login's sessions: pushes that follow each other within ``gap``.
 
-    The table is the state. New pushes are merged with the stored days of sessions that they
-    can reach, so a late push extends or joins sessions, and open ones are visible at once.
-    Spark's session windows would hold results back until a watermark and drop later pushes.
+    The table is the state. New pushes are merged with their own logins' sessions of the days that
+    they can reach, and only sessions that changed are written. So a late push extends or joins
+    sessions, and open ones are visible at once. Spark's session windows would hold results back
+    until a watermark and drop later pushes.
     """
     store = Store(events.sparkSession, output)
 
     def changes_for(pushes: DataFrame) -> list[Change]:
-        if not store.has(SESSIONS):
-            return [append(SESSIONS, merge_sessions(pushes, "login", "pushes", gap))]
-        days = _days_within_reach(store, pushes, gap)
-        spans = store.read(SESSIONS, days).select(*pushes.columns).unionByName(pushes)
-        return [replace(SESSIONS, merge_sessions(spans, "login", "pushes", gap), days)]
+        stored, earlier_days = pushes.limit(0), []
+        if store.has(SESSIONS):
+            nearby = store.read(SESSIONS, _days_within_reach(store, pushes, gap)).drop("end_day")
+            stored = lookup_join(nearby, pushes.select("login").distinct(), ["login"], "left_semi")
+            earlier_days = [store.read(SESSION_DAYS)]
+        changed = checkpoint(_changed_sessions(stored, pushes, gap))
+        spans = changed.selectExpr("date(session_end) AS end_day", "date(session_start) AS first_day")
+        days = reduce(DataFrame.unionByName, earlier_days, spans).groupBy("end_day")
+        first_days = days.agg(F.min("first_day").alias("first_day"))
+        return [store.upsert(SESSIONS, changed), replace(SESSION_DAYS, first_days)]
 
     pushes = where_known(flat_pushes(events), "login", "created_at").selectExpr(
         "login", "created_at AS session_start", "created_at AS session_end", "1L AS pushes"
@@ -84,16 +93,27 @@ def keep_push_sessions(
     return store.read(SESSIONS)
 
 
+def _changed_sessions(stored: DataFrame, pushes: DataFrame, gap: timedelta) -> DataFrame:
+    """The sessions that gain pushes, and with 0 pushes the stored ones whose end is no more."""
+    merged = merge_sessions(stored.unionByName(pushes), "login", "pushes", gap)
+    both = merged.alias("new").join(stored.alias("old"), list(SESSIONS.key), "full")
+    return both.where("NOT new.pushes <=> old.pushes").selectExpr(
+        "login",
+        "coalesce(new.session_start, old.session_start) AS session_start",
+        "session_end",
+        "zeroifnull(new.pushes) AS pushes",
+    )
+
+
 def _days_within_reach(store: Store, pushes: DataFrame, gap: timedelta) -> list[date]:
     """The stored days with a session that one of the ``pushes`` may extend.
 
-    Both sides are compared day by day, so a very late push costs its own days, not all since.
-    This collects one row per day.
+    ``SESSION_DAYS`` says how far back each day's sessions start, so no session is read for this,
+    and a very late push costs its own days, not all since. This collects one row per day.
     """
     reach = gap.days + 1
     near = _shifted(SESSIONS.partitions_of(pushes), range(-reach, reach + 1))
-    stored = store.read(SESSIONS, [day for day in store.days(SESSIONS) if near and day >= near[0]])
-    spans = stored.groupBy("end_day").agg(F.to_date(F.min("session_start"))).collect()
+    spans = store.read(SESSION_DAYS).collect()
     return [end for end, start in spans if any(start <= day <= end for day in near)]
 
 
@@ -102,23 +122,30 @@ def keep_pull_request_pushes(
 ) -> DataFrame:
     """Keep, for each opened pull request, its author's pushes to its repository just before it.
 
-    The distinct pushes and pull requests are stored by day. A batch recounts only the days that
-    it can affect, so a push counts even if it arrives long after its pull request.
+    The distinct pushes and pull requests are stored by day. A batch recounts only the pull requests
+    of its own authors and repositories that lie in the same or the next stretch of ``span``, so a
+    push counts even if it arrives long after its pull request.
     """
-    store = Store(events.sparkSession, output)
-    reach = range(span.days + 2)
+    store, key = Store(events.sparkSession, output), ["login", "repo_id"]
+    slot, reach = calendar_slot("created_at", span), (2 * span).days + 1
+
+    def around(new: DataFrame, rows: DataFrame, steps: list[int]) -> DataFrame:
+        slots = new.select(*key, F.explode(F.array(*(slot + n for n in steps))).alias("slot"))
+        placed = rows.withColumn("slot", slot)
+        return lookup_join(placed, slots.distinct(), slots.columns, "left_semi").select(*new.columns)
 
     def changes_for(new: DataFrame) -> list[Change]:
-        known, affected = new, _shifted(SEEN_EVENTS.partitions_of(new), reach)
+        due, pushes = new.where("opens"), new.where("NOT opens")
         if store.has(SEEN_EVENTS):
-            needed = _shifted(affected, [-days for days in reach])
-            known = new.unionByName(store.read(SEEN_EVENTS, needed).select(*new.columns))
-        due = known.where(F.col("opens") & is_one_of_days(F.to_date("created_at"), affected))
-        counted = look_back(due, known.where("NOT opens"), ["login", "repo_id"], "created_at", span)
+            days = _shifted(SEEN_EVENTS.partitions_of(new), range(-reach, reach + 1))
+            stored = store.read(SEEN_EVENTS, days)
+            due = due.union(around(pushes, stored.where("opens"), [0, 1]))
+            pushes = pushes.union(around(new, stored.where("NOT opens"), [-1, 0, 1]))
+        counted = look_back(due, pushes, key, "created_at", span)
         counted = counted.drop("opens").withColumnsRenamed(
             {"created_at": "opened_at", "matches": "pushes", "last_match": "last_push_at"}
         )
-        return [append(SEEN_EVENTS, new), replace(PULL_REQUESTS, counted, affected)]
+        return [append(SEEN_EVENTS, new), store.upsert(PULL_REQUESTS, counted)]
 
     opens = (F.col("event_type") == "PullRequestEvent") & (F.col("payload.action") == "opened")
     relevant = events.where(is_push() | opens).select(

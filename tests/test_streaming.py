@@ -70,6 +70,7 @@ def test_promotions_on_arriving_text_files(spark, tmp_path):
         effective = retail.promote_purchases(stream, tmp_path / "out")
     expected = [(name, item) for name in ("1.txt", "2.txt.gz") for item in (81, 70)]
     assert_rows(effective.select("file_name", "item_id"), expected)
+    assert_rows(effective.select("line_id"), zip([1, 1, 3, 3]))
     assert Store(spark, tmp_path / "out").read(QUARANTINE).count() == 2
 
 
@@ -103,3 +104,31 @@ def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, awkward_di
     retail.keep_customer_totals(stream_table(spark, awkward_dir, "purchases"), tmp_path)
     assert "RocksDBStateStoreProvider" in Path(tmp_path, "_stream/offsets/0").read_text()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def written_by_one_late_push(spark, tmp_path, job, table):
+    """The rows that a late push by 'user 3' adds to a store of 20 logins and nine days."""
+
+    def event(number, kind, user, day, minute):
+        actor, time = (user, f"user {user}"), datetime(2024, 1, day, 12, minute)
+        return number, kind, actor, (1, "repo"), (None, "opened", None), time
+
+    steps = [("PushEvent", 0), ("PullRequestEvent", 30)]
+    cases = [(kind, user, day, at) for kind, at in steps for user in range(20) for day in range(1, 10)]
+    deliveries = [event(n, *case) for n, case in enumerate(cases)], [event(-1, "PushEvent", 3, 2, 9)]
+    for number, events in enumerate(deliveries):
+        write_part(tmp_path, "repo_events", number, events)
+        assert job(stream_table(spark, tmp_path, "repo_events"), tmp_path / "out").count() == 180
+    return spark.read.parquet(str(max((tmp_path / "out" / table.name).iterdir())))
+
+
+def test_a_late_push_rewrites_only_its_own_session(spark, tmp_path):
+    rows = written_by_one_late_push(spark, tmp_path, activity.keep_push_sessions, activity.SESSIONS)
+    ends = rows.selectExpr("login", "day(session_end)", "minute(session_end)", "pushes")
+    assert_rows(ends, [("user 3", 2, 0, 0), ("user 3", 2, 9, 2)])
+
+
+def test_a_late_push_recounts_only_its_own_pull_request(spark, tmp_path):
+    job, table = activity.keep_pull_request_pushes, activity.PULL_REQUESTS
+    rows = written_by_one_late_push(spark, tmp_path, job, table)
+    assert_rows(rows.select("login", "opened_day", "pushes"), [("user 3", date(2024, 1, 2), 2)])
