@@ -7,104 +7,72 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import Lookup
 from tallyworks.operators.keyed import count_by_key
-from tallyworks.operators.ordering import top_per_group, with_place
+from tallyworks.operators.ordering import top_per_group, with_place, with_running_totals
 from tallyworks.operators.rows import repeat
 from tallyworks.plans.models.timeline import with_age
-from tallyworks.workspace import checkpoint, materialize
+from tallyworks.workspace import materialize
 
-# The circle of the customers without an anchor. The others are numbered from 1 by their anchor.
-NO_ANCHOR = 0
+# The number of buyers with which an item makes the most telling favourite.
+_TELLING_BUYERS = 50
 
 
 def recommend(
-    purchases: DataFrame,
-    offers: int = 10,
-    anchors: int = 48,
-    shortlist: int = 500,
-    held_out_days: int = 14,
+    purchases: DataFrame, offers: int = 10, prior: float = 10.0, held_out_days: int = 14
 ) -> DataFrame:
     """For each customer of the history, ``offers`` items that they have not bought, best first.
 
-    The ``anchors`` most widely bought items each gather a *circle* of the customers who favour
-    them. An item's ``score`` is the share of the circle that bought it, and a customer's offers
-    come from their circle's ``shortlist`` best items. Whoever has no anchor, or owns too much to
-    be sure of enough from there, gets the best sellers that are new to them, however far down
-    those lie. Customers are never paired with all items, so the work is linear in the history.
-    What is broadcast here holds at most ``anchors`` + 1 shortlists.
+    Customers with the same favourite item form a *circle*. An item's ``score`` is the share of the
+    circle that bought it, as if ``prior`` average customers belonged to the circle too. So every
+    circle scores every item, and a small one leans on the best sellers. Whoever owns n items finds
+    their offers among their circle's first n + ``offers``, so the work is linear in the history.
     """
     history = with_age(purchases, held_out_days, "customer_id", "item_id").where("age >= 0")
     owned = materialize(history.groupBy("customer_id", "item_id").agg(F.count("*").alias("lines")))
     buyers = count_by_key(owned, "item_id", "buyers")
-    best_sellers = with_place(buyers, [F.desc("buyers"), "item_id"], "position")
-    customers = Lookup(_join_circles(owned, best_sellers.where(F.col("position") <= anchors)))
-    best_sellers = best_sellers.select(
-        "position", "item_id", (F.col("buyers") / customers.count).alias("score")
-    )
+    items = Lookup(with_place(buyers, [F.desc("buyers"), "item_id"], "position"), stored=True)
+    customers = Lookup(_join_circles(items.join(owned, ["item_id"]), offers))
+    rankings = _rankings(customers.join(owned, ["customer_id"]), customers, items, prior)
 
-    owned = customers.join(owned, ["customer_id"])
-    lists = checkpoint(_shortlists(owned, customers.table, best_sellers, shortlist))
-    lengths = lists.select("circle", F.size("listed").alias("length"))
-    owned = owned.join(F.broadcast(lengths), "circle")
-    enough = F.col("items") + offers <= F.col("length")
-    return _from_shortlists(owned.where(enough), lists, offers).unionByName(
-        _from_best_sellers(materialize(owned.where(~enough)), best_sellers, offers)
-    )
+    positions = repeat(customers.table, "depth", "position", spread=True)
+    candidates = Lookup(rankings).join(positions, ["circle", "position"])
+    fresh = candidates.join(owned, ["customer_id", "item_id"], "left_anti")
+    chosen = top_per_group(fresh, ["customer_id"], ["position"], offers)
+    return chosen.select("customer_id", "place", "item_id", "score")
 
 
-def _join_circles(owned: DataFrame, anchor_items: DataFrame) -> DataFrame:
-    """Each customer's ``circle`` and number of ``items``.
+def _join_circles(owned: DataFrame, offers: int) -> DataFrame:
+    """Each customer's ``circle``, and the ``depth`` to which they need its ranking.
 
-    An anchor that many buy pulls less, and its position breaks ties.
+    An item that everyone buys says little about a customer, and one with very few buyers has
+    too small a circle to learn from; those in between pull most.
     """
-    pull = F.col("lines") / F.sqrt(F.col("buyers") + F.col("position") / 1000)
-    return (
-        owned.join(F.broadcast(anchor_items), "item_id", "left")
-        .groupBy("customer_id")
-        .agg(
-            F.coalesce(F.max_by("position", pull), F.lit(NO_ANCHOR)).alias("circle"),
-            F.count("*").alias("items"),
-        )
+    pull = F.col("lines") * F.sqrt("buyers") / (F.col("buyers") + _TELLING_BUYERS)
+    return owned.groupBy("customer_id").agg(
+        F.max(F.struct(pull, "item_id"))["item_id"].alias("circle"),
+        (F.count("*") + offers).alias("depth"),
     )
 
 
-def _shortlists(
-    owned: DataFrame, customers: DataFrame, best_sellers: DataFrame, length: int
-) -> DataFrame:
-    """A row per circle: its best ``length`` items ``listed`` in order, and their ``scores``."""
-    buyers = owned.where(F.col("circle") != NO_ANCHOR).groupBy("circle", "item_id").count()
-    favourites = (
-        top_per_group(buyers, ["circle"], [F.desc("count"), "item_id"], length, "position")
-        .join(F.broadcast(count_by_key(customers, "circle", "size")), "circle")
-        .selectExpr("circle", "position", "item_id", "count / size AS score")
-    )
-    general = best_sellers.where(F.col("position") <= length).withColumn("circle", F.lit(NO_ANCHOR))
-    ranking = F.sort_array(F.collect_list(F.struct("position", "item_id", "score")))
-    circles = favourites.unionByName(general).groupBy("circle")
-    return circles.agg(ranking["item_id"].alias("listed"), ranking["score"].alias("scores"))
-
+def _rankings(owned: DataFrame, customers: Lookup, items: Lookup, prior: float) -> DataFrame:
+    """Each circle's items by ``score``, with their ``position``, as deep as a member needs.
 
-def _from_shortlists(owned: DataFrame, lists: DataFrame, offers: int) -> DataFrame:
-    """Offers for customers who own fewer items than their shortlist has; that bounds each row."""
-    baskets = owned.groupBy("customer_id", "circle").agg(F.collect_list("item_id").alias("owned"))
-    candidates = F.slice("listed", 1, F.size("owned") + offers)
-    fresh = F.slice(F.array_except(candidates, "owned"), 1, offers)
-    return (
-        baskets.join(F.broadcast(lists), "circle")
-        .select("*", F.posexplode(fresh).alias("at", "item_id"))
-        .selectExpr(
-            "customer_id",
-            "at + 1 AS place",
-            "item_id",
-            "scores[array_position(listed, item_id) - 1] AS score",
-        )
+    Among the items that no member bought, the best sellers score highest. So the first ``depth``
+    best sellers and the members' own items include all that can rank that high.
+    """
+    sizes = F.count("*").alias("members"), F.max("depth").alias("depth")
+    circles = Lookup(customers.table.groupBy("circle").agg(*sizes))
+    sellers = items.join(repeat(circles.table, "depth", "position", spread=True), ["position"])
+    votes = owned.selectExpr("circle", "item_id", "1 AS vote").union(
+        sellers.selectExpr("circle", "item_id", "0")
     )
-
-
-def _from_best_sellers(owned: DataFrame, best_sellers: DataFrame, offers: int) -> DataFrame:
-    """Offers for customers of any size: who owns n items needs the first n + ``offers`` sellers."""
-    depths = owned.groupBy("customer_id").agg((F.count("*") + offers).alias("depth"))
-    positions = repeat(depths, "depth", "position", spread=True)
-    candidates = Lookup(best_sellers, stored=True).join(positions, ["position"])
-    fresh = candidates.join(owned, ["customer_id", "item_id"], "left_anti")
-    chosen = top_per_group(fresh, ["customer_id"], ["position"], offers)
-    return chosen.select("customer_id", "place", "item_id", "score")
+    counted = votes.groupBy("circle", "item_id").agg(F.sum("vote").alias("votes"))
+    expected = F.col("buyers") * (prior / max(customers.count, 1))
+    score = (F.col("votes") + expected) / (F.col("members") + prior)
+    scored = circles.join(items.join(materialize(counted), ["item_id"]), ["circle"])
+    ranked = with_running_totals(
+        scored.select("circle", "depth", "item_id", score.alias("score")),
+        [F.desc("score"), "item_id"],
+        {"position": F.lit(1)},
+        within=["circle"],
+    )
+    return ranked.where("position <= depth").select("circle", "position", "item_id", "score")

@@ -1,59 +1,106 @@
-"""A forecast of which customers will buy again soon."""
+"""A forecast of which customers will buy again soon.
+
+Every customer has their own chance of coming on any day, and their own chance of leaving for good
+after any visit. Both vary between customers by beta distributions (a day-by-day form of the model
+of Fader, Hardie and Lee, 2005). Chances per day mean the same in a history of any length.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.operators.joins import Lookup
 from tallyworks.plans.models.timeline import with_age
 from tallyworks.workspace import materialize
 
+# All that the model needs of a customer: days with a visit, and the ages of the first and last.
+PATTERN = ["visits", "first_age", "last_age"]
+
+# Logarithms of the shapes of the two beta distributions, and the ways in which a search moves them.
+_FIRST_GUESS = np.array([0.0, 2.0, 0.0, 2.0])
+_DIRECTIONS = np.array([*np.eye(4), [1, 1, 0, 0], [0, 0, 1, 1]])
+_LARGEST_LOG_SHAPE = 8
+
 
 def forecast_returns(
     purchases: DataFrame, horizon_days: int = 14, held_out_days: int = 14
 ) -> DataFrame:
     """For each customer of the history, the ``probability`` of buying within ``horizon_days``.
 
-    A logistic regression learns from how customers looked one horizon before the history ends and
-    whether they came back since. It is then applied to how they look at its end. ``came_back``
-    says what the held-out days really brought.
+    ``came_back`` says what the held-out days really brought. The model is fitted to all customers,
+    counted by their ``PATTERN``; the days of the history bound those, not the number of customers.
+    A history of a single day says nothing about returning, and gives everyone 0.5.
     """
-    visits = with_age(purchases, held_out_days, "customer_id")
     age = F.col("age")
+    past = F.when(age >= 0, age)
     customers = materialize(
-        visits.select("customer_id", "txn_date", age)
+        with_age(purchases, held_out_days, "customer_id")
+        .select("customer_id", "txn_date", age)
         .distinct()
         .groupBy("customer_id")
         .agg(
             F.max(F.when(age >= 0, F.col("txn_date"))).alias("last_day"),
             F.bool_or(age.between(-horizon_days, -1)).alias("came_back"),
-            _features(as_of=0).alias("now"),
-            _features(as_of=horizon_days).alias("then"),
-            F.bool_or(age.between(0, horizon_days - 1)).cast("double").alias("label"),
+            F.count(past).alias("visits"),
+            F.max(past).alias("first_age"),
+            F.min(past).alias("last_age"),
         )
-        .where(F.isnotnull("last_day"))
+        .where("visits > 0")
     )
-    examples = customers.where(F.isnotnull("then"))
-    count, returned = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if 0 < returned < count:
-        learner = LogisticRegression(regParam=0.001, tol=1e-4)
-        model = learner.fit(examples.select(array_to_vector("then").alias("features"), "label"))
-        terms = (F.col("now")[at] * float(weight) for at, weight in enumerate(model.coefficients))
-        probability = 1 / (1 + F.exp(-sum(terms, start=F.lit(model.intercept))))
-    else:
-        # With one outcome or none there is nothing to learn but the smoothed base rate.
-        probability = F.lit((returned + 1) / (count + 2))
-    return customers.select(
-        "customer_id", "last_day", "came_back", probability.alias("probability")
+    patterns = customers.groupBy(*PATTERN).count().toArrow()
+    patterns = patterns.sort_by([(name, "ascending") for name in PATTERN])
+    chances = patterns.append_column("probability", [_return_chances(patterns, horizon_days)])
+    forecast = Lookup(purchases.sparkSession.createDataFrame(chances), stored=True)
+    return forecast.join(customers, PATTERN).select(
+        "customer_id", "last_day", "came_back", "probability"
+    )
+
+
+def _return_chances(patterns: pa.Table, horizon: int) -> np.ndarray:
+    """Fit the four shapes by maximum likelihood, and forecast each pattern."""
+    visits, first_age, last_age, customers = (column.to_numpy() for column in patterns.columns)
+    if not first_age.any():
+        return np.full(len(visits), 0.5)
+
+    def staying(shapes: np.ndarray, days: np.ndarray) -> np.ndarray:
+        return _log_chance(shapes[:2], visits - 1, days) + _log_chance(shapes[2:], 0, visits)
+
+    def either(shapes: np.ndarray) -> np.ndarray:
+        until_last = _log_chance(shapes[:2], visits - 1, first_age - last_age)
+        gone = until_last + _log_chance(shapes[2:], 1, visits)
+        return np.logaddexp(staying(shapes, first_age), gone)
+
+    shapes = _maximise(lambda tried: np.average(either(tried), weights=customers))
+    here, here_but_idle = (
+        np.exp(staying(shapes, days) - either(shapes)) for days in (first_age, first_age + horizon)
     )
+    return here - here_but_idle
+
+
+def _log_chance(log_shapes: np.ndarray, hits: np.ndarray | int, trials: np.ndarray) -> np.ndarray:
+    """Of one given sequence of ``hits`` in ``trials``, if their chance is beta-distributed."""
+
+    def rising(base: float) -> np.ndarray:
+        return np.concatenate([[0], np.cumsum(np.log(base + np.arange(trials.max())))])
+
+    a, b = np.exp(log_shapes)
+    return rising(a)[hits] + rising(b)[trials - hits] - rising(a + b)[trials]
 
 
-def _features(as_of: int) -> Column:
-    """Logarithms of recency, tenure and visit counts at the age ``as_of``; null if no visits."""
-    ago = F.when(F.col("age") >= as_of, F.col("age") - as_of)
-    recency, tenure, visits = F.min(ago), F.max(ago), F.count(ago)
-    overdue = recency * visits / (tenure + 1)
-    figures = [recency, tenure, visits, overdue, F.count_if(ago < 14), F.count_if(ago < 42)]
-    return F.when(visits > 0, F.array(*map(F.log1p, figures)))
+def _maximise(likelihood: Callable[[np.ndarray], float]) -> np.ndarray:
+    """Take the best step in any direction, and halve the step when none gains."""
+    shapes, best, step = _FIRST_GUESS, likelihood(_FIRST_GUESS), 1.0
+    while step > 1e-3:
+        moved = shapes + step * np.concatenate([_DIRECTIONS, -_DIRECTIONS])
+        moved = moved.clip(-_LARGEST_LOG_SHAPE, _LARGEST_LOG_SHAPE)
+        values = [likelihood(tried) for tried in moved]
+        if max(values) > best + 1e-9:
+            shapes, best = moved[np.argmax(values)], max(values)
+        else:
+            step /= 2
+    return shapes

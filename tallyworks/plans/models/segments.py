@@ -16,10 +16,6 @@ from tallyworks.workspace import checkpoint
 
 MEASURES = ("recency_days", "line_count", "spend")
 
-# The side of a grid cell in standard deviations, and the fewest cells that show enough detail.
-_CELL_SIDE = 0.1
-_FEWEST_CELLS = 1000
-
 
 def segment_customers(purchases: DataFrame, segments: int = 5, starts: int = 6) -> DataFrame:
     """Each customer's three measures and a ``segment``, numbered from the most recent buyers up.
@@ -42,18 +38,10 @@ def segment_customers(purchases: DataFrame, segments: int = 5, starts: int = 6)
 
 
 def _weighted_points(customers: DataFrame, point: Sequence[Column]) -> DataFrame:
-    """All customers, as the mean and the count of those in each cell of a fine grid.
-
-    The cells hardly grow in number with the customers, so the many passes of k-means stay cheap.
-    Where a few cells hold everyone, each different point is a cell of its own.
-    """
-    mean = array_to_vector(F.array(*map(F.avg, point))).alias("features")
-    weight = F.count("*").cast("double").alias("weight")
-    cell = [F.floor(x / _CELL_SIDE) for x in point]
-    cells = checkpoint(customers.groupBy(*cell).agg(mean, weight))
-    if cells.count() < _FEWEST_CELLS:
-        cells = checkpoint(customers.groupBy(*point).agg(mean, weight))
-    return cells.select("features", "weight")
+    """The distinct points, each with its number of customers."""
+    distinct = customers.groupBy(F.array(*point).alias("point")).count()
+    weight = F.col("count").cast("double").alias("weight")
+    return checkpoint(distinct.select(array_to_vector("point").alias("features"), weight))
 
 
 def _best_model(points: DataFrame, segments: int, starts: int) -> KMeansModel:

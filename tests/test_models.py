@@ -73,8 +73,19 @@ def test_recommendations_when_few_items_are_left(awkward):
     assert checked_offers(awkward)
 
 
-def test_customers_who_own_most_of_a_shortlist_still_get_all_their_offers(sample):
-    assert checked_offers(sample, shortlist=20)
+def test_every_customer_gets_the_best_scores_among_all_items(spark, cluster_like):
+    baskets = [range(95), *([1, 2 + n % 3, 10 + n, 60 + n] for n in range(40))]
+    rows = [(DAY, "t", n, item, 1, None, DAY) for n, items in enumerate(baskets) for item in items]
+    rows += [(DAY, "t", n, 2 + (n - 1) % 3, 1, None, DAY) for n in range(41)] * 9
+    purchases = table(spark, "purchases", [*rows, (DAY + timedelta(14), "t", 1, 1, 1, None, DAY)])
+    buyers, expected = Counter(item for items in baskets for item in items), []
+    for customer, owned in enumerate(baskets):
+        circle = baskets[customer % 3 :: 3]
+        votes = Counter(item for items in circle for item in items)
+        scores = {n: (votes[n] + count * (5 / 41)) / (len(circle) + 5) for n, count in buyers.items()}
+        best = sorted(buyers.keys() - owned, key=lambda item: (-scores[item], item))[:10]
+        expected += [(customer, at + 1, item, scores[item]) for at, item in enumerate(best)]
+    assert_rows(recommend(purchases, prior=5), expected)
 
 
 def checked_returns(purchases) -> pd.DataFrame:
@@ -86,15 +97,18 @@ def checked_returns(purchases) -> pd.DataFrame:
     return forecast
 
 
-def test_return_forecast_beats_recency_and_the_base_rate(sample):
-    forecast = checked_returns(sample)
+@pytest.mark.parametrize("days", [21, 28, 30, 56, 1_000])
+def test_return_forecast_beats_recency_and_the_base_rate(sample, days):
+    latest = sample.agg(F.max("txn_date")).first()[0]
+    forecast = checked_returns(sample.where(F.col("txn_date") > latest - timedelta(days)))
     came_back = forecast.came_back
 
     def area_under_curve(scores: pd.Series) -> float:
         return (scores.rank()[came_back].mean() - (came_back.sum() + 1) / 2) / (~came_back).sum()
 
     assert area_under_curve(forecast.probability) > area_under_curve(forecast.last_day)
-    assert ((forecast.probability - came_back) ** 2).mean() < 0.85 * came_back.var(ddof=0)
+    error = ((forecast.probability - came_back) ** 2).mean() / came_back.var(ddof=0)
+    assert error < {56: 0.9, 1_000: 0.85}.get(days, 1)
 
 
 def test_return_forecast_on_awkward_rows(awkward):
