@@ -29,8 +29,8 @@ def money_sum(amount: Column | str) -> Column:
 
 
 def money_total(amount: Column | str) -> Column:
-    """``money_sum``, but 0 if there are no amounts."""
-    return F.zeroifnull(money_sum(amount))
+    """``money_sum``, but 0 if there are no amounts; a sum that overflowed never reads as 0."""
+    return F.when(F.count(amount) > 0, money_sum(amount)).otherwise(F.lit(0).cast(MONEY_SUM))
 
 
 def from_cents(cents: str) -> Column:
