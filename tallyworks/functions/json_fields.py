@@ -2,6 +2,9 @@
 
 ``from_json`` accepts text after the object and turns numbers and objects into strings. Here a
 line must be exactly one object, and a field of the wrong JSON type reads as null.
+
+Spark's parser refuses nesting of 1,000 levels, numbers of over 1,000 digits and keys of over 50,000
+characters. Every job treats such a line as malformed, so it is quarantined and never lost.
 """
 
 from __future__ import annotations
@@ -33,6 +36,11 @@ def with_document(lines: DataFrame, text: str) -> DataFrame:
     return parsed.select(*lines.columns, evaluate_once(document=F.when(whole, document)))
 
 
+def root_of(document: Column) -> Column:
+    """The line's whole object, as a variant."""
+    return F.try_variant_get(document, _ROOT, "variant")
+
+
 def text_at(document: Column, path: str, shape: str = "string") -> Column:
     """The JSON string at ``path``, or the structs and arrays of strings that ``shape`` describes.
 

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import json
-from collections import Counter
-from collections.abc import Callable, Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyworks.functions.json_fields import root_of, with_document
+from tallyworks.functions.json_walk import kind_of, nested_values, shape_of
 from tallyworks.operators.rows import repeat
 from tallyworks.plans.activity.pushes import is_push
 from tallyworks.sources.archive import file_hour, parse_events
@@ -37,7 +34,7 @@ def hour_coverage(lines: DataFrame) -> DataFrame:
     calendar = (
         counts.agg(F.min(hour).alias("first"), F.max(hour).alias("last"))
         .selectExpr("first", "(last - first) div INTERVAL 1 HOUR + 1 AS hours")
-        .transform(repeat, "hours", "nth")
+        .transform(repeat, "hours", "nth", spread=True)
         .selectExpr("first + (nth - 1) * INTERVAL 1 HOUR AS file_hour")
     )
     return calendar.join(counts, "file_hour", "left").fillna(0)
@@ -47,54 +44,21 @@ def infer_fields(lines: DataFrame) -> DataFrame:
     """Every ``field_path`` and ``json_kind`` in the well-formed lines, and the lines that have it.
 
     Paths read like ``payload.commits[].sha``. A path is ``conflicting`` if it has several kinds
-    besides null, which Spark's own inference would hide by widening them to a string. No built-in
-    function walks JSON to any depth, so tasks do it in Python and pass on counts per batch.
+    besides null, which Spark's own inference would hide by widening them to a string. Lines that
+    differ only in their values are counted first, and each such shape is walked once.
     """
+    sound = with_document(lines.select("line_text"), "line_text").where(F.isnotnull("document"))
+    shapes = sound.groupBy(shape_of(F.col("line_text")).alias("shape")).count()
+    values = nested_values(root_of(F.col("document")), F.col("shape"), numbered=False)
+
+    def field(node: Column) -> Column:
+        return F.struct(node["path"].alias("field_path"), kind_of(node["value"]).alias("json_kind"))
+
     kinds_of_path = F.count_if(F.col("json_kind") != "null").over(Window.partitionBy("field_path"))
     return (
-        lines.select("line_text")
-        .mapInArrow(_field_counter(), "field_path string, json_kind string, lines bigint")
+        with_document(shapes, "shape")
+        .select("count", F.inline(F.array_distinct(F.transform(values, field))))
         .groupBy("field_path", "json_kind")
-        .agg(F.sum("lines").alias("line_count"))
+        .agg(F.sum("count").alias("line_count"))
         .withColumn("conflicting", kinds_of_path > 1)
     )
-
-
-def _field_counter() -> Callable:
-    """A task that counts the fields in batches of lines. As a closure, it needs no installing."""
-    kinds = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean"}
-
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
-
-    def fields_of(document: dict) -> set[tuple[str, type]]:
-        found, pending = set(), list(document.items())
-        while pending:
-            path, value = pending.pop()
-            kind = type(value)
-            found.add((path, kind))
-            if kind is dict:
-                pending += [(f"{path}.{key}", inner) for key, inner in value.items()]
-            elif kind is list:
-                pending += [(f"{path}[]", inner) for inner in value]
-        return found
-
-    def count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = json.JSONDecoder(parse_int=float, parse_constant=refuse)
-        for batch in batches:
-            counts = Counter()
-            for line in batch["line_text"].to_pylist():
-                try:
-                    document = decoder.decode(line)
-                except (RecursionError, ValueError):
-                    continue
-                if isinstance(document, dict):
-                    counts.update(fields_of(document))
-            if counts:
-                # A key may hold half of a surrogate pair, which UTF-8 cannot express.
-                paths = [path.encode(errors="replace").decode() for path, _ in counts]
-                names = [kinds.get(kind, "null") for _, kind in counts]
-                lines = list(counts.values())
-                yield pa.record_batch({"field_path": paths, "json_kind": names, "lines": lines})
-
-    return count_fields
