@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.joins import repeated_join
-from tallyworks.workspace import checkpoint, materialize
+from tallyworks.operators.joins import Lookup
+from tallyworks.workspace import materialize, scratch_folder
 
 
 def connected_components(edges: DataFrame, batches_per_block: int = 100) -> DataFrame:
@@ -25,15 +25,19 @@ def connected_components(edges: DataFrame, batches_per_block: int = 100) -> Data
     within a block of edges into the node with the lowest of freshly drawn hashes. That removes a
     constant share of the nodes on average, even along chains, so the passes are logarithmic in
     number (randomised contraction; Bögeholz, Brand and Todor, 2020). A block is at most
-    ``batches_per_block`` Arrow batches, and a hub's edges may fill many blocks.
+    ``batches_per_block`` Arrow batches, and a hub's edges may fill many blocks. Once the edges
+    left fit into one block, they are not dealt out again.
     """
     node_type = edges.schema["source"].dataType.simpleString()
     both_ways = "inline(array(struct(source, target), struct(target AS source, source AS target)))"
     edges = edges.selectExpr(both_ways)
-    levels = []
+    batch_rows = int(edges.sparkSession.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+    levels, fits_one_block = [], False
     for seed in count():
         hashes = [F.xxhash64(F.lit(seed), end).alias(f"{end}_hash") for end in ("source", "target")]
         blocks = edges.hint("rebalance", "source").sortWithinPartitions("source", "target")
+        if fits_one_block:
+            blocks = edges.coalesce(1)
         merged = blocks.select("source", "target", *hashes).mapInArrow(
             _block_merger(batches_per_block), f"node {node_type}, root {node_type}, own boolean"
         )
@@ -45,8 +49,9 @@ def connected_components(edges: DataFrame, batches_per_block: int = 100) -> Data
         levels.append(level.select("node", F.col("parent").alias("component")))
         edges = level.selectExpr("parent AS source", "explode(roots) AS target")
         edges = edges.where(F.col("source") != F.col("target"))
-        if edges.isEmpty():
+        if not (left := edges.count()):
             return reduce(_pass_down, reversed(levels))
+        fits_one_block = left <= batches_per_block * batch_rows
 
 
 def _pass_down(upper: DataFrame, lower: DataFrame) -> DataFrame:
@@ -90,23 +95,21 @@ def nearest_origins(memberships: DataFrame, origins: DataFrame) -> DataFrame:
     ``memberships`` holds distinct (``member``, ``group``) rows and ``origins`` distinct members.
     Every member that can be reached gets its fewest ``hops`` and the lowest ``origin`` at that
     distance. A hop passes through the group itself, so its members are never paired.
+
+    A hop settles all groups of its frontier, and their rows leave the graph, so later hops read
+    only what is left. The levels are written to the folders of one table.
     """
-    frontier = checkpoint(origins.selectExpr("member", "0 AS hops", "member AS origin"))
-    levels = [frontier]
-    nearest = F.min("hops").alias("hops"), F.min("origin").alias("origin")
-    new = F.every(F.isnotnull("hops")).alias("new")
-    with (
-        repeated_join(memberships, ["member"]) as groups_of,
-        repeated_join(memberships, ["group"]) as members_of,
-    ):
-        while not frontier.isEmpty():
-            groups = groups_of(frontier).groupBy("group").agg(*nearest)
-            reached = members_of(groups).selectExpr("member", "hops + 1 AS hops", "origin")
-            # A neighbour of the frontier is either new or on one of the last two levels.
-            # Those levels take part without their hops, which marks their members as seen.
-            for level in levels[-2:]:
-                reached = reached.unionByName(level.select("member"), allowMissingColumns=True)
-            members = reached.groupBy("member").agg(*nearest, new)
-            frontier = checkpoint(members.where("new").drop("new"))
-            levels.append(frontier)
-    return reduce(DataFrame.unionByName, levels)
+    spark = memberships.sparkSession
+    levels = scratch_folder(spark, "levels")
+    reached = origins.selectExpr("member", "member AS origin")
+    nearest = F.min("origin").alias("origin")
+    for hops in count():
+        reached.write.parquet(level := f"{levels}/hops={hops}")
+        frontier = Lookup(spark.read.schema(reached.schema).parquet(level), stored=True)
+        if not frontier.count:
+            return spark.read.parquet(levels).selectExpr("member", "int(hops) AS hops", "origin")
+        groups = Lookup(frontier.join(memberships, ["member"]).groupBy("group").agg(nearest))
+        marked = materialize(groups.join(memberships, ["group"], "left"))
+        reached = marked.where(F.isnotnull("origin")).groupBy("member").agg(nearest)
+        reached = frontier.join(reached, ["member"], "left_anti")
+        memberships = marked.where(F.isnull("origin")).drop("origin")

@@ -35,3 +35,12 @@ def test_nearest_origin_prefers_fewer_hops_and_then_the_lower_name(spark):
     )
     expected = "y0y z0z a1z e1y f1y b2y d2y g2y c3y".split()
     assert_rows(reached, [(member, int(hops), origin) for member, hops, origin in expected])
+
+
+def test_later_hops_read_only_what_is_not_settled(spark):
+    rows = [(member, 0) for member in range(300)] + [(299, 1), (300, 1), (300, 2), (301, 2)]
+    memberships = spark.createDataFrame(rows, "member int, group int")
+    with mock.patch.object(graph, "materialize", wraps=graph.materialize) as saved:
+        reached = graph.nearest_origins(memberships, memberships.where("member = 0"))
+    assert_rows(reached.groupBy("hops").count(), [(0, 1), (1, 299), (2, 1), (3, 1)])
+    assert [call.args[0].count() for call in saved.call_args_list] == [304, 4, 2, 0]
