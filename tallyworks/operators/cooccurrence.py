@@ -58,7 +58,9 @@ def group_baskets(
     lines: DataFrame, key: Sequence[str], item: str, width: int = NARROW_WIDTH
 ) -> Baskets:
     """The sets of distinct integer items that share a ``key``; lines with a null are left out."""
-    members = where_known(lines, *key, item).select(*key, F.col(item).alias("item"))
+    known = where_known(lines, *key, item).select(*key, item)
+    key = [f"key_{at}" for at in range(len(key))]
+    members = known.toDF(*key, "item")
     wide, wide_count = None, 0
     # Counting lines is cheap. Only the baskets with many have their distinct items counted.
     long_baskets = Lookup(members.groupBy(*key).count().where(F.col("count") > width).select(*key))
@@ -113,27 +115,37 @@ def pair_counts(baskets: Baskets, at_least: int) -> DataFrame:
 def neighbour_counts(baskets: Baskets, narrow_links: DataFrame) -> DataFrame:
     """For each ``item`` that shares a basket, the number of its different ``neighbours``.
 
-    ``narrow_links`` holds the distinct pairs of the narrow baskets in both directions. An item's
-    widest basket counts by its size, and only the partners outside of it are listed.
+    ``narrow_links`` holds the distinct pairs of the narrow baskets in both directions. Items that
+    lie in exactly the same wide baskets are of one *kind*, and the union of those baskets is sized
+    once for it: the widest counts by its size, and only the kinds outside of that are listed.
     """
-    links = narrow_links.selectExpr("item_b AS item", "item_a AS partner")
+    links = narrow_links.selectExpr("item_b AS item", "item_a AS other")
     if baskets.wide is None:
         return links.groupBy("item").agg(F.count("*").alias("neighbours"))
 
-    widest = Lookup(top_per_group(baskets.wide, ["item"], ["basket"], 1).drop("place"))
-    others = baskets.wide.join(widest.table, ["basket", "item"], "left_anti")
-    elsewhere = _partners(others, baskets.wide, baskets.width).toDF("item", "partner")
-    elsewhere = materialize(elsewhere.union(widest.join(links, ["item"], "left_semi")).distinct())
-    outside = Lookup(baskets.wide.drop("size"), stored=True).join(
-        widest.join(elsewhere, ["item"]), ["basket", "partner"], "left_anti", item="partner"
-    )
-    listed = outside.select("item").union(widest.join(links, ["item"], "left_anti").select("item"))
-    return (
-        listed.withColumn("neighbours", F.lit(1))
-        .unionByName(widest.table.select("item", (F.col("size") - 1).alias("neighbours")))
-        .groupBy("item")
-        .agg(F.sum("neighbours").alias("neighbours"))
-    )
+    fingerprint = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "basket")) for half in range(2)))
+    kinds = Lookup(baskets.wide.groupBy("item").agg(fingerprint.alias("kind")))
+    members = Lookup(kinds.join(baskets.wide, ["item"]).groupBy("basket", "size", "kind").count())
+    widest = Lookup(top_per_group(members.table, ["kind"], ["basket"], 1).drop("place"))
+
+    def outside_widest(pairs: DataFrame) -> DataFrame:
+        placed = widest.join(pairs, ["kind"], "left").select(*pairs.columns, "basket")
+        return members.join(placed, ["basket", "partner"], "left_anti", kind="partner")
+
+    sizes = members.table.groupBy("basket").agg(F.count("*").alias("size"))
+    listed = lookup_join(members.table.selectExpr("basket", "kind AS item"), sizes, ["basket"])
+    others = widest.join(listed, ["basket", "item"], "left_anti", kind="item")
+    elsewhere = Lookup(_partners(others, listed, baskets.width).toDF("kind", "partner").distinct())
+    outside = outside_widest(elsewhere.table).select("kind", "partner")
+    parts = widest.join(outside, ["partner"], kind="partner").select("kind", "count")
+    parts = parts.union(widest.table.selectExpr("kind", "size - 1"))
+    through_wide = kinds.table.join(parts.groupBy("kind").agg(F.sum("count").alias("count")), "kind")
+
+    links = kinds.join(links, ["item"], "left")
+    links = kinds.join(links, ["other"], "left", item="other", kind="partner")
+    only_narrow = elsewhere.join(outside_widest(links), ["kind", "partner"], "left_anti")
+    counts = through_wide.select("item", "count").union(only_narrow.selectExpr("item", "1"))
+    return counts.groupBy("item").agg(F.sum("count").alias("neighbours"))
 
 
 def frequent_sets(baskets: Baskets, at_least: int, max_size: int) -> DataFrame:
