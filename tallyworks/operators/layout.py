@@ -18,9 +18,15 @@ def key_partition(key: str, partitions: int) -> Column:
     return F.coalesce(F.pmod(F.col(key), partitions), F.lit(0)).cast("int")
 
 
-def place_by_key(rows: DataFrame, key: str, partitions: int) -> DataFrame:
-    """Move every row to its ``key_partition``. Ask ``hot_keys`` first whether that is wise."""
-    return rows.repartitionById(partitions, key_partition(key, partitions))
+def place_by_key(rows: DataFrame, key: str, partitions: int, home: str | None = None) -> DataFrame:
+    """Move every row to its ``key_partition``. Ask ``hot_keys`` first whether that is wise.
+
+    That partition can be kept in a column ``home``. Grouping by it, among other columns, tells
+    Spark that the rows are already in place, and takes no further shuffle.
+    """
+    if home is None:
+        return rows.repartitionById(partitions, key_partition(key, partitions))
+    return rows.withColumn(home, key_partition(key, partitions)).repartitionById(partitions, home)
 
 
 def split_evenly(rows: DataFrame, order: Order, partitions: int) -> DataFrame:

@@ -49,6 +49,15 @@ def with_place(rows: DataFrame, order: Order, name: str = "place") -> DataFrame:
     return slices.drop(SLICE)
 
 
+def with_place_and_length(rows: DataFrame, order: Order) -> tuple[DataFrame, int]:
+    """``with_place``, and the number of rows, which the slices' sizes give without another pass."""
+    slices = sorted_slices(rows, order, place=row_in_partition())
+    sizes = dict(slices.groupBy(SLICE).count().collect())
+    starts = [0, *accumulate(sizes.get(at, 0) for at in range(_slice_count(slices)))]
+    place = number_array(starts)[F.col(SLICE)] + F.col("place")
+    return slices.withColumn("place", place).drop(SLICE), starts[-1]
+
+
 def with_running_totals(
     rows: DataFrame, order: Order, amounts: Mapping[str, Column], within: Sequence[str] = ()
 ) -> DataFrame:

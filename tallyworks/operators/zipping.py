@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallyworks.operators.ordering import with_place
+from tallyworks.operators.ordering import with_place_and_length
 
 
 class UnequalLengthError(ValueError):
@@ -15,14 +15,13 @@ def zip_lists(left: DataFrame, right: DataFrame, position: str = "pos") -> DataF
     """Pair the i-th row of ``left`` with the i-th row of ``right``, as ``place`` i from 1.
 
     The unique ``position`` only orders each list; it may have gaps and differ between the lists.
-    Lengths are compared before any sorting. The lists are then numbered and joined on their
-    numbers, which no element can skew.
+    Each list is sorted once. They are then joined by hash on their numbers, which no element can
+    skew.
     """
     if shared := set(left.columns) & set(right.columns) - {position}:
         raise ValueError(f"both lists have the columns {sorted(shared)}")
-    left_length, right_length = left.count(), right.count()
+    firsts, left_length = with_place_and_length(left, [position])
+    seconds, right_length = with_place_and_length(right, [position])
     if left_length != right_length:
         raise UnequalLengthError(f"cannot pair lists of {left_length} and {right_length} elements")
-
-    firsts, seconds = (with_place(side, [position]).drop(position) for side in (left, right))
-    return firsts.join(seconds.hint("merge"), "place")
+    return firsts.drop(position).join(seconds.drop(position).hint("shuffle_hash"), "place")

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.text import ascii_lower
-from tallyworks.operators.joins import flag_members, keep_members
+from tallyworks.operators.joins import Lookup, flag_members, keep_members
 from tallyworks.operators.keyed import count_by_key
-from tallyworks.operators.ordering import top, with_place, with_running_totals
+from tallyworks.operators.ordering import top, top_per_group, with_place, with_running_totals
 from tallyworks.operators.rows import where_known
+from tallyworks.workspace import checkpoint
 
 PUSH = "PushEvent"
 
@@ -66,20 +67,26 @@ def leaderboard(events: DataFrame, employees: DataFrame) -> DataFrame:
 
 
 def daily_leaders(events: DataFrame, size: int = 10) -> DataFrame:
-    """Each day's ``size`` busiest logins, with their place in the previous day's full ranking."""
-    counts = (
+    """Each day's ``size`` busiest logins, with their place in the previous day's full ranking.
+
+    That ranking is never made: a leader's place in it is the number of logins not behind them.
+    """
+    counts = checkpoint(
         where_known(flat_pushes(events), "created_at", "login")
         .groupBy(F.col("created_at").cast("date").alias("push_day"), "login")
         .agg(F.count("*").alias("pushes"))
     )
-    ranked = with_running_totals(counts, busiest_first(), {"place": F.lit(1)}, within=["push_day"])
-    own_days = Window.partitionBy("login").orderBy("push_day")
-    pushed_yesterday = F.lag("push_day").over(own_days) == F.date_sub("push_day", 1)
-    return (
-        ranked.withColumn("previous_place", F.when(pushed_yesterday, F.lag("place").over(own_days)))
-        .where(F.col("place") <= size)
-        .select("push_day", F.col("place").cast("int"), "login", "pushes", "previous_place")
+    leaders = Lookup(top_per_group(counts, ["push_day"], busiest_first(), size))
+    eves = counts.withColumn("push_day", F.date_add("push_day", 1))
+    returning = leaders.join(eves, ["push_day", "login"], "left_semi")
+    rivals = Lookup(returning).join(eves, ["push_day"], login="leader", pushes="mark")
+    previous = (
+        rivals.where("pushes > mark OR pushes = mark AND login <= leader")
+        .groupBy("push_day", F.col("leader").alias("login"))
+        .agg(F.count("*").alias("previous_place"))
     )
+    placed = leaders.table.join(previous, ["push_day", "login"], "left")
+    return placed.select("push_day", "place", "login", "pushes", "previous_place")
 
 
 def employee_share_per_repo(events: DataFrame, employees: DataFrame) -> DataFrame:

@@ -24,6 +24,11 @@ class KeyLayout(NamedTuple):
     lists: DataFrame
     report: DataFrame
 
+    def gathered_contents(self) -> DataFrame:
+        """Each list with the ``partition_id`` that it lies in; nulls for an empty partition."""
+        empty = self.report.where("stage = 'gathered' AND key_count = 0").select("partition_id")
+        return with_partition_id(self.lists).unionByName(empty, allowMissingColumns=True)
+
 
 class EvenLayout(NamedTuple):
     """A list cut into consecutive partitions, and a report on them."""
@@ -41,39 +46,42 @@ def lay_out_by_key(pairs: DataFrame, partitions: int = 4) -> KeyLayout:
     flood its partition. They are written out again only for a caller who reads them.
     """
     key, times = "pair_key", F.col("times")
-    counted = count_values(pairs, key, F.col("pair_value"))
-    values = (
-        F.sum(F.when(F.isnotnull("value"), times)).alias("size"),
-        F.sum(F.col("value") * times).alias("sum"),
+    hashed = place_by_key(count_values(pairs, key, F.col("pair_value")), key, partitions, "home")
+    gathered = (
+        hashed.withColumn("hashed_in", F.spark_partition_id())
+        .groupBy("home", "hashed_in", key)
+        .agg(
+            collect_runs(keep_nulls=False).alias("runs"),
+            F.sum(times).alias("pairs"),
+            F.sum(F.when(F.isnotnull("value"), times)).alias("size"),
+            F.sum(F.col("value") * times).alias("sum"),
+        )
     )
-
-    hashed = place_by_key(counted, key, partitions)
-    hashed_keys = with_partition_id(hashed).groupBy("partition_id", key)
-    hashed_keys = hashed_keys.agg(F.sum(times).alias("records"), *values)
-
-    runs = counted.groupBy(key).agg(collect_runs(keep_nulls=False).alias("runs"), *values)
-    gathered = place_by_key(runs, key, partitions)
-    gathered_keys = with_partition_id(gathered.drop("runs")).withColumn("records", F.lit(1))
-
     return KeyLayout(
         pairs=repeat(hashed, "times").select(key, F.col("value").alias("pair_value")),
         lists=gathered.select(key, expand_runs(F.col("runs")).alias("value_list")),
-        report=_stage_report("hashed", hashed_keys, partitions).unionByName(
-            _stage_report("gathered", gathered_keys, partitions)
-        ),
+        report=_stage_report(gathered.drop("runs"), partitions),
     )
 
 
-def _stage_report(stage: str, keys: DataFrame, partitions: int) -> DataFrame:
-    filled = keys.groupBy("partition_id").agg(
+def _stage_report(keys: DataFrame, partitions: int) -> DataFrame:
+    """Both stages in one pass: a key counts where its pairs lay, and where its list lies."""
+    located = keys.withColumn("gathered_in", F.spark_partition_id()).selectExpr(
+        "*",
+        """stack(2, 'hashed', hashed_in, pairs, 'gathered', gathered_in, 1L)
+           AS (stage, partition_id, records)""",
+    )
+    filled = located.groupBy("stage", "partition_id").agg(
         F.sum("records").alias("record_count"),
         F.count("*").alias("key_count"),
         F.sum("size").alias("value_count"),
         F.sum("sum").alias("value_sum"),
         F.max("size").alias("largest_key_values"),
     )
-    report = with_empty_partitions(filled, partitions).fillna(0)
-    return report.select(F.lit(stage).alias("stage"), "*")
+    every = keys.sparkSession.range(partitions, numPartitions=1).selectExpr(
+        "explode(array('hashed', 'gathered')) AS stage", "int(id) AS partition_id"
+    )
+    return every.join(filled, every.columns, "left").fillna(0)
 
 
 def lay_out_evenly(numbers: DataFrame, partitions: int = 12) -> EvenLayout:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,13 +14,20 @@ from tallyworks.operators.ordering import top
 from tallyworks.plans.retail import customers, products
 from tallyworks.plans.retail.promotions import STANDARD, Promotions
 from tallyworks.sources.delimited import PRODUCT_LINES, PURCHASE_LINES
-from tallyworks.sources.feeds import malformed_by_feed, open_feed, require_well_formed, well_formed
+from tallyworks.sources.feeds import (
+    malformed_by_feed,
+    open_feed,
+    require_well_formed,
+    well_formed,
+    without_sound_text,
+)
 from tallyworks.sources.store import QUARANTINE, Store, Table, replace
 from tallyworks.workspace import materialize
 
 REPORT = Table("report")
 
 SECTIONS = ("transactions", "most_transactions", "highest_spend", "product_revenue", "not_sold")
+_ABOUT_A_LINE = ("line_id", "file_name", "line_text", "reason")
 _CELLS = {"subject_id": "bigint", "product_name": "string", "n": "bigint", "amount": "double"}
 
 
@@ -30,47 +38,49 @@ def run_retail_report(
     output: str,
     promotions: Promotions = STANDARD,
     strict: bool = False,
+    listed: int = 10,
 ) -> DataFrame:
     """Read both feeds, store the tables ``report`` and ``quarantine``, and return the report.
 
-    With ``strict``, a malformed line raises ``MalformedLineError`` and nothing is stored.
-    """
-    catalog_lines = open_feed(spark, catalog_path).lines()
-    purchase_lines = open_feed(spark, purchases_path).lines()
-    rejected = malformed_by_feed(
-        product_lines=PRODUCT_LINES.parse_unusual(catalog_lines),
-        purchase_lines=PURCHASE_LINES.parse_unusual(purchase_lines),
-    )
-    if strict:
-        require_well_formed(rejected)
-    catalog = well_formed(PRODUCT_LINES.parse(catalog_lines))
-    purchases = well_formed(PURCHASE_LINES.parse(purchase_lines))
-    store = Store(spark, output)
-    store.commit(
-        replace(REPORT, build_report(purchases, catalog, promotions)), replace(QUARANTINE, rejected)
-    )
-    return store.read(REPORT)
-
-
-def build_report(
-    purchases: DataFrame, catalog: DataFrame, promotions: Promotions = STANDARD, listed: int = 10
-) -> DataFrame:
-    """The report's rows, from a single pass over the purchases. The sections are:
+    Its sections are:
 
     - ``transactions``: ``n`` lines in all, gifts included;
     - ``most_transactions``: the customer with the most lines, ``n``;
     - ``highest_spend``: the customer with the largest ``amount`` after discounts;
     - ``product_revenue``: the first ``listed`` sold products by name, with place ``n`` and revenue;
     - ``not_sold``: every catalog row without a purchase line.
+
+    Each feed is read and parsed once. With ``strict``, a malformed line raises
+    ``MalformedLineError`` and nothing is stored.
     """
+    catalog = PRODUCT_LINES.parse(open_feed(spark, catalog_path).lines())
+    catalog = materialize(without_sound_text(catalog))
+
+    # A malformed line keeps what tells it apart, and so passes through the sums as its own group.
+    purchases = PURCHASE_LINES.parse(open_feed(spark, purchases_path).lines())
+    about = {name: F.when(F.isnotnull("reason"), F.col(name)) for name in _ABOUT_A_LINE}
+    sums = _sums(purchases.withColumns(about), promotions, apart=_ABOUT_A_LINE)
+    rejected = malformed_by_feed(product_lines=catalog, purchase_lines=sums.where("of_customer"))
+    if strict:
+        require_well_formed(rejected)
+    report, store = _sections(well_formed(sums), well_formed(catalog), listed), Store(spark, output)
+    store.commit(replace(REPORT, report), replace(QUARANTINE, rejected))
+    return store.read(REPORT)
+
+
+def _sums(purchases: DataFrame, promotions: Promotions, apart: Sequence[str] = ()) -> DataFrame:
+    """The figures of each customer and of each item, never mixing different values of ``apart``."""
     keys = ["customer_id", "item_id"]
-    sums = materialize(
-        purchases.groupingSets([[key] for key in keys], *keys).agg(
+    return materialize(
+        purchases.groupingSets([[key, *apart] for key in keys], *keys, *apart).agg(
             (F.grouping("customer_id") == 0).alias("of_customer"),
             *promotions.customer_figures(),
             money_total("total_price").alias("revenue"),
         )
     )
+
+
+def _sections(sums: DataFrame, catalog: DataFrame, listed: int) -> DataFrame:
     all_lines = sums.where("of_customer").agg(F.zeroifnull(F.sum("line_count")).alias("line_count"))
     buyers = sums.where(F.isnotnull("customer_id"))
     items = sums.where(F.isnotnull("item_id")).selectExpr("item_id AS product_id", "revenue")

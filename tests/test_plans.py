@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tallyworks.registry import QUERIES
-from tests.support import plan_of, settings
+from tests.support import plan_of, recorded_plans, settings
 
 
 @pytest.fixture
@@ -53,3 +53,40 @@ def test_products_are_one_plain_aggregation(plan):
 
 def test_the_push_report_reads_the_archive_once(plan):
     assert plan("employee_push_report").count("archive_lines") == 1
+
+
+@pytest.fixture
+def steps(plan):
+    """The plans of all that a query stores on its way, and then its last plan."""
+
+    def of(name: str) -> str:
+        with recorded_plans() as plans:
+            last = plan(name)
+        return "".join([*plans, last])
+
+    return of
+
+
+def test_the_retail_report_reads_each_feed_once(steps):
+    physical = steps("retail_report")
+    assert physical.count("purchase_lines.parquet") == physical.count("product_lines.parquet") == 1
+
+
+def test_the_employee_list_is_applied_before_any_shuffle(steps):
+    before_the_join = steps("allowlisted_leaderboard").partition("LeftSemi")[2]
+    assert "repo_events" in before_the_join.partition("Exchange")[0]
+
+
+@pytest.mark.parametrize(
+    "name, inputs, sorts, shuffles",
+    [
+        ("positional_zip", ["word_list", "number_list"], 2, 6),
+        ("partition_layout_report", ["int_pairs"], 0, 3),
+        ("daily_top_pushers", ["repo_events"], 0, 7),
+    ],
+)
+def test_inputs_are_read_once_and_shuffled_little(steps, name, inputs, sorts, shuffles):
+    physical = steps(name)
+    assert [physical.count(f"{table}.parquet") for table in inputs] == [1] * len(inputs)
+    assert physical.count("Exchange rangepartitioning") == sorts
+    assert physical.count("- Exchange") <= shuffles
