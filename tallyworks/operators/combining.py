@@ -1,6 +1,7 @@
 """Aggregation per key by the caller's own Python rules.
 
-This is the slow path: prefer ``keyed`` and ``gathering`` wherever built-in aggregates will do.
+This is the slow path, for states that only Python can hold. Prefer ``keyed`` wherever built-in
+aggregates will do, and ``folding`` for rules that column expressions can state.
 """
 
 from __future__ import annotations
@@ -61,29 +62,40 @@ def combine_by_key(
     result_schema = StructType().add(key, key_type).add("result", DataType.fromDDL(result_type))
     states_arrow, result_arrow = to_arrow_schema(states_schema), to_arrow_schema(result_schema)
 
-    def tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def identity(owner: Any) -> Any:
+        """A stand-in that is hashable, and equal wherever Spark takes two keys to be equal."""
+        if isinstance(owner, (dict, list, tuple)):
+            return tuple(map(identity, owner.values() if isinstance(owner, dict) else owner))
+        return owner if owner == owner else "NaN"
+
+    def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            yield from zip(batch[0].to_pylist(), batch[1].to_pylist())
+            owners = batch[0].to_pylist()
+            yield from zip(map(identity, owners), owners, batch[1].to_pylist())
 
-    def packed(states: dict) -> pa.RecordBatch:
-        return pa.record_batch(
-            [list(states), [pickle.dumps(state) for state in states.values()]], schema=states_arrow
-        )
+    def packed(owners: list, states: dict) -> pa.RecordBatch:
+        return pa.record_batch([owners, [*map(pickle.dumps, states.values())]], schema=states_arrow)
 
     def extend_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        states = {}
-        for owner, element in tuples(batches):
-            states[owner] = extend(states[owner], element) if owner in states else create(element)
+        owners, states = [], {}
+        for name, owner, element in rows_of(batches):
+            if name in states:
+                states[name] = extend(states[name], element)
+            else:
+                owners.append(owner)
+                states[name] = create(element)
             if len(states) >= keys_in_memory:
-                yield packed(states)
-                states = {}
-        yield packed(states)
+                yield packed(owners, states)
+                owners, states = [], {}
+        yield packed(owners, states)
+
+    def merged(rows: Iterator[tuple]) -> tuple:
+        _, owner, first = next(rows)
+        others = (pickle.loads(state) for *_, state in rows)
+        return owner, finish(reduce(merge, others, pickle.loads(first)))
 
     def merge_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = (
-            (owner, finish(reduce(merge, (pickle.loads(state) for _, state in states))))
-            for owner, states in groupby(tuples(batches), itemgetter(0))
-        )
+        results = (merged(rows) for _, rows in groupby(rows_of(batches), itemgetter(0)))
         while chunk := list(islice(results, _OUTPUT_BATCH_ROWS)):
             yield pa.record_batch([list(column) for column in zip(*chunk)], schema=result_arrow)
 

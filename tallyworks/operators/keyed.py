@@ -1,6 +1,7 @@
 """Reductions and folds per key. All are plain aggregates, so hot keys combine map-side.
 
-Null is a key like any other, and null values are skipped.
+Null is a key like any other, and null values are skipped. For operations of one's own, and for any
+number of key columns, see ``folding``.
 """
 
 from __future__ import annotations

@@ -1,12 +1,18 @@
-"""A per-key profile that shows how to aggregate with rules of one's own."""
+"""Summaries that show how to aggregate with rules and operations of one's own."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
 
-from tallyworks.operators.combining import aggregate_by_key
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-Profile = tuple[int, int, list[int]]
+from tallyworks.operators.folding import Rules, fold_groups, reduction
+
+MODULUS = 1_000_000_007
+
+# Euclid's algorithm ends within this many steps on numbers of up to 2^31.
+_EUCLID_STEPS = 47
 
 
 def profile_values(pairs: DataFrame, largest: int = 3) -> DataFrame:
@@ -15,25 +21,40 @@ def profile_values(pairs: DataFrame, largest: int = 3) -> DataFrame:
     No built-in aggregate keeps just the few largest distinct values; these rules do.
     """
 
-    def extend(profile: Profile, value: int | None) -> Profile:
-        if value is None:
-            return profile
-        values, evens, best = profile
-        if (len(best) < largest or value > best[-1]) and value not in best:
-            best = sorted([*best, value], reverse=True)[:largest]
-        return values + 1, evens + (value % 2 == 0), best
-
-    def merge(left: Profile, right: Profile) -> Profile:
-        best = sorted({*left[2], *right[2]}, reverse=True)[:largest]
-        return left[0] + right[0], left[1] + right[1], best
-
-    profiles = aggregate_by_key(
-        pairs,
-        "pair_key",
-        "pair_value",
-        start=lambda: (0, 0, []),
-        extend=extend,
-        merge=merge,
-        result_type="struct<value_count bigint, even_count bigint, largest_values array<int>>",
-    )
-    return profiles.select("pair_key", "result.*")
+    def merge(left: Column, right: Column) -> Column:
+        counts = (left[name] + right[name] for name in ("value_count", "even_count"))
+        both = F.array_union(left["largest_values"], right["largest_values"])
+        return F.struct(*counts, F.slice(F.sort_array(both, asc=False), 1, largest))
+
+    def extend(profile: Column, value: Column) -> Column:
+        even = (value % 2 == 0).cast("int")
+        own = {"value_count": 1, "even_count": even, "largest_values": F.array(value)}
+        return F.when(value.isNull(), profile).otherwise(merge(profile, own).cast(shape))
+
+    shape = "struct<value_count bigint, even_count bigint, largest_values array<int>>"
+    rules = Rules(shape, F.struct(F.lit(0), F.lit(0), F.array()), extend, merge)
+    profiles = fold_groups(pairs, ["pair_key"], "pair_value", {"profile": rules})
+    return profiles.select("pair_key", "profile.*")
+
+
+def quantity_factors(purchases: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group, of its non-zero quantities without their signs: their ``value_count``, their
+    ``common_divisor``, which is the pack size that explains them all, and their product modulo
+    ``MODULUS``, which is a checksum that does not depend on their order.
+    """
+    quantity = F.nullif(F.abs(F.col("items_num").cast("bigint")), F.lit(0))
+    count = Rules("bigint", F.lit(0), lambda n, x: n + x.isNotNull().cast("int"), lambda a, b: a + b)
+    results = {
+        "value_count": count,
+        "common_divisor": reduction(_common_divisor, "bigint"),
+        "product_mod": reduction(lambda a, b: a * b % MODULUS, "bigint", start=1),
+    }
+    return fold_groups(purchases, keys, quantity, results)
+
+
+def _common_divisor(a: Column, b: Column) -> Column:
+    def step(pair: Column, _: Column) -> Column:
+        return F.when(pair[1] == 0, pair).otherwise(F.array(pair[1], pair[0] % pair[1]))
+
+    euclid = F.aggregate(F.array_repeat(F.lit(0), _EUCLID_STEPS), F.array(a, b), step)[0]
+    return F.when(b % a == 0, a).otherwise(euclid)

@@ -95,6 +95,22 @@ def custom_aggregate_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.profile_values(read_table(spark, data_dir, "int_pairs"))
 
 
+def custom_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The common divisor and a checksum of the quantities, per customer and item and overall."""
+    purchases = read_table(spark, data_dir, "purchases")
+    detail, overall = (
+        profiles.quantity_factors(purchases, keys).select(F.lit(scope).alias("scope"), "*")
+        for scope, keys in [("customer_item", ["customer_id", "item_id"]), ("all", [])]
+    )
+    return detail.unionByName(overall, allowMissingColumns=True)
+
+
+def gathered_partition_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each key's list of values in the one of four partitions that holds it, empty ones too."""
+    placed = placement.lay_out_by_key(read_table(spark, data_dir, "int_pairs"))
+    return placed.gathered_contents().select("partition_id", "pair_key", "value_list")
+
+
 def partition_layout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each of four partitions holds when pairs, and then their lists, are placed by key."""
     return placement.lay_out_by_key(read_table(spark, data_dir, "int_pairs")).report
