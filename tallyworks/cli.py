@@ -12,10 +12,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.operators.layout import with_partition_id
+from tallyworks.plans.activity.all_fields import read_pushes
 from tallyworks.plans.activity.report import run_push_report
-from tallyworks.plans.ingest import catalog, daily_sales, history, loading
+from tallyworks.plans.ingest import catalog, daily_sales, history, loading, warehouse
 from tallyworks.plans.lists import placement, words
-from tallyworks.plans.retail import backfill, report
+from tallyworks.plans.retail import backfill, cube, price_check, report
 from tallyworks.plans.retail.promotions import Promotions
 from tallyworks.plans.retail.queries import products_not_sold
 from tallyworks.registry import QUERIES
@@ -107,6 +108,12 @@ def _add_reports(add: AddCommand) -> None:
     command.add_argument("--days", nargs="+", type=date.fromisoformat, help="replace only these")
     _add_promotions(command)
 
+    add("price-check", price_check.run_price_check, _price_check, "catalog", "purchases", "output")
+    _add_promotions(add("sales-cube", cube.store_sales_cube, _sales_cube, "purchases", "output"))
+
+    command = add("pushes", read_pushes, _pushes, "archive")
+    command.add_argument("--values", action="store_true", help="give a row per value instead")
+
     command = add("not-sold", products_not_sold, _not_sold, "data_dir")
     command.add_argument("--day", type=date.fromisoformat, help="the report day")
 
@@ -130,11 +137,14 @@ def _add_reports(add: AddCommand) -> None:
         command = add(name, about, job, table)
         command.add_argument("--partitions", type=int, default=partitions)
         command.add_argument("--contents", action="store_true", help="give the placed rows instead")
+        if job is _key_layout:
+            command.add_argument("--lists", action="store_true", help="give the gathered lists")
 
 
 def _add_loads(add: AddCommand) -> None:
     for name, job in LOADS.items():
         _add_strict(add(name, job, _load, "feed", "output"))
+    add("load-warehouse", warehouse.load_warehouse, _warehouse, "events", "output")
     for name, job in MERGES.items():
         command = add(name, job, _merge, "feed", "output")
         command.add_argument("--initial", help="the Parquet table that a new output starts from")
@@ -203,6 +213,23 @@ def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     return days.orderBy("txn_date", ascending=False)
 
 
+def _price_check(spark: SparkSession, args: Namespace) -> DataFrame:
+    return price_check.run_price_check(spark, args.catalog, args.purchases, args.output)
+
+
+def _sales_cube(spark: SparkSession, args: Namespace) -> DataFrame:
+    return cube.store_sales_cube(spark.read.parquet(args.purchases), args.output, _promotions(args))
+
+
+def _pushes(spark: SparkSession, args: Namespace) -> DataFrame:
+    pushes = read_pushes(spark, args.archive)
+    return pushes.values() if args.values else pushes.nested()
+
+
+def _warehouse(spark: SparkSession, args: Namespace) -> DataFrame:
+    return warehouse.load_warehouse(spark.read.parquet(args.events), args.output)
+
+
 def _not_sold(spark: SparkSession, args: Namespace) -> DataFrame:
     return products_not_sold(spark, args.data_dir, args.day)
 
@@ -226,6 +253,8 @@ def _word_summary(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _key_layout(spark: SparkSession, args: Namespace) -> DataFrame:
     layout = placement.lay_out_by_key(spark.read.parquet(args.pairs), args.partitions)
+    if args.lists:
+        return layout.gathered_contents()
     return with_partition_id(layout.pairs) if args.contents else layout.report
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.plans.activity import accounts, estimates, network, pushes, report
+from tallyworks.plans.activity import accounts, all_fields, estimates, network, pushes, report
 from tallyworks.sources.tables import read_table, table_path
 
 
@@ -91,3 +91,8 @@ def approx_weekly_active_pushers(spark: SparkSession, data_dir: str) -> DataFram
 def approx_heavy_pushers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logins with 0.5% of all pushes or more, counted to within 0.1% of all."""
     return estimates.heavy_pushers(_events(spark, data_dir))
+
+
+def push_events_all_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every string, number and boolean of the archive's pushes, under its path."""
+    return all_fields.read_pushes(spark, table_path(data_dir, "archive_lines")).values()

@@ -8,7 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.functions.money import money_as_double
-from tallyworks.plans.ingest import archive_checks, catalog, daily_sales, history, loading
+from tallyworks.plans.ingest import (
+    archive_checks,
+    catalog,
+    daily_sales,
+    history,
+    loading,
+    warehouse,
+)
 from tallyworks.sources.archive import parse_events
 from tallyworks.sources.delimited import PRODUCT_LINES, PURCHASE_LINES
 from tallyworks.sources.feeds import malformed_by_feed
@@ -84,3 +91,9 @@ def archive_hour_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's nested fields as found in all its lines, with optional and clashing ones."""
     return archive_checks.infer_fields(read_table(spark, data_dir, "archive_lines"))
+
+
+def event_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every commit once, with current names, after splitting the history into flat tables."""
+    events = read_table(spark, data_dir, "repo_events")
+    return warehouse.load_warehouse(events, scratch_folder(spark, "warehouse"))

@@ -11,8 +11,10 @@ from tallyworks.functions.money import money_as_double
 from tallyworks.plans.retail import (
     audits,
     backfill,
+    cube,
     customers,
     estimates,
+    price_check,
     products,
     promotions,
     report,
@@ -171,3 +173,16 @@ def approx_buyers_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_daily_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of each day's median, 90th and 99th percentile of line prices."""
     return estimates.daily_price_percentiles(_purchases(spark, data_dir))
+
+
+def sales_at_catalog_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each new purchase line beside its price by the catalog version in force on its day."""
+    feeds = (table_path(data_dir, name) for name in ("product_lines", "purchase_lines"))
+    output = scratch_folder(spark, "price-check")
+    return money_as_double(price_check.run_price_check(spark, *feeds, output))
+
+
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, buyers, units and revenue by week, product and kind of line, with every subtotal."""
+    output = scratch_folder(spark, "sales-cube")
+    return money_as_double(cube.store_sales_cube(_purchases(spark, data_dir), output))

@@ -21,6 +21,11 @@ COMMANDS = {
     "word-summary $/word_list.parquet $/number_list.parquet": "doubled_values",
     "key-layout $/int_pairs.parquet --partitions 3": "gathered",
     "key-layout $/int_pairs.parquet --contents": "pair_value|partition_id",
+    "key-layout $/int_pairs.parquet --lists": "value_list|partition_id",
+    "pushes $/archive_lines.parquet": "event",
+    "price-check $/product_lines.parquet $/purchase_lines.parquet OUT": "price_gap",
+    "sales-cube $/purchases.parquet OUT": "rolled_up",
+    "load-warehouse $/repo_events.parquet OUT": "push_count",
     "even-layout $/number_list.parquet --partitions 3": "67",
     "load-purchases $/purchase_lines.parquet OUT": "total_price",
     "merge-catalog $/product_lines.parquet OUT --initial $/products.parquet": "kept",

@@ -6,7 +6,7 @@ import pytest
 
 from tallyworks.definitions import has_sql_definition
 from tallyworks.registry import QUERIES
-from tests.support import assert_matches_definition, plan_of
+from tests.support import assert_matches_definition, recorded_plans
 
 EXACT = [name for name in QUERIES if has_sql_definition(name)]
 OPEN_ENDED = [name for name in QUERIES if name not in EXACT]
@@ -17,7 +17,7 @@ CALCULATING = """
     customer_cohort_retention promo_returns promo_threshold_sweep products_not_sold
     unit_price_outliers daily_top_pushers purchase_ingest archive_event_merge
     daily_sales_incremental stream_daily_product_revenue stream_hourly_event_counts
-    stream_push_sessions stream_pushes_before_pull_request
+    stream_push_sessions stream_pushes_before_pull_request sales_cube
 """.split()
 
 # A cross join, row-at-a-time Python, or a window that has no partitions.
@@ -26,9 +26,10 @@ UNSCALABLE = r"Cartesian|NestedLoop|BatchEvalPython|windowspecdefinition\((speci
 
 @pytest.mark.parametrize("name", EXACT)
 def test_on_sample_data(spark, sample_dir, name):
-    result = QUERIES[name](spark, sample_dir)
-    assert_matches_definition(result, name, sample_dir)
-    assert not re.search(UNSCALABLE, plan_of(result))
+    with recorded_plans() as plans:
+        assert_matches_definition(QUERIES[name](spark, sample_dir), name, sample_dir)
+    assert any("FileScan" in plan for plan in plans)
+    assert not [plan for plan in plans if re.search(UNSCALABLE, plan)]
 
 
 @pytest.mark.parametrize("name", EXACT)
