@@ -81,7 +81,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
         .agg(F.min("label").alias("label"), F.max("label").alias("highest"))
         .where("label = highest")
     )
-    present = agreed.join(docs.select("doc_id"), "doc_id", "left_semi").select("doc_id", "label")
+    present = agreed.drop("highest").join(docs.select("doc_id").distinct(), "doc_id")
     chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return examples.groupBy("doc_id", "label").agg(F.min(or_empty("text")).alias("text"))

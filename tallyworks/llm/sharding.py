@@ -21,6 +21,7 @@ from pyspark.sql.types import LongType
 from tallyworks.functions.literals import number_array
 from tallyworks.llm.corpus import whole_row
 from tallyworks.llm.prefix_sums import with_prefix_sums
+from tallyworks.operators.joins import lookup_join
 from tallyworks.workspace import materialize
 
 
@@ -87,7 +88,7 @@ def assign_shards(rows: DataFrame, key: Column | str, ring: Ring) -> DataFrame:
     """
     keyed = materialize(rows.select(whole_row(), F.xxhash64(key).alias("position")))
     groups = keyed.groupBy("position").count().where("count > 1")
-    placed = keyed.join(groups, "position", "left").select(
+    placed = lookup_join(keyed, groups, ["position"], "left").select(
         "row",
         "position",
         F.isnull("count").alias("alone"),
