@@ -139,7 +139,8 @@ def neighbour_counts(baskets: Baskets, narrow_links: DataFrame) -> DataFrame:
     outside = outside_widest(elsewhere.table).select("kind", "partner")
     parts = widest.join(outside, ["partner"], kind="partner").select("kind", "count")
     parts = parts.union(widest.table.selectExpr("kind", "size - 1"))
-    through_wide = kinds.table.join(parts.groupBy("kind").agg(F.sum("count").alias("count")), "kind")
+    unions = parts.groupBy("kind").agg(F.sum("count").alias("count"))
+    through_wide = lookup_join(kinds.table, unions, ["kind"])
 
     links = kinds.join(links, ["item"], "left")
     links = kinds.join(links, ["other"], "left", item="other", kind="partner")

@@ -59,7 +59,7 @@ def _current_names(events: DataFrame, key: str, name: str) -> DataFrame:
 
 
 def _commits(events: DataFrame) -> DataFrame:
-    """Each repository's commits as its first push with them had them, and their number of pushes."""
+    """Each repository's commits as they were first pushed, and their number of pushes."""
     pushed = where_known(events.where(is_push()), "repo.id").selectExpr(
         "repo.id AS repo_id",
         "created_at AS pushed_at",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -43,7 +44,7 @@ def quantity_factors(purchases: DataFrame, keys: Sequence[str]) -> DataFrame:
     ``MODULUS``, which is a checksum that does not depend on their order.
     """
     quantity = F.nullif(F.abs(F.col("items_num").cast("bigint")), F.lit(0))
-    count = Rules("bigint", F.lit(0), lambda n, x: n + x.isNotNull().cast("int"), lambda a, b: a + b)
+    count = Rules("bigint", F.lit(0), lambda n, x: n + x.isNotNull().cast("int"), operator.add)
     results = {
         "value_count": count,
         "common_divisor": reduction(_common_divisor, "bigint"),

@@ -40,7 +40,7 @@ class TextFeed:
     def files(self) -> DataFrame:
         """Each ``file_path``, from the listing alone, with its ``turn`` (see ``file_order``)."""
         paths = self._listing().select("_metadata.file_path", "_metadata.file_name").distinct()
-        return paths.select("file_path", file_order().alias("turn"), file_order().alias("last_turn"))
+        return paths.withColumns({"turn": file_order(), "last_turn": file_order()})
 
     def lines(self) -> DataFrame:
         """The lines of all files, with ids that are unique in this read but in no order."""

@@ -81,7 +81,8 @@ def keep_push_sessions(
             stored = lookup_join(nearby, pushes.select("login").distinct(), ["login"], "left_semi")
             earlier_days = [store.read(SESSION_DAYS)]
         changed = checkpoint(_changed_sessions(stored, pushes, gap))
-        spans = changed.selectExpr("date(session_end) AS end_day", "date(session_start) AS first_day")
+        spans = SESSIONS.with_partition(changed)
+        spans = spans.selectExpr("end_day", "date(session_start) AS first_day")
         days = reduce(DataFrame.unionByName, earlier_days, spans).groupBy("end_day")
         first_days = days.agg(F.min("first_day").alias("first_day"))
         return [store.upsert(SESSIONS, changed), replace(SESSION_DAYS, first_days)]
@@ -131,8 +132,9 @@ def keep_pull_request_pushes(
 
     def around(new: DataFrame, rows: DataFrame, steps: list[int]) -> DataFrame:
         slots = new.select(*key, F.explode(F.array(*(slot + n for n in steps))).alias("slot"))
-        placed = rows.withColumn("slot", slot)
-        return lookup_join(placed, slots.distinct(), slots.columns, "left_semi").select(*new.columns)
+        placed = rows.select(*new.columns, slot.alias("slot"))
+        near = lookup_join(placed, slots.distinct(), slots.columns, "left_semi")
+        return near.select(*new.columns)
 
     def changes_for(new: DataFrame) -> list[Change]:
         due, pushes = new.where("opens"), new.where("NOT opens")

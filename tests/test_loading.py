@@ -159,7 +159,7 @@ def by(login: str, event_id: int) -> str:
 
 
 @pytest.mark.parametrize("files_per_commit", [1, 1000])
-def test_the_earlier_hour_wins_whatever_the_sizes_of_the_files(spark, feed, store, files_per_commit):
+def test_the_earlier_hour_wins_whatever_the_file_sizes(spark, feed, store, files_per_commit):
     write_lines(feed / "2024-04-22-2.json.gz", [by("early", 1)])
     write_lines(feed / "2024-04-22-10.json.gz", [by("late", n) for n in range(300)])
     history = merge_events(spark, feed, store.path, files_per_commit=files_per_commit)

@@ -82,7 +82,7 @@ def test_every_customer_gets_the_best_scores_among_all_items(spark, cluster_like
     for customer, owned in enumerate(baskets):
         circle = baskets[customer % 3 :: 3]
         votes = Counter(item for items in circle for item in items)
-        scores = {n: (votes[n] + count * (5 / 41)) / (len(circle) + 5) for n, count in buyers.items()}
+        scores = {n: (votes[n] + buyers[n] * (5 / 41)) / (len(circle) + 5) for n in buyers}
         best = sorted(buyers.keys() - owned, key=lambda item: (-scores[item], item))[:10]
         expected += [(customer, at + 1, item, scores[item]) for at, item in enumerate(best)]
     assert_rows(recommend(purchases, prior=5), expected)

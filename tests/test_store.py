@@ -122,7 +122,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 @pytest.mark.parametrize("target", [DAYS, PLAIN], ids=lambda table: table.name)
-def test_small_appends_are_merged_so_that_the_manifest_stays_short(store, rows, target, monkeypatch):
+def test_small_appends_are_merged_to_keep_the_manifest_short(store, rows, target, monkeypatch):
     monkeypatch.setattr("tallyworks.sources.store.FOLDERS_PER_MERGE", 2)
     for n in range(8):
         store.commit(append(target, rows((MONDAY, "a", n))))

@@ -2,6 +2,7 @@
 
 import os
 from datetime import date, datetime
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -114,9 +115,9 @@ def written_by_one_late_push(spark, tmp_path, job, table):
         return number, kind, actor, (1, "repo"), (None, "opened", None), time
 
     steps = [("PushEvent", 0), ("PullRequestEvent", 30)]
-    cases = [(kind, user, day, at) for kind, at in steps for user in range(20) for day in range(1, 10)]
-    deliveries = [event(n, *case) for n, case in enumerate(cases)], [event(-1, "PushEvent", 3, 2, 9)]
-    for number, events in enumerate(deliveries):
+    cases = enumerate(product(steps, range(20), range(1, 10)))
+    on_time = [event(n, kind, user, day, minute) for n, ((kind, minute), user, day) in cases]
+    for number, events in enumerate([on_time, [event(-1, "PushEvent", 3, 2, 9)]]):
         write_part(tmp_path, "repo_events", number, events)
         assert job(stream_table(spark, tmp_path, "repo_events"), tmp_path / "out").count() == 180
     return spark.read.parquet(str(max((tmp_path / "out" / table.name).iterdir())))
