@@ -1,7 +1,7 @@
 """Operators that prepare a text corpus for training language models.
 
 Nothing else in the library depends on this package. Its task code travels with the tasks, so
-executors need numpy, pyarrow, xxhash and tokenizers, but no copy of the library.
+executors need the packages of the ``llm`` extra, but no copy of the library.
 """
 
 import sys

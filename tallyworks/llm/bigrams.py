@@ -125,7 +125,8 @@ def unpack(cell: bytes) -> list[np.ndarray]:
     arrays = []
     for (length, width), start in zip(shapes, header_end + run_starts(shapes.prod(axis=1))):
         values = np.zeros((length, 8), np.uint8)
-        for byte, plane in enumerate(content[start : start + length * width].reshape(width, length)):
+        planes = content[start : start + length * width].reshape(width, length)
+        for byte, plane in enumerate(planes):
             values[:, byte] = plane
         arrays.append(values.view("<i8").ravel())
     return arrays

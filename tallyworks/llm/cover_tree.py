@@ -50,7 +50,7 @@ class CoverTree:
         self.norms = np.linalg.norm(self.centres, axis=1)
 
     def _split(self, members: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
-        """Sort ``members`` into balls of the next scale; return where each begins and its radius."""
+        """Sort ``members`` into balls of the next scale; return their starts and radii."""
         scale = _BASE ** (math.ceil(math.log(radius / _ROUNDING_MARGIN, _BASE)) - 1)
         offsets = (self.points[members] - self.points[members[0]]).astype(float)
         squares = np.einsum("ij,ij->i", offsets, offsets)

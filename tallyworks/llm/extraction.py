@@ -28,7 +28,7 @@ _HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 _CHUNK_BYTES = 4 * 2**20
 _CACHED_TEMPLATES = 4096
 
-_SUMMED = ("occurrences", "position", "prose", "page_prose")
+_SUMMED = ("position", "occurrences", "prose", "page_prose")
 _TOKEN_COLUMNS = ("host", "page", "token", "parent", "slot", *_SUMMED)
 
 
@@ -51,12 +51,10 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
         )
         .where(F.col("pages") >= min_pages)
     )
-    hosts = recurring.where(F.col("token") == ROOT_ROLE).selectExpr("host", "pages AS host_pages")
-    frequent = recurring.join(hosts, "host").where(F.col("pages") >= F.col("host_pages") * min_share)
-    record = F.struct(
-        "position", "token", "parent", "slot", F.isnull("slot").alias("is_element"),
-        "occurrences", "prose", "page_prose",
-    )
+    hosts = recurring.where(F.col("token") == ROOT_ROLE).selectExpr("host", "pages AS all_pages")
+    frequent = recurring.join(hosts, "host").where(F.col("pages") >= F.col("all_pages") * min_share)
+    # The tokens of a class are on the same pages, so their summed positions give their usual order.
+    record = F.struct(*_SUMMED, "token", "parent", "slot", F.isnull("slot").alias("is_element"))
     classes = frequent.groupBy("host", "pages", "occurrences", "vector").agg(
         F.sort_array(F.collect_list(record)).alias("members")
     )
@@ -114,7 +112,7 @@ def _tokens_of(html: str) -> Iterator[tuple]:
     for position, item in enumerate(items):
         if occurrences := unlisted.pop(item.token, 0):
             parent, slot = (own and own.token for own in (item.parent, slots.get(item)))
-            yield item.token, parent, slot, occurrences, position, prose[item.token], page_prose
+            yield item.token, parent, slot, position, occurrences, prose[item.token], page_prose
 
 
 def _page_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -92,7 +92,7 @@ class ShingleJaccard:
         return self._is_near(np.add.outer(*sizes), apart)
 
     def _is_near(self, both_sizes, apart):
-        """Intersection and union are half of ``both_sizes`` minus and plus the elements ``apart``."""
+        """Intersection and union are half of ``both_sizes`` minus and plus ``apart``."""
         needed, out_of = self.similarity.as_integer_ratio()
         return out_of * (both_sizes - apart) >= needed * (both_sizes + apart)
 
