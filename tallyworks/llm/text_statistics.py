@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ CHARACTER_CLASSES = {
 
 REPEAT_WINDOW = 3
 
+# A window's sort key is its hash, with its start in these lowest bits.
+_START_BITS = 2**31 - 1
+
 
 def with_statistics(docs: DataFrame, *carried: Column | str) -> DataFrame:
     """The ``carried`` columns of every row, followed by these counts of its ``text``:
@@ -29,50 +34,63 @@ def with_statistics(docs: DataFrame, *carried: Column | str) -> DataFrame:
     All are 0 for a null or empty text. The cost is O(n log n) in a text's words. The counts come
     out of a generator, so that a later filter on them does not make Spark compute them again.
     """
-    text = or_empty("text")
-    words = F.regexp_extract_all(text, F.lit(WORD), 0)
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_CHARACTER))
-    classes = {name: F.regexp_count(text, F.lit(c)) for name, c in CHARACTER_CLASSES.items()}
-    counts = F.struct(
-        let(words, _word_counts).alias("of_words"),
-        let(lines, _line_counts).alias("of_lines"),
-        _longs(**classes).alias("of_characters"),
+    text, words, marks = or_empty("text"), F.col("words"), F.col("marks")
+    names = docs.select(*carried).columns
+    split = docs.select(
+        *carried,
+        F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_CHARACTER)).alias("lines"),
+        F.regexp_replace(text, f"[^{''.join(CHARACTER_CLASSES.values())}]+", "").alias("marks"),
+    )
+    # Each of these columns is used several times further on, so Spark does not inline it.
+    prepared = split.select(
+        "*",
+        _window_keys(words).alias("keys"),
+        F.size(F.array_distinct(words)).alias("distinct_words"),
     )
-    counted = docs.select(*carried, F.inline_outer(F.array(counts)))
-    return counted.select(*counted.columns[:-3], "of_words.*", "of_lines.*", "of_characters.*")
+    counts = _longs(
+        n_words=F.size(words),
+        n_distinct_words=F.col("distinct_words"),
+        word_chars=F.length(F.concat_ws("", words)),
+        n_repeat_words=F.zeroifnull(_repeat_words(words, F.col("keys"))),
+        n_lines=F.size("lines"),
+        n_dup_lines=F.size("lines") - F.size(F.array_distinct("lines")),
+        **{name: F.regexp_count(marks, F.lit(c)) for name, c in CHARACTER_CLASSES.items()},
+    )
+    return prepared.select(*names, F.inline_outer(F.array(counts)))
 
 
 def _longs(**counts: Column) -> Column:
     return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
 
-def _line_counts(lines: Column) -> Column:
-    distinct = F.size(F.array_distinct(lines))
-    return _longs(n_lines=F.size(lines), n_dup_lines=F.size(lines) - distinct)
+def _window(words: Column, start: Column) -> list[Column]:
+    return [F.get(words, start + n) for n in range(REPEAT_WINDOW)]
 
 
-def _word_counts(words: Column) -> Column:
-    return _longs(
-        n_words=F.size(words),
-        n_distinct_words=F.size(F.array_distinct(words)),
-        word_chars=F.length(F.concat_ws("", words)),
-        n_repeat_words=F.when(F.size(words) > REPEAT_WINDOW, _repeat_words(words)).otherwise(0),
-    )
+def _window_keys(words: Column) -> Column:
+    """The sorted keys of all windows; null if there are fewer than two."""
 
+    def key(start: Column) -> Column:
+        return F.xxhash64(*_window(words, start)).bitwiseAND(~_START_BITS).bitwiseOR(start)
 
-def _repeat_words(words: Column) -> Column:
-    """Sort the windows, keep those that equal a neighbour, and measure the union of their spans."""
+    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
+    return F.when(F.size(words) > REPEAT_WINDOW, F.sort_array(F.transform(starts, key)))
 
-    def window(start: Column) -> Column:
-        content = F.concat_ws(" ", *(F.get(words, start + n) for n in range(REPEAT_WINDOW)))
+
+def _repeat_words(words: Column, keys: Column) -> Column:
+    """The words that repeated windows cover.
+
+    Numbers sort much faster than text, so only the windows whose hash recurs are written out.
+    """
+
+    def written_out(key: Column) -> Column:
+        start = key.bitwiseAND(_START_BITS).cast("int")
+        content = F.concat_ws(" ", *_window(words, start))
         return F.struct(content.alias("content"), start.alias("start"))
 
     def repeated_starts(windows: Column) -> Column:
-        def has_twin(own: Column, at: Column) -> Column:
-            before, after = F.get(windows, at - 1), F.get(windows, at + 1)
-            return (own["content"] == before["content"]) | (own["content"] == after["content"])
-
-        return F.sort_array(F.filter(windows, has_twin)["start"])
+        return F.sort_array(_recurring(windows, lambda window: window["content"])["start"])
 
     def covered(starts: Column) -> Column:
         def new_words(start: Column, at: Column) -> Column:
@@ -80,5 +98,15 @@ def _repeat_words(words: Column) -> Column:
 
         return F.aggregate(F.transform(starts, new_words), F.lit(0), lambda total, n: total + n)
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window)
-    return let(let(F.sort_array(windows), repeated_starts), covered)
+    suspects = F.transform(_recurring(keys, lambda key: key.bitwiseOR(_START_BITS)), written_out)
+    return let(let(F.sort_array(suspects), repeated_starts), covered)
+
+
+def _recurring(ascending: Column, part: Callable[[Column], Column]) -> Column:
+    """The elements of a sorted array that have the same ``part`` as a neighbour."""
+
+    def has_twin(own: Column, at: Column) -> Column:
+        before, after = F.get(ascending, at - 1), F.get(ascending, at + 1)
+        return (part(own) == part(before)) | (part(own) == part(after))
+
+    return F.filter(ascending, has_twin)
