@@ -14,22 +14,19 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tallyworks.llm.encoding import TextEncoder, WordEncoder
 from tallyworks.llm.prefix_sums import with_prefix_sums
 from tallyworks.llm.words import (
-    Words,
     binary_runs,
     binary_values,
     chunks,
-    decoded,
     run_owners,
     run_ranges,
     run_starts,
-    run_sums,
 )
 from tallyworks.operators.joins import lookup_join
 from tallyworks.workspace import materialize
@@ -38,8 +35,6 @@ from tallyworks.workspace import materialize
 ID_TYPE = np.dtype("<u4")
 
 _CHUNK_BYTES = 4 * 2**20
-_CACHED_WORDS = 1_000_000
-_WORDS_PER_CALL = 2_000
 
 
 @dataclass(frozen=True)
@@ -107,57 +102,12 @@ def assemble_sequences(pieces: DataFrame, length: int = 2048, pad_id: int = 0) -
     )
 
 
-class _TextEncoder:
-    """Gives the ids of some texts end to end, and their number per text."""
-
-    def __init__(self, definition: str, id_type: np.dtype):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.id_type = id_type
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [
-            np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.id_type)
-            for text in decoded(pc.fill_null(texts, "").cast(pa.large_binary()))
-        ]
-        return np.concatenate(ids), np.array([len(own) for own in ids])
-
-
-class _WordEncoder(_TextEncoder):
-    """The same from a cache of the words met so far, which starts afresh when it is full."""
-
-    def __init__(self, definition: str, id_type: np.dtype):
-        super().__init__(definition, id_type)
-        self.words, self.ids = pa.array([], pa.large_binary()), pa.array([], pa.binary())
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.words) > _CACHED_WORDS:
-            self.words, self.ids = self.words[:0], self.ids[:0]
-        words = Words.of(texts)
-        entries = pc.index_in(words.distinct, self.words).fill_null(-1).to_numpy().copy()
-        new = np.flatnonzero(entries < 0)
-        entries[new] = len(self.words) + np.arange(len(new))
-        self._learn(words.distinct.take(new))
-        ids, word_lengths = binary_values(self.ids.take(entries).take(words.codes), self.id_type)
-        return ids, run_sums(word_lengths, words.counts)
-
-    def _learn(self, words: pa.Array) -> None:
-        cells = [self.ids]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = decoded(words.slice(start, _WORDS_PER_CALL))
-            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
-            cells.append(binary_runs(np.array(encoding.ids, self.id_type), lengths))
-        self.words, self.ids = pa.concat_arrays([self.words, words]), pa.concat_arrays(cells)
-
-
 def _tokenized(
     docs: DataFrame, definition: str, tokenization: Tokenization, id_type: np.dtype
 ) -> DataFrame:
     """Each document's ``ids``, its partition ``part``, and its ``local_start`` in that."""
     shared = docs.sparkSession.sparkContext.broadcast(definition)
-    encoder_type = _WordEncoder if tokenization.by_word else _TextEncoder
+    encoder_type = WordEncoder if tokenization.by_word else TextEncoder
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, so_far = None, 0
