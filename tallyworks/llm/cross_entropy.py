@@ -5,7 +5,8 @@ one on all. A document scores the bits per token that the target model needs bey
 model, so the lower its score, the more it is like the target.
 
 The models grow with the corpus and are never broadcast. They are cut into shards by the hash of
-the bigram, and the tokens go to their shards in compressed cells rather than as a row each.
+the bigram, and the tokens go to their shards, and their bits come back, in compressed cells
+rather than as a row each.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -112,8 +114,8 @@ def _vocabulary(docs: DataFrame, models: BigramModels) -> Vocabulary:
     hashes = known["word"].to_numpy()
     counts = np.stack([known[model].to_numpy() for model in MODELS])
     boundary, unknown = totals.get(True, (0, 0)), totals.get(False, (0, 0)) - counts.sum(axis=1)
-    order = np.argsort(hashes)
-    return Vocabulary(hashes[order], order + UNKNOWN + 1, np.column_stack([boundary, unknown, counts]))
+    order, counts = np.argsort(hashes), np.column_stack([boundary, unknown, counts])
+    return Vocabulary(hashes[order], order + UNKNOWN + 1, counts)
 
 
 @dataclass(frozen=True)
@@ -135,7 +137,7 @@ class _Sharding:
             tokens = total.counts[-1].sum()
             return pa.table({"shard": [key[0]], "tokens": [tokens], "cell": [total.packed()]})
 
-        cells = self._cells(docs, count_cell)
+        cells = self._cells(docs, count_cell).drop("chunk")
         merges = shard_loads / self.shards
         while (merges := math.ceil(merges / _MERGE_FAN_IN)) > 1:
             dealt = cells.withColumn("merge", F.pmod(_scatter(), F.lit(merges)))
@@ -143,7 +145,7 @@ class _Sharding:
         return cells.groupBy("shard").applyInArrow(merge, cells.schema)
 
     def score(self, docs: DataFrame, counts: DataFrame, models: BigramModels) -> DataFrame:
-        """Per document and shard, its tokens there and their bits under each model.
+        """Per document of a chunk, its tokens and their bits under each model.
 
         A shard is copied once for every ``shard_size`` tokens that go to it, so the tokens of a
         very frequent bigram are spread over many tasks.
@@ -157,17 +159,20 @@ class _Sharding:
             return pack(bigrams, np.diff(firsts, append=len(rows)), *about)
 
         def score_cells(cells: pa.Table, shard: pa.Table) -> pa.Table:
-            vocabulary, model = Vocabulary(*shared.value), shard["cell"][0].as_py()
-            return _score_cells(cells["cell"], BigramCounts.unpacked(model), vocabulary, models)
+            vocabulary = Vocabulary(*shared.value)
+            model = BigramCounts.unpacked(shard["cell"][0].as_py())
+            scored = [_scored(c.as_py(), model, vocabulary, models.prior) for c in cells["cell"]]
+            return pa.table({"chunk": cells["chunk"], "cell": pa.array(scored, pa.binary())})
 
         copies = F.ceil(F.col("tokens") / models.shard_size)
         sizes = Lookup(counts.select("shard", copies.alias("copies")), stored=True)
         tokens = sizes.join(self._cells(docs, token_cell), ["shard"])
-        tokens = tokens.select("shard", F.pmod(_scatter(), "copies").alias("copy"), "cell")
+        tokens = tokens.withColumn("copy", F.pmod(_scatter(), "copies"))
         copied = counts.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
         paired = tokens.groupBy("shard", "copy").cogroup(copied.groupBy("shard", "copy"))
-        return paired.applyInArrow(
-            score_cells, "doc_id long, n_tokens long, target double, background double"
+        scored_cells = paired.applyInArrow(score_cells, "chunk long, cell binary")
+        return scored_cells.groupBy("chunk").applyInArrow(
+            _add_up, "doc_id long, n_tokens long, target double, background double"
         )
 
     def _cells(self, docs: DataFrame, make_cell: Callable) -> DataFrame:
@@ -183,26 +188,34 @@ class _Sharding:
                 used = np.flatnonzero(sizes)
                 parts = np.split(np.argsort(shard, kind="stable"), np.cumsum(sizes[used])[:-1])
                 cells = [make_cell(chunk, bigrams[part], rows[part]) for part in parts]
-                yield pa.record_batch({"shard": used, "tokens": sizes[used], "cell": cells})
+                names = np.full(len(used), xxhash.xxh3_64_intdigest(b"".join(cells)) >> 1)
+                yield pa.record_batch(
+                    {"chunk": names, "shard": used, "tokens": sizes[used], "cell": cells}
+                )
 
-        return docs.mapInArrow(deal, "shard long, tokens long, cell binary")
+        return docs.mapInArrow(deal, "chunk long, shard long, tokens long, cell binary")
 
 
 def _scatter() -> Column:
     return F.xxhash64(F.spark_partition_id(), "cell")
 
 
-def _score_cells(
-    cells: pa.ChunkedArray, shard: BigramCounts, vocabulary: Vocabulary, models: BigramModels
-) -> pa.Table:
-    kinds = {"doc_id": pa.int64(), "n_tokens": pa.int64(), **dict.fromkeys(MODELS, pa.float64())}
-    schema, batches = pa.schema(kinds), []
-    for cell in cells:
-        bigrams, lengths, doc_ids, in_target = unpack(cell.as_py())
-        seen = shard.counts[:, np.searchsorted(shard.bigrams, bigrams)]
-        bits = [
-            run_sums(vocabulary.losses(model, bigrams, seen[model], own, models.prior), lengths)
-            for model, own in enumerate([np.repeat(in_target, lengths), 1])
-        ]
-        batches.append(pa.record_batch([doc_ids, lengths, *bits], schema=schema))
-    return pa.Table.from_batches(batches, schema)
+def _scored(cell: bytes, shard: BigramCounts, vocabulary: Vocabulary, prior: float) -> bytes:
+    """Turn a cell of tokens into one of their documents' ids, token counts and bits."""
+    bigrams, lengths, doc_ids, in_target = unpack(cell)
+    seen = shard.counts[:, np.searchsorted(shard.bigrams, bigrams)]
+    bits = [
+        run_sums(vocabulary.losses(model, bigrams, seen[model], own, prior), lengths)
+        for model, own in enumerate([np.repeat(in_target, lengths), 1])
+    ]
+    return pack(doc_ids, lengths, *(sums.view(np.int64) for sums in bits))
+
+
+def _add_up(cells: pa.Table) -> pa.Table:
+    """Sum per document what all shards say about one chunk."""
+    parts = zip(*(unpack(cell.as_py()) for cell in cells["cell"]))
+    doc_ids, lengths, *bits = map(np.concatenate, parts)
+    doc_ids, doc = np.unique(doc_ids, return_inverse=True)
+    sums = {model: np.bincount(doc, own.view(float)) for model, own in zip(MODELS, bits)}
+    n_tokens = np.bincount(doc, lengths).astype(np.int64)
+    return pa.table({"doc_id": doc_ids, "n_tokens": n_tokens, **sums})
