@@ -115,17 +115,23 @@ def _verdicts(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
     nodes = materialize(
         sketches.where("n_shingles > 0")
         .groupBy("fingerprint")
-        .agg(F.min("doc_id").alias("first_id"), example)
-        .selectExpr("monotonically_increasing_id() AS node", "fingerprint", "first_id", "example.*")
+        .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), example)
+        .select("fingerprint", "first_id", "copies", "example.*")
+        .withColumn("node", F.monotonically_increasing_id())
     )
     components = _confirmed(docs, nodes, _families(nodes, resemblance), resemblance)
 
-    labelled = nodes.select("node", "fingerprint", "first_id").join(components, "node", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "node"))
-    smallest = labelled.groupBy("component").agg(F.min("first_id").alias("smallest"))
-    by_set = labelled.join(smallest, "component").select("fingerprint", "smallest")
+    linked = materialize(nodes.select("node", "fingerprint", "first_id").join(components, "node"))
+    smallest = linked.groupBy("component").agg(F.min("first_id").alias("smallest"))
+    by_set = (
+        lookup_join(linked, smallest, ["component"])
+        .select("fingerprint", "smallest")
+        .union(nodes.where("copies > 1").select("fingerprint", "first_id"))
+        .groupBy("fingerprint")
+        .agg(F.min("smallest").alias("smallest"))
+    )
     component_id = F.coalesce("smallest", "doc_id")
-    return sketches.join(by_set, "fingerprint", "left").select(
+    return lookup_join(sketches, by_set, ["fingerprint"], "left").select(
         "doc_id",
         "n_shingles",
         component_id.alias("component_id"),
@@ -170,7 +176,7 @@ def _families(nodes: DataFrame, resemblance: Resemblance) -> DataFrame:
     """
     entries = nodes.select("node", F.explode("buckets").alias("group"))
     buckets = entries.groupBy("group").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-    members = materialize(entries.join(buckets.where("size > 1").hint("shuffle_hash"), "group"))
+    members = materialize(lookup_join(entries, buckets.where("size > 1"), ["group"]))
     links = links_within(
         members.drop("size"),
         nodes.selectExpr("node", "signature AS payload"),
@@ -178,9 +184,9 @@ def _families(nodes: DataFrame, resemblance: Resemblance) -> DataFrame:
         resemblance.block_bytes,
     )
     company = members.groupBy("node").agg(F.sum("size").alias("company"))
-    families = materialize(connected_components(materialize(links)).join(company, "node"))
+    families = materialize(connected_components(links).join(company, "node"))
     pivots = families.groupBy("component").agg(F.max(F.struct("company", "node")).alias("best"))
-    pivoted = families.join(pivots, "component")
+    pivoted = lookup_join(families, pivots, ["component"])
     return pivoted.selectExpr("component AS group", "node", "best.node AS pivot")
 
 
@@ -196,4 +202,4 @@ def _confirmed(
         ShingleJaccard(resemblance.threshold, resemblance.shingle_words),
         resemblance.block_bytes,
     )
-    return materialize(connected_components(materialize(links)))
+    return connected_components(links)
