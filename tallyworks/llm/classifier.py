@@ -2,7 +2,7 @@
 
 A text is the mean of the learned vectors of its hashed n-grams, and a softmax layer reads that
 mean. Tasks train copies of the model on their shares of the examples by stochastic gradient
-descent, and the copies are averaged after every epoch. No text reaches the driver.
+descent, and the copies are averaged after every epoch. No text is ever collected.
 """
 
 from __future__ import annotations

@@ -17,7 +17,6 @@ from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +29,7 @@ from tallyworks.workspace import materialize
 
 _CHUNK_BYTES = 6 * 2**20
 _NULL_ID = -(2**63)
+_CHUNK = ["origin", "chunk"]
 
 # A task that adds up counts takes in this many times what a shard may hold.
 _MERGE_FAN_IN = 64
@@ -89,7 +89,7 @@ def cross_entropy_difference(
 
 
 def _vocabulary(docs: DataFrame, models: BigramModels) -> Vocabulary:
-    """Count all words; the driver gets at most ``vocabulary_size`` of them. Null counts texts."""
+    """Count all words; at most ``vocabulary_size`` of them are collected. Null counts texts."""
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["word", *MODELS]
@@ -120,7 +120,11 @@ def _vocabulary(docs: DataFrame, models: BigramModels) -> Vocabulary:
 
 @dataclass(frozen=True)
 class _Sharding:
-    """The two passes that send the bigrams of all texts to ``shards`` shards."""
+    """The two passes that send the bigrams of all texts to ``shards`` shards.
+
+    A retried task may cut its rows into other chunks. So where a cell goes depends only on its
+    shard and on the partition that it comes from, never on its chunk.
+    """
 
     vocabulary: Broadcast
     shards: int
@@ -140,7 +144,7 @@ class _Sharding:
         cells = self._cells(docs, count_cell).drop("chunk")
         merges = shard_loads / self.shards
         while (merges := math.ceil(merges / _MERGE_FAN_IN)) > 1:
-            dealt = cells.withColumn("merge", F.pmod(_scatter(), F.lit(merges)))
+            dealt = cells.withColumn("merge", F.spark_partition_id() % merges)
             cells = dealt.groupBy("shard", "merge").applyInArrow(merge, cells.schema)
         return cells.groupBy("shard").applyInArrow(merge, cells.schema)
 
@@ -162,16 +166,16 @@ class _Sharding:
             vocabulary = Vocabulary(*shared.value)
             model = BigramCounts.unpacked(shard["cell"][0].as_py())
             scored = [_scored(c.as_py(), model, vocabulary, models.prior) for c in cells["cell"]]
-            return pa.table({"chunk": cells["chunk"], "cell": pa.array(scored, pa.binary())})
+            return cells.select(_CHUNK).append_column("cell", pa.array(scored, pa.binary()))
 
         copies = F.ceil(F.col("tokens") / models.shard_size)
         sizes = Lookup(counts.select("shard", copies.alias("copies")), stored=True)
-        tokens = sizes.join(self._cells(docs, token_cell), ["shard"])
-        tokens = tokens.withColumn("copy", F.pmod(_scatter(), "copies"))
+        tokens = self._cells(docs, token_cell).withColumn("origin", F.spark_partition_id())
+        tokens = sizes.join(tokens, ["shard"]).withColumn("copy", F.pmod("origin", "copies"))
         copied = counts.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
         paired = tokens.groupBy("shard", "copy").cogroup(copied.groupBy("shard", "copy"))
-        scored_cells = paired.applyInArrow(score_cells, "chunk long, cell binary")
-        return scored_cells.groupBy("chunk").applyInArrow(
+        scored_cells = paired.applyInArrow(score_cells, "origin int, chunk long, cell binary")
+        return scored_cells.repartition("origin").groupBy(*_CHUNK).applyInArrow(
             _add_up, "doc_id long, n_tokens long, target double, background double"
         )
 
@@ -180,7 +184,7 @@ class _Sharding:
         shared, shards = self.vocabulary, self.shards
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in chunks(batches, _CHUNK_BYTES):
+            for number, chunk in enumerate(chunks(batches, _CHUNK_BYTES)):
                 bigrams, lengths = Vocabulary(*shared.value).bigrams(chunk["text"])
                 shard = mix(bigrams.astype(np.uint64)) % np.uint64(shards)
                 shard = shard.astype(np.min_scalar_type(shards))
@@ -188,7 +192,7 @@ class _Sharding:
                 used = np.flatnonzero(sizes)
                 parts = np.split(np.argsort(shard, kind="stable"), np.cumsum(sizes[used])[:-1])
                 cells = [make_cell(chunk, bigrams[part], rows[part]) for part in parts]
-                names = np.full(len(used), xxhash.xxh3_64_intdigest(b"".join(cells)) >> 1)
+                names = np.full(len(used), number)
                 yield pa.record_batch(
                     {"chunk": names, "shard": used, "tokens": sizes[used], "cell": cells}
                 )
@@ -196,10 +200,6 @@ class _Sharding:
         return docs.mapInArrow(deal, "chunk long, shard long, tokens long, cell binary")
 
 
-def _scatter() -> Column:
-    return F.xxhash64(F.spark_partition_id(), "cell")
-
-
 def _scored(cell: bytes, shard: BigramCounts, vocabulary: Vocabulary, prior: float) -> bytes:
     """Turn a cell of tokens into one of their documents' ids, token counts and bits."""
     bigrams, lengths, doc_ids, in_target = unpack(cell)

@@ -130,7 +130,10 @@ def links_within(
 
 
 def _tiles(compared: DataFrame, block_bytes: int) -> DataFrame:
-    """Copy each member to the tiles of its block, sorted by tile. Far blocks are numbered first."""
+    """Copy each member to the tiles of its block. Far blocks are numbered first.
+
+    Tiles come with their nodes in order, so that a retried task reports the very same forest.
+    """
     load = (F.octet_length("summary") + _MEMBER_BYTES) / block_bytes
     near, far_blocks, near_blocks = F.col("near"), F.col("far_blocks"), F.col("near_blocks")
     unsettled = materialize(
@@ -154,7 +157,7 @@ def _tiles(compared: DataFrame, block_bytes: int) -> DataFrame:
         .withColumn("high", F.greatest("block", "partner"))
         .select(*tile, "block", "node", "summary")
         .repartition(shuffle_partitions(compared.sparkSession), *tile)
-        .sortWithinPartitions(*tile)
+        .sortWithinPartitions(*tile, "node")
     )
 
 
@@ -174,7 +177,7 @@ def _tile_links(
 
 
 def _union_find(size: int, sources: np.ndarray, targets: np.ndarray) -> list[int]:
-    """Each node's root, uniting along all edges at once and compressing paths between rounds."""
+    """Each node's root, uniting along all edges at once and then compressing paths, repeatedly."""
     roots = np.arange(size)
     while (apart := roots[sources] != roots[targets]).any():
         sources, targets = roots[sources[apart]], roots[targets[apart]]

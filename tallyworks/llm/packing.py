@@ -39,7 +39,7 @@ _CHUNK_BYTES = 4 * 2**20
 
 @dataclass(frozen=True)
 class Tokenization:
-    """A ``tokenizers`` file at ``path`` on the driver, and the id that ends each document.
+    """The local ``path`` of a ``tokenizers`` file, and the id that ends each document.
 
     ``by_word`` promises that the tokenizer drops white space and never looks across it. Each
     distinct word is then encoded only once, which is many times faster.

@@ -1,7 +1,7 @@
 """A quality filter that people can read: two fixed rules, then a learned decision list.
 
 Statistics and verdicts are built-in expressions in one scan. Only the statistics of a bounded
-sample of labelled documents reach the driver, where the thresholds are chosen.
+sample of labelled documents are collected, to choose the thresholds from.
 """
 
 from __future__ import annotations

@@ -80,8 +80,8 @@ def assign_shards(rows: DataFrame, key: Column | str, ring: Ring) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there, gapless from 0.
 
     Rows that share a key take their turns first, so they stay together unless such rows alone fill
-    their shard; then the rest of them moves on like any other row. The driver sees two counts per
-    point of the ring. The result does not depend on how the input is partitioned.
+    their shard; then the rest of them moves on like any other row. Two counts per point of the
+    ring are collected. The result does not depend on how the input is partitioned.
 
     Null is a key like any other. Repeated rows get a slot each. An empty table gives no rows.
     Columns already called ``shard`` or ``slot`` are replaced, and all others pass unchanged.

@@ -47,7 +47,7 @@ class Template:
     def matched_tokens(self, page: Page) -> set[int]:
         """The tokens of the classes that the page holds in their order, once or over and over.
 
-        The last round may be unfinished, as on a page that was cut off.
+        The last repetition may be unfinished, as on a page that was cut off.
         """
         found = defaultdict(list)
         for item in page.tokens:
