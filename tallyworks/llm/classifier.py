@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm.corpus import labelled_sample
 from tallyworks.llm.subwords import Bags, Subwords
+from tallyworks.llm.tasks import map_batches, prefer_small_batches
 from tallyworks.llm.words import chunks
 from tallyworks.workspace import checkpoint
 
@@ -103,6 +104,7 @@ class QualityModel:
             means = [Bags(piece["text"], subwords).means(margins.value) for piece in pieces]
             return pa.array(np.exp(-np.logaddexp(0, -lead - np.concatenate([[], *means]))))
 
+        prefer_small_batches(spark)
         return F.arrow_udf(probabilities, "double")(text)
 
 
@@ -161,6 +163,6 @@ def _train_copies(
             copy.learn(*bags[example], labels[example], training.learning_rate * (1 - done))
         yield pa.record_batch({"parameters": [copy.parameters.tobytes()]})
 
-    trained = shares.mapInArrow(train, "parameters binary").collect()
+    trained = map_batches(shares, train, "parameters binary").collect()
     start.unpersist()
     return [np.frombuffer(row.parameters, np.float32) for row in trained]

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.bigrams import MODELS, UNKNOWN, BigramCounts, Vocabulary, pack, unpack
+from tallyworks.llm.tasks import map_batches
 from tallyworks.llm.words import Words, chunks, is_first, mix, run_owners, run_sums
 from tallyworks.operators.joins import Lookup
 from tallyworks.session import shuffle_partitions
@@ -102,7 +103,7 @@ def _vocabulary(docs: DataFrame, models: BigramModels) -> Vocabulary:
             yield pa.record_batch([pa.nulls(1, pa.int64()), [marked.sum()], [len(chunk)]], names)
 
     sums = [F.zeroifnull(F.sum(model)).alias(model) for model in MODELS]
-    partial = docs.mapInArrow(count_words, "word long, target long, background long")
+    partial = map_batches(docs, count_words, "word long, target long, background long")
     words = materialize(partial.groupBy("word").agg(*sums))
     totals = {row[0]: row[1:] for row in words.groupBy(F.isnull("word")).agg(*sums).collect()}
     known = (
@@ -197,7 +198,7 @@ class _Sharding:
                     {"chunk": names, "shard": used, "tokens": sizes[used], "cell": cells}
                 )
 
-        return docs.mapInArrow(deal, "chunk long, shard long, tokens long, cell binary")
+        return map_batches(docs, deal, "chunk long, shard long, tokens long, cell binary")
 
 
 def _scored(cell: bytes, shard: BigramCounts, vocabulary: Vocabulary, prior: float) -> bytes:

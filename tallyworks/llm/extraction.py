@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm.corpus import or_empty
 from tallyworks.llm.markup import ROOT_ROLE, Element, read_page
+from tallyworks.llm.tasks import map_batches
 from tallyworks.llm.templates import Template, main_text, prose_blocks
 from tallyworks.llm.words import chunks, decoded
 from tallyworks.operators.joins import lookup_join
@@ -39,7 +40,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
     therefore has at most 1 / ``min_share`` times as many as its average page has tokens.
     """
     hosted = pages.select(_host(), F.xxhash64("html").alias("page"), _source()).dropna()
-    tokens = hosted.mapInArrow(_page_tokens, ", ".join(f"{name} long" for name in _TOKEN_COLUMNS))
+    tokens = map_batches(hosted, _page_tokens, ", ".join(f"{name} long" for name in _TOKEN_COLUMNS))
     halves = F.shiftright("page", 40), F.col("page") % 2**23
     recurring = materialize(
         tokens.groupBy("host", "token")
@@ -76,9 +77,8 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     if templates is None:
         templates = deduce_templates(pages)
     rows = pages.select(F.col("page_id").cast("long"), "url", _source(), _host())
-    texts = lookup_join(rows, templates, ["host"], "left").mapInArrow(
-        _page_texts, "page_id long, url string, text string"
-    )
+    matched = lookup_join(rows, templates, ["host"], "left")
+    texts = map_batches(matched, _page_texts, "page_id long, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.superminhash import ShingleSets
+from tallyworks.llm.tasks import map_batches
 from tallyworks.llm.words import binary_values, chunks, is_first, run_owners
 from tallyworks.session import shuffle_partitions
 from tallyworks.workspace import materialize
@@ -122,10 +123,10 @@ def links_within(
     paired = members.where("node != pivot").join(payloads, "node")
     paired = paired.join(payloads.toDF("pivot", "pivot_payload"), "pivot")
     schema = "group long, node long, pivot long, near boolean, summary binary"
-    compared = materialize(paired.mapInArrow(compare, schema))
+    compared = materialize(map_batches(paired, compare, schema))
     through_pivots = compared.where("near").selectExpr("node AS source", "pivot AS target")
     return through_pivots.union(
-        _tiles(compared, block_bytes).mapInArrow(link_tiles, "source long, target long")
+        map_batches(_tiles(compared, block_bytes), link_tiles, "source long, target long")
     )
 
 

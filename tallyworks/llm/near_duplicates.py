@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tallyworks.llm.corpus import whole_row
 from tallyworks.llm.linking import ShingleJaccard, SignatureAgreement, links_within
 from tallyworks.llm.superminhash import ShingleSets, band_keys, signatures
+from tallyworks.llm.tasks import map_batches
 from tallyworks.llm.words import binary_runs, chunks
 from tallyworks.operators.graph import connected_components
 from tallyworks.operators.joins import Lookup, lookup_join
@@ -161,7 +162,8 @@ def _sketches(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
                 }
             )
 
-    return docs.mapInArrow(
+    return map_batches(
+        docs,
         sketch,
         """doc_id long, row_id long, row_digest long, n_shingles long, fingerprint binary,
            signature binary, buckets array<long>""",

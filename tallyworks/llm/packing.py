@@ -20,6 +20,7 @@ from tokenizers import Tokenizer
 
 from tallyworks.llm.encoding import TextEncoder, WordEncoder
 from tallyworks.llm.prefix_sums import with_prefix_sums
+from tallyworks.llm.tasks import map_batches
 from tallyworks.llm.words import (
     binary_runs,
     binary_values,
@@ -34,7 +35,7 @@ from tallyworks.workspace import materialize
 # How ``ids`` cells hold tokens: little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-_CHUNK_BYTES = 4 * 2**20
+_CHUNK_BYTES = 3 * 2**20
 
 
 @dataclass(frozen=True)
@@ -75,7 +76,8 @@ def pack_documents(docs: DataFrame, tokenization: Tokenization, length: int = 20
     def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_cut(chunk, stored_type, length) for chunk in chunks(batches, _CHUNK_BYTES, "ids"))
 
-    return placed.selectExpr("doc_id", "ids", "part_start + local_start AS position").mapInArrow(
+    return map_batches(
+        placed.selectExpr("doc_id", "ids", "part_start + local_start AS position"),
         cut_batches,
         """doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long,
            offset long""",
@@ -126,7 +128,7 @@ def _tokenized(
             so_far += len(ids)
 
     schema = "doc_id long, ids binary, doc_tokens long, local_start long"
-    tokens = docs.selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(tokenize, schema)
+    tokens = map_batches(docs.selectExpr("bigint(doc_id) AS doc_id", "text"), tokenize, schema)
     return tokens.withColumn("part", F.spark_partition_id())
 
 

@@ -16,6 +16,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
+from tallyworks.llm.tasks import map_batches
 from tallyworks.llm.words import Words, chunks
 
 # How WordPiece marks a piece inside a word, and how SentencePiece marks one that starts a word.
@@ -116,4 +117,4 @@ def count_tokens(docs: DataFrame, vocabulary: Iterable[str]) -> DataFrame:
             )
 
     schema = "doc_id long, n_words long, n_tokens long, n_unknown long"
-    return docs.selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(count_batches, schema)
+    return map_batches(docs.selectExpr("bigint(doc_id) AS doc_id", "text"), count_batches, schema)
