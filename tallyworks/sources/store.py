@@ -25,9 +25,6 @@ from tallyworks.sources.filesystem import Location
 
 Partitions = Collection[date | int | str | None]
 
-# A key may be stored this many times in a partition before an upsert rewrites the partition.
-VERSIONS_PER_KEY = 16
-
 # This many appended folders of a partition are merged into one, and so are this many merged ones.
 FOLDERS_PER_MERGE = 16
 
@@ -80,7 +77,7 @@ class Change:
 
 
 def append(table: Table, rows: DataFrame) -> Change:
-    """Add ``rows`` to the table."""
+    """Add ``rows`` to the table. If it has a key, they are one per key and hide its older rows."""
     return Change(table, rows, supersedes=())
 
 
@@ -123,7 +120,8 @@ class Store:
     def read(self, table: Table, partitions: Partitions | None = None) -> DataFrame:
         """The table, or some of its partitions, as of now; later commits do not change it."""
         folders = _of_partitions(self._entry(table.name)["folders"], partitions)
-        return self._read_folders(table, folders)
+        rows = self._read_folders(table, folders)
+        return rows.where(f"NOT ({table.deleted})") if table.deleted else rows
 
     def _read_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(self._entry(table.name)["schema"])
@@ -142,23 +140,7 @@ class Store:
             parts.append(reader.parquet(*single))
         if several:
             parts.append(_latest(table, reader.parquet(*several), "commit"))
-        rows = reduce(DataFrame.union, (part.select(*schema.names) for part in parts))
-        return rows.where(f"NOT ({table.deleted})") if table.deleted else rows
-
-    def upsert(self, table: Table, rows: DataFrame) -> Change:
-        """The change that puts ``rows``, one per key, in the place of their keys' stored rows.
-
-        They are just appended, so the cost is that of the change and not of the table. Only a
-        partition that has gathered ``VERSIONS_PER_KEY`` commits is rewritten, as a single one.
-        """
-        folders = self._entry(table.name)["folders"] if self.has(table) else []
-        commits = Counter(map(_partition_of, folders))
-        crowded = [partition for partition, count in commits.items() if count >= VERSIONS_PER_KEY]
-        if not crowded:
-            return append(table, rows)
-        stored = self.read(table, crowded).withColumn("_new", F.lit(False))
-        both = stored.unionByName(table.with_partition(rows).withColumn("_new", F.lit(True)))
-        return replace(table, _latest(table, both, "_new"), crowded)
+        return reduce(DataFrame.union, (part.select(*schema.names) for part in parts))
 
     def commit(self, *changes: Change, batch: int | None = None) -> None:
         """Write the changes, then publish them all at once."""
@@ -169,9 +151,8 @@ class Store:
         for change in changes:
             table, rows = change.table, change.table.with_partition(change.rows)
             before = manifest["tables"].get(table.name, {}).get("folders", [])
-            kept = set(before) - set(_of_partitions(before, change.supersedes))
-            if not table.key:
-                kept = self._merge_folders(table, kept, version)
+            superseded = _of_partitions(before, change.supersedes)
+            kept = self._merge_folders(table, set(before) - set(superseded))
             manifest["tables"][table.name] = {
                 "table": asdict(table),
                 "schema": rows.schema.jsonValue(),
@@ -199,11 +180,12 @@ class Store:
             unused += [f"{base.path}/{folder}" for folder in sorted(left_over)]
         return unused
 
-    def _merge_folders(self, table: Table, folders: Collection[str], version: int) -> set[str]:
+    def _merge_folders(self, table: Table, folders: Collection[str]) -> set[str]:
         """Merge like folders where they have piled up, and return the folders that then count.
 
         A partition's folders, and the times that a row is rewritten, grow only with the logarithm
-        of the number of commits.
+        of the number of commits. A merged folder takes the turn of its newest part among a key's
+        versions, and keeps the marks of deleted keys, which older folders may still hold.
         """
         piles, due, left = defaultdict(list), defaultdict(list), set(folders)
         for folder in folders:
@@ -214,7 +196,8 @@ class Store:
         for merges, pile in due.items():
             rows = self._read_folders(table, pile)
             rows = rows if table.partition else rows.hint("rebalance")
-            left = left.difference(pile).union(self._write(table, rows, version, merges + 1))
+            merged = self._write(table, rows, max(map(_version_of, pile)), merges + 1)
+            left = left.difference(pile).union(merged)
         return left
 
     def _write(self, table: Table, rows: DataFrame, version: int, merges: int = 0) -> list[str]:
@@ -254,6 +237,10 @@ def _partition_of(folder: str) -> str:
     return folder.partition("/")[2].partition("=")[2]
 
 
+def _version_of(folder: str) -> int:
+    return int(folder.removeprefix("commit=").partition("-")[0])
+
+
 def _merges_of(folder: str) -> int:
     return folder.partition("/")[0].removeprefix("commit=").count(_MERGED)
 

@@ -85,7 +85,7 @@ def keep_push_sessions(
         spans = spans.selectExpr("end_day", "date(session_start) AS first_day")
         days = reduce(DataFrame.unionByName, earlier_days, spans).groupBy("end_day")
         first_days = days.agg(F.min("first_day").alias("first_day"))
-        return [store.upsert(SESSIONS, changed), replace(SESSION_DAYS, first_days)]
+        return [append(SESSIONS, changed), replace(SESSION_DAYS, first_days)]
 
     pushes = where_known(flat_pushes(events), "login", "created_at").selectExpr(
         "login", "created_at AS session_start", "created_at AS session_end", "1L AS pushes"
@@ -147,7 +147,7 @@ def keep_pull_request_pushes(
         counted = counted.drop("opens").withColumnsRenamed(
             {"created_at": "opened_at", "matches": "pushes", "last_match": "last_push_at"}
         )
-        return [append(SEEN_EVENTS, new), store.upsert(PULL_REQUESTS, counted)]
+        return [append(SEEN_EVENTS, new), append(PULL_REQUESTS, counted)]
 
     opens = (F.col("event_type") == "PullRequestEvent") & (F.col("payload.action") == "opened")
     relevant = events.where(is_push() | opens).select(

@@ -81,7 +81,7 @@ def keep_daily_revenue(
             )
         named = totals.join(names, "product_id")
         named = named.select(*key, "product_name", "line_count", "revenue")
-        return [store.upsert(DAILY_REVENUE, named)]
+        return [append(DAILY_REVENUE, named)]
 
     sales = where_known(purchases, "txn_date", "item_id")
     sales = sales.selectExpr("txn_date", "item_id AS product_id", "total_price")

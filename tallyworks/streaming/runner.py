@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from tallyworks.session import defaults
-from tallyworks.sources.store import Change, Store, Table
+from tallyworks.sources.store import Change, Store, Table, append
 from tallyworks.workspace import cached
 
 # State grows with the keys seen. It is kept off the heap, and a batch saves only its changes.
@@ -70,5 +70,5 @@ def keep_current(
 ) -> DataFrame:
     """Upsert the changed rows of a streaming aggregate into a keyed table, and return the table."""
     store = Store(totals.sparkSession, output)
-    run_stream(totals, store, lambda rows: [store.upsert(table, rows)], every)
+    run_stream(totals, store, lambda rows: [append(table, rows)], every)
     return store.read(table)

@@ -46,21 +46,34 @@ def test_upsert_treats_null_as_a_key(store, rows, target):
     first = rows((MONDAY, None, 1), (MONDAY, "a", 1), (None, "a", 1))
     second = rows((MONDAY, None, 2), (None, "a", 2), (TUESDAY, "a", 2))
     for batch in (first, second):
-        store.commit(store.upsert(target, batch))
+        store.commit(append(target, batch))
     assert_rows(store.read(target).drop("week"), [*second.collect(), (MONDAY, "a", 1)])
 
 
 @pytest.mark.parametrize("target", KEYED, ids=lambda table: table.name)
-def test_upserts_append_until_a_partition_is_crowded(store, rows, target, monkeypatch):
-    monkeypatch.setattr("tallyworks.sources.store.VERSIONS_PER_KEY", 3)
-    rewrites = []
-    for n in range(5):
-        change = store.upsert(target, rows((None, "always", n), (MONDAY, f"once {n}", n)))
-        store.commit(change)
-        rewrites.append(bool(change.supersedes))
-    assert rewrites == [False, False, False, True, False]
-    expected = [(None, "always", 4), *((MONDAY, f"once {n}", n) for n in range(5))]
-    assert_rows(store.read(store.table(target.name)).drop("week"), expected)
+def test_merged_upserts_keep_the_latest_row_of_each_key(store, rows, target, monkeypatch):
+    monkeypatch.setattr("tallyworks.sources.store.FOLDERS_PER_MERGE", 2)
+    for n in range(7):
+        store.commit(append(target, rows((None, "always", n), (MONDAY, f"once {n}", n))))
+        expected = [(None, "always", n), *((MONDAY, f"once {at}", at) for at in range(n + 1))]
+        assert_rows(store.read(store.table(target.name)).drop("week"), expected)
+
+
+def test_merging_upserts_leaves_older_rows_unwritten_and_deleted_keys_hidden(
+    store, rows, monkeypatch
+):
+    monkeypatch.setattr("tallyworks.sources.store.FOLDERS_PER_MERGE", 3)
+    target = Table("plain", key=["key"], deleted="n = 0")
+
+    def files_after(*updates) -> set[str]:
+        for update in updates:
+            store.commit(append(target, rows((MONDAY, *update))))
+        return set(store.read(target).inputFiles())
+
+    after_one_merge = files_after(("a", 1), ("b", 1), ("c", 1), ("a", 0))
+    after_two_merges = files_after(("b", 2), ("d", 1), ("d", 2))
+    assert len(after_one_merge & after_two_merges) == 1
+    assert_rows(store.read(target).drop("day"), [("b", 2), ("c", 1), ("d", 2)])
 
 
 @pytest.mark.parametrize("target", [DAYS, PLAIN], ids=lambda table: table.name)
@@ -133,5 +146,5 @@ def test_small_appends_are_merged_to_keep_the_manifest_short(store, rows, target
 def test_a_deleted_key_stays_hidden_until_it_is_written_again(store, rows):
     target = Table("plain", key=["key"], deleted="n = 0")
     for batch in ([("a", 1), ("b", 1)], [("a", 0), ("b", 0)], [("b", 2)]):
-        store.commit(store.upsert(target, rows(*((MONDAY, *row) for row in batch))))
+        store.commit(append(target, rows(*((MONDAY, *row) for row in batch))))
     assert_rows(store.read(store.table("plain")), [(MONDAY, "b", 2)])
