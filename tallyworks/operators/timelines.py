@@ -11,6 +11,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyworks.operators.joins import lookup_join
 from tallyworks.operators.ordering import SLICE, row_in_partition
 from tallyworks.workspace import materialize
 
@@ -110,7 +111,8 @@ def look_back(
 
     Both ends count; keys and times may not be null. Probes and events are never paired. Time is
     cut into slots of length ``span``, and within a key's slot a running sum adds events as they
-    happen and takes off those of the slot before as they expire.
+    happen and takes off those of the slot before as they expire. Only distinct times get there, so
+    a slot of an hour holds at most three rows per second if times are whole seconds.
     """
     arrival, probe, expiry = 0, 1, 2
     step, size = F.col("_step"), F.col("count")
@@ -120,7 +122,8 @@ def look_back(
         .withColumn("_step", F.explode(F.lit([arrival, expiry])))
         .withColumn("_at", F.when(step == expiry, F.col(time) + F.lit(span)).otherwise(F.col(time)))
     )
-    asked = probes.withColumns({"_step": F.lit(probe), "_at": F.col(time)})
+    moments = probes.select(*key, time).distinct()
+    asked = moments.withColumns({"_step": F.lit(probe), "_at": F.col(time)})
     timeline = asked.unionByName(ticks, allowMissingColumns=True)
 
     slot = Window.partitionBy(*key, "_slot").orderBy("_at", "_step")
@@ -132,12 +135,14 @@ def look_back(
         F.max(F.when(step == arrival, F.col(time))).over(so_far),
         F.max(F.when(step == expiry, F.col(time))).over(whole),
     )
-    return (
+    answers = (
         timeline.withColumn("_slot", calendar_slot("_at", span))
         .withColumns({"matches": matches, "last_match": F.when(matches > 0, latest)})
         .where(step == probe)
-        .select(*probes.columns, "matches", "last_match")
+        .select(*moments.columns, "matches", "last_match")
     )
+    answered = lookup_join(probes, answers, moments.columns)
+    return answered.select(*probes.columns, "matches", "last_match")
 
 
 def calendar_slot(time: str, length: timedelta) -> Column:
