@@ -92,7 +92,7 @@ def pair_counts(baskets: Baskets, at_least: int) -> DataFrame:
     widest = top_per_group(baskets.wide, ["item"], ["basket"], at_least - 1)
     set_aside = Lookup(widest.groupBy("item").agg(F.collect_list("basket").alias("baskets")))
     kept = materialize(baskets.wide.join(widest, ["basket", "item"], "left_anti"))
-    wide_pairs = _partners(kept, kept, baskets.width).where(F.col("item_a") < F.col("item_b"))
+    wide_pairs = _partners(kept, kept, baskets.width).where("item_a < item_b").drop("basket")
     found = materialize(baskets.narrow_pairs().unionByName(wide_pairs).groupBy(*pair).agg(together))
 
     def also_in_baskets_of(owner: str, partner: str, members: DataFrame) -> DataFrame:
@@ -135,7 +135,8 @@ def neighbour_counts(baskets: Baskets, narrow_links: DataFrame) -> DataFrame:
     sizes = members.table.groupBy("basket").agg(F.count("*").alias("size"))
     listed = lookup_join(members.table.selectExpr("basket", "kind AS item"), sizes, ["basket"])
     others = widest.join(listed, ["basket", "item"], "left_anti", kind="item")
-    elsewhere = Lookup(_partners(others, listed, baskets.width).toDF("kind", "partner").distinct())
+    met = _partners(others, listed, baskets.width).drop("basket")
+    elsewhere = Lookup(met.toDF("kind", "partner").distinct())
     outside = outside_widest(elsewhere.table).select("kind", "partner")
     parts = widest.join(outside, ["partner"], kind="partner").select("kind", "count")
     parts = parts.union(widest.table.selectExpr("kind", "size - 1"))
@@ -152,33 +153,45 @@ def neighbour_counts(baskets: Baskets, narrow_links: DataFrame) -> DataFrame:
 def frequent_sets(baskets: Baskets, at_least: int, max_size: int) -> DataFrame:
     """The sorted sets of 2 to ``max_size`` ``items`` that lie in ``at_least`` ``baskets``.
 
-    Sets grow by one item at a time, and only frequent ones grow on. (MLlib's FP-growth has no
-    size limit and would list every subset of a large basket that recurs.) If ``at_least`` is a
-    share s of all baskets, no more than (mean basket size) / s items are frequent, whatever the
-    size of the data. That bounds their list, and every basket once it is cut down to them.
+    Sets grow by one frequent item at a time, and only frequent ones grow on. (MLlib's FP-growth has
+    no size limit and would list every subset of a large basket that recurs.) In a wide basket, the
+    frequent items meet in tiles, and a larger set tries only its last item's frequent partners.
     """
     if max_size < 2:
         raise ValueError(f"max_size must be 2 or more, not {max_size}")
-    common = baskets.item_counts().where(F.col("baskets") >= at_least)
-    listed = ", ".join(str(row.item) for row in common.collect()) or "NULL"
-    growing = baskets.narrow.selectExpr(f"filter(items, item -> item IN ({listed})) AS items")
+    common = Lookup(baskets.item_counts().where(F.col("baskets") >= at_least).select("item"))
+
+    def with_next_item(sets: DataFrame, name: str) -> DataFrame:
+        grown = sets.select("*", F.posexplode("items").alias("at", name))
+        grown = common.join(grown, [name], "left_semi", item=name)
+        return grown.withColumn("items", _later_items()).drop("at")
+
+    narrow, wide = with_next_item(baskets.narrow, "item_1"), None
     if baskets.wide is not None:
-        cut_down = baskets.wide.where(f"item IN ({listed})").groupBy("basket")
-        cut_down = cut_down.agg(F.sort_array(F.collect_list("item")).alias("items"))
-        growing = growing.unionByName(cut_down.select("items"))
-    growing = materialize(growing.where(F.size("items") > 1))
-
-    members, levels = [], []
-    for size in range(1, max_size + 1):
-        members.append(f"item_{size}")
-        growing = growing.select("*", F.posexplode("items").alias("at", members[-1]))
-        if size > 1:
-            counts = growing.groupBy(*members).agg(F.count("*").alias("baskets"))
-            level = Lookup(counts.where(F.col("baskets") >= at_least))
-            levels.append(level.table.select(F.array(*members).alias("items"), "baskets"))
-            growing = level.join(growing, members, "left_semi")
-        growing = growing.select(*members, _later_items().alias("items"))
-    return reduce(DataFrame.unionByName, levels)
+        cut_down = common.join(baskets.wide.drop("size"), ["item"], "left_semi")
+        sizes = cut_down.groupBy("basket").agg(F.count("*").alias("size"))
+        held = Lookup(lookup_join(cut_down, sizes, ["basket"]))
+        wide = _partners(held.table, held.table, baskets.width).where("item_a < item_b")
+        wide = wide.toDF("basket", "item_1", "item_2")
+
+    members, levels = ["item_1"], []
+    for size in range(2, max_size + 1):
+        last, new = members[-1], f"item_{size}"
+        if levels:
+            narrow = levels[-1].join(narrow, members, "left_semi")
+        if levels and wide is not None:
+            wide = materialize(levels[-1].join(wide, members, "left_semi"))
+            tried = levels[0].join(wide, [last], item_1=last, item_2=new).drop("baskets")
+            wide = held.join(tried, ["basket", new], "left_semi", item=new)
+        narrow, members = with_next_item(narrow, new), [*members, new]
+        found = (sets.select(*members) for sets in (narrow, wide) if sets is not None)
+        counts = reduce(DataFrame.union, found).groupBy(*members).agg(F.count("*").alias("baskets"))
+        levels.append(Lookup(counts.where(F.col("baskets") >= at_least)))
+    listed = (
+        level.table.select(F.array(*members[:size]).alias("items"), "baskets")
+        for size, level in enumerate(levels, start=2)
+    )
+    return reduce(DataFrame.union, listed)
 
 
 def _later_items() -> Column:
@@ -186,9 +199,9 @@ def _later_items() -> Column:
 
 
 def _partners(askers: DataFrame, members: DataFrame, width: int) -> DataFrame:
-    """Each asker (``item_a``) with the other members (``item_b``) of its wide basket.
+    """Each asker (``item_a``) with the other members (``item_b``) of its wide ``basket``.
 
-    Only items that recur in even wider baskets get here. The work is cut into tiles of about
+    Only items that recur in other baskets get here. The work is cut into tiles of about
     ``width`` by ``width`` items, so that it spreads over the cluster.
     """
     blocks = F.ceil(F.col("size") / width)
@@ -197,4 +210,4 @@ def _partners(askers: DataFrame, members: DataFrame, width: int) -> DataFrame:
     left = askers.select("basket", item.alias("item_a"), own.alias("row"), every.alias("column"))
     right = members.select("basket", item.alias("item_b"), every.alias("row"), own.alias("column"))
     tiles = left.join(right.hint("shuffle_hash"), ["basket", "row", "column"])
-    return tiles.where(F.col("item_a") != F.col("item_b")).select("item_a", "item_b")
+    return tiles.where(F.col("item_a") != F.col("item_b")).select("basket", "item_a", "item_b")
