@@ -2,13 +2,14 @@
 
 A text is the mean of the learned vectors of its hashed n-grams, and a softmax layer reads that
 mean. Tasks train copies of the model on their shares of the examples by stochastic gradient
-descent, and the copies are averaged after every epoch. No text is ever collected.
+descent. After every epoch, tasks average the copies stripe by stripe. Only that one mean is
+collected, and never a text or a copy.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,10 +20,11 @@ from pyspark.sql import functions as F
 from tallyworks.llm.corpus import labelled_sample
 from tallyworks.llm.subwords import Bags, Subwords
 from tallyworks.llm.tasks import map_batches, prefer_small_batches
-from tallyworks.llm.words import chunks
+from tallyworks.llm.words import binary_runs, binary_values, chunks
 from tallyworks.workspace import checkpoint
 
 _CHUNK_BYTES = 2 * 2**20
+_STRIPE_PARAMETERS = 2**15
 _CLASSES = 2
 
 # The probability that training aims to leave to the wrong class, since some labels are wrong.
@@ -122,8 +124,7 @@ def fit_quality_model(
         task = F.pmod(F.xxhash64("doc_id"), F.lit(tasks)).cast("int")
         shares = examples.repartitionById(tasks, task).sortWithinPartitions("doc_id")
         for epoch in range(training.epochs):
-            copies = _train_copies(shares, model, training, epoch)
-            model = QualityModel(model.subwords, model.dimensions, sum(copies) / len(copies))
+            model = _train_epoch(shares, model, training, epoch)
     return model
 
 
@@ -141,10 +142,10 @@ def filter_by_score(docs: DataFrame, model: QualityModel, min_score: float) -> D
     return docs.where(model.score(docs.sparkSession, "text") >= min_score)
 
 
-def _train_copies(
+def _train_epoch(
     shares: DataFrame, model: QualityModel, training: Training, epoch: int
-) -> Sequence[np.ndarray]:
-    """The parameters after an epoch on each partition; the rate falls to 0 over all epochs."""
+) -> QualityModel:
+    """The mean of one copy trained on each partition; the rate falls to 0 over all epochs."""
     start = shares.sparkSession.sparkContext.broadcast(model.parameters)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,8 +162,28 @@ def _train_copies(
         for step, example in enumerate(turns):
             done = (epoch + step / len(turns)) / training.epochs
             copy.learn(*bags[example], labels[example], training.learning_rate * (1 - done))
-        yield pa.record_batch({"parameters": [copy.parameters.tobytes()]})
+        yield _stripes(copy.parameters)
+
+    copies = map_batches(shares, train, "stripe long, parameters binary")
+    mean = _mean_of_copies(copies.withColumn("copy", F.spark_partition_id()))
+    start.destroy()
+    return QualityModel(model.subwords, model.dimensions, mean)
+
+
+def _stripes(parameters: np.ndarray) -> pa.RecordBatch:
+    starts = np.arange(0, len(parameters), _STRIPE_PARAMETERS)
+    cells = binary_runs(parameters, np.diff(starts, append=len(parameters)))
+    return pa.record_batch({"stripe": starts, "parameters": cells})
+
+
+def _mean_of_copies(copies: DataFrame) -> np.ndarray:
+    """Average rows of (``stripe``, ``parameters``, ``copy``), adding them up in a fixed order."""
+
+    def average(stripe: pa.Table) -> pa.Table:
+        cells = stripe.sort_by("copy")["parameters"].to_pylist()
+        mean = sum(np.frombuffer(cell, np.float32) for cell in cells) / len(cells)
+        return pa.table({"stripe": stripe["stripe"][:1], "parameters": [mean.tobytes()]})
 
-    trained = map_batches(shares, train, "parameters binary").collect()
-    start.unpersist()
-    return [np.frombuffer(row.parameters, np.float32) for row in trained]
+    means = copies.groupBy("stripe").applyInArrow(average, "stripe long, parameters binary")
+    cells = means.toArrow().sort_by("stripe")["parameters"].combine_chunks()
+    return binary_values(cells, np.float32)[0]
