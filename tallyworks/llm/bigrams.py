@@ -6,10 +6,9 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 import zstandard
 
-from tallyworks.llm.words import Words, is_first, run_starts
+from tallyworks.llm.words import is_first, run_starts
 
 # The ids of the token that ends one text and starts the next, and of all words without an own id.
 BOUNDARY, UNKNOWN = 0, 1
@@ -20,87 +19,95 @@ MODELS = ("target", "background")
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The ascending ``hashes`` of the known words, their ``ids``, and the ``counts`` of all ids."""
+    """The number of ids in use, a bound above them all, and the ``tokens`` of each model."""
 
-    hashes: np.ndarray
-    ids: np.ndarray
-    counts: np.ndarray
+    size: int
+    id_bound: int
+    tokens: tuple[int, ...]
+
+    def __post_init__(self):
+        if (self.id_bound + 1) * self.id_bound > 2**63:
+            raise OverflowError(f"the bigrams of {self.size} words cannot be numbered in 64 bits")
+
+    def grams(self, tokens: np.ndarray) -> np.ndarray:
+        """The tokens, and then each with the one before it as one number that no token has."""
+        return np.concatenate([tokens, (np.roll(tokens, 1) + 1) * self.id_bound + tokens])
 
-    @property
-    def size(self) -> int:
-        """The number of ids."""
-        return self.counts.shape[1]
-
-    def bigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each token with the one before it, as one number, and the number of tokens per text."""
-        words = Words.of(texts, lower=True)
-        hashes = words.hashes().view(np.int64)
-        places = np.searchsorted(self.hashes, hashes)
-        known = np.searchsorted(self.hashes, hashes, side="right") > places
-        ids = np.full(len(hashes), UNKNOWN, np.min_scalar_type(self.size**2 - 1))
-        ids[known] = self.ids[places[known]]
-        tokens = np.insert(ids[words.codes], np.cumsum(words.counts), BOUNDARY)
-        return np.roll(tokens, 1) * ids.dtype.type(self.size) + tokens, words.counts + 1
-
-    def losses(
-        self, model: int, bigrams: np.ndarray, seen: np.ndarray, own: np.ndarray, prior: float
-    ) -> np.ndarray:
-        """The bits that a model needs for tokens whose bigrams it has ``seen`` so often.
+    def losses(self, model: int, seen: np.ndarray, own: np.ndarray, prior: float) -> np.ndarray:
+        """The bits that a model needs for tokens whose ``grams`` it has ``seen`` so often.
 
         The bigram estimate is drawn towards an add-one unigram estimate with the strength of
         ``prior`` tokens. Where ``own`` is 1, the token is among those counted and is taken out.
         """
-        counts = self.counts[model]
-        before, token = np.divmod(bigrams, self.size)
-        unigram = (counts[token] - own + 1) / (counts.sum() - own + self.size)
-        return np.log2((counts[before] - own + prior) / (seen - own + prior * unigram))
+        singles, pairs = np.split(seen, 2)
+        unigram = (singles - own + 1) / (self.tokens[model] - own + self.size)
+        return np.log2((np.roll(singles, 1) - own + prior) / (pairs - own + prior * unigram))
+
+
+@dataclass(frozen=True)
+class Texts:
+    """A chunk of texts of ``lengths`` words. ``places[codes]`` ranks their words by hash."""
+
+    doc_ids: np.ndarray
+    in_target: np.ndarray
+    lengths: np.ndarray
+    codes: np.ndarray
+    places: np.ndarray
+
+    def tokens(self, ids: np.ndarray) -> np.ndarray:
+        """All tokens end to end, given the ``ids`` of the distinct words in order of hash."""
+        return np.insert(ids[self.places][self.codes], np.cumsum(self.lengths), BOUNDARY)
+
+    def marks(self) -> np.ndarray:
+        """Whether each token is in the target."""
+        return np.repeat(self.in_target.astype(bool), self.lengths + 1)
 
 
 @dataclass(frozen=True)
-class BigramCounts:
-    """Distinct ``bigrams`` in ascending order, and their ``counts`` in each model."""
+class Counts:
+    """Distinct ``keys`` of words or grams, ascending, and their ``counts`` in each model."""
 
-    bigrams: np.ndarray
+    keys: np.ndarray
     counts: np.ndarray
 
     @classmethod
-    def of(cls, bigrams: np.ndarray, in_target: np.ndarray) -> BigramCounts:
-        """Count all ``bigrams`` for the background, and the marked ones for the target."""
-        distinct, background = np.unique(bigrams, return_counts=True)
-        marked, times = np.unique(bigrams[in_target], return_counts=True)
+    def of(cls, keys: np.ndarray, in_target: np.ndarray) -> Counts:
+        """Count all ``keys`` for the background, and the marked ones for the target."""
+        distinct, background = np.unique(keys, return_counts=True)
+        marked, times = np.unique(keys[in_target], return_counts=True)
         target = np.zeros_like(background)
         target[np.searchsorted(distinct, marked)] = times
         return cls(distinct.astype(np.int64), np.stack([target, background]))
 
     @classmethod
-    def total(cls, parts: Iterable[BigramCounts]) -> BigramCounts:
+    def total(cls, parts: Iterable[Counts]) -> Counts:
         """Add up a stream of counts, holding about as much of it as the sum so far."""
-        held: list[BigramCounts] = []
+        held: list[Counts] = []
         waiting = 0
         for part in parts:
             held.append(part)
-            waiting += len(part.bigrams)
-            if waiting > len(held[0].bigrams):
+            waiting += len(part.keys)
+            if waiting > len(held[0].keys):
                 held, waiting = [cls._merged(held)], 0
         return cls._merged(held)
 
     @classmethod
-    def _merged(cls, parts: list[BigramCounts]) -> BigramCounts:
-        bigrams = np.sort(np.concatenate([part.bigrams for part in parts]))
-        bigrams = bigrams[is_first(bigrams)]
-        counts = np.zeros((len(MODELS), len(bigrams)), np.int64)
+    def _merged(cls, parts: list[Counts]) -> Counts:
+        keys = np.sort(np.concatenate([part.keys for part in parts]))
+        keys = keys[is_first(keys)]
+        counts = np.zeros((len(MODELS), len(keys)), np.int64)
         for part in parts:
-            places = np.searchsorted(bigrams, part.bigrams)
+            places = np.searchsorted(keys, part.keys)
             for sums, own in zip(counts, part.counts):
                 sums[places] += own
-        return cls(bigrams, counts)
+        return cls(keys, counts)
 
     def packed(self) -> bytes:
-        """The counts as one small cell; the gaps between bigrams compress better than they do."""
-        return pack(np.diff(self.bigrams, prepend=0), *self.counts)
+        """The counts as one small cell; the gaps between keys compress better than they do."""
+        return pack(np.diff(self.keys, prepend=0), *self.counts)
 
     @classmethod
-    def unpacked(cls, cell: bytes) -> BigramCounts:
+    def unpacked(cls, cell: bytes) -> Counts:
         """The reverse of ``packed``."""
         gaps, *counts = unpack(cell)
         return cls(np.cumsum(gaps), np.stack(counts))

@@ -4,49 +4,50 @@ Two bigram models with the same vocabulary and smoothing are counted: one on the
 one on all. A document scores the bits per token that the target model needs beyond the background
 model, so the lower its score, the more it is like the target.
 
-The models grow with the corpus and are never broadcast. They are cut into shards by the hash of
-the bigram, and the tokens go to their shards, and their bits come back, in compressed cells
-rather than as a row each.
+The vocabulary and the models grow with the corpus and are never collected or broadcast. They are
+cut into shards by hash. Each chunk of texts sends its distinct words to their shards and gets their
+ids back; then it sends its distinct grams (tokens and bigrams) and gets their counts back. So even
+the commonest key costs its shard one entry per chunk. All of it travels in compressed cells rather
+than as a row each.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
-from dataclasses import astuple, dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.bigrams import MODELS, UNKNOWN, BigramCounts, Vocabulary, pack, unpack
+from tallyworks.llm.bigrams import MODELS, UNKNOWN, Counts, Texts, Vocabulary, pack, unpack
 from tallyworks.llm.tasks import map_batches
-from tallyworks.llm.words import Words, chunks, is_first, mix, run_owners, run_sums
-from tallyworks.operators.joins import Lookup
+from tallyworks.llm.words import Words, chunks, mix, run_sums, split_runs
 from tallyworks.session import shuffle_partitions
-from tallyworks.workspace import materialize
+from tallyworks.workspace import checkpoint
 
 _CHUNK_BYTES = 6 * 2**20
 _NULL_ID = -(2**63)
-_CHUNK = ["origin", "chunk"]
+_CHUNKS = "texts binary, words binary, n_words long, target long, background long"
+_CELLS = "chunk long, shard long, cell binary"
 
-# A task that adds up counts takes in this many times what a shard may hold.
-_MERGE_FAN_IN = 64
+# A small input is spread over the shuffle's partitions too, but over no more shards than this.
+_SHARDS_OF_SMALL_INPUT = 64
 
 
 @dataclass(frozen=True)
 class BigramModels:
     """What the two models have in common.
 
-    The vocabulary is the ``vocabulary_size`` most frequent words of the target that occur there
-    ``min_count`` times or more. All other words are counted too, as one unknown token. For
-    ``prior``, see ``Vocabulary.losses``. ``shard_size`` is about the number of counts, and of
-    tokens, that a task holds at once; it has no effect on the result.
+    The vocabulary is every word that occurs ``min_count`` times or more in the target. All other
+    words are counted too, as one unknown token. For ``prior``, see ``Vocabulary.losses``.
+    ``shard_size`` is about the number of counts that a task holds at once; it has no effect on the
+    result.
     """
 
-    vocabulary_size: int = 65_000
     min_count: int = 2
     prior: float = 500.0
     shard_size: int = 3_000_000
@@ -70,16 +71,20 @@ def cross_entropy_difference(
         "text",
         F.coalesce(in_target, F.lit(False)).alias("in_target"),
     )
-    vocabulary = _vocabulary(docs, models)
-    tokens = int(vocabulary.counts[-1].sum())
-    shards = math.ceil(min(tokens, vocabulary.size**2) / models.shard_size)
-    sharding = _Sharding(
-        docs.sparkSession.sparkContext.broadcast(astuple(vocabulary)),
-        max(shards, min(shuffle_partitions(docs.sparkSession), _MERGE_FAN_IN)),
+    # A retried task may cut its rows into other chunks, so they are stored before they are used.
+    split = map_batches(docs, _split, _CHUNKS).withColumn("chunk", F.monotonically_increasing_id())
+    split = checkpoint(split)
+    n_words, *tokens = split.agg(*(F.zeroifnull(F.sum(n)) for n in ("n_words", *MODELS))).first()
+    fewest = min(shuffle_partitions(docs.sparkSession), _SHARDS_OF_SMALL_INPUT)
+    word_shards, gram_shards = (
+        max(math.ceil(keys / models.shard_size), fewest) for keys in (n_words, n_words + tokens[-1])
     )
-    counts = materialize(sharding.count(docs, tokens / models.shard_size))
+    ids = checkpoint(_word_ids(split.select("chunk", "words"), word_shards, models.min_count))
+    vocabulary = _vocabulary(ids, word_shards, tuple(tokens))
+    texts, ids = split.select("chunk", "texts"), ids.drop("known")
+    counts = _gram_counts(texts, ids, vocabulary, gram_shards)
     sums = (
-        sharding.score(docs, counts, models)
+        _bits(texts, ids, counts, vocabulary, gram_shards, models.prior)
         .groupBy(F.nullif("doc_id", F.lit(_NULL_ID)).alias("doc_id"))
         .agg(
             F.sum("n_tokens").alias("n_tokens"),
@@ -89,134 +94,131 @@ def cross_entropy_difference(
     return sums.withColumn("score", F.col("target_bits") - F.col("background_bits"))
 
 
-def _vocabulary(docs: DataFrame, models: BigramModels) -> Vocabulary:
-    """Count all words; at most ``vocabulary_size`` of them are collected. Null counts texts."""
-
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["word", *MODELS]
-        for chunk in chunks(batches, _CHUNK_BYTES):
-            words = Words.of(chunk["text"], lower=True)
-            marked = chunk["in_target"].to_numpy(zero_copy_only=False)
-            counted = words.codes[np.repeat(marked, words.counts)], words.codes
-            counts = [np.bincount(codes, minlength=len(words.distinct)) for codes in counted]
-            yield pa.record_batch([words.hashes().view(np.int64), *counts], names)
-            yield pa.record_batch([pa.nulls(1, pa.int64()), [marked.sum()], [len(chunk)]], names)
-
-    sums = [F.zeroifnull(F.sum(model)).alias(model) for model in MODELS]
-    partial = map_batches(docs, count_words, "word long, target long, background long")
-    words = materialize(partial.groupBy("word").agg(*sums))
-    totals = {row[0]: row[1:] for row in words.groupBy(F.isnull("word")).agg(*sums).collect()}
-    known = (
-        words.where(F.isnotnull("word") & (F.col("target") >= models.min_count))
-        .orderBy(F.desc("target"), "word")
-        .limit(models.vocabulary_size)
-        .toArrow()
-    )
-    hashes = known["word"].to_numpy()
-    counts = np.stack([known[model].to_numpy() for model in MODELS])
-    boundary, unknown = totals.get(True, (0, 0)), totals.get(False, (0, 0)) - counts.sum(axis=1)
-    order, counts = np.argsort(hashes), np.column_stack([boundary, unknown, counts])
-    return Vocabulary(hashes[order], order + UNKNOWN + 1, counts)
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per chunk: its ``texts``, the counts of its distinct ``words``, and its tokens per model."""
+    for chunk in chunks(batches, _CHUNK_BYTES):
+        words = Words.of(chunk["text"], lower=True)
+        marked = chunk["in_target"].to_numpy(zero_copy_only=False)
+        hashes, tokens = words.hashes().view(np.int64), words.counts + 1
+        counts = Counts.of(hashes[words.codes], np.repeat(marked, words.counts))
+        places = np.searchsorted(counts.keys, hashes)
+        texts = pack(chunk["doc_id"].to_numpy(), marked, words.counts, words.codes, places)
+        row = texts, counts.packed(), len(counts.keys), tokens[marked].sum(), tokens.sum()
+        yield pa.record_batch([[value] for value in row], ["texts", "words", "n_words", *MODELS])
 
 
-@dataclass(frozen=True)
-class _Sharding:
-    """The two passes that send the bigrams of all texts to ``shards`` shards.
+def _word_ids(words: DataFrame, shards: int, min_count: int) -> DataFrame:
+    """Per chunk and shard: a ``cell`` of word ids, and how many words are ``known`` to the shard.
 
-    A retried task may cut its rows into other chunks. So where a cell goes depends only on its
-    shard and on the partition that it comes from, never on its chunk.
+    The shards take ids in turns, so none needs to know how many words the others have.
     """
 
-    vocabulary: Broadcast
-    shards: int
-
-    def count(self, docs: DataFrame, shard_loads: float) -> DataFrame:
-        """Per ``shard``: its ``tokens`` and a ``cell`` of counts, added up in a tree of merges."""
-
-        def count_cell(chunk: pa.RecordBatch, bigrams: np.ndarray, rows: np.ndarray) -> bytes:
-            marked = chunk["in_target"].take(rows).to_numpy(zero_copy_only=False)
-            return BigramCounts.of(bigrams, marked).packed()
-
-        def merge(key: tuple, cells: pa.Table) -> pa.Table:
-            total = BigramCounts.total(BigramCounts.unpacked(c.as_py()) for c in cells["cell"])
-            tokens = total.counts[-1].sum()
-            return pa.table({"shard": [key[0]], "tokens": [tokens], "cell": [total.packed()]})
-
-        cells = self._cells(docs, count_cell).drop("chunk")
-        merges = shard_loads / self.shards
-        while (merges := math.ceil(merges / _MERGE_FAN_IN)) > 1:
-            dealt = cells.withColumn("merge", F.spark_partition_id() % merges)
-            cells = dealt.groupBy("shard", "merge").applyInArrow(merge, cells.schema)
-        return cells.groupBy("shard").applyInArrow(merge, cells.schema)
-
-    def score(self, docs: DataFrame, counts: DataFrame, models: BigramModels) -> DataFrame:
-        """Per document of a chunk, its tokens and their bits under each model.
-
-        A shard is copied once for every ``shard_size`` tokens that go to it, so the tokens of a
-        very frequent bigram are spread over many tasks.
-        """
-        shared = self.vocabulary
-
-        def token_cell(chunk: pa.RecordBatch, bigrams: np.ndarray, rows: np.ndarray) -> bytes:
-            firsts = np.flatnonzero(is_first(rows))
-            owners = chunk.select(["doc_id", "in_target"]).take(rows[firsts])
-            about = (column.to_numpy(zero_copy_only=False) for column in owners.columns)
-            return pack(bigrams, np.diff(firsts, append=len(rows)), *about)
-
-        def score_cells(cells: pa.Table, shard: pa.Table) -> pa.Table:
-            vocabulary = Vocabulary(*shared.value)
-            model = BigramCounts.unpacked(shard["cell"][0].as_py())
-            scored = [_scored(c.as_py(), model, vocabulary, models.prior) for c in cells["cell"]]
-            return cells.select(_CHUNK).append_column("cell", pa.array(scored, pa.binary()))
-
-        copies = F.ceil(F.col("tokens") / models.shard_size)
-        sizes = Lookup(counts.select("shard", copies.alias("copies")), stored=True)
-        tokens = self._cells(docs, token_cell).withColumn("origin", F.spark_partition_id())
-        tokens = sizes.join(tokens, ["shard"]).withColumn("copy", F.pmod("origin", "copies"))
-        copied = counts.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
-        paired = tokens.groupBy("shard", "copy").cogroup(copied.groupBy("shard", "copy"))
-        scored_cells = paired.applyInArrow(score_cells, "origin int, chunk long, cell binary")
-        return scored_cells.repartition("origin").groupBy(*_CHUNK).applyInArrow(
-            _add_up, "doc_id long, n_tokens long, target double, background double"
-        )
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                counts = Counts.unpacked(row["words"])
+                # A shard is a range of hashes, so that the answers line up in order of hash.
+                shard = (((counts.keys >> 32) + 2**31) * shards) >> 32
+                yield from _dealt(row["chunk"], counts, shard).to_batches()
+
+    def number(cells: pa.Table) -> pa.Table:
+        total = _total(cells)
+        known = total.counts[0] >= min_count
+        ids = (np.cumsum(known) - 1) * shards + cells["shard"][0].as_py() + UNKNOWN + 1
+        answers = _answers(cells, total.keys, np.where(known, ids, UNKNOWN))
+        return answers.append_column("known", pa.array(np.full(len(cells), known.sum())))
+
+    cells = map_batches(words, deal, _CELLS)
+    return cells.groupBy("shard").applyInArrow(number, f"{_CELLS}, known long")
+
+
+def _vocabulary(ids: DataFrame, shards: int, tokens: tuple[int, ...]) -> Vocabulary:
+    """Measure the vocabulary; its words stay in their shards."""
+    sizes = ids.select("shard", "known").distinct()
+    known, most = sizes.agg(F.zeroifnull(F.sum("known")), F.zeroifnull(F.max("known"))).first()
+    return Vocabulary(known + UNKNOWN + 1, most * shards + UNKNOWN + 1, tokens)
+
+
+def _gram_counts(
+    texts: DataFrame, ids: DataFrame, vocabulary: Vocabulary, shards: int
+) -> DataFrame:
+    """Per chunk and shard: a ``cell`` of how often each model has seen the chunk's grams."""
+
+    def deal(chunk: pa.Table, id_cells: pa.Table) -> pa.Table:
+        own, tokens = _tokens(chunk, id_cells)
+        counts = Counts.of(vocabulary.grams(tokens), np.tile(own.marks(), 2))
+        return _dealt(chunk["chunk"][0].as_py(), counts, _gram_shards(counts.keys, shards))
+
+    def add_up(cells: pa.Table) -> pa.Table:
+        total = _total(cells)
+        return _answers(cells, total.keys, *total.counts)
+
+    cells = texts.groupBy("chunk").cogroup(ids.groupBy("chunk")).applyInArrow(deal, _CELLS)
+    return cells.groupBy("shard").applyInArrow(add_up, _CELLS)
+
+
+def _bits(
+    texts: DataFrame,
+    ids: DataFrame,
+    counts: DataFrame,
+    vocabulary: Vocabulary,
+    shards: int,
+    prior: float,
+) -> DataFrame:
+    """Per text, its tokens and their bits under each model."""
+
+    def score(chunk: pa.Table, cells: pa.Table) -> pa.Table:
+        own, tokens = _tokens(chunk, cells.filter(cells["of_ids"]))
+        grams, places = np.unique(vocabulary.grams(tokens), return_inverse=True)
+        seen = np.empty((len(MODELS), len(grams)), np.int64)
+        as_dealt = np.argsort(_gram_shards(grams, shards), kind="stable")
+        seen[:, as_dealt] = _gathered(cells.filter(pc.invert(cells["of_ids"])), len(MODELS))
+        lengths = own.lengths + 1
+        bits = [
+            run_sums(vocabulary.losses(model, seen[model][places], counted, prior), lengths)
+            for model, counted in enumerate([own.marks(), 1])
+        ]
+        return pa.table([own.doc_ids, lengths, *bits], ["doc_id", "n_tokens", *MODELS])
+
+    answers = ids.withColumn("of_ids", F.lit(True)).union(counts.withColumn("of_ids", F.lit(False)))
+    paired = texts.groupBy("chunk").cogroup(answers.groupBy("chunk"))
+    return paired.applyInArrow(
+        score, "doc_id long, n_tokens long, target double, background double"
+    )
+
+
+def _tokens(chunk: pa.Table, id_cells: pa.Table) -> tuple[Texts, np.ndarray]:
+    """A chunk's texts and their tokens, from what the shards say about its words."""
+    texts = Texts(*unpack(chunk["texts"][0].as_py()))
+    return texts, texts.tokens(*_gathered(id_cells, 1))
+
+
+def _gram_shards(grams: np.ndarray, shards: int) -> np.ndarray:
+    return (mix(grams.astype(np.uint64)) % np.uint64(shards)).astype(np.min_scalar_type(shards))
+
+
+def _dealt(chunk: int, counts: Counts, shard: np.ndarray) -> pa.Table:
+    """A chunk's counts as one cell per shard, given the ``shard`` of each key."""
+    sizes = np.bincount(shard)
+    used = np.flatnonzero(sizes)
+    parts = split_runs(np.argsort(shard, kind="stable"), sizes[used])
+    cells = [Counts(counts.keys[part], counts.counts[:, part]).packed() for part in parts]
+    names = np.full(len(used), chunk)
+    return pa.table({"chunk": names, "shard": used, "cell": pa.array(cells, pa.binary())})
+
+
+def _total(cells: pa.Table) -> Counts:
+    return Counts.total(Counts.unpacked(cell.as_py()) for cell in cells["cell"])
+
+
+def _answers(cells: pa.Table, keys: np.ndarray, *values: np.ndarray) -> pa.Table:
+    """Turn each cell of counts into one of its keys' ``values``, which are given for all keys."""
+    asked = (np.searchsorted(keys, Counts.unpacked(cell.as_py()).keys) for cell in cells["cell"])
+    answers = [pack(*(column[places] for column in values)) for places in asked]
+    return cells.select(["chunk", "shard"]).append_column("cell", pa.array(answers, pa.binary()))
+
 
-    def _cells(self, docs: DataFrame, make_cell: Callable) -> DataFrame:
-        """Per chunk of texts and shard: ``make_cell(chunk, bigrams, their rows in the chunk)``."""
-        shared, shards = self.vocabulary, self.shards
-
-        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for number, chunk in enumerate(chunks(batches, _CHUNK_BYTES)):
-                bigrams, lengths = Vocabulary(*shared.value).bigrams(chunk["text"])
-                shard = mix(bigrams.astype(np.uint64)) % np.uint64(shards)
-                shard = shard.astype(np.min_scalar_type(shards))
-                sizes, rows = np.bincount(shard), run_owners(lengths)
-                used = np.flatnonzero(sizes)
-                parts = np.split(np.argsort(shard, kind="stable"), np.cumsum(sizes[used])[:-1])
-                cells = [make_cell(chunk, bigrams[part], rows[part]) for part in parts]
-                names = np.full(len(used), number)
-                yield pa.record_batch(
-                    {"chunk": names, "shard": used, "tokens": sizes[used], "cell": cells}
-                )
-
-        return map_batches(docs, deal, "chunk long, shard long, tokens long, cell binary")
-
-
-def _scored(cell: bytes, shard: BigramCounts, vocabulary: Vocabulary, prior: float) -> bytes:
-    """Turn a cell of tokens into one of their documents' ids, token counts and bits."""
-    bigrams, lengths, doc_ids, in_target = unpack(cell)
-    seen = shard.counts[:, np.searchsorted(shard.bigrams, bigrams)]
-    bits = [
-        run_sums(vocabulary.losses(model, bigrams, seen[model], own, prior), lengths)
-        for model, own in enumerate([np.repeat(in_target, lengths), 1])
-    ]
-    return pack(doc_ids, lengths, *(sums.view(np.int64) for sums in bits))
-
-
-def _add_up(cells: pa.Table) -> pa.Table:
-    """Sum per document what all shards say about one chunk."""
-    parts = zip(*(unpack(cell.as_py()) for cell in cells["cell"]))
-    doc_ids, lengths, *bits = map(np.concatenate, parts)
-    doc_ids, doc = np.unique(doc_ids, return_inverse=True)
-    sums = {model: np.bincount(doc, own.view(float)) for model, own in zip(MODELS, bits)}
-    n_tokens = np.bincount(doc, lengths).astype(np.int64)
-    return pa.table({"doc_id": doc_ids, "n_tokens": n_tokens, **sums})
+def _gathered(answers: pa.Table, values: int) -> np.ndarray:
+    """One chunk's answers of so many ``values`` per key, end to end in the order of the shards."""
+    parts = (np.stack(unpack(cell.as_py())) for cell in answers.sort_by("shard")["cell"])
+    return np.hstack([np.empty((values, 0), np.int64), *parts])

@@ -20,8 +20,7 @@ def scores_by_dictionaries(rows, models: BigramModels) -> list[tuple]:
     texts = [[word.encode().lower() for word in words_of(text)] for _, text, _ in rows]
     marked = [source == "target" for *_, source in rows]
     in_target = Counter(word for words, mark in zip(texts, marked) if mark for word in words)
-    commonest = in_target.most_common(models.vocabulary_size)
-    known = {word for word, count in commonest if count >= models.min_count}
+    known = {word for word, count in in_target.items() if count >= models.min_count}
     grams = [list(pairwise([END, *(w if w in known else UNKNOWN for w in t), END])) for t in texts]
 
     sums = defaultdict(lambda: np.zeros(3))
@@ -30,17 +29,23 @@ def scores_by_dictionaries(rows, models: BigramModels) -> list[tuple]:
         singles, total = Counter(token for _, token in pairs.elements()), pairs.total()
         for (doc_id, *_), own, member in zip(rows, grams, members):
             sums[doc_id][0] += len(own) / 2
+            bits = []
             for before, token in own:
                 unigram = (singles[token] - member + 1) / (total - member + len(known) + 2)
                 seen = pairs[before, token] - member + models.prior * unigram
-                sums[doc_id][model] -= math.log2(seen / (singles[before] - member + models.prior))
+                bits.append(-math.log2(seen / (singles[before] - member + models.prior)))
+            sums[doc_id][model] += math.fsum(bits)
     return [(n, int(size), a / size, b / size, (a - b) / size) for n, (size, a, b) in sums.items()]
 
 
 @pytest.mark.parametrize(
     "models",
-    [BigramModels(), BigramModels(vocabulary_size=2, prior=3.0, shard_size=100)],
-    ids=["defaults", "copied shards and a tree of merges"],
+    [
+        BigramModels(),
+        BigramModels(prior=3.0, shard_size=100),
+        BigramModels(min_count=300, prior=3.0, shard_size=100),
+    ],
+    ids=["defaults", "many shards", "many shards and two known words"],
 )
 def test_scores_equal_those_of_plain_counting(spark, cluster_like, models):
     rows = [(doc_id, text, None) for doc_id, text in odd_rows()]
@@ -51,6 +56,20 @@ def test_scores_equal_those_of_plain_counting(spark, cluster_like, models):
     assert_rows(scores, scores_by_dictionaries(rows, models))
 
 
+def test_every_word_of_a_large_target_keeps_its_own_counts(spark, cluster_like):
+    texts = [" ".join(f"w{n}" for n in range(start, 70_000, 7)) for start in range(7)]
+    rows = [(n, text, "target") for n, text in enumerate(texts * 2)]
+    rows += [(20, texts[0], "web"), (21, texts[0].replace("w", "x"), "web")]
+    scores = cross_entropy_difference(documents(spark, rows, 3), F.col("source") == "target")
+    assert_rows(scores, scores_by_dictionaries(rows, BigramModels()))
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None, "target"), (2, " ", "web"), (3, "", "target")]])
+def test_a_corpus_without_words(spark, rows):
+    scores = cross_entropy_difference(documents(spark, rows), F.col("source") == "target")
+    assert_rows(scores, scores_by_dictionaries(rows, BigramModels()))
+
+
 def test_unseen_texts_of_the_targets_kind_score_lowest(spark):
     rows = [(n, prose(n, 100, 50), "target" if n < 30 else None) for n in range(40)]
     rows += [(n, prose(n, 100, 2_000), None) for n in range(40, 100)]
