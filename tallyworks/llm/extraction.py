@@ -2,8 +2,9 @@
 
 Tokens that a template writes together occur equally often on every page of the site: they have the
 same occurrence vector. Spark groups each host's frequent tokens by a fingerprint of that vector.
-The fingerprint is a sum over pages, so a host of any size is aggregated before the shuffle. The
-classes are then joined to the pages, and what they leave open is the content.
+The fingerprint is a sum over pages, so a host of any size is aggregated before the shuffle. Each
+page is then joined to the classes of its own tokens, however many layouts its host has, and what
+they leave open is the content.
 """
 
 from __future__ import annotations
@@ -22,27 +23,58 @@ from tallyworks.llm.markup import ROOT_ROLE, Element, read_page
 from tallyworks.llm.tasks import map_batches
 from tallyworks.llm.templates import Template, main_text, prose_blocks
 from tallyworks.llm.words import chunks, decoded
-from tallyworks.operators.joins import lookup_join
+from tallyworks.operators.joins import Lookup, lookup_join
 from tallyworks.workspace import materialize
 
 _HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 _CHUNK_BYTES = 4 * 2**20
 _CACHED_TEMPLATES = 4096
+_MIN_PAGES = 4
 
 _SUMMED = ("position", "occurrences", "prose", "page_prose")
 _TOKEN_COLUMNS = ("host", "page", "token", "parent", "slot", *_SUMMED)
 
 
-def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.05) -> DataFrame:
-    """Per ``host``, the equivalence ``classes`` of its frequent tokens, as JSON.
+def deduce_templates(pages: DataFrame, min_pages: int = _MIN_PAGES) -> DataFrame:
+    """A row per equivalence class of frequent tokens with markup: its ``host`` and ``members``.
 
-    A token is frequent if it is on ``min_pages`` and on ``min_share`` of its host's pages. A host
-    therefore has at most 1 / ``min_share`` times as many as its average page has tokens.
+    A token is frequent if it is on ``min_pages`` of its host's pages, whatever the host's size.
     """
-    hosted = pages.select(_host(), F.xxhash64("html").alias("page"), _source()).dropna()
-    tokens = map_batches(hosted, _page_tokens, ", ".join(f"{name} long" for name in _TOKEN_COLUMNS))
+    return _classes(_tokens(pages), min_pages)
+
+
+def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
+    """Per row of (``page_id``, ``url``, ``html``): ``page_id``, ``url``, ``text`` and ``n_chars``.
+
+    The text is the article's blocks in page order, one per line, with references decoded and white
+    space evened. ``templates`` come from ``deduce_templates``, by default on these very pages.
+
+    A page without a template, because its URL is null or its host has too few pages, is judged by
+    its own markup. Null HTML and pages without an article give an empty text. Repeated rows and
+    null ids get a row each, and copies of an article are not mistaken for a template. Of equally
+    heavy slots the first wins. Other columns are ignored, and an empty table gives no rows.
+    """
+    tokens = materialize(_tokens(pages))
+    if templates is None:
+        templates = _classes(tokens, _MIN_PAGES)
+    page_layouts, layouts = _layouts(tokens, templates)
+    rows = pages.select(F.col("page_id").cast("long"), "url", _host(), _page(), _source())
+    rows = Lookup(page_layouts, stored=True).join(rows, ["host", "page"], "left")
+    matched = lookup_join(rows, layouts, ["layout"], "left")
+    texts = map_batches(matched, _page_texts, "page_id long, url string, text string")
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def _tokens(pages: DataFrame) -> DataFrame:
+    """A row per distinct token of each page that has a host."""
+    hosted = pages.select(_host(), _page(), _source()).dropna()
+    return map_batches(hosted, _page_tokens, ", ".join(f"{name} long" for name in _TOKEN_COLUMNS))
+
+
+def _classes(tokens: DataFrame, min_pages: int) -> DataFrame:
+    """Group the frequent tokens. A class without markup is never part of a ``Template``."""
     halves = F.shiftright("page", 40), F.col("page") % 2**23
-    recurring = materialize(
+    frequent = (
         tokens.groupBy("host", "token")
         .agg(
             F.count("*").alias("pages"),
@@ -52,34 +84,31 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
         )
         .where(F.col("pages") >= min_pages)
     )
-    hosts = recurring.where(F.col("token") == ROOT_ROLE).selectExpr("host", "pages AS all_pages")
-    frequent = recurring.join(hosts, "host").where(F.col("pages") >= F.col("all_pages") * min_share)
     # The tokens of a class are on the same pages, so their summed positions give their usual order.
     record = F.struct(*_SUMMED, "token", "parent", "slot", F.isnull("slot").alias("is_element"))
     classes = frequent.groupBy("host", "pages", "occurrences", "vector").agg(
         F.sort_array(F.collect_list(record)).alias("members")
     )
-    all_classes = F.to_json(F.sort_array(F.collect_list("members")))
-    return classes.groupBy("host").agg(all_classes.alias("classes"))
+    return classes.where(F.array_contains("members.is_element", True)).select("host", "members")
 
 
-def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
-    """Per row of (``page_id``, ``url``, ``html``): ``page_id``, ``url``, ``text`` and ``n_chars``.
+def _layouts(tokens: DataFrame, templates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``layout`` of each (``host``, ``page``), and the ``classes`` of each layout as JSON.
 
-    The text is the article's blocks in page order, one per line, with references decoded and white
-    space evened. ``templates`` come from ``deduce_templates``, by default on these very pages.
-
-    A page without a template, because its URL is null or its host has too few pages, is judged by
-    its own markup. Null HTML and pages without an article give an empty text. Repeated rows and
-    null ids get a row each, and copies of an article are not mistaken for a template. Of equally
-    heavy slots the first wins. Other columns are ignored, and an empty table gives no rows.
+    A layout is the set of classes that a page has tokens of. A class is known by its first token.
     """
-    if templates is None:
-        templates = deduce_templates(pages)
-    rows = pages.select(F.col("page_id").cast("long"), "url", _source(), _host())
-    matched = lookup_join(rows, templates, ["host"], "left")
-    texts = map_batches(matched, _page_texts, "page_id long, url string, text string")
-    return texts.withColumn("n_chars", F.length("text").cast("long"))
+    classes = materialize(templates.selectExpr("host", "members[0].token AS opener", "members"))
+    members = classes.select("host", F.explode("members.token").alias("token"), "opener")
+    held = lookup_join(tokens.select("host", "page", "token"), members, ["host", "token"])
+    pages = materialize(
+        held.groupBy("host", "page")
+        .agg(F.sort_array(F.collect_set("opener")).alias("openers"))
+        .withColumn("layout", F.xxhash64("host", "openers"))
+    )
+    parts = pages.drop("page").distinct().selectExpr("host", "layout", "explode(openers) AS opener")
+    layouts = lookup_join(parts, classes, ["host", "opener"]).groupBy("layout")
+    own_classes = F.to_json(F.sort_array(F.collect_list("members")))
+    return pages.drop("openers"), layouts.agg(own_classes.alias("classes"))
 
 
 def _host() -> Column:
@@ -88,6 +117,10 @@ def _host() -> Column:
     return F.when(name != "", F.xxhash64(name)).alias("host")
 
 
+def _page() -> Column:
+    return F.xxhash64("html").alias("page")
+
+
 def _source() -> Column:
     return or_empty("html").cast("binary").alias("html")
 

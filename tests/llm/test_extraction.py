@@ -4,7 +4,7 @@ import time
 
 import pytest
 
-from tallyworks.llm.extraction import extract_main_text
+from tallyworks.llm.extraction import deduce_templates, extract_main_text
 from tallyworks.llm.markup import read_page
 from tallyworks.llm.templates import Template, main_text
 from tests.llm.support import prose, with_clashing_columns
@@ -78,3 +78,15 @@ def test_templates_tell_articles_from_what_no_markup_gives_away(spark, cluster_l
     pages = spark.createDataFrame([row[:3] for row in rows], "page_id int, url string, html string")
     expected = [(n, url, text, len(text)) for n, url, _, text in rows]
     assert_rows(extract_main_text(with_clashing_columns(pages.coalesce(2))), expected)
+
+
+@pytest.mark.parametrize("others", [0, 1_000], ids=["small host", "large host"])
+def test_a_layout_has_its_template_whatever_its_share_of_the_host(spark, others):
+    articles = {n: article(n) for n in range(10, 40)} | {70: [prose(70, 5), prose(71, 30_000)]}
+    cases = [(n, opaque_page(n, blocks), "\n".join(blocks)) for n, blocks in articles.items()]
+    cases += [(n, f"<main><p>{prose(n, 20)}", prose(n, 20)) for n in range(100, 100 + others)]
+    rows = [(n, f"https://news.example/{n}", html) for n, html, _ in cases]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string")
+    for templates in (None, deduce_templates(pages.where("page_id >= 15"))):
+        texts = extract_main_text(pages, templates).select("page_id", "text")
+        assert_rows(texts, [(n, text) for n, _, text in cases])
