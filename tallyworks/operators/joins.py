@@ -76,7 +76,9 @@ class Lookup:
         if self.small:
             return rows.join(F.broadcast(table), list(on), how)
         salting = Salting.measure(rows, on)
-        return salting.spread(rows).join(salting.copy(table), salting.on, how).drop(SALT)
+        # Spark takes exploded rows to be as few as their source's, and would broadcast them all.
+        copies = salting.copy(table).hint("merge")
+        return salting.spread(rows).join(copies, salting.on, how).drop(SALT)
 
 
 def lookup_join(

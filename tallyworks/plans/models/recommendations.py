@@ -35,7 +35,8 @@ def recommend(
 
     positions = repeat(customers.table, "depth", "position", spread=True)
     candidates = Lookup(rankings).join(positions, ["circle", "position"])
-    fresh = candidates.join(owned, ["customer_id", "item_id"], "left_anti")
+    # Judged by its compressed files, a history of millions of rows would be broadcast.
+    fresh = candidates.join(owned.hint("merge"), ["customer_id", "item_id"], "left_anti")
     chosen = top_per_group(fresh, ["customer_id"], ["position"], offers)
     return chosen.select("customer_id", "place", "item_id", "score")
 

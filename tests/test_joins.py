@@ -41,6 +41,14 @@ def test_a_large_lookup_is_salted_and_gives_the_same_rows(cluster_like, skewed,
     assert_rows(joined, skewed.join(names, "key", how).collect())
 
 
+def test_exploded_rows_are_not_broadcast_to_a_large_lookup(spark, names):
+    exploded = spark.range(3).selectExpr("id", "explode(sequence(0L, 9999L)) AS key")
+    with settings(spark, {"spark.tallyworks.broadcastBytes": "1000"}):
+        joined = lookup_join(exploded, names, ["key"])
+    assert_rows(joined, [(key, n, str(key)) for key in range(500) for n in range(3)])
+    assert "Broadcast" not in plan_of(joined)
+
+
 def test_salted_keys_may_differ_in_type(cluster_like, skewed, names):
     narrow = names.selectExpr("int(key) AS key", "name")
     assert_rows(lookup_join(skewed, narrow, ["key"]), skewed.join(narrow, "key").collect())

@@ -15,7 +15,7 @@ from tallyworks.plans.models.recommendations import recommend
 from tallyworks.plans.models.returns import forecast_returns
 from tallyworks.plans.models.segments import MEASURES, segment_customers
 from tallyworks.sources.tables import read_table
-from tests.support import assert_rows, table
+from tests.support import assert_rows, plan_of, settings, table
 
 DAY = date(2024, 1, 1)
 
@@ -88,6 +88,17 @@ def test_every_customer_gets_the_best_scores_among_all_items(spark, cluster_like
     assert_rows(recommend(purchases, prior=5), expected)
 
 
+def test_candidates_and_history_are_not_broadcast_beside_large_rankings(spark):
+    rows = [(DAY, "t", n, (n + step) % 30, 1, None, DAY) for n in range(40) for step in range(3)]
+    purchases = table(spark, "purchases", [*rows, (DAY + timedelta(14), "t", 1, 1, 1, None, DAY)])
+    expected = recommend(purchases).collect()
+    with settings(spark, {"spark.tallyworks.broadcastBytes": "1000"}):
+        offers = recommend(purchases)
+        assert_rows(offers, expected)
+    assert len(expected) == 400
+    assert "Broadcast" not in plan_of(offers)
+
+
 def checked_returns(purchases) -> pd.DataFrame:
     history, held_out = split(purchases, 14, "customer_id")
     forecast = forecast_returns(purchases).toPandas().set_index("customer_id").sort_index()
