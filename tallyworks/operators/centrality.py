@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.cooccurrence import Baskets, neighbour_counts
+from tallyworks.operators.flows import basket_flows
 from tallyworks.operators.joins import Join, fits_broadcast, repeated_join
 from tallyworks.session import shuffle_partitions
 from tallyworks.workspace import checkpoint, materialize
@@ -19,26 +20,28 @@ _ITERATIONS_PER_SAVE = 4
 def page_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """For each ``item`` that shares a basket: its ``neighbours`` and a ``score``, adding up to 1.
 
-    The links are laid out once and never move again. If the scores are few enough to broadcast,
-    the links lie with their targets, so that each task finishes its own sums. Otherwise they lie
-    with their sources, hubs salted, and an iteration shuffles the scores and partial sums.
+    The network is laid out once and never moves again. If the scores of all iterations together
+    are few enough to broadcast, the links lie with their targets, so that each task finishes its
+    own sums. Otherwise the scores stay on the executors and are shuffled to the baskets and back.
     """
     spark = baskets.narrow.sparkSession
     weights = checkpoint(_total_weights(baskets))
     items = weights.count()
-    broadcast = fits_broadcast(spark, rows=max(items, baskets.wide_count), columns=2)
+    broadcast = fits_broadcast(spark, rows=(items + baskets.wide_count) * iterations, columns=2)
     links = _links(baskets)
     if broadcast:
         links = links.repartition(shuffle_partitions(spark), "item_b")
         links = links.sortWithinPartitions("item_a")
-    links = materialize(links)
+    if broadcast or baskets.wide_count:
+        links = materialize(links)
+    narrow_flows = _link_flows(links) if broadcast else basket_flows(baskets.narrow)
 
     start = 1 / max(items, 1)
     scores = weights.withColumn("score", F.lit(start))
     next_score = (1 - damping) * start + damping * F.sum("inflow")
     # With hubs an iteration reads the scores three times, so its plan must not be built on.
     per_save = 1 if baskets.wide_count else _ITERATIONS_PER_SAVE
-    with _inflows(links, baskets.wide, broadcast) as inflows:
+    with narrow_flows as narrow, _inflows(narrow, baskets.wide, broadcast) as inflows:
         for left in reversed(range(iterations)):
             shares = scores.selectExpr("item", "score / weight AS share")
             scores = inflows(shares).groupBy("item")
@@ -63,34 +66,38 @@ def _links(baskets: Baskets) -> DataFrame:
 
 
 @contextmanager
-def _inflows(links: DataFrame, wide: DataFrame | None, broadcast: bool) -> Iterator[Join]:
+def _link_flows(links: DataFrame) -> Iterator[Join]:
+    """Yield a function that broadcasts the items' shares to the ``links`` they flow along."""
+    sources = links.withColumnRenamed("item_a", "item")
+    with repeated_join(sources, ["item"], broadcast=True) as links_of:
+        yield lambda shares: links_of(shares).selectExpr(
+            "item_b AS item", "share * weight AS inflow", "weight"
+        )
+
+
+@contextmanager
+def _inflows(narrow: Join, wide: DataFrame | None, broadcast: bool) -> Iterator[Join]:
     """Yield a function from each item's ``share`` per unit of weight to the rows it flows along.
 
-    A wide basket is a hub: its members pay their shares in, and each gets the sum less its own.
+    ``narrow`` is that function for the narrow baskets. A wide basket is a hub: its members pay
+    their shares in, and each gets the sum less its own.
     """
-    with repeated_join(links.withColumnRenamed("item_a", "item"), ["item"], broadcast) as links_of:
-
-        def along_links(shares: DataFrame) -> DataFrame:
-            return links_of(shares).selectExpr(
-                "item_b AS item", "share * weight AS inflow", "weight"
+    if wide is None:
+        yield narrow
+        return
+
+    with (
+        repeated_join(wide, ["item"], broadcast) as hubs_of,
+        repeated_join(wide, ["basket"], broadcast) as items_of,
+    ):
+
+        def along_links_and_hubs(shares: DataFrame) -> DataFrame:
+            paid = hubs_of(shares)
+            sums = paid.groupBy("basket").agg(F.sum("share").alias("inflow"))
+            return (
+                narrow(shares)
+                .unionByName(items_of(sums).selectExpr("item", "inflow", "size AS weight"))
+                .unionByName(paid.selectExpr("item", "-share AS inflow", "-1 AS weight"))
             )
 
-        if wide is None:
-            yield along_links
-            return
-
-        with (
-            repeated_join(wide, ["item"], broadcast) as hubs_of,
-            repeated_join(wide, ["basket"], broadcast) as items_of,
-        ):
-
-            def along_links_and_hubs(shares: DataFrame) -> DataFrame:
-                paid = hubs_of(shares)
-                sums = paid.groupBy("basket").agg(F.sum("share").alias("inflow"))
-                return (
-                    along_links(shares)
-                    .unionByName(items_of(sums).selectExpr("item", "inflow", "size AS weight"))
-                    .unionByName(paid.selectExpr("item", "-share AS inflow", "-1 AS weight"))
-                )
-
-            yield along_links_and_hubs
+        yield along_links_and_hubs
