sales_cube: count each buyer once, then add up the subtotals

Symptom: sales_cube spilled to disk on only 4 million purchase lines.
Evidence: The cube copied every line eight times, with the customer in the key, before adding anything up. The scan stage held 537 MB in a task and sent on 16.8 million rows.
Fix: Add up each customer's lines per item and over all items, mark the first row that each subtotal meets, and roll weeks and kinds up from cells that no longer hold customers.
Effect: at 1 GB of input CPU 1205 -> 710 s, shuffle 5.65 -> 3.69 GB, spill 3.12 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 69 -> 17 s, peak JVM execution memory of a task 1007 -> 671 MB; at 6 GB of input CPU 7196 -> 3065 s, shuffle 35.22 -> 23.00 GB, spill 39.63 -> 6.25 GB, read 2.79 -> 2.82 GB, longest task 116 -> 36 s, peak JVM execution memory of a task 1342 -> 1074 MB; with hot keys, at 1 GB of input CPU 1083 -> 604 s, shuffle 4.80 -> 3.16 GB, spill 2.81 -> 0.00 GB, read 0.45 -> 0.44 GB, longest task 64 -> 14 s, peak JVM execution memory of a task 906 -> 604 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.plans.retail.promotions import STANDARD, Promotions, apply_promotions
@@ -12,6 +12,11 @@ SALES_CUBE = Table("sales_cube")
 
 DIMENSIONS = ("week_start", "item_id", "line_kind")
 
+_AMOUNTS = ("line_count", "units", "revenue")
+
+# The subtotals over weeks and kinds: what each adds to ``rolled_up``, and what it leaves out.
+_LEFT_OUT = {0: (), 1: ("line_kind",), 4: ("week_start",), 5: ("week_start", "line_kind")}
+
 
 def store_sales_cube(
     purchases: DataFrame, output: str, promotions: Promotions = STANDARD
@@ -26,18 +31,64 @@ def summarize_sales(purchases: DataFrame, promotions: Promotions = STANDARD) ->
     """The figures for every subset of the ``DIMENSIONS``; buyers are counted exactly.
 
     ``rolled_up`` adds 4, 2 and 1 for the dimensions that are left out, which tells a subtotal from
-    a null value. The customer is part of the key until the last step, so no subtotal is a hot key.
+    a null value. Each subtotal counts a buyer in just one of its cells, so buyers add up like the
+    other figures, and no task has to hold every customer once for each subset.
     """
     lines = apply_promotions(purchases, promotions)
+    by_customer = _by_customer(lines.withColumn("week_start", F.trunc("txn_date", "week")))
+    revenue = F.col("revenue").cast(by_customer.schema["revenue"].dataType)
     return (
-        lines.withColumn("week_start", F.trunc("txn_date", "week"))
-        .cube(*DIMENSIONS)
-        .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            F.count("*").alias("line_count"),
-            F.count_distinct("customer_id").alias("buyers"),
-            F.zeroifnull(F.sum("items_num")).alias("units"),
-            F.sum(F.zeroifnull("total_price")).alias("revenue"),
-        )
-        .select("rolled_up", *DIMENSIONS, "line_count", "buyers", "units", "revenue")
+        _cells(by_customer)
+        .select(F.inline(F.array(*map(_in_subtotal, _LEFT_OUT))), *_AMOUNTS)
+        .groupBy("rolled_up", *DIMENSIONS)
+        .agg(*_sums("buyers", *_AMOUNTS))
+        .select("rolled_up", *DIMENSIONS, "line_count", "buyers", "units", revenue)
+    )
+
+
+def _by_customer(lines: DataFrame) -> DataFrame:
+    """Each customer's amounts by week and kind, for every item and for all items together."""
+    all_items = ["customer_id", "week_start", "line_kind"]
+    each_item = [*all_items, "item_id"]
+    return lines.groupingSets([each_item, all_items], *each_item).agg(
+        (F.grouping("item_id") * 2).alias("rolled_up"),
+        F.count("*").alias("line_count"),
+        F.zeroifnull(F.sum("items_num")).alias("units"),
+        F.sum(F.zeroifnull("total_price")).alias("revenue"),
     )
+
+
+def _cells(by_customer: DataFrame) -> DataFrame:
+    """Add up the customers; ``buyers_<code>`` counts those whom that subtotal first meets here.
+
+    A window holds one row per week and kind, however many lines its customer and item have.
+    """
+    weeks = Window.partitionBy("customer_id", "item_id", "rolled_up").orderBy("week_start")
+    place = F.row_number().over(weeks)
+    kinds_before = F.collect_set("line_kind").over(weeks.rowsBetween(Window.unboundedPreceding, -1))
+    marked = by_customer.withColumns(
+        {
+            "first_of_week": place == F.rank().over(weeks),
+            "first_of_kind": ~F.array_contains(kinds_before, F.col("line_kind")),
+            "first_of_all": place == 1,
+        }
+    )
+    known = F.isnotnull("customer_id")
+    return marked.groupBy("rolled_up", *DIMENSIONS).agg(
+        *_sums(*_AMOUNTS),
+        F.count_if(known).alias("buyers_0"),
+        F.count_if(known & F.col("first_of_week")).alias("buyers_1"),
+        F.count_if(known & F.col("first_of_kind")).alias("buyers_4"),
+        F.count_if(known & F.col("first_of_all")).alias("buyers_5"),
+    )
+
+
+def _in_subtotal(code: int) -> Column:
+    """The key of the subtotal that a cell belongs to, and the buyers that it adds there."""
+    key = (F.lit(None).alias(name) if name in _LEFT_OUT[code] else name for name in DIMENSIONS)
+    rolled_up, buyers = F.col("rolled_up") + code, F.col(f"buyers_{code}")
+    return F.struct(rolled_up.alias("rolled_up"), *key, buyers.alias("buyers"))
+
+
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]

@@ -127,6 +127,20 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def step_metrics(frame: DataFrame, operator: str, metric: str) -> list[int]:
+    """Run the frame and give a metric of each step of its plan that is such an ``operator``."""
+    with settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        frame = frame.select("*")
+        frame.collect()
+    found, steps = [], [frame._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        steps += [step.children().apply(n) for n in range(step.children().size())]
+        if step.nodeName() == operator:
+            found.append(step.metrics().apply(metric).value())
+    return found
+
+
 @contextmanager
 def recorded_plans():
     """Collect the physical plan of every frame that the block checkpoints, writes or reads out."""
