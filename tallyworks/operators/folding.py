custom_reduce: fold only the hot keys in pieces

Symptom: custom_reduce filled its tasks' memory and spilled on large tables in which one customer and item pair is hot.
Evidence: One hot key sent every key through a second round of gathering, so one stage held two sorts of a whole partition. Each row also carried its key in a nested struct.
Fix: fold_groups folds only hot keys in pieces and gathers all others once, on plain key columns. A table without keys counts as hot without being scanned for it.
Effect: at 1 GB of input CPU 697 -> 532 s, shuffle 1.74 -> 1.05 GB, spill 0.33 -> 0.00 GB, read 0.36 -> 0.53 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 436 -> 336 MB; at 6 GB of input CPU 2693 -> 1968 s, shuffle 10.70 -> 6.38 GB, spill 3.66 -> 0.00 GB, read 2.13 -> 3.19 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 738 -> 604 MB; with hot keys, at 1 GB of input CPU 713 -> 451 s, shuffle 1.40 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.53 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 403 -> 336 MB.

@@ -1,7 +1,8 @@
 """Aggregation by the caller's own rules, written as column expressions and run in the JVM.
 
 Equal values are counted first, so a value that a key holds n times costs about log n merges. The
-distinct values of a hot key are folded in many pieces, whose states are then merged.
+distinct values of a hot key are folded in many pieces, whose states are then merged. All other keys
+skip that step, because Spark sorts a task's rows each time that it gathers lists for many keys.
 """
 
 from __future__ import annotations
@@ -86,21 +87,29 @@ def fold_groups(
     Spark does the grouping, so null, NaN and nested values are keys like any other. Without keys
     there is exactly one row, even for an empty table.
     """
-    pairs = rows.select(F.struct(F.lit(0).alias("_"), *keys), value).toDF("key", "value")
-    salting = Salting.measure(pairs, ["key"])
-    counted = pairs.groupBy("key", "value").agg(F.count("*").alias("times"))
-    key, runs = (["key"] if keys else []), F.collect_list(F.struct("value", "times"))
+    key = [f"key_{n}" for n in range(len(keys))]
+    pairs = rows.select(*keys, value).toDF(*key, "value")
+    salting = Salting.measure(pairs, key)
+
+    def counted(condition: Column) -> DataFrame:
+        return pairs.where(condition).groupBy(*key, "value").agg(F.count("*").alias("times"))
 
     def as_one(states: Mapping[str, Column]) -> Column:
         return F.struct(*(state.alias(name) for name, state in states.items())).alias("states")
 
-    states = as_one({name: rules.fold_runs(runs) for name, rules in results.items()})
+    runs = F.collect_list(F.when(F.isnotnull("times"), F.struct("value", "times")))
+    states = {name: rules.fold_runs(runs) for name, rules in results.items()}
+    parts = counted(~salting.is_hot)
     if salting.pieces_by_hash:
-        counted = salting.spread(counted).groupBy(*key, SALT).agg(states)
-        pieces = F.collect_list("states")
-        states = as_one({name: rules.merge_states(pieces[name]) for name, rules in results.items()})
-    groups = counted.groupBy(*key).agg(states)
+        pieces = salting.spread(counted(salting.is_hot)).groupBy(*key, SALT).agg(as_one(states))
+        # A group can have both runs and pieces: under a collation, equal keys may hash differently.
+        parts = parts.unionByName(pieces, allowMissingColumns=True)
+        states = {
+            name: rules.merge_states(F.array_append(F.collect_list("states")[name], states[name]))
+            for name, rules in results.items()
+        }
+    groups = parts.groupBy(*key).agg(as_one(states))
     return groups.select(
-        *(F.col("key")[name].alias(name) for name in keys),
+        *(F.col(column).alias(name) for column, name in zip(key, keys)),
         *(rules.finish(F.col("states")[name]).alias(name) for name, rules in results.items()),
     )

@@ -33,13 +33,19 @@ class Salting:
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> Salting:
-        """Find the hot keys of ``rows`` and give each a number of pieces in line with its size."""
+        """Find the hot keys of ``rows`` and give each a number of pieces in line with its size.
+
+        Without ``keys``, all rows count as one hot key, and none has to be read.
+        """
         spark = rows.sparkSession
+        pieces = shuffle_partitions(spark) * _PIECES_PER_PARTITION
+        if not keys:
+            return cls(StructType(), {0: pieces})
         sightings = min(_SIGHTINGS_OF_A_HOT_KEY, hot_key_rows(spark))
         seen = rows.select(*keys).sample(sightings / hot_key_rows(spark), seed=0)
         hot = seen.groupBy(F.xxhash64(*keys)).count().where(F.col("count") >= sightings)
         sizes = dict(hot.orderBy(F.desc("count")).take(_SALTED_KEYS))
-        piece = sum(sizes.values()) / (shuffle_partitions(spark) * _PIECES_PER_PARTITION)
+        piece = sum(sizes.values()) / pieces
         return cls(seen.schema, {key: math.ceil(size / piece) for key, size in sizes.items()})
 
     @property
@@ -47,6 +53,11 @@ class Salting:
         """The columns on which to join the two salted sides."""
         return [*self.keys.names, SALT] if self.pieces_by_hash else self.keys.names
 
+    @property
+    def is_hot(self) -> Column:
+        """Whether a row has one of the hot keys."""
+        return F.expr(self._among_hot_keys()) if self.pieces_by_hash else F.lit(False)
+
     def spread(self, rows: DataFrame) -> DataFrame:
         """Deal the skewed side's rows out to the pieces of their keys.
 
@@ -64,10 +75,15 @@ class Salting:
         return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._pieces() - 1)))
 
     def _pieces(self) -> Column:
-        """Both sides hash their keys in the same types, as an int and a bigint hash differently."""
-        typed = (f"try_cast(`{key.name}` AS {key.dataType.simpleString()})" for key in self.keys)
-        key = f"xxhash64({', '.join(typed)})"
-        hashes = ", ".join(f"{value}L" for value in self.pieces_by_hash)
         pieces = ", ".join(f"{value}L, {n}" for value, n in self.pieces_by_hash.items())
         # A literal list is a hash set but a literal map is searched, so the list is asked first.
-        return F.expr(f"if({key} IN ({hashes}), map({pieces})[{key}], 1)")
+        return F.expr(f"if({self._among_hot_keys()}, map({pieces})[{self._hash()}], 1)")
+
+    def _among_hot_keys(self) -> str:
+        hashes = ", ".join(f"{value}L" for value in self.pieces_by_hash)
+        return f"{self._hash()} IN ({hashes})"
+
+    def _hash(self) -> str:
+        """Both sides hash their keys in the same types, as an int and a bigint hash differently."""
+        typed = [f"try_cast(`{key.name}` AS {key.dataType.simpleString()})" for key in self.keys]
+        return f"xxhash64({', '.join(typed)})" if typed else "0L"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.combining import combine_by_key
 from tallyworks.operators.folding import fold_groups, reduction
-from tests.support import assert_rows, plan_of
+from tests.support import assert_rows, plan_of, recorded_plans, step_metrics
 
 KEYS = {
     "nan": "double(array('NaN', '0.0', '-0.0', NULL)[id % 4])",
@@ -41,6 +41,42 @@ def test_hot_groups_are_folded_in_pieces_and_get_their_start_value_once(spark, c
     assert "_salt" in plan_of(folded)
 
 
+def test_a_hot_key_does_not_make_all_keys_be_gathered_twice(spark, cluster_like):
+    rows = spark.range(2_000).selectExpr("if(id < 1000, id, NULL) AS key", "id AS n")
+    folded = fold_groups(rows, ["key"], "n", {"total": reduction(lambda a, b: a + b, "bigint")})
+    assert_rows(folded, rows.groupBy("key").agg(F.sum("n")).collect())
+    lists = step_metrics(folded, "ObjectHashAggregate", "numOutputRows")
+    # One gathering has a step before its shuffle and a step after it.
+    assert len([count for count in lists if count >= 1_000]) == 2
+
+
+ODD_HOT_KEYS = KEYS | {"collated": "array('a', 'A', NULL)[int(id / 12) % 3] COLLATE UTF8_LCASE"}
+
+
+@pytest.mark.parametrize("key", ODD_HOT_KEYS.values(), ids=ODD_HOT_KEYS)
+def test_odd_keys_stay_one_group_when_only_some_are_hot(spark, cluster_like, key):
+    rows = spark.range(40).where("id NOT BETWEEN 14 AND 26")
+    rows = rows.selectExpr(f"{key} AS key", "nullif(id % 5, 0) AS n")
+    folded = fold_groups(rows, ["key"], "n", {"total": reduction(lambda a, b: a + b, "bigint", 10)})
+    expected = rows.groupBy("key").agg((F.zeroifnull(F.sum("n")) + 10).alias("total"))
+    assert_rows(folded.select("total"), expected.select("total").collect())
+    assert "_salt" in plan_of(folded)
+
+
+def test_key_columns_may_have_any_name(spark, cluster_like):
+    keys = ["key_1", "key_0", "value", "times", "states"]
+    rows = spark.range(20).selectExpr("id", *(f"{n} AS {name}" for n, name in enumerate(keys)))
+    folded = fold_groups(rows, keys, "id", {"most": reduction(F.greatest, "bigint")})
+    assert folded.columns == [*keys, "most"]
+    assert_rows(folded, [(0, 1, 2, 3, 4, 19)])
+
+
+def test_a_whole_table_is_not_searched_for_hot_keys(spark):
+    with recorded_plans() as plans:
+        fold_groups(spark.range(10), [], "id", {"most": reduction(F.greatest, "bigint")})
+    assert plans == []
+
+
 def test_a_value_held_many_times_is_applied_that_often(spark):
     rows = spark.range(12_345).selectExpr("if(id < 3, NULL, 7) AS n")
     product = reduction(lambda a, b: a * b % 1_000_003, "bigint")
